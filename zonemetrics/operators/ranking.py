@@ -1,0 +1,12 @@
+"""Numbering rows by an order over the whole table."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from zonemetrics.functions import ColumnOrName
+
+
+def top(rows: DataFrame, n: int, *order: ColumnOrName) -> DataFrame:
+    """The first ``n`` rows with their ``place`` from 1. Each task hands on no more than its own best ``n``."""
+    best = rows.orderBy(*order).limit(n)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

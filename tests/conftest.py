@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
-from zonemetrics.session import build_session
+from zonemetrics.operators.slices import SLICE_ROWS_SETTING
+from zonemetrics.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,26 @@ def spark():
     return session
 
 
+@pytest.fixture
+def tiny_slices(spark):
+    """Makes small inputs take the paths that split large groups."""
+    with overridden(spark, {SLICE_ROWS_SETTING: "8"}):
+        yield
+
+
+@pytest.fixture(params=["whole", "sliced"])
+def either_path(request):
+    """Runs a test once with groups left whole and once with them split."""
+    if request.param == "sliced":
+        request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Runs a test on each of the data folders below."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Twelve hours of realistic logs."""

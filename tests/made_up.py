@@ -59,7 +59,7 @@ _KEYS = ["count:AV-01:conf=0.5"] * 8 + [
     "count:",
     "",
 ]
-_BROKEN = [None, "", "{}", "{ }", "null", "17", '"text"', "[]", '[{"tipo":"hit"}]', "{'tipo':'hit'}", '{"tipo":"hit"} x']
+_BROKEN = [None, "", "{}", "{ }", "null", "17", '"text"', "[]", '[{"tipo":"hit"}]', "{'tipo':1}", '{"tipo":"hit"} x']
 _MISTYPED = [None, "1", " 0.5 ", "5e-1", "0,5", "high", "", 7.9, 2, 3.0, -1, 10**11, True, [1], {"tipo": "x"}]
 
 
@@ -94,7 +94,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick([-300, -300, -300, 10_500]) + 2.5 * rng.randrange(240) + pick([0] * 8 + [1e-6, -1e-6])
 
     def numbered(rows: list[dict]) -> list[dict]:
-        return [{"ts": at(moment()), **row, "record_id": n} for row, n in zip(rows, rng.sample(range(10**6), len(rows)))]
+        ids = rng.sample(range(10**6), len(rows))
+        return [{"ts": at(moment()), **row, "record_id": record_id} for row, record_id in zip(rows, ids)]
 
     def request() -> dict:
         return {
@@ -124,7 +125,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return dict(zip(names, request().values()))
 
     def wire_event() -> dict:
-        return dict(zip(["timestamp", "tipo", "clave", "retry_count", "latencia", "service"], list(event().values())[1:]))
+        names = ["timestamp", "tipo", "clave", "retry_count", "latencia", "service"]
+        return dict(zip(names, list(event().values())[1:]))
 
     def wire_letter() -> dict:
         return {"key": pick(_KEYS), "request": wire_request(), "retry_count": 3, "inicio": epoch(rng.randrange(9) / 2)}
@@ -148,15 +150,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             work_items.append({**item, "retry_count": attempt, "ts": at(start + 5 * (attempt or 0) + pick([0, 0, 20]))})
             if rng.random() < 0.4:
                 echo = {**item, "retry_count": attempt, pick(["", "", "", "", "", "cache_key", "started_at"]): None}
-                reply = {"ts": at(start + pick([0, 2.5, 5, 10, 15, 60, -5])), "result_json": pick(["1", "1", "2", None])}
+                reply = {"ts": at(start + pick([0, 2.5, 5, 10, 15, 60, -5])), "result_json": pick([*"112", None])}
                 responses += [{**echo, **reply}] * pick([1, 1, 1, 2])
 
     confidences = [None, 0.0, 1.0, 0.29, 0.57, 0.58, 0.0001, *(step / 20 for step in range(20))]
     features = [(pick(_ZONES), pick([None, 0.0, 2.5, 1e6, rng.random()]), pick(confidences)) for _ in range(400)]
-    features += [("flat", 1.0, 0.5), ("flat", None, 0.5), ("flat", 1.0, 0.4999), ("zero", None, 0.0), ("void", 1.0, None)]
+    features += [("flat", 1.0, 0.5), ("flat", None, 0.5), ("flat", 1.0, 0.4999)]
+    features += [("zero", None, 0.0), ("void", 1.0, None)]
+    zones = {"AV-01": 0.625, "a:b": 2.0, "bare": 2.0, "": 1.5}
     events = numbered([event() for _ in range(900)])
     return {
-        "zones": [{"zone_id": z, "zone_area": a} for z, a in [("AV-01", 0.625), ("a:b", 2.0), ("bare", 2.0), ("", 1.5)]],
+        "zones": [{"zone_id": zone, "zone_area": area} for zone, area in zones.items()],
         "features": [dict(zip(COLUMNS["features"], (n, *row))) for n, row in enumerate(features)],
         "requests": numbered([request() for _ in range(500)]),
         "work_items": numbered(work_items),

@@ -1,7 +1,12 @@
 """Helpers for reading results and comparing them."""
 
+import io
+import json
 import math
+import uuid
+from contextlib import redirect_stdout
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from tests import made_up
 from zonemetrics import schemas
-from zonemetrics.sources.tables import table_path
+from zonemetrics.sources.tables import follow, table_path
+from zonemetrics.sources.topics import FolderTopic
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
@@ -21,6 +27,42 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(made_up.arrow_table(table, numbered)).select(*columns)
 
 
+def messages(spark: SparkSession, *payloads: str | None) -> DataFrame:
+    """Raw messages with the given payloads, numbered from 0."""
+    return frame(spark, "metric_messages", [{"payload": payload} for payload in payloads])
+
+
+def payloads(topic: FolderTopic) -> list:
+    """The parsed messages of a topic, in the order of their times and ids."""
+    return [json.loads(payload) for _, _, payload in values(topic.read(), "ts", "record_id", "payload")]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it ran if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Feed:
+    """A folder that a test fills with rows of an input table, one delivery at a time, while a job follows it."""
+
+    def __init__(self, spark: SparkSession, home: Path, table: str):
+        self._spark, self._table, self.folder = spark, table, home / f"incoming_{table}"
+        self.folder.mkdir()
+        self._delivered = 0
+
+    def deliver(self, rows: list[dict]) -> None:
+        numbered = [{"record_id": n, "ts": made_up.ORIGIN, **row} for n, row in enumerate(rows, self._delivered)]
+        hidden = self.folder / "_delivery"
+        pq.write_table(made_up.arrow_table(self._table, numbered), hidden)
+        hidden.rename(self.folder / f"{uuid.uuid4().hex}.parquet")
+        self._delivered += len(rows)
+
+    def stream(self) -> DataFrame:
+        return follow(self._spark, str(self.folder), schemas.TABLES[self._table])
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A result as dictionaries, with timestamps that know their zone."""
     return rows.toArrow().to_pylist()

@@ -8,11 +8,28 @@ from zonemetrics.plans.catalog import named_queries, sql_statements
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
 
+SPLITTING_QUERIES = [
+    "classify_freshness",
+    "eviction_lifetimes",
+    "key_hit_rates",
+    "late_event_audit",
+    "match_responses",
+    "minimum_refreshes",
+    "miss_causes",
+    "pending_timers",
+    "result_change_rate",
+    "store_occupancy",
+    "wrong_hit_audit",
+]
+
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
+def test_query_equals_its_statement(spark, name, data_dir, empty_dir):
     expected = run_sql(STATEMENTS[name], data_dir)
-    assert expected.num_rows > 0 or data == "empty_dir"
+    assert expected.num_rows > 0 or data_dir == empty_dir
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", SPLITTING_QUERIES)
+def test_splitting_large_groups_changes_nothing(spark, name, awkward_dir, tiny_slices):
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))

@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column with that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """The value of a new column, behind a generator that gives exactly one row.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It cannot do so
+    across a generator, so a costly expression is not multiplied by the filters that follow.
+    """
+    return F.explode_outer(F.array(value))

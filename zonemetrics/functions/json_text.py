@@ -33,6 +33,16 @@ def envelope_body(envelope: Column) -> Column:
     return F.when(envelope["closed"] & (F.size(body) == 1) & well_formed, F.get(body, 0))
 
 
+def requoted(text: Column, document: Column, field: str) -> Column:
+    """A field of ``document`` that was read as ``text``, as JSON: a string gets its quotes back.
+
+    Text that opens like an object can only have been a string if the document holds an escape.
+    """
+    value = F.try_variant_get(F.try_parse_json(document), f"$.{field}", "variant")
+    plainly_no_string = text.isNull() | (text.startswith('{"') & ~document.contains("\\"))
+    return F.when(plainly_no_string | (F.schema_of_variant(value) != "STRING"), text).otherwise(F.to_json(value))
+
+
 def one_line(json_text: ColumnOrName) -> Column:
     """Well-formed JSON without line breaks, which can only stand between its tokens."""
     return F.regexp_replace(json_text, r"[\r\n]+", " ")

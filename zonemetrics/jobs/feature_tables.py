@@ -13,13 +13,13 @@ def publish_features(features: DataFrame, table: str) -> DataFrame:
     """Replace the stored feature table, laid out so that :func:`read_zone` reads little besides its zone.
 
     Folders are named by a hash of the zone, since labels can be null, empty, very long or differ only in
-    case. Rows are sorted by zone and confidence, which lets Parquet's statistics skip the rest of a folder.
+    case. Rows are sorted by zone, which lets Parquet's statistics skip the rest of a folder.
     A zone too large for one task is spread over several.
     """
     laid_out = (
         features.withColumn("zone_bucket", _zone_bucket(F.col("zone_id")))
-        .hint("rebalance", "zone_bucket")
-        .sortWithinPartitions("zone_bucket", "zone_id", "confidence")
+        .repartitionByRange("zone_bucket", "zone_id", "feature_id")
+        .sortWithinPartitions("zone_bucket", "zone_id")
     )
     stored = ResultTable(features.sparkSession, table).replace(laid_out, partition_by=("zone_bucket",))
     return stored.read().drop("zone_bucket")

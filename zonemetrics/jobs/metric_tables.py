@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.measures import hit_rate, kind_counts, response_latency, totals
@@ -10,7 +10,7 @@ from zonemetrics.functions.times import HOUR_S, MINUTE_S, event_time, floor_to,
 from zonemetrics.operators.events import timed
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.outcomes import outcome_events
-from zonemetrics.operators.windows import WINDOW_KEY, sliding_metrics
+from zonemetrics.operators.windows import WINDOW_KEY, exact_sliding_metrics
 from zonemetrics.reports.latency import latency_summaries, roll_up_summaries
 from zonemetrics.settings import MAX_RETRIES, RESULT_TTL_S, SLIDE_S, TIMEOUT_S, WINDOW_S
 from zonemetrics.sources.results import ResultTable
@@ -24,7 +24,7 @@ def backfill_windows(events: DataFrame, table: str, size_s: int = WINDOW_S, slid
     Other stored windows stay. Give it all the events of every window that it touches.
     """
     stored = ResultTable(events.sparkSession, table, WINDOW_KEY)
-    return stored.upsert(sliding_metrics(events, size_s, slide_s)).read()
+    return stored.upsert(exact_sliding_metrics(events, size_s, slide_s)).read()
 
 
 def load_minute_metrics(
@@ -38,13 +38,12 @@ def load_minute_metrics(
     stored = ResultTable(events.sparkSession, table, MINUTE_KEY).create(_minute_sums(events).schema)
     waiting = timed(events)
     if loaded_until := stored.last_label():
-        waiting = waiting.where(F.col("ts") >= F.timestamp_seconds(F.lit(int(loaded_until))))
+        waiting = waiting.where(_arrived_since(int(loaded_until)))
     blocks = waiting.select(floor_to(F.unix_seconds("ts"), load_s)).distinct().collect()
     for (start,) in sorted(blocks):
         end = start + load_s
         if until is None or end <= until.timestamp():
-            in_block = (F.col("ts") >= F.timestamp_seconds(F.lit(start))) & (F.col("ts") < F.timestamp_seconds(F.lit(end)))
-            _merge_load(waiting.where(in_block), stored, label=str(end))
+            _merge_load(waiting.where(_arrived_since(start) & ~_arrived_since(end)), stored, label=str(end))
     return stored.read().select(
         *MINUTE_KEY,
         "events",
@@ -96,6 +95,10 @@ def summarize_latency(events: DataFrame, table: str) -> DataFrame:
     return roll_up_summaries(stored.upsert(latency_summaries(events)).read())
 
 
+def _arrived_since(epoch_s: int) -> Column:
+    return F.col("ts") >= F.timestamp_seconds(F.lit(epoch_s))
+
+
 def _minute_sums(events: DataFrame) -> DataFrame:
     """What the table stores: sums, counts and maxima, which unlike rates and means can be merged."""
     sums = events.groupBy(period_start(event_time(), MINUTE_S).alias("minute_start"), "service").agg(

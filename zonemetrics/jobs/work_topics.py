@@ -70,8 +70,7 @@ def replay_decisions(messages: DataFrame) -> DataFrame:
 
     An item is a key and a start. A letter that lacks either, or a request object, is ``unusable``.
     """
-    request_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json("payload"), "$.request", "variant"))
-    usable = has_key() & F.col("started_epoch_s").isNotNull() & request_type.startswith("OBJECT")
+    usable = has_key() & F.col("started_epoch_s").isNotNull() & F.col("request_json").startswith("{")
     letters = materialize(decode_work_items(messages).withColumn("usable", F.coalesce(usable, F.lit(False))))
     earliest = F.min_by("record_id", F.struct("ts", "record_id")).alias("replayed_record_id")
     items = letters.where("usable").groupBy(*_FAILED_ITEM, "usable").agg(earliest)

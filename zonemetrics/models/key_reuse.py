@@ -9,7 +9,6 @@ from zonemetrics.functions.measures import LOOKUP_KINDS, is_kind, kind_counts
 from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import HOUR_S
 from zonemetrics.models.training import train_classifier, with_probability
-from zonemetrics.operators.asof import time_slices
 from zonemetrics.operators.events import each_once, keyed, timed
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.running import Running, with_running
@@ -30,8 +29,7 @@ def reuse_examples(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:
     history = with_running(
         records.groupBy(*instant).agg(*kind_counts(*LOOKUP_KINDS, "response")),
         ["cache_key"],
-        "epoch_s",
-        time_slices(events, "epoch_s"),
+        ["epoch_s"],
         past_lookups=Running(F.sum, looked_up, strict=True),
         past_hits=Running(F.sum, "hits", strict=True),
         first_lookup=Running(F.min, F.when(looked_up > 0, now), strict=True),

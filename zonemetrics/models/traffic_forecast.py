@@ -30,8 +30,8 @@ def minute_examples(requests: DataFrame, cut: datetime) -> DataFrame:
     minute, day = F.col("minute"), F.col("day")
     own_minute = floor_to(F.unix_seconds("ts"), MINUTE_S).alias("minute")
     counts = requests.groupBy(own_minute, op_class().alias("op_class")).agg(F.count("*").alias("actual"))
-    cut_minute = floor_to(F.unix_seconds(F.lit(cut)), MINUTE_S)
-    span = requests.select(own_minute).agg(F.least(F.min(minute), cut_minute).alias("begin"), F.max(minute).alias("end"))
+    begin = F.least(F.min(minute), floor_to(F.unix_seconds(F.lit(cut)), MINUTE_S))
+    span = requests.select(own_minute).agg(begin.alias("begin"), F.max(minute).alias("end"))
     lead_in = F.greatest("begin", day - max(SPANS_MINUTES) * MINUTE_S)
     grid = (
         span.withColumn("day", F.explode(F.sequence(floor_to("begin", DAY_S), "end", F.lit(DAY_S))))

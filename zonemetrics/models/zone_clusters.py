@@ -51,9 +51,9 @@ def _with_group(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("group", F.col("profile"))
     laid_out = distinct.repartition(n_distinct // _PROFILES_PER_TASK + 1, "profile").sortWithinPartitions("profile")
     points = materialize(laid_out).withColumn("features", array_to_vector("profile"))
+    learner = KMeans(k=clusters, tol=1e-9, maxIter=_MAX_ITERATIONS, weightCol="zones", predictionCol="group")
     for seed in _SEEDS:
-        learner = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS, weightCol="zones", predictionCol="group")
-        model = learner.fit(points)
+        model = learner.setSeed(seed).fit(points)
         if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return model.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
     raise RuntimeError(f"No seed led k-means to {clusters} settled, non-empty clusters.")

@@ -4,48 +4,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.numbers import or_zero
-from zonemetrics.operators.histograms import (
-    HISTOGRAM_KEY,
-    collect_histogram,
-    count_bins,
-    listable,
-    with_bin_labels,
-)
+from zonemetrics.operators.histograms import collect_histogram, with_bin_labels
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.requests import request_params
-from zonemetrics.operators.zones import denser_zone, with_density, zone_matches
+from zonemetrics.operators.zones import denser_zone, with_pair_matches
 from zonemetrics.session import materialize
 from zonemetrics.settings import AREA, COMPARE, COUNT, DENSITY, HISTOGRAM, OPERATIONS
 from zonemetrics.sources.wire import result_json, with_request_columns
 
 RESULT_COLUMNS = ["n", "avg_area", "total_area", "density", "density_a", "density_b", "winner", "frequencies"]
 
+# An answer has to fit in a message, and one absurd request must not bring down the job that answers all.
+MAX_BINS = 100_000
 
-def answer_requests(requests: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every request with its parameters, the :data:`RESULT_COLUMNS` and its labelled ``histogram``.
+
+def answer_requests(requests: DataFrame, features: DataFrame, zones: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
+    """Every request with its parameters, the :data:`RESULT_COLUMNS`, ``histogram`` and ``result_json``.
 
     Columns that belong to other operations are null, as are all of them for a request that cannot be
     answered. Each distinct question is computed once, however often it is asked.
     """
     op = F.col("op")
     question = {
-        "_zone": F.when(op == COMPARE, F.col("zone_a")).otherwise(F.col("zone_id")),
-        "_rival": _for(COMPARE, "zone_b"),
-        "_threshold": F.col("threshold"),
-        "_bins": _for(HISTOGRAM, "bins"),
-    }
-    asking = request_params(requests).withColumns(question)
-    questions = asking.where(op.isin(*OPERATIONS)).select(*question).distinct()
-    results = {
-        "n": _for(COUNT, "n"),
-        "avg_area": _for(AREA, "avg_area"),
-        "total_area": _for(AREA, "total_area"),
-        "density": _for(DENSITY, "density_a"),
-        "density_a": _for(COMPARE, "density_a"),
-        "density_b": _for(COMPARE, "density_b"),
+        "op": F.when(op.isin(*OPERATIONS), op),
+        "zone_a": F.when(op == COMPARE, F.col("zone_a")).when(op.isin(*OPERATIONS), F.col("zone_id")),
+        "zone_b": _for(COMPARE, "zone_b"),
+        "threshold": F.when(op.isin(*OPERATIONS), F.col("threshold")),
+        "bins": _for(HISTOGRAM, "bins"),
     }
-    answered = lookup_join(asking, _answers(questions, features, zones), list(question))
-    return answered.withColumns(results).withColumn("winner", denser_zone()).drop(*question)
+    keys = {name: f"_asked_{name}" for name in question}
+    asking = request_params(requests).withColumns({keys[name]: value for name, value in question.items()})
+    questions = materialize(asking.select(*keys.values()).toDF(*keys).distinct())
+    answers = _answers(questions, features, zones, max_bins).withColumnsRenamed(keys)
+    return lookup_join(asking, answers, list(keys.values())).drop(*keys.values())
 
 
 def answer_work_items(work_items: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
@@ -60,21 +51,23 @@ def to_responses(answered: DataFrame) -> DataFrame:
     return answered.select("record_id", "ts", "cache_key", result, "started_at", "retry_count")
 
 
-def _answers(questions: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
-    """All measures of each question's zone, its rival's density and, where it has bins, its histogram."""
-    question = questions.columns
-    both_zones = F.posexplode(F.array("_zone", "_rival")).alias("side", "zone_id")
-    sides = questions.select(*question, F.col("_threshold").alias("threshold"), both_zones)
-    matches = with_density(zone_matches(features, sides), zones)
-    own = [F.min_by(name, "side").alias(name) for name in ("n", "avg_area", "total_area", "lo", "hi")]
-    measured = materialize(
-        lookup_join(sides, matches, ["zone_id", "threshold"])
-        .groupBy(*question)
-        .agg(*own, F.min_by("density", "side").alias("density_a"), F.max_by("density", "side").alias("density_b"))
+def _answers(questions: DataFrame, features: DataFrame, zones: DataFrame, max_bins: int) -> DataFrame:
+    """The answers to distinct questions, each of which names its zone as ``zone_a``."""
+    measured = materialize(with_pair_matches(questions, features, zones)).withColumn("zone_id", F.col("zone_a"))
+    results = {
+        "n": _for(COUNT, "n"),
+        "avg_area": _for(AREA, "avg_area"),
+        "total_area": _for(AREA, "total_area"),
+        "density": _for(DENSITY, "density_a"),
+        "density_a": _for(COMPARE, "density_a"),
+        "density_b": _for(COMPARE, "density_b"),
+    }
+    return (
+        with_bin_labels(collect_histogram(measured, features, max_bins))
+        .withColumns(results)
+        .withColumn("winner", denser_zone())
+        .select(*questions.columns, *RESULT_COLUMNS, "histogram", result_json().alias("result_json"))
     )
-    ranges = measured.withColumns({"zone_id": F.col("_zone"), "threshold": F.col("_threshold"), "bins": F.col("_bins")})
-    listed = collect_histogram(count_bins(features, listable(ranges)), ranges)
-    return with_bin_labels(listed).drop(*HISTOGRAM_KEY)
 
 
 def _for(operation: str, column: str) -> Column:

@@ -3,69 +3,48 @@
 None of them pairs rows with events, so their cost is linear however many rows share a key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from zonemetrics.functions.times import MICROS, floor_to
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.running import Running, with_running
 
-# A timeline has one row per key and instant, so at microsecond resolution a slice has at most ten million.
-SLICE_S = 10
 
-
-def time_slices(rows: DataFrame, time: str) -> Column:
-    """The slice of a column of timestamps or of epoch seconds."""
-    is_timestamp = isinstance(rows.schema[time].dataType, TimestampType)
-    return floor_to(F.unix_seconds(time) if is_timestamp else F.floor(time), SLICE_S)
-
-
-def asof_counts(
+def asof_join(
     rows: DataFrame,
     events: DataFrame,
-    key: str,
+    keys: list[str],
     time: str,
     event_time: str,
     *,
     forward: bool = False,
     carry: tuple[str, ...] = (),
     name: str = "match",
+    row_id: str | None = "record_id",
 ) -> DataFrame:
-    """One row per distinct ``key`` and ``time`` of ``rows``, with their number ``n`` and the nearest event.
+    """Add to each row its keys' latest event at or before ``time``; with ``forward``, the earliest at or after.
 
-    That is the key's latest event at or before the time or, with ``forward``, its earliest at or after it.
     Column ``name`` holds the event's time, or with ``carry`` a struct of its time and those columns. They
     also break ties: to the greatest looking back, to the least looking forward. Nulls never match.
+    ``row_id`` lets rows of one key and instant be spread over tasks; it may be None if they are few.
     """
-    nearest = F.min if forward else F.max
     found = F.struct(event_time, *carry) if carry else F.col(event_time)
-    asking = rows.select(key, time, F.lit(1).alias("n"))
-    offered = events.select(key, F.col(event_time).alias(time), found.alias(name))
-    timeline = (
-        asking.unionByName(offered, allowMissingColumns=True)
-        .where(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key, time)
-        .agg(F.count("n").alias("n"), nearest(name).alias(name))
+    # At one instant, the events lie on the side from which the run comes.
+    offered = events.dropna(subset=[*keys, event_time]).select(
+        *keys, F.col(event_time).alias(time), F.lit(forward).alias("_side"), found.alias(name)
     )
-    match = {name: Running(nearest, name, descending=forward)}
-    return with_running(timeline, [key], time, time_slices(rows, time), **match).where(F.col("n") > 0)
+    timeline = rows.withColumn("_side", F.lit(not forward)).unionByName(offered, allowMissingColumns=True)
+    order = [time, "_side", row_id] if row_id else [time, "_side"]
+    nearest = {name: Running(F.min if forward else F.max, name, descending=forward, sparse=True)}
+    matched = with_running(timeline, keys, order, **nearest).where(F.col("_side") != forward)
+    return matched.select(*rows.columns, F.when(F.col(time).isNotNull(), F.col(name)).alias(name))
 
 
-def asof_join(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    time: str,
-    event_time: str,
-    *,
-    forward: bool = False,
-    carry: tuple[str, ...] = (),
-    name: str = "match",
-) -> DataFrame:
-    """Every row of ``rows`` with its nearest event as in :func:`asof_counts`, or null."""
-    matches = asof_counts(rows, events, key, time, event_time, forward=forward, carry=carry, name=name)
-    return lookup_join(rows, matches.drop("n"), [key, time])
+def asof_counts(rows: DataFrame, events: DataFrame, keys: list[str], time: str, event_time: str, **how) -> DataFrame:
+    """:func:`asof_join` for the distinct keys and times of ``rows``, each with its number of rows ``n``."""
+    counted = rows.groupBy(*keys, time).agg(F.count("*").alias("n"))
+    return asof_join(counted, events, keys, time, event_time, row_id=None, **how)
 
 
 def with_recent_event(
@@ -106,7 +85,7 @@ def with_silent_steps(
     return joined.select(*rows.columns, silent.cast("int").alias(name))
 
 
-def _seen_from_periods(events: DataFrame, key: str, event_time: str, length: int, offsets: range):
+def _seen_from_periods(events: DataFrame, key: str, event_time: str, length: int, offsets: range) -> GroupedData:
     """The events' times ``_at``, grouped by key and by each ``_period`` at an ``_offset`` from their own."""
     spread = events.where(F.col(key).isNotNull()).select(
         key, F.unix_micros(event_time).alias("_at"), F.explode(F.lit(list(offsets))).alias("_offset")

@@ -11,31 +11,29 @@ from pyspark.sql import functions as F
 from zonemetrics.functions.times import MICROS, floor_to
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.running import Running, with_running
+from zonemetrics.operators.slices import slice_rows
 from zonemetrics.session import materialize
 
-# The most instants, and the most intervals, of a group that is walked as one array.
-WALK_INSTANTS = 1_000_000
-WALK_INTERVALS = 10_000
+# A group is walked as one array if it has no more rows than so many slices, and no more intervals than this.
+_SLICES_PER_WALK = 30
+_INTERVALS_PER_WALK = 10_000
 
-_SLICES_PER_INTERVAL = 8
 
-
-def cover_starts(
-    rows: DataFrame, keys: list[str], time: str, length: int, walk_instants: int = WALK_INSTANTS
-) -> DataFrame:
+def cover_starts(rows: DataFrame, keys: list[str], time: str, length: int) -> DataFrame:
     """The ``keys`` and ``time`` at which each interval opens. ``time`` is a number, in the unit of ``length``.
 
     Groups are measured first. One that is small enough is sorted and walked in a single step. A larger one
     is never gathered: its starts are found by pointer doubling, in passes that use the whole cluster.
     """
-    instants = materialize(rows.select(*keys, time).distinct())
+    instants = rows.select(*keys, time)
     intervals = F.least(F.count("*"), (F.max(time) - F.min(time)) / length)
-    too_large = (F.count("*") > walk_instants) | (intervals > WALK_INTERVALS)
-    large = instants.groupBy(*keys).agg(too_large.alias("_large")).where("_large").select(*keys)
+    too_large = (F.count("*") > _SLICES_PER_WALK * slice_rows(rows)) | (intervals > _INTERVALS_PER_WALK)
+    large = materialize(instants.groupBy(*keys).agg(too_large.alias("_large")).where("_large").select(*keys))
     if large.isEmpty():
         return _walk(instants, keys, time, length)
     walked = _walk(lookup_join(instants, large, keys, "anti"), keys, time, length)
-    return walked.unionByName(_double(lookup_join(instants, large, keys, "semi"), keys, time, length))
+    doubled = _double(lookup_join(instants, large, keys, "semi").distinct(), keys, time, length)
+    return walked.unionByName(doubled)
 
 
 def with_cover_start(rows: DataFrame, keys: list[str], time: str, length_s: int, name: str) -> DataFrame:
@@ -73,7 +71,7 @@ def _double(instants: DataFrame, keys: list[str], time: str, length: int) -> Dat
 
     Every later start is the target of some pointer, so instants that nothing points to are dropped.
     """
-    hops = materialize(_first_hops(instants, keys, time, length))
+    hops = materialize(_first_hops(materialize(instants), keys, time, length))
     while not hops.where(F.col("_start") & F.col("_next").isNotNull()).isEmpty():
         targets = hops.where(F.col("_next").isNotNull()).select(*keys, F.col("_next").alias(time), "_start")
         kept = (
@@ -91,19 +89,14 @@ def _double(instants: DataFrame, keys: list[str], time: str, length: int) -> Dat
 
 def _first_hops(instants: DataFrame, keys: list[str], time: str, length: int) -> DataFrame:
     """Point each instant at the first one beyond its interval, and mark each group's first as a start."""
-    at = F.col(time)
-    as_instant = F.struct(at.alias("at"), F.lit(True).alias("real"), at.alias("origin"))
-    as_interval_end = F.struct((at + length).alias("at"), F.lit(False).alias("real"), at.alias("origin"))
-    marks = instants.select(*keys, F.explode(F.array(as_instant, as_interval_end)).alias("_mark"))
-    real = F.when(F.col("_mark.real"), F.col("_mark.at"))
+    at, is_end = F.col("_mark"), F.col("_kind") == 0
+    # An interval's end sorts before an instant at the same time, since that instant lies beyond it.
+    marks = instants.select(*keys, time, F.posexplode(F.array(F.col(time) + length, time)).alias("_kind", "_mark"))
     linked = with_running(
         marks,
         keys,
-        "_mark",
-        F.floor(F.col("_mark.at") / length * _SLICES_PER_INTERVAL),
-        _next=Running(F.min, real, descending=True),
-        _first=Running(F.min, real),
+        ["_mark", "_kind"],
+        _next=Running(F.min, F.when(~is_end, at), descending=True),
+        _first=Running(F.min, at),
     )
-    origin = F.col("_mark.origin")
-    ends = linked.where(~F.col("_mark.real"))
-    return ends.select(*keys, origin.alias(time), "_next", (origin == F.col("_first")).alias("_start"))
+    return linked.where(is_end).select(*keys, time, "_next", (F.col(time) == F.col("_first")).alias("_start"))

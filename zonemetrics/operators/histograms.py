@@ -4,18 +4,15 @@ However many histograms are asked for, the features are passed over twice: once
 fix the edges, and once to count the values above every edge.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.bins import bin_edge, bin_label, shown_edges
-from zonemetrics.operators.lookup import lookup_join
-from zonemetrics.operators.zones import zone_matches
+from zonemetrics.functions.numbers import or_zero
+from zonemetrics.operators.zones import with_matches
 from zonemetrics.session import materialize
 
-# A histogram that is returned as one list has to fit in a row and in a message.
-MAX_LISTED_BINS = 100_000
-
-HISTOGRAM_KEY = ["zone_id", "threshold", "bins"]
+_HISTOGRAM = ("zone_id", "threshold", "bins")
 
 
 def confidence_histogram(features: DataFrame, params: DataFrame) -> DataFrame:
@@ -23,65 +20,46 @@ def confidence_histogram(features: DataFrame, params: DataFrame) -> DataFrame:
 
     Parameters without matches, or with fewer than one bin, have no rows.
     """
-    counted = count_bins(features, _with_extremes(features, params))
-    return counted.select(*HISTOGRAM_KEY, "bin_index", "upper_edge", "frequency")
+    counted = collect_histogram(_with_extremes(features, params), features)
+    per_bin = counted.select("*", F.posexplode("frequencies").alias("bin_index", "frequency"))
+    return per_bin.select(*_HISTOGRAM, "bin_index", _edge(F.col("bin_index") + 1).alias("upper_edge"), "frequency")
 
 
 def labelled_histograms(features: DataFrame, params: DataFrame) -> DataFrame:
     """The ``histogram`` of labels and frequencies for each distinct ``zone_id``, ``threshold`` and ``bins``."""
-    ranges = _with_extremes(features, params)
-    listed = collect_histogram(count_bins(features, listable(ranges)), ranges)
-    return with_bin_labels(listed).select(*HISTOGRAM_KEY, "histogram")
-
-
-def listable(ranges: DataFrame) -> DataFrame:
-    """The histograms that are short enough to be returned as a list."""
-    return ranges.where(F.col("bins") <= MAX_LISTED_BINS)
+    counted = collect_histogram(_with_extremes(features, params), features)
+    return with_bin_labels(counted).select(*_HISTOGRAM, "histogram")
 
 
-def count_bins(features: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Count the bins of distinct histograms whose matches are described by ``n``, ``lo`` and ``hi``.
+def collect_histogram(ranges: DataFrame, features: DataFrame, max_bins: int = 2**31 - 1) -> DataFrame:
+    """Add the ascending ``frequencies`` to distinct rows of ``zone_id``, ``bins`` and their matches.
 
-    The number of values above an edge adds to the bin that the edge opens and is taken from the one that
-    it closes.
+    The list is empty without matches. Otherwise it is null unless there are 1 to ``max_bins`` bins.
     """
     n, bins, index = F.col("n"), F.col("bins"), F.col("index")
-    edges = (
-        ranges.where((n > 0) & (bins >= 1))
-        .withColumn("index", F.explode(F.sequence(F.lit(0), bins)))
-        .select(*HISTOGRAM_KEY, n, index, bin_edge(F.col("lo"), F.col("hi"), bins, index).alias("edge"))
+    countable = (n > 0) & bins.between(1, max_bins)
+    inner_edges = (
+        ranges.withColumn("index", F.explode_outer(F.when(countable & (bins > 1), F.sequence(F.lit(1), bins - 1))))
+        .select(F.struct(*ranges.columns).alias("histogram"), "zone_id", _edge(index).alias("threshold"))
     )
-    inner_edges = edges.where((index > 0) & (index < bins)).select("zone_id", F.col("edge").alias("threshold"))
-    tails = zone_matches(features, inner_edges).select("zone_id", F.col("threshold").alias("edge"), "n_above")
-    # The edges around a single value can reach below the threshold, where features no longer match.
-    above = F.when(index == 0, n).when(index == bins, 0).otherwise(F.least("n_above", n))
-    opens = F.struct(index.alias("bin_index"), above.alias("change"))
-    closes = F.struct((index - 1).alias("bin_index"), (-above).alias("change"))
-    return (
-        lookup_join(edges, tails, ["zone_id", "edge"])
-        .select(*HISTOGRAM_KEY, "edge", index, F.inline(F.array(opens, closes)))
-        .where(F.col("bin_index").between(0, bins - 1))
-        .groupBy(*HISTOGRAM_KEY, "bin_index")
-        .agg(F.max_by("edge", index).alias("upper_edge"), F.sum("change").alias("frequency"))
+    # The higher an edge, the fewer values lie above it, so sorting the counts restores the edges' order.
+    counts = (
+        with_matches(inner_edges, features, strictly=True)
+        .groupBy("histogram")
+        .agg(F.sort_array(F.collect_list(n), asc=False).alias("above"))
+        .select("histogram.*", "above")
     )
-
-
-def collect_histogram(bin_counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add to ``ranges`` the ``frequencies`` of their bins in ascending order.
-
-    The list is empty without matches, and null where ``bin_counts`` has no bins for matches that exist.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("bin_index", "frequency")))
-    lists = bin_counts.groupBy(*HISTOGRAM_KEY).agg(in_order["frequency"].alias("frequencies"))
-    nothing_to_count = (F.col("n") == 0) & F.col("bins").isNotNull()
-    frequencies = F.when(nothing_to_count, F.array()).otherwise(F.col("frequencies"))
-    return lookup_join(ranges, lists, HISTOGRAM_KEY).withColumn("frequencies", frequencies)
+    # The edges around a single value can reach below the threshold, where features no longer match.
+    above = F.transform("above", lambda count: F.least(count, n))
+    between_edges = F.zip_with(F.array_prepend(above, n), above, lambda lower, upper: lower - or_zero(upper))
+    frequencies = F.when(countable, between_edges).when((n == 0) & bins.isNotNull(), F.array())
+    return counts.select(*ranges.columns, frequencies.alias("frequencies"))
 
 
 def with_bin_labels(histograms: DataFrame) -> DataFrame:
     """Add ``histogram``: the ``frequencies`` paired with labels such as ``(0.5, 0.6]``."""
-    lo, hi, bins, shown = F.col("lo"), F.col("hi"), F.col("bins"), F.col("_shown")
-    edges = F.transform(F.sequence(F.lit(0), bins), lambda index: bin_edge(lo, hi, bins, index))
+    shown = F.col("_shown")
+    edges = F.transform(F.sequence(F.lit(0), "bins"), _edge)
     entries = F.transform(
         "frequencies",
         lambda frequency, i: F.struct(
@@ -96,7 +74,10 @@ def with_bin_labels(histograms: DataFrame) -> DataFrame:
     )
 
 
+def _edge(index: Column) -> Column:
+    return bin_edge(F.col("lo"), F.col("hi"), F.col("bins"), index)
+
+
 def _with_extremes(features: DataFrame, params: DataFrame) -> DataFrame:
-    asked = params.where(F.col("bins") >= 1).select(*HISTOGRAM_KEY).distinct()
-    extremes = zone_matches(features, asked).select("zone_id", "threshold", "n", "lo", "hi")
-    return materialize(lookup_join(asked, extremes, ["zone_id", "threshold"]))
+    asked = params.where(F.col("bins") >= 1).select(*_HISTOGRAM).distinct()
+    return materialize(with_matches(asked, features).select(*_HISTOGRAM, "n", "lo", "hi"))

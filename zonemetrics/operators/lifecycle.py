@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.keys import has_key
-from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import MICROS, floor_to, plus_seconds, seconds_between
-from zonemetrics.operators.asof import asof_counts, asof_join, with_recent_event, with_silent_steps
-from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.asof import asof_join, with_recent_event, with_silent_steps
 from zonemetrics.settings import MAX_RETRIES, RESULT_TTL_S, TIMEOUT_S
 from zonemetrics.sources.wire import decode_requests, decode_work_items
 
@@ -41,7 +39,7 @@ def classify_freshness(keyed: DataFrame, responses: DataFrame, ttl_s: int = RESU
 
     A hit does not prolong freshness, and nothing is evicted.
     """
-    stored = asof_join(keyed, responses, "cache_key", "ts", "ts", name="stored_at")
+    stored = asof_join(keyed, responses, ["cache_key"], "ts", "ts", name="stored_at")
     aged = stored.withColumn("age_s", seconds_between("stored_at", "ts"))
     return aged.withColumn("status", _status(F.col("age_s") < ttl_s))
 
@@ -54,7 +52,7 @@ def with_status(keyed: DataFrame, responses: DataFrame, ttl_s: int = RESULT_TTL_
 
 def match_responses(work_items: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the first response at or after each item's start: its id, ``answered_at`` and ``wait_s``."""
-    matched = asof_join(work_items, responses, "cache_key", "started_at", "ts", forward=True, carry=("record_id",))
+    matched = asof_join(work_items, responses, ["cache_key"], "started_at", "ts", forward=True, carry=("record_id",))
     return matched.withColumns(
         {
             "response_record_id": F.col("match.record_id"),
@@ -66,12 +64,7 @@ def match_responses(work_items: DataFrame, responses: DataFrame) -> DataFrame:
 
 def with_answered_at(work_items: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the ``answered_at`` of :func:`match_responses` alone."""
-    return asof_join(work_items, responses, "cache_key", "started_at", "ts", forward=True, name="answered_at")
-
-
-def count_waits(work_items: DataFrame, responses: DataFrame) -> DataFrame:
-    """The number ``n`` of items per ``cache_key`` and ``started_at``, with their ``answered_at``."""
-    return asof_counts(work_items, responses, "cache_key", "started_at", "ts", forward=True, name="answered_at")
+    return asof_join(work_items, responses, ["cache_key"], "started_at", "ts", forward=True, name="answered_at")
 
 
 def first_pending(matched: DataFrame) -> DataFrame:
@@ -89,7 +82,7 @@ def response_retries(
 
     It is 0 if the response closes nothing, or comes after that send was given up.
     """
-    closers = asof_counts(sends, responses, "cache_key", "started_at", "ts", forward=True, carry=("record_id",))
+    closers = asof_join(sends, responses, ["cache_key"], "started_at", "ts", forward=True, carry=("record_id",))
     longest_wait = F.max(seconds_between("started_at", "match.ts"))
     waits = closers.groupBy("match.record_id").agg(F.floor(longest_wait / timeout_s).alias("_timeouts"))
     retries = F.when(F.col("_timeouts") <= max_retries, F.col("_timeouts")).otherwise(0).cast("int")

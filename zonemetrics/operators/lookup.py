@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has one row per key. Null keys match each other.
@@ -14,3 +16,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a materialized table of narrow rows, and mark it for broadcast if they are few.
+
+    Spark would find that out by itself, but only after it has shuffled the other side.
+    """
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

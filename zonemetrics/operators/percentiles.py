@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.lookup import broadcast_if_small, lookup_join
+from zonemetrics.session import materialize
 
 _BANDS_PER_E_FOLD = 256
 _LINEAR_BELOW = 1e-3
@@ -26,7 +27,7 @@ def exact_percentiles(rows: DataFrame, keys: list[str], value: str, percents: di
     )
     ranks = {name: F.ceil(F.col("_total") * percent / 100) for name, percent in percents.items()}
     holds_rank = F.exists(F.array(*ranks.values()), lambda rank: (rank - F.col("_before")).between(1, F.col("_n")))
-    wanted = placed.where(holds_rank).drop("_n")
+    wanted = broadcast_if_small(materialize(placed.where(holds_rank).drop("_n")))
 
     candidates = lookup_join(values, wanted, [*keys, "_band"], "inner")
     counted = candidates.groupBy(*keys, "_band", "_before", "_total", value).agg(F.count("*").alias("_n"))

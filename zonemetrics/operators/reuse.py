@@ -1,84 +1,105 @@
 """Reuse distances: how many different keys come between two uses of a key in one long sequence.
 
-A distance below some depth depends only on that many most recently used keys. The sequence is therefore cut
-into balanced slices, each slice is told the most recent keys before it, and all slices are scanned at once.
+The sequence is cut into slices, which are scanned at once. A scan settles every key that recurs within its
+slice. Up to a given depth, all that the slices need to know of each other is their first and their last
+different keys, so a second scan over those few settles the keys that recur across slices.
 """
 
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonemetrics.operators.running import shuffle_width, with_balanced_slices
+from zonemetrics.operators.slices import Slicing
+from zonemetrics.session import materialize
 
-# How many slices receive a slice's recent keys in one pass; a million slices take four passes.
+# How many slices receive a slice's last keys in one pass; a million slices would take four passes.
 _FAN_OUT = 32
 
 
-def reuse_distances(
-    rows: DataFrame, key: str, order: list[str], depth: int, slices: int | None = None
-) -> DataFrame:
+def reuse_distances(rows: DataFrame, key: str, order: list[str], depth: int) -> DataFrame:
     """The number ``n`` of rows at each ``distance`` below ``depth``; all other rows have a null distance.
 
-    ``order`` must be unique. The result does not depend on the number of ``slices``.
+    ``order`` must be unique.
     """
-    slices = slices or shuffle_width(rows)
-    sequence = rows.select(F.col(key).alias("key"), F.struct(*order).alias("position"))
-    sliced = with_balanced_slices(sequence, "position", slices)
-    history = _recent_before(sliced, depth, slices).withColumn("counted", F.lit(False))
-    scanned = (
-        sliced.withColumn("counted", F.lit(True))
-        .unionByName(history)
-        .repartitionById(slices, "slice")
-        .sortWithinPartitions("position")
-        .select("key", "counted")
-        .mapInArrow(_scanner(depth), "distance INT, n BIGINT")
-    )
-    return scanned.groupBy("distance").agg(F.sum("n").alias("n"))
-
-
-def _recent_before(sliced: DataFrame, depth: int, slices: int) -> DataFrame:
-    """For each slice, the last uses of the ``depth`` keys most recently used in all slices before it."""
+    slicing = Slicing(rows, [], order)
+    sliced = slicing.assign(rows) if slicing.count > 1 else rows.withColumn("_slice", F.lit(0))
+    ordered = sliced.repartitionById(slicing.count, "_slice").sortWithinPartitions(*order)
+    found = materialize(_scan(ordered.select("_slice", key), depth))
+    counts = found.where(F.col("role") == "count").select(F.col("place").alias("distance"), "n")
+    if slicing.count > 1:
+        counts = counts.unionByName(_across_slices(found, depth, slicing.count))
+    return counts.groupBy("distance").agg(F.sum("n").alias("n"))
+
+
+def _across_slices(found: DataFrame, depth: int, slices: int) -> DataFrame:
+    """Corrections that move a slice's first uses from the null distance to their true one."""
+
+    def ends(role: str) -> DataFrame:
+        position = F.col("_slice").cast("long") * depth + F.col("place")
+        return found.where(F.col("role") == role).select("_slice", "key", position.alias("position"))
+
+    seams = _recent_before(ends("last"), depth, slices).unionByName(ends("first"))
+    ordered = seams.repartition("_slice").sortWithinPartitions("_slice", "position")
+    reused = _scan(ordered.select("_slice", "key"), depth).where(F.col("role") == "count").dropna(subset=["place"])
+    gained = reused.select(F.col("place").alias("distance"), "n")
+    lost = F.struct(F.lit(None).cast("int").alias("distance"), (-F.col("n")).alias("n"))
+    return gained.select(F.inline(F.array(F.struct("distance", "n"), lost)))
 
-    def most_recent(uses: DataFrame) -> DataFrame:
-        last_uses = uses.groupBy("slice", "key").agg(F.max("position").alias("position"))
-        recency = F.row_number().over(Window.partitionBy("slice").orderBy(F.desc("position")))
-        return last_uses.withColumn("recency", recency).where(F.col("recency") <= depth).drop("recency")
 
-    here = F.col("slice")
-    known = most_recent(sliced.withColumn("slice", here + 1).where(here < slices))
+def _recent_before(last_uses: DataFrame, depth: int, slices: int) -> DataFrame:
+    """For each slice, the last uses of the ``depth`` keys most recently used in all slices before it."""
+    here = F.col("_slice")
+    recency = F.row_number().over(Window.partitionBy(here).orderBy(F.desc("position")))
+    known = last_uses.withColumn("_slice", here + 1).where(here < slices)
     span = 1
     while span < slices:
         receivers = F.sequence(here, F.least(here + span * (_FAN_OUT - 1), F.lit(slices - 1)), F.lit(span))
-        known = most_recent(known.withColumn("slice", F.explode(receivers)))
+        passed_on = known.withColumn("_slice", F.explode(receivers))
+        latest = passed_on.groupBy(here, "key").agg(F.max("position").alias("position"))
+        known = latest.withColumn("recency", recency).where(F.col("recency") <= depth).drop("recency")
         span *= _FAN_OUT
     return known
 
 
-def _scanner(depth: int):
-    """The scan of one slice. It is a closure, so executors do not need this package installed."""
+def _scan(uses: DataFrame, depth: int) -> DataFrame:
+    """Scan ordered rows of slice and key. Memory is bounded by ``depth``, however long a slice is.
+
+    Per slice it gives a ``count`` row for each distance, and its ``first`` and ``last`` different keys in
+    order. The scan is a closure, so executors do not need this package installed.
+    """
+
+    def scan_slice(keys: Iterator[str]) -> Iterator[tuple]:
+        last_use, recent_uses, recent_keys, first_keys = {}, [], [], []
+        counts = Counter()
+        for clock, key in enumerate(keys):
+            distance = None
+            if key in last_use:
+                place = bisect_right(recent_uses, last_use[key])
+                distance = len(recent_uses) - place
+                del recent_uses[place - 1], recent_keys[place - 1]
+            elif len(recent_keys) == depth:
+                del last_use[recent_keys[0]], recent_uses[0], recent_keys[0]
+            else:
+                first_keys.append(key)
+            last_use[key] = clock
+            recent_uses.append(clock)
+            recent_keys.append(key)
+            counts[distance] += 1
+        yield from (("count", distance, None, n) for distance, n in counts.items())
+        yield from (("first", place, key, None) for place, key in enumerate(first_keys))
+        yield from (("last", place, key, None) for place, key in enumerate(recent_keys))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_use, recent_uses, recent_keys = {}, [], []
-        counts, clock = Counter(), 0
-        for batch in batches:
-            for key, counted in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
-                distance = None
-                if key in last_use:
-                    place = bisect_right(recent_uses, last_use[key])
-                    distance = len(recent_uses) - place
-                    del recent_uses[place - 1], recent_keys[place - 1]
-                elif len(recent_uses) == depth:
-                    del last_use[recent_keys[0]], recent_uses[0], recent_keys[0]
-                clock = last_use[key] = clock + 1
-                recent_uses.append(clock)
-                recent_keys.append(key)
-                if counted:
-                    counts[distance] += 1
-        columns = [pa.array(list(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["distance", "n"])
-
-    return scan
+        columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
+        types = pa.int32(), pa.string(), pa.int32(), pa.string(), pa.int64()
+        for number, rows in groupby(chain.from_iterable(zip(*pair) for pair in columns), key=itemgetter(0)):
+            found = [(number, *row) for row in scan_slice(map(itemgetter(1), rows))]
+            yield pa.record_batch(list(map(pa.array, zip(*found), types)), ["_slice", "role", "place", "key", "n"])
+
+    return uses.mapInArrow(scan, "_slice INT, role STRING, place INT, key STRING, n BIGINT")

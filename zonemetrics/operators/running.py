@@ -1,18 +1,20 @@
 """Running sums, minima and maxima over groups of any size.
 
-A plain window sends a whole group to one task. Here each group's order is cut into slices. Every slice is
+A plain window sends a whole group to one task. Here large groups are cut into slices first. Every slice is
 reduced to one total, a window over those few totals tells each slice what came before it, and the slices
-then run independently.
+then run independently. Either way the rows are shuffled once.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemetrics.functions import ColumnOrName, as_column
-from zonemetrics.session import materialize
+from zonemetrics.operators.slices import Slicing
 
 
 @dataclass(frozen=True)
@@ -20,48 +22,54 @@ class Running:
     """``combine`` (``F.sum``, ``F.min`` or ``F.max``) of ``value`` over the rows up to the current one.
 
     With ``descending`` the run starts at the far end of the order. With ``strict`` it stops short of the
-    current row.
+    current row. ``sparse`` says that whole inputs have no value, so the slice totals need not read them.
     """
 
-    combine: Callable[[str], Column]
+    combine: Callable[[ColumnOrName], Column]
     value: ColumnOrName
     descending: bool = False
     strict: bool = False
+    sparse: bool = False
 
+    def over(self, keys: list[str], order: list[str], first: tuple[str, ...] = ()) -> Column:
+        """As a plain window, for groups that are known to be small. ``first`` sorts ahead in both directions."""
+        direction = F.desc if self.descending else F.asc
+        window = Window.partitionBy(*keys).orderBy(*first, *map(direction, order))
+        return self.combine(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1 if self.strict else 0))
 
-def with_running(rows: DataFrame, keys: list[str], order: str, slices: Column, **measures: Running) -> DataFrame:
-    """Add one running measure per keyword, within the groups of ``keys`` (none: over all rows).
-
-    ``order`` must be unique within a group, and ``slices`` must never fall as it grows. A task holds the
-    rows of one slice, or one row per slice of one group.
-    """
-    inputs = {name: as_column(measure.value) for name, measure in measures.items()}
-    sliced = rows.withColumns({"_slice": slices, "_own": F.lit(True), **inputs})
-
-    across, within = {}, {}
-    for name, measure in measures.items():
-        direction = F.desc if measure.descending else F.asc
-        over_slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
-        over_rows = Window.partitionBy(*keys, "_slice").orderBy("_own", direction(order))
-        last_row = -1 if measure.strict else Window.currentRow
-        across[name] = measure.combine(name).over(over_slices.rowsBetween(Window.unboundedPreceding, -1))
-        within[name] = measure.combine(name).over(over_rows.rowsBetween(Window.unboundedPreceding, last_row))
 
-    slice_totals = [measure.combine(name).alias(name) for name, measure in measures.items()]
-    carried = sliced.groupBy(*keys, "_slice").agg(*slice_totals).withColumns({**across, "_own": F.lit(False)})
-    seeded = sliced.unionByName(carried, allowMissingColumns=True)
-    return seeded.withColumns(within).where("_own").drop("_slice", "_own")
-
-
-def with_balanced_slices(rows: DataFrame, order: str, slices: int, name: str = "slice") -> DataFrame:
-    """Cut the order of all rows into ``slices`` runs of about equal size, numbered from 0.
+def with_running(rows: DataFrame, keys: list[str], order: list[str], **measures: Running) -> DataFrame:
+    """Add one running measure per keyword, within the groups of ``keys`` (none: over all rows).
 
-    This is for orders in which any fixed cut could leave most rows in one slice. The cuts come from a
-    sample and could differ if computed again, so the result is materialized.
+    Rows that tie in ``order`` are taken in any sequence.
     """
-    return materialize(rows.repartitionByRange(slices, order).withColumn(name, F.spark_partition_id()))
+    slicing = Slicing(rows, keys, order)
+    if slicing.count == 1:
+        return rows.withColumns({name: measure.over(keys, order) for name, measure in measures.items()})
 
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inputs = {name: as_column(measure.value) for name, measure in measures.items()}
+    own = slicing.assign(rows).withColumns({"_own": F.lit(True), **inputs})
+    in_place = {name: replace(measure, value=name) for name, measure in measures.items()}
+    seeded = own.unionByName(_carried_in(own, keys, in_place), allowMissingColumns=True)
+    within = {name: run.over(["_lane", *keys, "_slice"], order, first=("_own",)) for name, run in in_place.items()}
+    return slicing.gather(seeded).withColumns(within).where("_own").drop("_lane", "_slice", "_last_slice", "_own")
+
+
+def _carried_in(sliced: DataFrame, keys: list[str], measures: dict[str, Running]) -> DataFrame:
+    """For every slice of a cut group, one row with each measure of all the slices that its run passes first."""
+    here = F.col("_slice")
+    if all(measure.sparse for measure in measures.values()):
+        sliced = sliced.where(reduce(or_, (F.col(name).isNotNull() for name in measures)))
+    totals = (
+        sliced.where(F.col("_last_slice").isNotNull())
+        .groupBy(*keys, "_last_slice", here)
+        .agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
+    )
+    # A slice without values has no total, yet needs its row: each total stands in for the gap beside it.
+    in_order = Window.partitionBy(*keys).orderBy(here)
+    first = F.when(F.lag(here).over(in_order).isNull(), 0).otherwise(here)
+    last = F.coalesce(F.lead(here).over(in_order) - 1, "_last_slice")
+    filled = totals.withColumn("_span", F.sequence(first, last)).withColumn("_filled", F.explode("_span"))
+    own_totals = [F.when(F.col("_filled") == here, F.col(name)).alias(name) for name in measures]
+    before = {name: replace(measure, strict=True).over(keys, ["_slice"]) for name, measure in measures.items()}
+    return filled.select(*keys, F.col("_filled").alias("_slice"), *own_totals).withColumns(before)

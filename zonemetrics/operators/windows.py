@@ -1,12 +1,13 @@
-"""The metrics report over sliding event-time windows. Every operator here takes a batch or a stream."""
+"""The metrics report over sliding event-time windows, for batches and streams alike."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.measures import KIND_COUNTS, REPORTED_KINDS, hit_rate, kind_counts, response_latency
 from zonemetrics.functions.numbers import ratio
-from zonemetrics.functions.times import sliding_window
+from zonemetrics.functions.times import event_time, sliding_window
 from zonemetrics.operators.events import flag_events, lookups, timed, with_event_time
+from zonemetrics.operators.percentiles import exact_percentiles
 from zonemetrics.settings import LATENESS_S, SLIDE_S, WINDOW_S
 
 WINDOW_KEY = ("window_start",)
@@ -84,6 +85,18 @@ def sliding_metrics(
     return with_rates(per_window(flagged, measures, size_s, slide_s))
 
 
+def exact_sliding_metrics(events: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLIDE_S) -> DataFrame:
+    """:func:`sliding_metrics` of a batch, with exact percentiles.
+
+    Over many windows this is also the faster way: a task cannot hold a sketch for each, and would sort instead.
+    """
+    window_start = sliding_window(event_time(), size_s, slide_s)["start"].alias("window_start")
+    latencies = timed(events).select(window_start, "latency")
+    percentiles = exact_percentiles(latencies, ["window_start"], "latency", {"p50_latency": 50, "p95_latency": 95})
+    report = sliding_metrics(events, size_s, slide_s, percentiles=False).join(percentiles, "window_start", "left")
+    return report.select(*sliding_metrics(events, size_s, slide_s).columns)
+
+
 def working_set(
     events: DataFrame, size_s: int = WINDOW_S, slide_s: int = SLIDE_S, lateness_s: int = LATENESS_S
 ) -> DataFrame:

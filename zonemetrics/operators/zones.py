@@ -4,21 +4,17 @@ Each operator answers a whole table of parameters in one pass over the features.
 joined to features: both are placed on the zone's confidence scale, which is then summed from the top.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.numbers import or_zero, ratio
-from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.lookup import MAX_BROADCAST_ROWS, lookup_join
 from zonemetrics.operators.running import Running, with_running
+from zonemetrics.operators.slices import with_place
 from zonemetrics.settings import DEFAULT_THRESHOLD, UNLISTED_ZONE_AREA
 
-# Powers of two, so that scaling a confidence by them is exact.
-CELLS = 1_024
-SLICES = 16_384
-
-# Zones are hashed to this many slots. The broadcast list of cut cells therefore has at most
-# ZONE_SLOTS * (CELLS + 2) two-byte entries, about 8 MB, whatever the data.
-ZONE_SLOTS = 4_096
+_CUT = ("zone_id", "threshold")
 
 
 def filter_features(features: DataFrame, zone: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -37,57 +33,59 @@ def with_density(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return with_zone_area(rows, zones).withColumn("density", F.col("n") / F.col("zone_area"))
 
 
-def zone_matches(features: DataFrame, params: DataFrame) -> DataFrame:
-    """Describe the matches of each distinct ``zone_id`` and ``threshold`` in ``params``.
+def with_matches(
+    questions: DataFrame, features: DataFrame, strictly: bool = False, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Describe for each row the features of its ``zone_id`` that reach (``strictly``: exceed) its ``threshold``.
+
+    ``n`` counts them. ``avg_area`` and ``total_area`` cover their known areas, and are 0 without any. ``lo``
+    and ``hi`` are their extreme confidences. All are null where the threshold is.
 
-    ``n`` counts them and ``n_above`` those strictly above the threshold. ``avg_area`` and ``total_area``
-    cover their known areas, and are 0 without any. ``lo`` and ``hi`` are their extreme confidences.
+    Up to ``max_broadcast`` thresholds are broadcast, at 16 bytes each. Every feature then moves down to the
+    nearest one of its zone, so the features are summed before any shuffle. With more questions than that,
+    the features keep their own confidence and the scale is summed in slices.
     """
-    cuts = params.where(F.col("threshold").isNotNull()).select("zone_id", "threshold")
-    levels = (
-        _on_levels(features, cuts)
-        .unionByName(cuts.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        .groupBy("zone_id", "threshold")
-        .agg(
-            F.count("confidence").alias("n_here"),
-            F.count("area").alias("n_areas"),
-            F.sum("area").alias("total_area"),
-            F.min("confidence").alias("lo"),
-            F.max("confidence").alias("hi"),
-            F.max("asked").alias("asked"),
-        )
-    )
-    summed = with_running(
-        levels,
-        ["zone_id"],
-        "threshold",
-        _grid_step(F.col("threshold"), SLICES),
-        n=Running(F.sum, "n_here", descending=True),
-        n_areas=Running(F.sum, "n_areas", descending=True),
-        total_area=Running(F.sum, "total_area", descending=True),
-        lo=Running(F.min, "lo", descending=True),
-        hi=Running(F.max, "hi", descending=True),
-    )
-    return summed.where("asked").select(
-        "zone_id",
-        "threshold",
-        "n",
-        (F.col("n") - F.col("n_here")).alias("n_above"),
-        ratio("total_area", "n_areas").alias("avg_area"),
-        or_zero("total_area").alias("total_area"),
-        "lo",
-        "hi",
+    known = features.dropna(subset=["zone_id", "confidence"])
+    cuts = questions.select(_zone_hash(), "threshold").limit(max_broadcast + 1).toArrow()
+    few = cuts.num_rows <= max_broadcast
+    placed = _on_cuts(known, cuts) if few else known.withColumn("threshold", F.col("confidence"))
+    # At one threshold, the questions (0) lie below the features that count for them (1) and above the others.
+    side = F.when(F.lit(strictly) & (F.col("confidence") == F.col("threshold")), -1).otherwise(1)
+    levels = placed.groupBy("zone_id", "threshold", side.alias("_side")).agg(
+        F.count("*").alias("n"),
+        F.count("area").alias("n_areas"),
+        F.sum("area").alias("total_area"),
+        F.min("confidence").alias("lo"),
+        F.max("confidence").alias("hi"),
     )
+    scale = levels.unionByName(questions.withColumn("_side", F.lit(0)), allowMissingColumns=True)
+
+    group, order = ["zone_id"], ["threshold", "_side"]
+    combiners = {"n": F.sum, "n_areas": F.sum, "total_area": F.sum, "lo": F.min, "hi": F.max}
+    from_the_top = {name: Running(combine, name, descending=True) for name, combine in combiners.items()}
+    if few:
+        summed = scale.withColumns({name: running.over(group, order) for name, running in from_the_top.items()})
+    else:
+        summed = with_running(scale, group, order, **from_the_top)
+    measures = {
+        "n": or_zero("n"),
+        "avg_area": ratio("total_area", "n_areas"),
+        "total_area": or_zero("total_area"),
+        "lo": F.col("lo"),
+        "hi": F.col("hi"),
+    }
+    answered = [F.when(F.col("threshold").isNotNull(), value).alias(name) for name, value in measures.items()]
+    return summed.where(F.col("_side") == 0).select(*questions.columns, *answered)
 
 
 def zone_count(features: DataFrame, params: DataFrame) -> DataFrame:
     """The number of matches for each distinct ``zone_id`` and ``threshold``."""
-    return zone_matches(features, params).select("zone_id", "threshold", "n")
+    return with_matches(params.select(*_CUT).distinct(), features).select(*_CUT, "n")
 
 
 def zone_area_stats(features: DataFrame, params: DataFrame) -> DataFrame:
     """The mean and total area of the matches for each distinct ``zone_id`` and ``threshold``."""
-    return zone_matches(features, params).select("zone_id", "threshold", "avg_area", "total_area")
+    return with_matches(params.select(*_CUT).distinct(), features).select(*_CUT, "avg_area", "total_area")
 
 
 def zone_density(features: DataFrame, zones: DataFrame, params: DataFrame) -> DataFrame:
@@ -97,14 +95,21 @@ def zone_density(features: DataFrame, zones: DataFrame, params: DataFrame) -> Da
 
 def compare_density(pairs: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
     """Both densities and the denser zone for each distinct ``zone_a``, ``zone_b`` and ``threshold``."""
-    pair = ["zone_a", "zone_b", "threshold"]
-    both_zones = F.posexplode(F.array("zone_a", "zone_b")).alias("side", "zone_id")
-    sides = pairs.select(*pair).distinct().select(*pair, both_zones)
-    measured = lookup_join(sides, zone_density(features, zones, sides), ["zone_id", "threshold"])
-    densities = measured.groupBy(*pair).agg(
-        F.min_by("density", "side").alias("density_a"), F.max_by("density", "side").alias("density_b")
-    )
-    return densities.withColumn("winner", denser_zone())
+    distinct = pairs.select("zone_a", "zone_b", "threshold").distinct()
+    measured = with_pair_matches(distinct, features, zones)
+    return measured.select(*distinct.columns, "density_a", "density_b", denser_zone().alias("winner"))
+
+
+def with_pair_matches(pairs: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add to distinct rows the :func:`with_matches` of ``zone_a``, and its density beside that of ``zone_b``."""
+    sides = pairs.select("*", F.posexplode(F.array("zone_a", "zone_b")).alias("side", "zone_id"))
+
+    def of(side: int, name: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(name)))
+
+    own = [of(0, name).alias(name) for name in ("n", "avg_area", "total_area", "lo", "hi")]
+    densities = of(0, "density").alias("density_a"), of(1, "density").alias("density_b")
+    return with_density(with_matches(sides, features), zones).groupBy(*pairs.columns).agg(*own, *densities)
 
 
 def denser_zone() -> Column:
@@ -113,27 +118,21 @@ def denser_zone() -> Column:
     return F.when(a_wins, F.col("zone_a")).when(~a_wins, F.col("zone_b"))
 
 
-def _on_levels(features: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Place each feature at a ``threshold`` that lies on the same side of every cut as its confidence.
-
-    A feature keeps its exact confidence only if a cut falls in its cell of the scale. All others move to
-    the foot of their cell, where they are summed before the shuffle.
-    """
-    slot = F.pmod(F.xxhash64("zone_id"), F.lit(ZONE_SLOTS)).alias("slot")
-    cut_cells = cuts.groupBy(slot).agg(
-        F.collect_set(_grid_step(F.col("threshold"), CELLS).cast("short")).alias("cut_cells")
-    )
-    confidence = F.col("confidence")
-    cell = _grid_step(confidence, CELLS)
-    level = F.when(F.array_contains("cut_cells", cell.cast("short")), confidence).otherwise(cell / CELLS)
-    return (
-        features.where(F.col("zone_id").isNotNull() & confidence.isNotNull())
-        .select("zone_id", "area", "confidence", slot)
-        .join(F.broadcast(cut_cells), "slot")
-        .select("zone_id", level.alias("threshold"), "area", "confidence")
-    )
-
-
-def _grid_step(value: Column, steps: int) -> Column:
-    """The step of a value on an even grid from 0 to 1, with one more step for each side beyond it."""
-    return F.floor(F.least(F.greatest(value * steps, F.lit(-1.0)), F.lit(float(steps))))
+def _on_cuts(features: DataFrame, cuts: pa.Table) -> DataFrame:
+    """The features of the zones that have cuts, each with the highest ``threshold`` that it reaches, if any."""
+    distinct = cuts.drop_null().group_by(cuts.column_names).aggregate([])
+    if not distinct.num_rows:
+        return features.limit(0).withColumn("threshold", F.col("confidence"))
+    ordered = distinct.sort_by("threshold").group_by("zone_hash", use_threads=False)
+    scales = ordered.aggregate([("threshold", "list"), ("threshold", "count")])
+    longest = max(scales["threshold_count"].to_pylist())
+    per_zone = F.broadcast(features.sparkSession.createDataFrame(scales))
+    scaled = features.select("*", _zone_hash()).join(per_zone, "zone_hash")
+    placed = with_place(scaled, "threshold_list", F.col("confidence"), longest, "place")
+    reached = F.get("threshold_list", F.col("place") - 1)
+    return placed.select(*features.columns, reached.alias("threshold"))
+
+
+def _zone_hash() -> Column:
+    """Stands for a zone label of any length. Zones with the same hash merely share their cuts."""
+    return F.xxhash64("zone_id").alias("zone_hash")

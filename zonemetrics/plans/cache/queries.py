@@ -87,7 +87,8 @@ def cache_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into the result store, and return its latest result per key."""
     home = run_folder(spark, "result-store")
-    wait_for_all(start_result_store(stream_table(spark, data_dir, "responses"), f"{home}/results", f"{home}/checkpoint"))
+    responses = stream_table(spark, data_dir, "responses")
+    wait_for_all(start_result_store(responses, f"{home}/results", f"{home}/checkpoint"))
     return ResultTable(spark, f"{home}/results", STORE_KEY).read()
 
 

@@ -43,6 +43,16 @@ def request_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.request_mix(*read_tables(spark, data_dir, "requests", "zones"))
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's rejected raw requests by reason, with a record to look at."""
+    return traffic.rejection_reasons(read_table(spark, data_dir, "request_messages"))
+
+
+def forwarding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request ids that were forwarded less often, or more often, than they missed the cache."""
+    return traffic.forwarding_audit(*read_tables(spark, data_dir, "requests", "responses", "work_items"))
+
+
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache keys under which requests with different thresholds meet."""
     return traffic.key_collisions(read_table(spark, data_dir, "requests"))
@@ -75,7 +85,8 @@ def answer_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests, and return the earliest record of each request id and all without one."""
     home = run_folder(spark, "deduplication")
-    wait_for_all(start_deduplication(stream_table(spark, data_dir, "requests"), f"{home}/requests", f"{home}/checkpoint"))
+    requests = stream_table(spark, data_dir, "requests")
+    wait_for_all(start_deduplication(requests, f"{home}/requests", f"{home}/checkpoint"))
     kept = Folder(spark, f"{home}/requests").read(schemas.REQUESTS)
     return kept.select("record_id", "ts", "request_id", "op", "zone_id")
 
@@ -85,7 +96,7 @@ def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     home = run_folder(spark, "freshness")
     requests, responses = (stream_table(spark, data_dir, name) for name in ("requests", "responses"))
     tally = FreshnessTally(requests, responses, f"{home}/tallies", f"{home}/checkpoint")
-    wait_for_all(tally.start())
+    tally.run()
     return tally.tallies()
 
 

@@ -4,5 +4,6 @@ WITH parsed AS (
            if(readable AND given_bins IS NULL, 5, try_cast(bins AS INT)) AS bins
     FROM ${decoded_requests}
 )
-SELECT *, coalesce(threshold IS NOT NULL AND (op IN ('Q1', 'Q2', 'Q3', 'Q4') OR op = 'Q5' AND bins >= 1), false) AS valid
+SELECT *,
+       coalesce(threshold IS NOT NULL AND (op IN ('Q1', 'Q2', 'Q3', 'Q4') OR op = 'Q5' AND bins >= 1), false) AS valid
 FROM parsed

@@ -6,5 +6,6 @@ routed AS (
     FROM ${keyed_requests}
 )
 SELECT q.record_id, request_id, q.cache_key,
-       CASE WHEN q.cache_key IS NULL THEN 'bad' WHEN r.ts > q.ts - INTERVAL 60 SECOND THEN 'hit' ELSE 'miss' END AS status
+       CASE WHEN q.cache_key IS NULL THEN 'bad'
+            WHEN r.ts > q.ts - INTERVAL 60 SECOND THEN 'hit' ELSE 'miss' END AS status
 FROM routed q ASOF LEFT JOIN responses r ON r.cache_key = q.cache_key AND q.ts >= r.ts

@@ -14,7 +14,7 @@ from zonemetrics.sources.tables import read_table, read_tables, stream_table
 from zonemetrics.sources.topics import FolderTopic, folder_topics
 from zonemetrics.streaming import responder
 from zonemetrics.streaming.sinks import wait_for_all
-from zonemetrics.streaming.waiting import DeadLetterWatch
+from zonemetrics.streaming.waiting import DeadLetterWatch, TimeoutWatch
 
 _LOGS = ("work_items", "responses")
 _DEAD_LETTER = ("record_id", "cache_key", "request_id", "started_at", "dead_at", "retry_count")
@@ -95,7 +95,8 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each failed item of the dead-letter backlog again, and return what became of every letter."""
     home = run_folder(spark, "replay")
     topics = folder_topics(spark, home, "work_items", "unusable")
-    return work_topics.replay_dead_letters(read_table(spark, data_dir, "dead_letter_messages"), *topics, f"{home}/ledger")
+    letters = read_table(spark, data_dir, "dead_letter_messages")
+    return work_topics.replay_dead_letters(letters, *topics, f"{home}/ledger")
 
 
 def stream_answer_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +114,21 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream work items and responses to their end, and return the dead letters that were published."""
     home = run_folder(spark, "dead-letters")
     topic = FolderTopic(spark, f"{home}/dead_letters")
-    watch = DeadLetterWatch(*_streams(spark, data_dir), topic, f"{home}/checkpoint")
-    wait_for_all(watch.start())
-    watch.finish()
+    DeadLetterWatch(*_streams(spark, data_dir), topic, f"{home}/checkpoint").run(complete=True)
     letters = wire.with_request_columns(wire.decode_work_items(topic.read()))
     return letters.withColumnRenamed("ts", "dead_at").select(*_DEAD_LETTER)
 
 
+def stream_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live timeout job to the end of the logs, and return the resends and dead letters it published."""
+    home = run_folder(spark, "live-timeouts")
+    resends, dead, metrics = folder_topics(spark, home, "resends", "dead_letters", "metric_posts")
+    TimeoutWatch(*_streams(spark, data_dir), resends, dead, metrics, f"{home}/checkpoint").run(complete=True)
+    sent = resends.read().withColumn("resent", F.lit(True)).unionByName(dead.read().withColumn("resent", F.lit(False)))
+    due_at = F.col("ts").alias("due_at")
+    return wire.decode_work_items(sent).select("cache_key", "started_at", "retry_count", due_at, "resent")
+
+
 def stream_dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dead-letter topic, and return the report of each letter's key, retries and request."""
     home = run_folder(spark, "dead-letter-report")

@@ -9,5 +9,6 @@ WITH received AS (
 )
 SELECT request_id, copies, received_at, coalesce(sends, 0) AS sends, coalesce(answers, 0) AS answers, answered_at,
        (epoch_us(answered_at) - epoch_us(received_at)) / 1e6 AS total_s,
-       CASE WHEN sends IS NULL THEN 'not_forwarded' WHEN answers IS NULL THEN 'unanswered' ELSE 'answered' END AS outcome
+       CASE WHEN sends IS NULL THEN 'not_forwarded'
+            WHEN answers IS NULL THEN 'unanswered' ELSE 'answered' END AS outcome
 FROM received LEFT JOIN sent USING (request_id) LEFT JOIN answered USING (request_id)

@@ -5,7 +5,8 @@ WITH policies AS (
     FROM ${answered_sends}
 )
 SELECT timeout_s, max_retries, count(record_id) AS n_items,
-       coalesce(sum(least(floor(wait_s / timeout_s), max_retries)) FILTER (record_id IS NOT NULL), 0)::BIGINT AS resends,
+       coalesce(sum(least(floor(wait_s / timeout_s), max_retries))
+                FILTER (record_id IS NOT NULL), 0)::BIGINT AS resends,
        count(*) FILTER (wait_s >= timeout_s * (max_retries + 1)) AS dead,
        count(answered_at) FILTER (wait_s >= timeout_s * (max_retries + 1)) AS dead_but_answered,
        dead / greatest(n_items, 1) AS dead_rate

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from zonemetrics.functions.measures import hit_rate
 from zonemetrics.jobs import metric_tables
+from zonemetrics.operators import windows
 from zonemetrics.operators.events import flag_events, with_event_time
-from zonemetrics.operators.windows import WINDOW_KEY, per_window, window_counts
+from zonemetrics.operators.outcomes import outcome_events
+from zonemetrics.operators.windows import WINDOW_KEY
 from zonemetrics.reports import latency, telemetry
 from zonemetrics.session import run_folder
 from zonemetrics.sources.results import ResultTable
@@ -37,8 +39,8 @@ def stream_metrics_restart(spark: SparkSession, data_dir: str, restart_at: datet
     for label, arrived in (("before", before), ("after", ~before)):
         topic.publish(messages.where(arrived), label)
         wait_for_all(metrics.start_window_metrics(topic.stream(), f"{home}/windows", f"{home}/checkpoint"))
-    windows = ResultTable(spark, f"{home}/windows", WINDOW_KEY).read()
-    return windows.select("window_start", "throughput", "hits", "misses", "hit_rate", "max_latency")
+    report = ResultTable(spark, f"{home}/windows", WINDOW_KEY).read()
+    return report.select("window_start", "throughput", "hits", "misses", "hit_rate", "max_latency")
 
 
 def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,19 @@ def requests_to_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_tables(spark, data_dir, "requests", "responses")
     events = metric_tables.rebuild_telemetry(*logs, run_folder(spark, "rebuilt-events"))
     kinds = ("bad", "hit", "miss", "retry", "dlq", "response")
-    windows = per_window(flag_events(with_event_time(events), kinds), window_counts(kinds))
-    return windows.drop("window_end").withColumn("hit_rate", hit_rate())
+    report = windows.per_window(flag_events(with_event_time(events), kinds), windows.window_counts(kinds))
+    return report.drop("window_end").withColumn("hit_rate", hit_rate())
+
+
+def to_metric_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric event that the request and response logs imply, with its retry count and latency."""
+    events = outcome_events(*read_tables(spark, data_dir, "requests", "responses"))
+    return events.select(*[field.column for field in EVENT_FIELDS])
+
+
+def sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window report of the archive with the latency of responses alone, so that its median means something."""
+    return windows.sliding_metrics(read_table(spark, data_dir, "metric_events"), responses_only=True)
 
 
 def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,4 @@
-WITH classed AS (
-    SELECT q.cache_key, q.ts,
-           CASE WHEN q.cache_key IS NULL THEN 'bad' WHEN r.ts > q.ts - INTERVAL 60 SECOND THEN 'hit' ELSE 'miss' END AS kind
-    FROM ${keyed_requests} q ASOF LEFT JOIN responses r ON r.cache_key = q.cache_key AND q.ts >= r.ts
-), timeouts AS (
-    SELECT m.ts + to_seconds(5 * attempt) AS due_at, attempt
-    FROM (SELECT *, unnest([1, 2, 3]) AS attempt FROM classed WHERE kind = 'miss') m
-    ASOF LEFT JOIN responses r ON r.cache_key = m.cache_key AND m.ts <= r.ts
-    WHERE r.ts IS NULL OR r.ts >= due_at
-), derived AS (
-    SELECT ts, kind FROM classed
-    UNION ALL SELECT due_at, 'retry' FROM timeouts
-    UNION ALL SELECT due_at, 'dlq' FROM timeouts WHERE attempt = 3
-    UNION ALL SELECT ts, 'response' FROM responses WHERE cache_key <> ''
-)
+WITH derived AS ${derived_events}
 SELECT window_start, count(*) AS throughput, count(*) FILTER (kind = 'bad') AS bad,
        count(*) FILTER (kind = 'hit') AS hits, count(*) FILTER (kind = 'miss') AS misses,
        count(*) FILTER (kind = 'retry') AS retries, count(*) FILTER (kind = 'dlq') AS dlq,

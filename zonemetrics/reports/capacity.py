@@ -73,8 +73,9 @@ def _solve(spectrum: DataFrame, capacities: list[int], n_keys: int, total: int)
         sums = trials.groupBy("residence").agg(F.sum(held), F.sum(missed)).collect()
         return {residence: (keys_held, miss_rate) for residence, keys_held, miss_rate in sums}
 
-    doublings = math.log2(total * math.log(n_keys) + 1)
-    grid = evaluate([2 ** (step / _TRIALS_PER_DOUBLING) for step in range(-1, int(doublings * _TRIALS_PER_DOUBLING) + 1)])
+    # By this residence even keys that were looked up once are held, all but one of them.
+    longest = total * math.log(n_keys)
+    grid = evaluate(list(2 ** np.arange(-1, math.log2(longest) + 1, 1 / _TRIALS_PER_DOUBLING)))
     guesses = {c: max(residence for residence, (held, _) in grid.items() if held <= c) for c in capacities}
     values, settled = grid, False
     while not settled:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonemetrics.functions.measures import totals
 from zonemetrics.functions.numbers import or_zero, ratio
 from zonemetrics.functions.times import MICROS, floor_to, plus_seconds, seconds_between
-from zonemetrics.operators.lifecycle import count_waits, deadline_s, first_sends
+from zonemetrics.operators.lifecycle import deadline_s, first_sends, with_answered_at
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.settings import MAX_RETRIES, TIMEOUT_S
 
@@ -48,7 +48,8 @@ def send_reconciliation(work_items: DataFrame, responses: DataFrame) -> DataFram
     """The sends that were not logged once and answered once: ``lost``, ``orphan`` or ``duplicated``."""
 
     def identities(log: DataFrame, is_send: bool) -> DataFrame:
-        return log.dropna(subset=ITEM).select(*ITEM, or_zero("retry_count").alias("attempt"), F.lit(is_send).alias("is_send"))
+        attempt = or_zero("retry_count").alias("attempt")
+        return log.dropna(subset=ITEM).select(*ITEM, attempt, F.lit(is_send).alias("is_send"))
 
     sent, answered = F.col("n_sent"), F.col("n_answered")
     return (
@@ -94,13 +95,13 @@ def pending_backlog(
     ended_at = F.least("answered_at", plus_seconds("started_at", deadline_s(timeout_s, max_retries)))
     ticks = F.sequence(floor_to(F.unix_micros("started_at"), step), F.unix_micros(ended_at), F.lit(step).cast("long"))
     return (
-        count_waits(first_sends(work_items), responses)
+        with_answered_at(first_sends(work_items), responses)
         .withColumn("tick", F.explode(ticks))
         .withColumn("tick", F.timestamp_micros("tick"))
         .where((F.col("tick") >= F.col("started_at")) & (F.col("tick") < ended_at))
         .groupBy("tick")
         .agg(
-            F.sum("n").alias("pending_items"),
+            F.count("*").alias("pending_items"),
             F.count_distinct("cache_key").alias("pending_keys"),
             F.max(seconds_between("started_at", "tick")).alias("oldest_age_s"),
         )
@@ -120,9 +121,9 @@ def timeout_policy_sweep(
     longest = deadline_s(max(timeouts_s), max(retry_limits))
     whole_wait = F.least(F.floor(seconds_between("started_at", "answered_at")), F.lit(longest))
     waits = (
-        count_waits(first_sends(work_items), responses)
+        with_answered_at(first_sends(work_items), responses)
         .groupBy(whole_wait.alias("wait_s"), F.col("answered_at").isNotNull().alias("answered"))
-        .agg(*totals("n"))
+        .agg(F.count("*").alias("n"))
         .agg(F.collect_list(F.struct("wait_s", "answered", "n")).alias("waits"))
     )
     policies = (

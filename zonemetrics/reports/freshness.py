@@ -7,17 +7,18 @@ from zonemetrics.functions.keys import has_key
 from zonemetrics.functions.measures import LOOKUP_KINDS, is_kind, kind_counts
 from zonemetrics.functions.numbers import or_zero, ratio
 from zonemetrics.functions.times import HOUR_S, MICROS, MINUTE_S, event_time, floor_to, period_start
-from zonemetrics.operators.asof import asof_counts, time_slices
+from zonemetrics.operators.asof import asof_counts, asof_join
 from zonemetrics.operators.cover import cover_starts
 from zonemetrics.operators.events import each_once, keyed, lookups, timed
 from zonemetrics.operators.running import Running, with_running
+from zonemetrics.session import materialize
 from zonemetrics.settings import RESULT_TTL_S
 
 
 def ttl_sweep(events: DataFrame, lifetimes_s: tuple[int, ...] = (15, 30, 60, 120, 300, 900)) -> DataFrame:
     """For each result lifetime, the share of lookups that would find a fresh result, and its mean age."""
     events = timed(events)
-    aged = asof_counts(lookups(events), keyed(events, "response"), "cache_key", "epoch_s", "epoch_s")
+    aged = asof_counts(lookups(events), keyed(events, "response"), ["cache_key"], "epoch_s", "epoch_s")
     n, age = F.col("n"), F.col("epoch_s") - F.col("match")
     rows = []
     for ttl_s in lifetimes_s:
@@ -38,7 +39,7 @@ def miss_causes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:
     """Each hour's misses by what last happened to their key: ``cold``, ``evicted``, ``expired`` or neither."""
     events = timed(events)
     changes = keyed(events, "response", "eviction").withColumn("evicted", is_kind("eviction"))
-    misses = asof_counts(keyed(events, "miss"), changes, "cache_key", "epoch_s", "epoch_s", carry=("evicted",))
+    misses = asof_counts(keyed(events, "miss"), changes, ["cache_key"], "epoch_s", "epoch_s", carry=("evicted",))
     cause = (
         F.when(F.col("match").isNull(), "cold")
         .when(F.col("match.evicted"), "evicted")
@@ -52,34 +53,26 @@ def miss_causes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:
 
 def eviction_lifetimes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:
     """Per eviction: how long the entry had lived, the hits it served, and whether it was missed while fresh."""
-    columns = ("cache_key", "epoch_s", "kind")
-    records = each_once(keyed(timed(events), *LOOKUP_KINDS, "response", "eviction"), *columns)
-    # Evictions keep a row each, placed after the one row that sums up everything else of their instant.
-    eviction_id = F.when(is_kind("eviction"), F.col("record_id")).alias("record_id")
-    timeline = (
-        records.groupBy("cache_key", "epoch_s", eviction_id)
-        .agg(*kind_counts(*LOOKUP_KINDS, "response"))
-        .withColumn("order", F.struct("epoch_s", "record_id"))
-    )
-    epoch_s, slices = F.col("epoch_s"), time_slices(events, "epoch_s")
+    records = each_once(keyed(timed(events), *LOOKUP_KINDS, "response", "eviction"), "cache_key", "epoch_s", "kind")
+    # Within one instant, a result is stored, then looked up, then evicted.
+    phase = F.when(is_kind("response"), 0).when(is_kind("eviction"), 2).otherwise(1)
+    epoch_s = F.col("epoch_s")
     counted = with_running(
-        timeline,
+        records.withColumn("phase", phase),
         ["cache_key"],
-        "order",
-        slices,
-        hits_so_far=Running(F.sum, "hits"),
-        next_lookup=Running(F.min, F.when(F.col("hits") + F.col("misses") > 0, epoch_s), descending=True),
-    )
-    store = F.struct(epoch_s, (F.col("hits_so_far") - F.col("hits")).alias("hits_before"))
-    stored = with_running(
-        counted, ["cache_key"], "order", slices, stored=Running(F.max, F.when(F.col("responses") > 0, store))
+        ["epoch_s", "phase", "record_id"],
+        hits_so_far=Running(F.sum, is_kind("hit").cast("long")),
+        next_lookup=Running(F.min, F.when(is_kind(*LOOKUP_KINDS), epoch_s), descending=True),
     )
+    changes = materialize(counted.where(~is_kind(*LOOKUP_KINDS)))
+    evictions, stores = changes.where(is_kind("eviction")), changes.where(is_kind("response"))
+    matched = asof_join(evictions, stores, ["cache_key"], "epoch_s", "epoch_s", carry=("hits_so_far",), name="stored")
     wanted_again = F.coalesce(F.col("next_lookup") < F.col("stored.epoch_s") + ttl_s, F.lit(False))
-    return stored.where(F.col("record_id").isNotNull()).select(
+    return matched.select(
         "record_id",
         "cache_key",
         (epoch_s - F.col("stored.epoch_s")).alias("lifetime_s"),
-        (F.col("hits_so_far") - F.col("stored.hits_before")).alias("hits_served"),
+        (F.col("hits_so_far") - F.col("stored.hits_so_far")).alias("hits_served"),
         F.when(F.col("stored").isNotNull(), wanted_again).alias("regretted"),
     )
 
@@ -91,14 +84,14 @@ def store_occupancy(responses: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFram
     minutes = F.sequence(floor_to(begin, minute), end - 1, F.lit(minute).cast("long"))
     arrives = F.struct(F.greatest(begin, minute_at).alias("at"), F.lit(1).alias("change"))
     leaves = F.struct(F.least(end, minute_at + minute).alias("at"), F.lit(-1).alias("change"))
-    changes = (
+    changes = materialize(
         _live_spans(responses, ttl_s)
         .withColumn("minute", F.explode(minutes))
         .select("minute", F.inline(F.array(arrives, leaves)))
         .groupBy("minute", "at")
         .agg(F.sum("change").alias("change"))
     )
-    levels = with_running(changes, ["minute"], "at", floor_to("at", MICROS), live=Running(F.sum, "change"))
+    levels = with_running(changes, ["minute"], ["at"], live=Running(F.sum, "change"))
     key_micros = F.sum(F.col("change").cast("decimal(19,0)") * (minute_at + minute - F.col("at")))
     return levels.groupBy(F.timestamp_micros("minute").alias("minute_start")).agg(
         F.max("live").alias("peak_keys"), (key_micros.cast("double") / minute).alias("avg_keys")
@@ -106,39 +99,21 @@ def store_occupancy(responses: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFram
 
 
 def result_change_rate(responses: DataFrame) -> DataFrame:
-    """Per key that was refreshed, how often the refresh brought a different result.
-
-    Changes are counted inside short slices of time, and then at the seams between a key's slices.
-    """
+    """Per key that was refreshed, how often the refresh brought a different result."""
     results = responses.where(has_key() & F.col("result_json").isNotNull())
-    result, order = F.col("result_json"), F.struct("ts", "record_id")
-    in_slice = Window.partitionBy("cache_key", "slice").orderBy("ts", "record_id")
-    slices = (
-        results.withColumn("slice", time_slices(results, "ts"))
-        .withColumn("changed_at", F.when(result != F.lag(result).over(in_slice), F.col("ts")))
-        .groupBy("cache_key", "slice")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("changed_at").alias("changes"),
-            F.max("changed_at").alias("changed_at"),
-            F.min("ts").alias("first_at"),
-            F.min_by(result, order).alias("first"),
-            F.max_by(result, order).alias("last"),
-        )
-    )
-    previous = F.lag("last").over(Window.partitionBy("cache_key").orderBy("slice"))
-    per_key = (
-        slices.withColumn("seam_changed_at", F.when(F.col("first") != previous, F.col("first_at")))
+    previous = Running(F.max, F.struct("ts", "record_id", "result_json"), strict=True)
+    changed = F.col("result_json") != F.col("previous.result_json")
+    return (
+        with_running(results, ["cache_key"], ["ts", "record_id"], previous=previous)
+        .where(F.col("previous").isNotNull())
         .groupBy("cache_key")
         .agg(
-            (F.sum("n") - 1).alias("refreshes"),
-            (F.sum("changes") + F.count("seam_changed_at")).alias("changes"),
-            F.max(F.greatest("changed_at", "seam_changed_at")).alias("last_changed_at"),
+            F.count("*").alias("refreshes"),
+            F.count_if(changed).alias("changes"),
+            (F.count_if(changed) / F.count("*")).alias("change_rate"),
+            F.max(F.when(changed, F.col("ts"))).alias("last_changed_at"),
         )
     )
-    return per_key.where(F.col("refreshes") > 0).select(
-        "cache_key", "refreshes", "changes", ratio("changes", "refreshes").alias("change_rate"), "last_changed_at"
-    )
 
 
 def minimum_refreshes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:

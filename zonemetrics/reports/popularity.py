@@ -9,7 +9,8 @@ from zonemetrics.functions.measures import LOOKUP_KINDS, hit_rate, kind_counts
 from zonemetrics.functions.times import HOUR_S, event_time, period_start, sliding_window
 from zonemetrics.operators.events import keyed, lookups, timed
 from zonemetrics.operators.ranking import top
-from zonemetrics.operators.running import Running, shuffle_width, with_balanced_slices, with_running
+from zonemetrics.operators.running import Running, with_running
+from zonemetrics.session import materialize, shuffle_width
 from zonemetrics.settings import SLIDE_S, WINDOW_S
 
 # A frequent-items sketch of this size miscounts by less than 0.03% of all lookups.
@@ -28,13 +29,10 @@ def recent_keys(events: DataFrame, n: int = 5) -> DataFrame:
 def key_hit_rates(events: DataFrame) -> DataFrame:
     """Every key's hit rate, its ``place`` by lookups, and the share of lookups that the keys up to it take."""
     n = F.col("hits") + F.col("misses")
-    per_key = lookups(events).groupBy("cache_key").agg(*kind_counts(*LOOKUP_KINDS))
-    ordered = per_key.withColumn("order", F.struct((-n).alias("rarity"), "cache_key"))
-    sliced = with_balanced_slices(ordered, "order", shuffle_width(events))
-    ranked = with_running(
-        sliced, [], "order", F.col("slice"), place=Running(F.sum, F.lit(1)), covered=Running(F.sum, n)
-    )
-    share = F.col("covered") / sliced.agg(F.sum(n)).scalar()
+    per_key = materialize(lookups(events).groupBy("cache_key").agg(*kind_counts(*LOOKUP_KINDS)))
+    running = {"place": Running(F.sum, F.lit(1)), "covered": Running(F.sum, n)}
+    ranked = with_running(per_key.withColumn("rarity", -n), [], ["rarity", "cache_key"], **running)
+    share = F.col("covered") / per_key.agg(F.sum(n)).scalar()
     return ranked.select(
         "cache_key", "hits", "misses", hit_rate().alias("hit_rate"), "place", share.alias("cumulative_share")
     )

@@ -7,9 +7,11 @@ from zonemetrics.functions.keys import CACHED_OPERATIONS
 from zonemetrics.functions.measures import totals
 from zonemetrics.functions.times import HOUR_S, period_start, seconds_between
 from zonemetrics.operators.asof import asof_join
+from zonemetrics.operators.lifecycle import first_sends, with_status
 from zonemetrics.operators.lookup import lookup_join
-from zonemetrics.operators.requests import op_class, request_key, requested
-from zonemetrics.settings import DEFAULT_THRESHOLD, RESULT_TTL_S
+from zonemetrics.operators.requests import op_class, request_key, requested, route_requests
+from zonemetrics.settings import COMPARE, DEFAULT_THRESHOLD, HISTOGRAM, RESULT_TTL_S
+from zonemetrics.sources.wire import decode_requests
 
 
 def request_mix(requests: DataFrame, zones: DataFrame) -> DataFrame:
@@ -40,6 +42,43 @@ def request_mix(requests: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def rejection_reasons(messages: DataFrame) -> DataFrame:
+    """Each hour's raw requests that a cache rejects, by the first reason that applies."""
+    _, bad = route_requests(request_key(decode_requests(messages)))
+    op = F.col("op")
+    reason = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(op == COMPARE, "comparison")
+        .when(op == HISTOGRAM, "bad_bins")
+        .when(op.isin(*CACHED_OPERATIONS), "bad_threshold")
+        .otherwise("unknown_operation")
+    )
+    return bad.groupBy(period_start("ts", HOUR_S).alias("hour_start"), reason.alias("reason")).agg(
+        F.count("*").alias("n_requests"), F.min("record_id").alias("example_record_id")
+    )
+
+
+def forwarding_audit(
+    requests: DataFrame, responses: DataFrame, work_items: DataFrame, ttl_s: int = RESULT_TTL_S
+) -> DataFrame:
+    """The request ids with fewer first sends than misses (``not_forwarded``) or more (``needless``)."""
+    classified = with_status(request_key(requests), responses, ttl_s).select("request_id", "status")
+    sends = first_sends(work_items).select("request.request_id")
+    misses, sent = F.col("misses"), F.col("first_sends")
+    return (
+        classified.unionByName(sends, allowMissingColumns=True)
+        .where(F.col("request_id").isNotNull())
+        .groupBy("request_id")
+        .agg(
+            F.count("status").alias("copies"),
+            F.count_if(F.col("status") == "miss").alias("misses"),
+            F.count_if(F.col("status").isNull()).alias("first_sends"),
+        )
+        .where(misses != sent)
+        .withColumn("problem", F.when(sent < misses, "not_forwarded").otherwise("needless"))
+    )
+
+
 def key_collisions(requests: DataFrame) -> DataFrame:
     """The keys shared by requests with different thresholds, and the requests ``at_risk`` of a wrong answer."""
     keyed = request_key(requested(requests, *CACHED_OPERATIONS))
@@ -64,7 +103,7 @@ def wrong_hits(
         "record_id", "ts", "cache_key", F.col("threshold").alias("asked_threshold")
     )
     served = (
-        asof_join(asked, responses, "cache_key", "ts", "ts", carry=("record_id", "started_at"))
+        asof_join(asked, responses, ["cache_key"], "ts", "ts", carry=("record_id", "started_at"))
         .where(seconds_between("match.ts", "ts") < ttl_s)
         .withColumns({"response_record_id": F.col("match.record_id"), "started_at": F.col("match.started_at")})
     )

@@ -9,7 +9,7 @@ from zonemetrics.operators.components import component_roots
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.ranking import top
 from zonemetrics.operators.requests import requested
-from zonemetrics.operators.zones import with_density, zone_matches
+from zonemetrics.operators.zones import with_density, with_matches
 from zonemetrics.session import materialize
 from zonemetrics.settings import AREA, COMPARE, COUNT, DENSITY, OPERATIONS
 
@@ -94,10 +94,10 @@ def warm_set(requests: DataFrame, features: DataFrame, zones: DataFrame, size: i
     asked = requested(requests, COUNT, AREA, DENSITY).where(F.col("zone_id").isNotNull())
     demand = asked.groupBy(*question).agg(F.count("*").alias("n_requests"))
     hottest = materialize(top(demand, size, F.desc("n_requests"), *question))
-    answers = with_density(zone_matches(features, hottest), zones)
+    answers = with_density(with_matches(hottest, features), zones)
     owners = {"n": COUNT, "avg_area": AREA, "total_area": AREA, "density": DENSITY}
     results = [F.when(F.col("op") == op, F.col(name)).alias(name) for name, op in owners.items()]
-    return hottest.join(answers, ["zone_id", "threshold"]).select("place", *question, "n_requests", *results)
+    return answers.select("place", *question, "n_requests", *results)
 
 
 def area_quantiles(features: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)) -> DataFrame:

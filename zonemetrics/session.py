@@ -12,6 +12,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs of one service together generate far more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming jobs materialize rows in every micro-batch; this has Spark clear them away after use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -44,6 +47,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot affect them."""
     shared_folder(rows.sparkSession)

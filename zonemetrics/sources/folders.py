@@ -18,8 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = _file_system(spark, self.path)
         self._written: set[str] = set()
 
     def create(self) -> "Folder":
@@ -88,10 +87,24 @@ class Folder:
             raise OSError(f"Could not add {part} to {self.path}; is another job writing there?")
 
     def _at(self, part: str):
-        return self._hadoop_path(f"{self.path}/{part}")
+        return _hadoop_path(self.spark, f"{self.path}/{part}")
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at ``path``; None if there is a folder, or nothing."""
+    files, location = _file_system(spark, path), _hadoop_path(spark, path)
+    return files.getFileStatus(location).getLen() if files.isFile(location) else None
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

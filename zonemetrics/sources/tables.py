@@ -5,11 +5,15 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemetrics import schemas
+from zonemetrics.sources.folders import file_size
+
+_MESSAGE_BYTES_PER_TASK = 128 * 1024
+_SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 
 def scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder as a batch."""
-    return spark.read.schema(schema).parquet(path)
+    return _spread(spark.read.schema(schema).parquet(path), path)
 
 
 def scan_features(spark: SparkSession, path: str) -> DataFrame:
@@ -25,9 +29,11 @@ def follow(spark: SparkSession, path: str, schema: str, files_per_batch: int | N
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_size(spark, path) is None:
+        return reader.parquet(path)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     parent, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    return _spread(reader.parquet(posixpath.join(parent, f"{{{name}}}")), path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,3 +54,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables as a stream."""
     return follow(spark, table_path(data_dir, name), schemas.TABLES[name])
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a lone small file of messages. One task would read it, and parsing costs far more than moving."""
+    spark = rows.sparkSession
+    size = file_size(spark, path) if "payload" in rows.columns else None
+    if size is None or not 2 * _MESSAGE_BYTES_PER_TASK <= size < _SMALL_FILE_BYTES:
+        return rows
+    return rows.repartition(min(size // _MESSAGE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "record_id")

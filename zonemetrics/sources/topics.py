@@ -23,6 +23,8 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """Every message published so far."""
+        if not self._folder.exists():
+            raise FileNotFoundError(f"No topic at {self._folder.path}")
         return self._folder.read(schemas.MESSAGES)
 
     def stream(self) -> DataFrame:
@@ -93,4 +95,4 @@ def write_topic(messages: DataFrame, location: str, label: str) -> None:
 
 def folder_topics(spark: SparkSession, home: str, *names: str) -> list[FolderTopic]:
     """Topics side by side in one folder, in the order of their names."""
-    return [FolderTopic(spark, f"{home}/{name}") for name in names]
+    return [FolderTopic(spark, f"{home}/{name}").create() for name in names]

@@ -8,10 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.json_text import envelope_body, json_object, parse_envelope
+from zonemetrics.functions import computed_once
+from zonemetrics.functions.json_text import envelope_body, json_object, parse_envelope, requoted
 from zonemetrics.functions.times import from_epoch, to_exact_epoch
 from zonemetrics.settings import AREA, COMPARE, COUNT, DENSITY, HISTOGRAM
 
+# The type of a field whose value, whatever it is, is kept as JSON text.
+JSON_TEXT = "JSON"
+
 
 class Field(NamedTuple):
     """A top-level field of a message: its name on the wire, its column and the type it is read as."""
@@ -33,13 +37,13 @@ REQUEST_FIELDS = (
 )
 WORK_ITEM_FIELDS = (
     Field("key", "cache_key", "STRING"),
-    Field("request", "request_json", "STRING"),
+    Field("request", "request_json", JSON_TEXT),
     Field("retry_count", "retry_count", "INT"),
     Field("inicio", "started_epoch_s", "DOUBLE"),
 )
 RESPONSE_FIELDS = (
     Field("key", "cache_key", "STRING"),
-    Field("resultado", "result_json", "STRING"),
+    Field("resultado", "result_json", JSON_TEXT),
     Field("inicio", "started_epoch_s", "DOUBLE"),
     Field("retry_count", "retry_count", "INT"),
 )
@@ -75,8 +79,7 @@ _RESULT_SHAPES = {
 
 def with_parsed(rows: DataFrame, source: str, data_type: str, name: str) -> DataFrame:
     """Add the JSON object in column ``source`` as a struct or map; null if it is anything but one object."""
-    # Filters are not pushed through a generator, so they cannot multiply the parsing behind it.
-    parsed = rows.withColumn(name, F.explode(F.array(parse_envelope(source, data_type))))
+    parsed = rows.withColumn(name, computed_once(parse_envelope(source, data_type)))
     return parsed.withColumn(name, envelope_body(F.col(name)))
 
 
@@ -86,9 +89,12 @@ def decode_json(rows: DataFrame, fields: tuple[Field, ...], source: str = "paylo
     An absent, null or mistyped number is null and spoils no other field. A text field that holds another
     type reads as its JSON text.
     """
-    struct = ", ".join(f"`{field.wire}` {field.data_type}" for field in fields)
+    struct = ", ".join(f"`{f.wire}` {'STRING' if f.data_type == JSON_TEXT else f.data_type}" for f in fields)
     body = F.col("_body")
-    columns = {"readable": body.isNotNull(), **{field.column: body[field.wire] for field in fields}}
+    columns = {"readable": body.isNotNull()}
+    for field in fields:
+        value = body[field.wire]
+        columns[field.column] = requoted(value, F.col(source), field.wire) if field.data_type == JSON_TEXT else value
     return with_parsed(rows, source, f"STRUCT<{struct}>", "_body").withColumns(columns).drop("_body")
 
 

@@ -31,7 +31,9 @@ def start_collector(
             accepted, rejected = validate_events(inspected)
             metrics.publish(normalize_events(accepted), label)
             rejects.publish(rejected, label)
-            counts = inspected.agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+            counts = inspected.agg(
+                F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
+            )
             if report.exists():
                 counts = counts.unionByName(report.read()).agg(*totals("accepted", "rejected"))
             report.replace(counts, label)

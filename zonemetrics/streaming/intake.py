@@ -64,9 +64,9 @@ def shared_misses(decided: DataFrame, ttl_s: int) -> DataFrame:
     alone. This gives the statuses of taking it one request at a time, with each miss answered at once.
     """
     is_miss = F.col("status") == "miss"
-    covered = with_cover_start(decided.where(is_miss).select("record_id", "ts", "cache_key"), ["cache_key"], "ts", ttl_s, "stored_at")
     forwarded = (
-        covered.where(F.col("ts") == F.col("stored_at"))
+        with_cover_start(decided.where(is_miss), ["cache_key"], "ts", ttl_s, "stored_at")
+        .where(F.col("ts") == F.col("stored_at"))
         .groupBy("cache_key", "ts")
         .agg(F.min("record_id").alias("forwarded_id"))
     )

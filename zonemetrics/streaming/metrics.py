@@ -15,7 +15,9 @@ from zonemetrics.sources.wire import decode_events
 from zonemetrics.streaming.sinks import append_sink, for_each_batch, update_sink, wait_for_all, wait_for_first
 
 _BURST = "first_at TIMESTAMP, last_at TIMESTAMP, lookups BIGINT, misses BIGINT"
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# Beyond 128 sketches a task would sort its whole input. Key sketches are small: these take 64 MB at most.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def start_event_archive(
@@ -78,7 +80,8 @@ def start_working_set(
     every_s: float | None = None,
 ) -> StreamingQuery:
     """Keep an estimate of the different keys that each sliding window looks up."""
-    return update_sink(working_set(events, size_s, slide_s, lateness_s), table, WINDOW_KEY, checkpoint, every_s)
+    with overridden(events.sparkSession, _SKETCHES_IN_MEMORY):
+        return update_sink(working_set(events, size_s, slide_s, lateness_s), table, WINDOW_KEY, checkpoint, every_s)
 
 
 def start_key_bursts(
@@ -103,7 +106,7 @@ def start_key_bursts(
             *kind_counts("miss"),
         )
     )
-    with overridden(events.sparkSession, {_MERGE_SESSIONS_EARLY: "true"}):
+    with overridden(events.sparkSession, _MERGE_SESSIONS_EARLY):
         return append_sink(bursts.drop("session_window"), output, checkpoint, every_s)
 
 

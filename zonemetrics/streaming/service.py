@@ -77,6 +77,13 @@ class Service:
         self.windows = ResultTable(self.spark, f"{home}/windows", WINDOW_KEY)
         self._messages, self._features, self._zones = messages, features, zones
 
+    def run(self, every_s: float | None = None, complete: bool = False) -> None:
+        """:meth:`serve` if ``every_s`` is given, and otherwise :meth:`replay`."""
+        if every_s is None:
+            self.replay(complete)
+        else:
+            self.serve(every_s)
+
     def replay(self, complete: bool = False) -> None:
         """Work off the waiting requests on their own recorded times, with every miss answered at once.
 
@@ -84,11 +91,12 @@ class Service:
         """
         wait_for_all(self._intake())
         wait_for_all(self._responder())
-        wait_for_all(self._timeouts())
+        timeouts = self._timeout_watch()
+        wait_for_all(self._result_store(), timeouts.start())
         if complete:
-            self._timeout_watch().finish()
+            timeouts.finish()
         wait_for_all(self._responder(), self._dead_letter_report(), self._collector())
-        wait_for_all(self._result_store(), self._window_metrics(), self._event_archive())
+        wait_for_all(self._window_metrics(), self._event_archive())
 
     def serve(self, every_s: float = 1.0, stop: threading.Event | None = None, max_failures: int = 3) -> None:
         """Run all jobs side by side on the wall clock until ``stop`` is set. See :func:`supervise`."""
@@ -147,12 +155,12 @@ class Service:
             self.policy.settle_s,
         )
 
-    def _timeouts(self, every_s: float | None = None) -> StreamingQuery:
-        return self._timeout_watch().start(every_s, wall_clock=every_s is not None)
+    def _timeouts(self, every_s: float) -> StreamingQuery:
+        return self._timeout_watch().start(every_s, wall_clock=True)
 
     def _dead_letter_report(self, every_s: float | None = None) -> StreamingQuery:
-        letters = self.topics["dead_letters"].stream()
-        return start_dead_letter_report(letters, f"{self.home}/dead_letter_report", self._checkpoint("dead_letters"), every_s)
+        letters, report = self.topics["dead_letters"].stream(), f"{self.home}/dead_letter_report"
+        return start_dead_letter_report(letters, report, self._checkpoint("dead_letters"), every_s)
 
     def _collector(self, every_s: float | None = None) -> StreamingQuery:
         return start_collector(

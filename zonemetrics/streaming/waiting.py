@@ -28,7 +28,7 @@ from zonemetrics.sources.folders import Folder
 from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.topics import Topic
 from zonemetrics.sources.wire import encode_events, encode_work_items, with_request_json
-from zonemetrics.streaming.sinks import for_each_batch
+from zonemetrics.streaming.sinks import for_each_batch, wait_for_all
 
 TALLY_KEY = ("cache_key",)
 
@@ -67,6 +67,12 @@ class ResponseWatch(ABC):
             sides["clock"] = ticks.select(F.col("timestamp").alias("ts"))
         return for_each_batch(_tagged(sides), self._advance, f"{self._checkpoint}/stream", every_s)
 
+    def run(self, every_s: float | None = None, complete: bool = False) -> None:
+        """Start the job and wait for it; live, it follows the wall clock. With ``complete``, then finish it."""
+        wait_for_all(self.start(every_s, wall_clock=every_s is not None))
+        if complete:
+            self.finish()
+
     def finish(self) -> None:
         """With the job stopped and the logs complete, decide every row that is still waiting."""
         label, since = self._progress()
@@ -195,7 +201,7 @@ class TimeoutWatch(ResponseWatch):
         max_retries: int = MAX_RETRIES,
         lateness_s: int = LATENESS_S,
     ):
-        answers = with_latency(clean_responses(responses)).select("record_id", "ts", "cache_key", "latency")
+        answers = _arrivals(responses, "record_id", "started_at")
         super().__init__(_timed_sends(work_items), answers, checkpoint, lateness_s)
         self._resends, self._dead, self._metrics = resends, dead, metrics
         self._policy = (timeout_s, max_retries)
@@ -213,14 +219,15 @@ class TimeoutWatch(ResponseWatch):
 def _response_events(responses: DataFrame, timers: DataFrame) -> DataFrame:
     """Of the responses that reach a key at one instant, the one with the lowest id closes its timer."""
     instant = ["cache_key", "ts"]
-    answered = timers.where(F.col("outcome") == "answered").select("cache_key", F.col("closed_at").alias("ts"), "retries")
+    answered = timers.where(F.col("outcome") == "answered").withColumn("ts", F.col("closed_at"))
     closings = (
-        answered.unionByName(responses.select(*instant, "record_id"), allowMissingColumns=True)
+        answered.select(*instant, "retries")
+        .unionByName(responses.select(*instant, "record_id"), allowMissingColumns=True)
         .groupBy(*instant)
         .agg(F.min("record_id").alias("record_id"), F.max("retries").alias("retries"))
         .where(F.col("retries") > 0)
     )
-    tagged = lookup_join(responses, closings, [*instant, "record_id"])
+    tagged = lookup_join(with_latency(clean_responses(responses)), closings, [*instant, "record_id"])
     return to_metric_events(tagged.withColumns({"kind": F.lit("response"), "retry_count": or_zero("retries")}))
 
 
@@ -229,8 +236,8 @@ def _timed_sends(work_items: DataFrame) -> DataFrame:
     return sends.select("record_id", "ts", "cache_key", "request_json", "started_at")
 
 
-def _arrivals(responses: DataFrame) -> DataFrame:
-    return responses.where(F.col("cache_key").isNotNull()).select("ts", "cache_key")
+def _arrivals(responses: DataFrame, *columns: str) -> DataFrame:
+    return responses.where(F.col("cache_key").isNotNull()).select("ts", "cache_key", *columns)
 
 
 def _tagged(sides: dict[str, DataFrame]) -> DataFrame:

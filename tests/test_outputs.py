@@ -35,11 +35,11 @@ def test_upserts_replace_by_key_across_snapshots_and_runs(spark, tmp_path, monke
     monkeypatch.setattr(results, "UPDATES_PER_SNAPSHOT", 2)
     ResultTable(spark, str(tmp_path)).replace(spark.createDataFrame([("old", 0)], PAIRS))
     [from_earlier_run] = tmp_path.iterdir()
-    table, expected = ResultTable(spark, str(tmp_path), ("key",)), {"old": 0}
+    table, expected = ResultTable(spark, str(tmp_path)), {"old": 0}
     for step in range(8):
         changed = {None: step, f"k{step % 3}": step}
-        table.upsert(spark.createDataFrame(list(changed.items()), PAIRS), f"step{step}")
-        table.upsert(spark.createDataFrame([("repeat", -1)], PAIRS), f"step{step}")
+        table.upsert(spark.createDataFrame(list(changed.items()), PAIRS), ("key",), f"step{step}")
+        table.upsert(spark.createDataFrame([("repeat", -1)], PAIRS), ("key",), f"step{step}")
         expected |= changed
         assert sorted(values(table.read()), key=str) == sorted(expected.items(), key=str)
     assert len(list(tmp_path.iterdir())) < 9

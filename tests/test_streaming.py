@@ -12,7 +12,6 @@ from tests.made_up import at, epoch
 from tests.support import Feed, assert_same_rows, input_rows, messages, payloads, run_sql, values
 from zonemetrics import schemas
 from zonemetrics.jobs.work_topics import run_timeouts
-from zonemetrics.operators.windows import WINDOW_KEY
 from zonemetrics.plans.catalog import sql_statements
 from zonemetrics.sources.folders import Folder
 from zonemetrics.sources.results import ResultTable
@@ -103,7 +102,7 @@ def test_result_store_in_any_order_of_reading(spark, home, in_three_runs, expect
         "responses",
         due=lambda row: STOPS[row["record_id"] % 3],
     )
-    assert_same_rows(ResultTable(spark, f"{home}/store", responder.STORE_KEY).read(), expected("stream_result_store"))
+    assert_same_rows(ResultTable(spark, f"{home}/store").read(), expected("stream_result_store"))
 
 
 def test_event_totals(spark, home, in_three_runs, expected):
@@ -211,7 +210,7 @@ def test_open_windows_carry_on_and_closed_ones_do_not(spark, home):
     for run, seconds in enumerate([(10, 180), (25, 45, 181), ()]):
         write_topic(messages(spark, *[json.dumps({"timestamp": epoch(s)}) for s in seconds]), topic, str(run))
         metrics.run_metrics_job(read_topic(spark, topic), f"{home}/windows", f"{home}/events", f"{home}/progress")
-    counts = values(ResultTable(spark, f"{home}/windows", WINDOW_KEY).read(), "window_start", "throughput")
+    counts = values(ResultTable(spark, f"{home}/windows").read(), "window_start", "throughput")
     assert counts == [(at(-30), 1), (at(0), 1), (at(30), 1), (at(150), 2), (at(180), 2)]
     assert spark.read.parquet(f"{home}/events").count() == 5
 

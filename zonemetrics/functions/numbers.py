@@ -23,9 +23,10 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """The double that a text spells as a JSON number, spaces around it ignored; otherwise null."""
+    """The finite double that a text spells as a JSON number, spaces around it ignored; otherwise null."""
     text = as_column(text)
-    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_JSON_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def plain_text(value: Column) -> Column:

@@ -23,8 +23,8 @@ def backfill_windows(events: DataFrame, table: str, size_s: int = WINDOW_S, slid
 
     Other stored windows stay. Give it all the events of every window that it touches.
     """
-    stored = ResultTable(events.sparkSession, table, WINDOW_KEY)
-    return stored.upsert(exact_sliding_metrics(events, size_s, slide_s)).read()
+    stored = ResultTable(events.sparkSession, table)
+    return stored.upsert(exact_sliding_metrics(events, size_s, slide_s), WINDOW_KEY).read()
 
 
 def load_minute_metrics(
@@ -35,7 +35,7 @@ def load_minute_metrics(
     Loads run in order and the table remembers the last, so a rerun goes on with the next. A block is
     loaded once: on an archive that still grows, pass ``until`` to hold back the blocks that end after it.
     """
-    stored = ResultTable(events.sparkSession, table, MINUTE_KEY).create(_minute_sums(events).schema)
+    stored = ResultTable(events.sparkSession, table).create(_minute_sums(events).schema)
     waiting = timed(events)
     if loaded_until := stored.last_label():
         waiting = waiting.where(_arrived_since(int(loaded_until)))
@@ -91,8 +91,8 @@ def rebuild_telemetry(
 
 def summarize_latency(events: DataFrame, table: str) -> DataFrame:
     """Store the events' minutes as latency summaries, and return hourly and daily percentiles of all stored."""
-    stored = ResultTable(events.sparkSession, table, ("minute_start",))
-    return roll_up_summaries(stored.upsert(latency_summaries(events)).read())
+    stored = ResultTable(events.sparkSession, table)
+    return roll_up_summaries(stored.upsert(latency_summaries(events), ("minute_start",)).read())
 
 
 def _arrived_since(epoch_s: int) -> Column:
@@ -120,4 +120,4 @@ def _merge_load(events: DataFrame, stored: ResultTable, label: str) -> None:
         .groupBy(*MINUTE_KEY)
         .agg(*totals(*additive), F.max("max_latency").alias("max_latency"), F.max("touched").alias("touched"))
     )
-    stored.upsert(merged.where("touched").select(*arrived.columns), label)
+    stored.upsert(merged.where("touched").select(*arrived.columns), MINUTE_KEY, label)

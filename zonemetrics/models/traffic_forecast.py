@@ -25,16 +25,23 @@ def minute_examples(requests: DataFrame, cut: datetime) -> DataFrame:
     """Per class and minute, quiet ones too: the ``actual`` count, the ``last`` one and the :data:`FEATURES`.
 
     The minutes run from the first request, or from ``cut`` if that is earlier, to the last request. Days
-    are worked out apart, each with a lead-in from the day before.
+    are worked out apart, each with a lead-in from the day before. Days before the cut on which no request
+    came are left out: they have nothing to teach.
     """
     minute, day = F.col("minute"), F.col("day")
     own_minute = floor_to(F.unix_seconds("ts"), MINUTE_S).alias("minute")
-    counts = requests.groupBy(own_minute, op_class().alias("op_class")).agg(F.count("*").alias("actual"))
-    begin = F.least(F.min(minute), floor_to(F.unix_seconds(F.lit(cut)), MINUTE_S))
-    span = requests.select(own_minute).agg(begin.alias("begin"), F.max(minute).alias("end"))
+    counts = materialize(requests.groupBy(own_minute, op_class().alias("op_class")).agg(F.count("*").alias("actual")))
+    cut_minute = floor_to(F.unix_seconds(F.lit(cut)), MINUTE_S)
+    span = counts.agg(
+        F.least(F.min(minute), cut_minute).alias("begin"),
+        F.max(minute).alias("end"),
+        F.collect_set(floor_to(minute, DAY_S)).alias("busy_days"),
+    )
+    scored_days = F.sequence(floor_to(F.least(cut_minute, "end"), DAY_S), "end", F.lit(DAY_S))
     lead_in = F.greatest("begin", day - max(SPANS_MINUTES) * MINUTE_S)
     grid = (
-        span.withColumn("day", F.explode(F.sequence(floor_to("begin", DAY_S), "end", F.lit(DAY_S))))
+        span.select("begin", "end", F.explode(F.array_union("busy_days", scored_days)).alias("day"))
+        .repartition(day)
         .withColumn("minute", F.explode(F.sequence(lead_in, F.least("end", day + DAY_S - 1), F.lit(MINUTE_S))))
         .select(day, minute, F.explode(F.lit([*OPERATIONS, JUNK])).alias("op_class"))
     )

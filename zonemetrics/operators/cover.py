@@ -7,6 +7,7 @@ window function can find them.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from zonemetrics.functions.times import MICROS, floor_to
 from zonemetrics.operators.lookup import lookup_join
@@ -57,13 +58,18 @@ def with_cover_start(rows: DataFrame, keys: list[str], time: str, length_s: int,
 
 
 def _walk(instants: DataFrame, keys: list[str], time: str, length: int) -> DataFrame:
-    def step(starts: Column, instant: Column) -> Column:
-        uncovered = instant >= F.element_at(starts, -1) + length
-        return F.when(uncovered, F.array_append(starts, instant)).otherwise(starts)
-
-    ordered = instants.groupBy(*keys).agg(F.sort_array(F.collect_list(time)).alias("_instants"))
-    first = F.array(F.get("_instants", 0))
-    return ordered.select(*keys, F.explode(F.aggregate("_instants", first, step)).alias(time))
+    """Pack the instants by period, which all tasks share in, and then take one step per period."""
+
+    def step(starts: Column, period: Column) -> Column:
+        covered_until = F.try_element_at(starts, F.lit(-1)) + length
+        beyond = F.filter(period["_instants"], lambda at: F.coalesce(at >= covered_until, F.lit(True)))
+        return F.concat(starts, F.array_compact(F.array(F.array_min(beyond))))
+
+    period = floor_to(F.floor(time), length).alias("_period")
+    packed = instants.groupBy(*keys, period).agg(F.collect_set(time).alias("_instants"))
+    ordered = packed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_period", "_instants"))).alias("_all"))
+    none_yet = F.array().cast(ArrayType(instants.schema[time].dataType))
+    return ordered.select(*keys, F.explode(F.aggregate("_all", none_yet, step)).alias(time))
 
 
 def _double(instants: DataFrame, keys: list[str], time: str, length: int) -> DataFrame:

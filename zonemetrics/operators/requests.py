@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from zonemetrics.functions import computed_once
 from zonemetrics.functions.json_text import one_line
 from zonemetrics.functions.keys import COMPAT_KEY_THRESHOLD, compat_key, complete_key
 from zonemetrics.functions.numbers import parse_number
@@ -59,7 +60,7 @@ def request_key(requests: DataFrame, mode: KeyMode = "compat", name: str = "cach
         key = complete_key(_number(requests, "confidence_min", DEFAULT_THRESHOLD), _bins(requests))
     else:
         raise ValueError(f"Unknown key mode {mode!r}; use 'compat' or 'complete'.")
-    return requests.withColumn(name, key)
+    return requests.withColumn(name, computed_once(key))
 
 
 def route_requests(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemetrics.operators.lifecycle import result_snapshots
-from zonemetrics.operators.windows import WINDOW_KEY
 from zonemetrics.reports import capacity, freshness, popularity
 from zonemetrics.session import run_folder
 from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.tables import read_table, stream_table
 from zonemetrics.streaming.metrics import read_bursts, start_key_bursts, start_working_set
-from zonemetrics.streaming.responder import STORE_KEY, start_result_store
+from zonemetrics.streaming.responder import start_result_store
 from zonemetrics.streaming.sinks import wait_for_all
 
 
@@ -89,7 +88,7 @@ def stream_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     home = run_folder(spark, "result-store")
     responses = stream_table(spark, data_dir, "responses")
     wait_for_all(start_result_store(responses, f"{home}/results", f"{home}/checkpoint"))
-    return ResultTable(spark, f"{home}/results", STORE_KEY).read()
+    return ResultTable(spark, f"{home}/results").read()
 
 
 def stream_key_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +104,4 @@ def approx_working_set(spark: SparkSession, data_dir: str) -> DataFrame:
     home = run_folder(spark, "working-set")
     events = stream_table(spark, data_dir, "metric_events")
     wait_for_all(start_working_set(events, f"{home}/windows", f"{home}/checkpoint"))
-    return ResultTable(spark, f"{home}/windows", WINDOW_KEY).read()
+    return ResultTable(spark, f"{home}/windows").read()

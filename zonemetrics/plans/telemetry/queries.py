@@ -10,7 +10,6 @@ from zonemetrics.jobs import metric_tables
 from zonemetrics.operators import windows
 from zonemetrics.operators.events import flag_events, with_event_time
 from zonemetrics.operators.outcomes import outcome_events
-from zonemetrics.operators.windows import WINDOW_KEY
 from zonemetrics.reports import latency, telemetry
 from zonemetrics.session import run_folder
 from zonemetrics.sources.results import ResultTable
@@ -28,7 +27,7 @@ def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     home = run_folder(spark, "window-metrics")
     messages = stream_table(spark, data_dir, "metric_messages")
     metrics.run_metrics_job(messages, f"{home}/windows", f"{home}/events", f"{home}/checkpoint")
-    return ResultTable(spark, f"{home}/windows", WINDOW_KEY).read()
+    return ResultTable(spark, f"{home}/windows").read()
 
 
 def stream_metrics_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
@@ -39,7 +38,7 @@ def stream_metrics_restart(spark: SparkSession, data_dir: str, restart_at: datet
     for label, arrived in (("before", before), ("after", ~before)):
         topic.publish(messages.where(arrived), label)
         wait_for_all(metrics.start_window_metrics(topic.stream(), f"{home}/windows", f"{home}/checkpoint"))
-    report = ResultTable(spark, f"{home}/windows", WINDOW_KEY).read()
+    report = ResultTable(spark, f"{home}/windows").read()
     return report.select("window_start", "throughput", "hits", "misses", "hit_rate", "max_latency")
 
 
@@ -75,7 +74,7 @@ def posts_to_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     home = run_folder(spark, "posted-metrics")
     posts, rejects = stream_table(spark, data_dir, "metric_posts"), FolderTopic(spark, f"{home}/rejected")
     wait_for_all(*collector.start_posted_metrics(posts, f"{home}/windows", rejects, f"{home}/checkpoint"))
-    return ResultTable(spark, f"{home}/windows", WINDOW_KEY).read().drop("window_end")
+    return ResultTable(spark, f"{home}/windows").read().drop("window_end")
 
 
 def requests_to_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from zonemetrics.sources.folders import Folder, no_rows
 
 UPDATES_PER_SNAPSHOT = 16
 
+# Key columns carry this mark in the files of changed rows, so a reader need not be told the key.
+_IS_KEY = "zonemetrics.key"
 _CREATED = "created"
 _VERSION_NAME = r"v(\d{10})-(full|changes)-([^/]*)"
 
@@ -31,10 +33,9 @@ class ResultTable:
     itself; those of earlier runs stay, and :meth:`superseded` lists them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.key = key
         self._folder = Folder(spark, path)
         self._schema = None
 
@@ -56,12 +57,17 @@ class ResultTable:
         live = _live(self._versions())
         if not live:
             raise FileNotFoundError(f"No table at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*[f"{self.path}/{version.name}" for version in live])
-        if len(live) == 1:
-            return rows
+        full, *changes = (f"{self.path}/{version.name}" for version in live)
+        stored = (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(full)
+        if not changes:
+            return stored
         number = F.regexp_extract("_metadata.file_path", f".*/{_VERSION_NAME}/", 1)
-        return self._latest(rows.withColumn("_version", number))
+        changed = self.spark.read.schema(stored.schema).parquet(*changes)
+        key = [field.name for field in self.spark.read.parquet(changes[-1]).schema if _IS_KEY in field.metadata]
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+        latest = changed.withColumn("_version", number).withColumn("_age", age).where(F.col("_age") == 1)
+        same_key = [stored[name].eqNullSafe(changed[name]) for name in key]
+        return stored.join(changed, same_key, "anti").unionByName(latest.drop("_version", "_age"))
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: tuple[str, ...] = ()) -> "ResultTable":
         """Make ``rows`` the whole table."""
@@ -72,17 +78,17 @@ class ResultTable:
             self._folder.discard_own(version.name)
         return self
 
-    def upsert(self, rows: DataFrame, label: str = "") -> "ResultTable":
-        """Insert ``rows``, one per key, replacing stored rows of the same keys. A label is applied once."""
+    def upsert(self, rows: DataFrame, key: tuple[str, ...], label: str = "") -> "ResultTable":
+        """Insert ``rows``, one per ``key``, in place of stored rows with the same key. A label is applied once."""
         versions = self._versions()
         if label and any(version.label == label for version in versions):
             return self
         if not versions or versions[-1].label == _CREATED:
             return self.replace(rows, label)
-        if len(_live(versions)) > UPDATES_PER_SNAPSHOT:
-            stored = self.read().withColumn("_version", F.lit(0))
-            return self.replace(self._latest(stored.unionByName(rows.withColumn("_version", F.lit(1)))), label)
-        self._write(rows, versions, "changes", label, ())
+        marked = [F.col(name).alias(name, metadata={_IS_KEY: True} if name in key else {}) for name in rows.columns]
+        self._write(rows.select(*marked), versions, "changes", label, ())
+        if len(_live(versions)) >= UPDATES_PER_SNAPSHOT:
+            self.replace(self.read().hint("rebalance"), label)
         return self
 
     def superseded(self) -> list[str]:
@@ -100,13 +106,6 @@ class ResultTable:
         matches = (re.fullmatch(_VERSION_NAME, part) for part in self._folder.parts())
         return [_Version(m[0], int(m[1]), m[2] == "full", m[3]) for m in matches if m]
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"The table at {self.path} is updated by key; name its key columns.")
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age", "_version")
-
 
 def _superseded(versions: list[_Version]) -> list[_Version]:
     return versions[: max((place for place, version in enumerate(versions) if version.full), default=0)]

@@ -13,8 +13,6 @@ from zonemetrics.sources.topics import Topic
 from zonemetrics.sources.wire import encode_responses
 from zonemetrics.streaming.sinks import append_sink, for_each_batch, update_sink
 
-STORE_KEY = ("cache_key",)
-
 
 def start_responder(
     work_items: DataFrame,
@@ -44,7 +42,7 @@ def start_result_store(
     responses: DataFrame, table: str, checkpoint: str, ttl_s: int = RESULT_TTL_S, every_s: float | None = None
 ) -> StreamingQuery:
     """Keep the latest result per key, with its expiry. An older response never replaces a newer one."""
-    return update_sink(stored_results(responses, ttl_s), table, STORE_KEY, checkpoint, every_s)
+    return update_sink(stored_results(responses, ttl_s), table, ("cache_key",), checkpoint, every_s)
 
 
 def start_dead_letter_report(

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonemetrics import settings
 from zonemetrics.operators.requests import KeyMode
-from zonemetrics.operators.windows import WINDOW_KEY
 from zonemetrics.sources.folders import no_rows
 from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.topics import open_topic
@@ -25,7 +24,7 @@ from zonemetrics.sources.wire import decode_responses, decode_work_items
 from zonemetrics.streaming.collector import start_collector
 from zonemetrics.streaming.intake import start_intake
 from zonemetrics.streaming.metrics import start_event_archive, start_window_metrics
-from zonemetrics.streaming.responder import STORE_KEY, start_dead_letter_report, start_responder, start_result_store
+from zonemetrics.streaming.responder import start_dead_letter_report, start_responder, start_result_store
 from zonemetrics.streaming.sinks import wait_for_all
 from zonemetrics.streaming.waiting import TimeoutWatch
 
@@ -73,8 +72,8 @@ class Service:
         self.home = home
         self.policy = policy
         self.topics = {name: open_topic(self.spark, f"{topics or home + '/topics'}/{name}").create() for name in TOPICS}
-        self.results = ResultTable(self.spark, f"{home}/results", STORE_KEY)
-        self.windows = ResultTable(self.spark, f"{home}/windows", WINDOW_KEY)
+        self.results = ResultTable(self.spark, f"{home}/results")
+        self.windows = ResultTable(self.spark, f"{home}/windows")
         self._messages, self._features, self._zones = messages, features, zones
 
     def run(self, every_s: float | None = None, complete: bool = False) -> None:

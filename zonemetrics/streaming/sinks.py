@@ -23,6 +23,8 @@ def for_each_batch(
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id is None:
+            raise RuntimeError("Batches cannot be labelled unless PySpark pins its threads (PYSPARK_PIN_THREAD).")
         step(batch, f"{query_id}-{batch_id:010d}")
 
     return _writer(stream, mode, checkpoint, every_s).foreachBatch(labelled).start()
@@ -40,8 +42,8 @@ def update_sink(
     """Upsert the rows that each micro-batch changes, or print them if ``table`` is "console"."""
     if table == CONSOLE:
         return _print(_writer(stream, "update", checkpoint, every_s))
-    stored = ResultTable(stream.sparkSession, table, key).create(stream.schema)
-    return for_each_batch(stream, stored.upsert, checkpoint, every_s, "update")
+    stored = ResultTable(stream.sparkSession, table).create(stream.schema)
+    return for_each_batch(stream, lambda rows, label: stored.upsert(rows, key, label), checkpoint, every_s, "update")
 
 
 def wait_for_all(*queries: StreamingQuery) -> None:

@@ -30,8 +30,6 @@ from zonemetrics.sources.topics import Topic
 from zonemetrics.sources.wire import encode_events, encode_work_items, with_request_json
 from zonemetrics.streaming.sinks import for_each_batch, wait_for_all
 
-TALLY_KEY = ("cache_key",)
-
 # Instants before and after every clock reading, in epoch microseconds.
 _DAWN = -(2**57)
 _END_OF_TIME = 2**57
@@ -152,7 +150,7 @@ class FreshnessTally(ResponseWatch):
         lookups = request_key(requests).where(has_key())
         waiting = lookups.select("record_id", "ts", "cache_key", F.col("ts").alias("started_at"))
         super().__init__(waiting, _arrivals(responses), checkpoint, lateness_s)
-        self._table = ResultTable(self.spark, table, TALLY_KEY)
+        self._table = ResultTable(self.spark, table)
         self._ttl_s = ttl_s
 
     def tallies(self) -> DataFrame:
@@ -170,15 +168,15 @@ class FreshnessTally(ResponseWatch):
             is_certain.cast("long").alias("certain_misses"),
             F.when(is_miss, F.col("ts")).alias("last_miss_at"),
             F.when(is_certain, F.col("ts")).alias("last_certain_miss_at"),
-            F.lit(True).alias("touched"),
         )
         if self._table.exists():
             # Uncertain misses were kept and have just been classified again, so only the certain carry over.
             certain = {"misses": F.col("certain_misses"), "last_miss_at": F.col("last_certain_miss_at")}
-            parts = parts.unionByName(self._table.read().withColumns(certain), allowMissingColumns=True)
-        latest = [F.max(name).alias(name) for name in ("last_miss_at", "last_certain_miss_at", "touched")]
+            touched = self._table.read().join(classified.select("cache_key").distinct(), "cache_key", "semi")
+            parts = parts.unionByName(touched.withColumns(certain).select(*parts.columns))
+        latest = [F.max(name).alias(name) for name in ("last_miss_at", "last_certain_miss_at")]
         merged = parts.groupBy("cache_key").agg(*totals("hits", "misses", "certain_misses"), *latest)
-        self._table.upsert(merged.where("touched").drop("touched").withColumn("hit_rate", hit_rate()), label)
+        self._table.upsert(merged.withColumn("hit_rate", hit_rate()), ("cache_key",), label)
         still_fresh = responses.where(plus_seconds("ts", self._ttl_s) > horizon)
         return classified.where(is_miss & ~is_certain).select(*waiting.columns), still_fresh
 

@@ -81,6 +81,17 @@ def test_forecast_beats_repeating_the_last_minute(spark, data_dir):
     assert sum((actual - forecast) ** 2 for _, _, actual, forecast in rows) <= naive_error
 
 
+def test_a_flood_in_the_history_does_not_spoil_the_forecast(spark, sample_dir, tmp_path):
+    requests = read_table(spark, sample_dir, "requests").select("ts", "op")
+    flood = spark.range(100_000).select(F.lit(at(0)).alias("ts"), F.lit("Q1").alias("op"))
+    squared_error = F.avg(F.pow(F.col("actual") - F.col("forecast"), 2))
+    usual, flooded = (
+        traffic_forecast.forecast_traffic(log, TRAINING_CUT, f"{tmp_path}/{name}").agg(squared_error).first()[0]
+        for name, log in [("usual", requests), ("flooded", requests.union(flood))]
+    )
+    assert flooded == pytest.approx(usual, rel=0.05)
+
+
 def test_clusters_are_settled(spark, data_dir):
     bands = defaultdict(lambda: np.zeros(5))
     for feature in input_rows(data_dir, "features"):

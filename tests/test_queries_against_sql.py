@@ -9,6 +9,7 @@ QUERIES = named_queries()
 STATEMENTS = sql_statements()
 
 SPLITTING_QUERIES = [
+    "answer_requests",
     "classify_freshness",
     "eviction_lifetimes",
     "key_hit_rates",

@@ -67,7 +67,7 @@ def test_a_replayed_backlog_equals_taking_one_request_at_a_time(spark, data_dir)
 
 def test_a_live_service_answers_caches_and_gives_up_by_the_wall_clock(spark, tmp_path):
     feed, stop = Feed(spark, tmp_path, "request_messages"), threading.Event()
-    service = service_on(spark, feed, Policy(ttl_s=3_600, timeout_s=1, settle_s=20))
+    service = service_on(spark, feed, Policy(ttl_s=3_600, timeout_s=1))
 
     def wait_until(condition) -> None:
         deadline = time.monotonic() + 300

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped, crashed and restarted give what one uninterrupted run gives."""
 
+import itertools
 import json
 from collections.abc import Callable
 from pathlib import Path
@@ -36,6 +37,18 @@ class CrashingTopic(FolderTopic):
             raise OSError("made-up crash")
 
 
+def crash_after_second_call(monkeypatch, owner: type, method: str) -> None:
+    """Like :class:`CrashingTopic`, for an output that the job opens itself."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def crashing(*arguments):
+        original(*arguments)
+        if next(calls) == 2:
+            raise OSError("made-up crash")
+
+    monkeypatch.setattr(owner, method, crashing)
+
+
 @pytest.fixture
 def home(tmp_path) -> str:
     return str(tmp_path)
@@ -96,7 +109,8 @@ def test_collector(spark, home, in_three_runs, expected):
     assert values(ResultTable(spark, f"{home}/health").read()) == [counts]
 
 
-def test_result_store_in_any_order_of_reading(spark, home, in_three_runs, expected):
+def test_result_store_in_any_order_of_reading(spark, home, in_three_runs, expected, monkeypatch):
+    crash_after_second_call(monkeypatch, ResultTable, "upsert")
     in_three_runs(
         lambda stream: responder.start_result_store(stream, f"{home}/store", f"{home}/progress"),
         "responses",
@@ -196,6 +210,13 @@ def test_a_miss_becomes_a_hit_when_its_response_is_read_later(spark, tmp_path, h
     assert values(tally.late_rows(), "ts") == [(at(1),)]
 
 
+def test_deduplication(spark, home, in_three_runs, expected, monkeypatch):
+    crash_after_second_call(monkeypatch, Folder, "append")
+    in_three_runs(lambda stream: intake.start_deduplication(stream, f"{home}/kept", f"{home}/progress"), "requests")
+    wanted = expected("stream_dedup_requests")
+    assert_same_rows(Folder(spark, f"{home}/kept").read(schemas.REQUESTS).select(*wanted.column_names), wanted)
+
+
 def test_repeats_are_recognised_after_a_restart(spark, tmp_path, home):
     feed = Feed(spark, tmp_path, "requests")
     for delivery in ([("a", 9), ("a", 5), ("a", 5), (None, 1)], [("a", 1), ("b", 10**6), (None, 1)], [("b", 0)]):

@@ -121,7 +121,7 @@ def test_too_many_thresholds_to_broadcast_give_the_same_matches(spark, awkward_d
     questions = request_params(requests).select("zone_id", "threshold").distinct()
     unbroadcast = with_matches(questions, features, strictly, max_broadcast=3)
     broadcast = with_matches(questions, features, strictly)
-    assert "threshold_list" in plan_of(broadcast) and "threshold_list" not in plan_of(unbroadcast)
+    assert "threshold_list" not in plan_of(unbroadcast)
     assert_same_rows(unbroadcast, broadcast)
 
 

@@ -107,7 +107,7 @@ def _run_job(spark: SparkSession, job: Job, options: dict) -> None:
         if parameter.annotation == Topic:
             return open_topic(spark, given)
         if DataFrame in _alternatives(parameter):
-            return _open_input(spark, parameter.name, given, parameter.name in job.streams)
+            return _open_input(spark, parameter.name, given, parameter.name in job.streams, options.get("batch_limit"))
         return given
 
     result = call(job.target)
@@ -119,14 +119,14 @@ def _run_job(spark: SparkSession, job: Job, options: dict) -> None:
         wait_for_all(*result)
 
 
-def _open_input(spark: SparkSession, name: str, location: str, as_stream: bool) -> DataFrame:
+def _open_input(spark: SparkSession, name: str, location: str, as_stream: bool, batch_limit: int | None) -> DataFrame:
     schema, decode = _INPUTS.get(name, (None, lambda messages: messages))
     if schema is None or (decode and location.startswith("topic:")):
         topic = open_topic(spark, location.removeprefix("topic:"))
-        return decode(topic.stream() if as_stream else topic.read())
+        return decode(topic.stream(batch_limit) if as_stream else topic.read())
     if location.startswith("table:") and not as_stream:
         return ResultTable(spark, location.removeprefix("table:")).read()
-    return follow(spark, location, schema) if as_stream else scan(spark, location, schema)
+    return follow(spark, location, schema, batch_limit) if as_stream else scan(spark, location, schema)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -142,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         _add_options(command, job.target)
         if inspect.isclass(job.target):
             _add_options(command, job.target.run)
+        # Two limited streams would drift apart, and the rows of the slower one would count as late.
+        if len(job.streams) == 1:
+            command.add_argument("--batch-limit", type=int, help="the most files, or Kafka messages, in a batch")
     return parser
 
 

@@ -49,7 +49,9 @@ def score_timeout_risk(
 ) -> DataFrame:
     """Train on the sends decided by ``cut``, save the model, and give each later send its ``risk``."""
     examples = materialize(timeout_examples(work_items, responses, timeout_s))
-    train_classifier(examples.where(plus_seconds("started_at", timeout_s) <= cut), FEATURES, "timed_out", model_path)
+    # Repeats of one send teach nothing new, and a flood of them would drown out all other sends.
+    history = examples.where(plus_seconds("started_at", timeout_s) <= cut).drop("record_id").distinct()
+    train_classifier(history, FEATURES, "timed_out", model_path)
     later = examples.where(F.col("started_at") >= cut)
     return with_probability(later, FEATURES, model_path, "risk").select("record_id", "timed_out", "risk")
 

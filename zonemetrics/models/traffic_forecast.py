@@ -20,6 +20,9 @@ from zonemetrics.settings import OPERATIONS
 SPANS_MINUTES = (3, 10, 30)
 FEATURES = [f"pull_{minutes}m" for minutes in SPANS_MINUTES]
 
+# A minute is a freak if its numbers are so many times those of the larger ordinary changes.
+_FREAK_FACTOR = 10
+
 
 def minute_examples(requests: DataFrame, cut: datetime) -> DataFrame:
     """Per class and minute, quiet ones too: the ``actual`` count, the ``last`` one and the :data:`FEATURES`.
@@ -59,10 +62,17 @@ def minute_examples(requests: DataFrame, cut: datetime) -> DataFrame:
 def forecast_traffic(requests: DataFrame, cut: datetime, model_path: str) -> DataFrame:
     """Train on the minutes before ``cut``, save the model, and give each later minute its ``forecast``."""
     examples = materialize(minute_examples(requests, cut).withColumn("change", F.col("actual") - F.col("last")))
-    history = training_set(examples.where(F.col("minute_start") < cut), FEATURES, "change", [0.0])
+    history = training_set(_ordinary(examples.where(F.col("minute_start") < cut)), FEATURES, "change", [0.0])
     LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6).fit(history).save(model_path)
 
     later = examples.where(F.col("minute_start") >= cut).select("*", feature_vector(FEATURES))
     forecast = F.round(F.greatest(F.col("last") + F.col("prediction"), F.lit(0.0)), SCORE_DECIMALS)
     predicted = LinearRegressionModel.load(model_path).transform(later)
     return predicted.select("minute_start", "op_class", "actual", forecast.alias("forecast"))
+
+
+def _ordinary(examples: DataFrame) -> DataFrame:
+    """The training minutes without the freaks: one flood of requests would decide a least-squares fit alone."""
+    large_change = examples.agg(F.percentile_approx(F.abs(F.nullif("change", F.lit(0))), 0.98)).scalar()
+    size = F.greatest(*[F.abs(name) for name in ("change", *FEATURES)])
+    return examples.where(size <= _FREAK_FACTOR * large_change)

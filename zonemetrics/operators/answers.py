@@ -47,8 +47,7 @@ def answer_work_items(work_items: DataFrame, features: DataFrame, zones: DataFra
 
 def to_responses(answered: DataFrame) -> DataFrame:
     """Answered work items as responses, which echo their key, start and retry count."""
-    result = result_json().alias("result_json")
-    return answered.select("record_id", "ts", "cache_key", result, "started_at", "retry_count")
+    return answered.select("record_id", "ts", "cache_key", "result_json", "started_at", "retry_count")
 
 
 def _answers(questions: DataFrame, features: DataFrame, zones: DataFrame, max_bins: int) -> DataFrame:

@@ -38,9 +38,9 @@ def collect_histogram(ranges: DataFrame, features: DataFrame, max_bins: int = 2*
     """
     n, bins, index = F.col("n"), F.col("bins"), F.col("index")
     countable = (n > 0) & bins.between(1, max_bins)
-    inner_edges = (
-        ranges.withColumn("index", F.explode_outer(F.when(countable & (bins > 1), F.sequence(F.lit(1), bins - 1))))
-        .select(F.struct(*ranges.columns).alias("histogram"), "zone_id", _edge(index).alias("threshold"))
+    indexes = F.explode_outer(F.when(countable & (bins > 1), F.sequence(F.lit(1), bins - 1)))
+    inner_edges = ranges.withColumn("index", indexes).select(
+        F.struct(*ranges.columns).alias("histogram"), "zone_id", _edge(index).alias("threshold")
     )
     # The higher an edge, the fewer values lie above it, so sorting the counts restores the edges' order.
     counts = (
@@ -62,9 +62,7 @@ def with_bin_labels(histograms: DataFrame) -> DataFrame:
     edges = F.transform(F.sequence(F.lit(0), "bins"), _edge)
     entries = F.transform(
         "frequencies",
-        lambda frequency, i: F.struct(
-            bin_label(shown[i], shown[i + 1]).alias("label"), frequency.alias("frequency")
-        ),
+        lambda frequency, i: F.struct(bin_label(shown[i], shown[i + 1]).alias("label"), frequency.alias("frequency")),
     )
     return (
         histograms.withColumn("_edges", F.when(F.size("frequencies") > 0, edges))

@@ -5,15 +5,20 @@ joined to features: both are placed on the zone's confidence scale, which is the
 """
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.numbers import or_zero, ratio
-from zonemetrics.operators.lookup import MAX_BROADCAST_ROWS, lookup_join
+from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.running import Running, with_running
-from zonemetrics.operators.slices import with_place
+from zonemetrics.operators.slices import slice_rows, with_place
+from zonemetrics.session import materialize
 from zonemetrics.settings import DEFAULT_THRESHOLD, UNLISTED_ZONE_AREA
 
+# The most distinct pairs of zone and threshold that are broadcast: 32 MB of thresholds.
+MAX_BROADCAST_CUTS = 4_000_000
+
 _CUT = ("zone_id", "threshold")
 
 
@@ -34,21 +39,21 @@ def with_density(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def with_matches(
-    questions: DataFrame, features: DataFrame, strictly: bool = False, max_broadcast: int = MAX_BROADCAST_ROWS
+    questions: DataFrame, features: DataFrame, strictly: bool = False, max_broadcast: int = MAX_BROADCAST_CUTS
 ) -> DataFrame:
     """Describe for each row the features of its ``zone_id`` that reach (``strictly``: exceed) its ``threshold``.
 
     ``n`` counts them. ``avg_area`` and ``total_area`` cover their known areas, and are 0 without any. ``lo``
     and ``hi`` are their extreme confidences. All are null where the threshold is.
 
-    Up to ``max_broadcast`` thresholds are broadcast, at 16 bytes each. Every feature then moves down to the
-    nearest one of its zone, so the features are summed before any shuffle. With more questions than that,
-    the features keep their own confidence and the scale is summed in slices.
+    Up to ``max_broadcast`` different thresholds are broadcast. Every feature then moves down to the nearest
+    one of its zone, so the features are summed before any shuffle. With more thresholds than that, the
+    features keep their own confidence.
     """
     known = features.dropna(subset=["zone_id", "confidence"])
-    cuts = questions.select(_zone_hash(), "threshold").limit(max_broadcast + 1).toArrow()
+    cuts = questions.groupBy(_zone_hash(), "threshold").count().limit(max_broadcast + 1).toArrow()
     few = cuts.num_rows <= max_broadcast
-    placed = _on_cuts(known, cuts) if few else known.withColumn("threshold", F.col("confidence"))
+    placed = _on_cuts(known, cuts.drop_null()) if few else known.withColumn("threshold", F.col("confidence"))
     # At one threshold, the questions (0) lie below the features that count for them (1) and above the others.
     side = F.when(F.lit(strictly) & (F.col("confidence") == F.col("threshold")), -1).otherwise(1)
     levels = placed.groupBy("zone_id", "threshold", side.alias("_side")).agg(
@@ -63,10 +68,10 @@ def with_matches(
     group, order = ["zone_id"], ["threshold", "_side"]
     combiners = {"n": F.sum, "n_areas": F.sum, "total_area": F.sum, "lo": F.min, "hi": F.max}
     from_the_top = {name: Running(combine, name, descending=True) for name, combine in combiners.items()}
-    if few:
+    if few and _most_questions(cuts) <= slice_rows(questions):
         summed = scale.withColumns({name: running.over(group, order) for name, running in from_the_top.items()})
     else:
-        summed = with_running(scale, group, order, **from_the_top)
+        summed = with_running(materialize(scale), group, order, **from_the_top)
     measures = {
         "n": or_zero("n"),
         "avg_area": ratio("total_area", "n_areas"),
@@ -120,12 +125,11 @@ def denser_zone() -> Column:
 
 def _on_cuts(features: DataFrame, cuts: pa.Table) -> DataFrame:
     """The features of the zones that have cuts, each with the highest ``threshold`` that it reaches, if any."""
-    distinct = cuts.drop_null().group_by(cuts.column_names).aggregate([])
-    if not distinct.num_rows:
+    if not cuts.num_rows:
         return features.limit(0).withColumn("threshold", F.col("confidence"))
-    ordered = distinct.sort_by("threshold").group_by("zone_hash", use_threads=False)
+    ordered = cuts.sort_by("threshold").group_by("zone_hash", use_threads=False)
     scales = ordered.aggregate([("threshold", "list"), ("threshold", "count")])
-    longest = max(scales["threshold_count"].to_pylist())
+    longest = pc.max(scales["threshold_count"]).as_py()
     per_zone = F.broadcast(features.sparkSession.createDataFrame(scales))
     scaled = features.select("*", _zone_hash()).join(per_zone, "zone_hash")
     placed = with_place(scaled, "threshold_list", F.col("confidence"), longest, "place")
@@ -133,6 +137,11 @@ def _on_cuts(features: DataFrame, cuts: pa.Table) -> DataFrame:
     return placed.select(*features.columns, reached.alias("threshold"))
 
 
+def _most_questions(cuts: pa.Table) -> int:
+    """The number of questions about the zone that has most."""
+    return pc.max(cuts.group_by("zone_hash").aggregate([("count", "sum")])["count_sum"]).as_py() or 0
+
+
 def _zone_hash() -> Column:
     """Stands for a zone label of any length. Zones with the same hash merely share their cuts."""
     return F.xxhash64("zone_id").alias("zone_hash")

@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.numbers import or_zero, ratio
 from zonemetrics.operators.events import each_once, lookups, timed
 from zonemetrics.operators.reuse import reuse_distances
+from zonemetrics.operators.shaping import row_per_setting
 from zonemetrics.session import materialize
 
 _TRIALS_PER_DOUBLING = 8
@@ -19,18 +20,13 @@ def key_reuse(events: DataFrame, capacities: tuple[int, ...] = (5, 20, 100, 500)
     """Per capacity, the lookups whose key came back before that many other keys had been looked up."""
     sequence = each_once(lookups(timed(events)), "cache_key", "epoch_s")
     distances = reuse_distances(sequence, "cache_key", ["epoch_s", "record_id"], max(capacities))
-    rows = []
-    for capacity in capacities:
+
+    def measures(capacity: int) -> list[Column]:
         reused = F.sum(F.when(F.col("distance") < capacity, F.col("n")))
-        rows.append(
-            F.struct(
-                F.lit(capacity).alias("capacity"),
-                or_zero(F.sum("n")).alias("lookups"),
-                or_zero(reused).alias("reused"),
-                ratio(reused, F.sum("n")).alias("reuse_rate"),
-            )
-        )
-    return distances.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        rate = ratio(reused, F.sum("n"))
+        return [or_zero(F.sum("n")).alias("lookups"), or_zero(reused).alias("reused"), rate.alias("reuse_rate")]
+
+    return row_per_setting(distances, "capacity", capacities, measures)
 
 
 def estimate_hit_rates(events: DataFrame, capacities: tuple[int, ...] = (5, 20, 100, 500, 5000)) -> DataFrame:
@@ -43,45 +39,43 @@ def estimate_hit_rates(events: DataFrame, capacities: tuple[int, ...] = (5, 20,
     spectrum = materialize(per_key.groupBy("lookups").agg(F.count("*").alias("keys")))
     n_keys, total = spectrum.agg(or_zero(F.sum("keys")), F.sum(F.col("keys") * F.col("lookups"))).first()
     tight = [capacity for capacity in capacities if capacity < n_keys]
-    solved = _solve(spectrum, tight, n_keys, total) if tight else {}
-    rows = []
-    for capacity in capacities:
-        residence, hit_rate = solved.get(capacity, (None, 1.0))
-        rows.append(
-            F.struct(
-                F.lit(capacity).alias("capacity"),
-                F.lit(n_keys).cast("long").alias("n_keys"),
-                F.lit(residence).cast("double").alias("residence"),
-                F.lit(hit_rate).alias("hit_rate"),
-            )
-        )
-    return events.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-
-
-def _solve(spectrum: DataFrame, capacities: list[int], n_keys: int, total: int) -> dict[int, tuple[float, float]]:
-    """The residence and hit rate per capacity. Each pass over the keys serves all capacities at once.
+    residences = _residences(spectrum, tight, n_keys, total) if tight else {}
+
+    def measures(capacity: int) -> list[Column]:
+        residence = F.lit(residences.get(capacity)).cast("double")
+        _, miss_rate = _held_and_missed(residence, total)
+        hit_rate = (1 - or_zero(miss_rate)).alias("hit_rate")
+        return [or_zero(F.sum("keys")).alias("n_keys"), residence.alias("residence"), hit_rate]
+
+    return row_per_setting(spectrum, "capacity", capacities, measures)
+
+
+def _held_and_missed(residence: Column, total: int) -> tuple[Column, Column]:
+    """Aggregates of the expected number of keys held, and of the share of lookups that miss."""
+    share = F.col("lookups") / total
+    return F.sum(-F.col("keys") * F.expm1(-share * residence)), F.sum(F.col("keys") * share * F.exp(-share * residence))
+
+
+def _residences(spectrum: DataFrame, capacities: list[int], n_keys: int, total: int) -> dict[int, float]:
+    """The residence per capacity. Each pass over the keys serves all capacities, and returns a row per trial.
 
     A first pass tries a geometric grid of residences. The number of keys held is concave in the residence,
     so Newton's method then climbs to each root from the last trial below it, in a few passes.
     """
 
     def evaluate(residences: list[float]) -> dict[float, tuple[float, float]]:
-        share = F.col("lookups") / total
-        held = -F.col("keys") * F.expm1(-share * F.col("residence"))
-        missed = F.col("keys") * share * F.exp(-share * F.col("residence"))
         trials = spectrum.withColumn("residence", F.explode(F.lit(np.unique(residences))))
-        sums = trials.groupBy("residence").agg(F.sum(held), F.sum(missed)).collect()
+        sums = trials.groupBy("residence").agg(*_held_and_missed(F.col("residence"), total)).collect()
         return {residence: (keys_held, miss_rate) for residence, keys_held, miss_rate in sums}
 
     # By this residence even keys that were looked up once are held, all but one of them.
     longest = total * math.log(n_keys)
-    grid = evaluate(list(2 ** np.arange(-1, math.log2(longest) + 1, 1 / _TRIALS_PER_DOUBLING)))
-    guesses = {c: max(residence for residence, (held, _) in grid.items() if held <= c) for c in capacities}
-    values, settled = grid, False
-    while not settled:
+    tried = evaluate(list(2 ** np.arange(-1, math.log2(longest) + 1, 1 / _TRIALS_PER_DOUBLING)))
+    guesses = {c: max(residence for residence, (held, _) in tried.items() if held <= c) for c in capacities}
+    while True:
         # The miss rate is also the slope of the number of keys held.
-        steps = {c: (c - values[guess][0]) / values[guess][1] for c, guess in guesses.items()}
-        settled = all(abs(steps[c]) <= _TOLERANCE * guesses[c] for c in capacities)
+        steps = {c: (c - tried[guess][0]) / tried[guess][1] for c, guess in guesses.items()}
         guesses = {c: guesses[c] + steps[c] for c in capacities}
-        values = evaluate(list(guesses.values()))
-    return {c: (guess, 1 - values[guess][1]) for c, guess in guesses.items()}
+        if all(abs(steps[c]) <= _TOLERANCE * guesses[c] for c in capacities):
+            return guesses
+        tried = evaluate(list(guesses.values()))

@@ -1,6 +1,6 @@
 """Reports on how stored results live and die: expiry, eviction, refresh and the room they take."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.keys import has_key
@@ -11,6 +11,7 @@ from zonemetrics.operators.asof import asof_counts, asof_join
 from zonemetrics.operators.cover import cover_starts
 from zonemetrics.operators.events import each_once, keyed, lookups, timed
 from zonemetrics.operators.running import Running, with_running
+from zonemetrics.operators.shaping import row_per_setting
 from zonemetrics.session import materialize
 from zonemetrics.settings import RESULT_TTL_S
 
@@ -20,19 +21,17 @@ def ttl_sweep(events: DataFrame, lifetimes_s: tuple[int, ...] = (15, 30, 60, 120
     events = timed(events)
     aged = asof_counts(lookups(events), keyed(events, "response"), ["cache_key"], "epoch_s", "epoch_s")
     n, age = F.col("n"), F.col("epoch_s") - F.col("match")
-    rows = []
-    for ttl_s in lifetimes_s:
+
+    def measures(ttl_s: int) -> list[Column]:
         fresh = F.sum(F.when(age < ttl_s, n))
-        rows.append(
-            F.struct(
-                F.lit(ttl_s).alias("ttl_s"),
-                or_zero(F.sum(n)).alias("lookups"),
-                or_zero(fresh).alias("fresh"),
-                ratio(fresh, F.sum(n)).alias("fresh_rate"),
-                (F.sum(F.when(age < ttl_s, n * age)) / fresh).alias("avg_age_s"),
-            )
-        )
-    return aged.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+        return [
+            or_zero(F.sum(n)).alias("lookups"),
+            or_zero(fresh).alias("fresh"),
+            ratio(fresh, F.sum(n)).alias("fresh_rate"),
+            (F.sum(F.when(age < ttl_s, n * age)) / fresh).alias("avg_age_s"),
+        ]
+
+    return row_per_setting(aged, "ttl_s", lifetimes_s, measures)
 
 
 def miss_causes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from zonemetrics.functions.measures import LOOKUP_KINDS, hit_rate, kind_counts
 from zonemetrics.functions.times import HOUR_S, event_time, period_start, sliding_window
 from zonemetrics.operators.events import keyed, lookups, timed
-from zonemetrics.operators.ranking import top
 from zonemetrics.operators.running import Running, with_running
+from zonemetrics.operators.shaping import top
 from zonemetrics.session import materialize, shuffle_width
 from zonemetrics.settings import SLIDE_S, WINDOW_S
 

@@ -7,8 +7,8 @@ from zonemetrics.functions.measures import totals
 from zonemetrics.functions.numbers import or_zero, ratio
 from zonemetrics.operators.components import component_roots
 from zonemetrics.operators.lookup import lookup_join
-from zonemetrics.operators.ranking import top
 from zonemetrics.operators.requests import requested
+from zonemetrics.operators.shaping import top
 from zonemetrics.operators.zones import with_density, with_matches
 from zonemetrics.session import materialize
 from zonemetrics.settings import AREA, COMPARE, COUNT, DENSITY, OPERATIONS

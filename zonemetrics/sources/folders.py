@@ -1,5 +1,6 @@
 """Output folders to which Parquet data is added in whole, named parts."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,10 @@ class Folder:
         """The labels of the batches that :meth:`append` has added."""
         return [part.removeprefix("batch=") for part in self.parts()]
 
+    def has_label(self, label: str) -> bool:
+        """Whether rows were appended under ``label``."""
+        return self.exists(f"batch={label}")
+
     def read_batch(self, label: str, schema: str | StructType) -> DataFrame:
         """The rows that were appended under ``label``."""
         return Folder(self.spark, f"{self.path}/batch={label}").read(schema)
@@ -62,12 +67,11 @@ class Folder:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` as the part ``batch=<label>``, unless it exists or there are no rows."""
-        part = f"batch={label}"
-        if self.exists(part):
+        if self.has_label(label):
             return
         staged = self._stage(rows.withColumn("batch", F.lit(0)), ("batch",))
         if self.exists(f"{staged}/batch=0"):
-            self._rename(f"{staged}/batch=0", part)
+            self._rename(f"{staged}/batch=0", f"batch={label}")
         self.discard_own(staged)
 
     def discard_own(self, part: str) -> None:
@@ -83,6 +87,8 @@ class Folder:
         return staged
 
     def _rename(self, source: str, part: str) -> None:
+        if not re.fullmatch(r"[\w.=@-]+", part):
+            raise ValueError(f"{part!r} cannot name a folder; use letters, digits and . _ - in labels.")
         if self.exists(part) or not self._files.rename(self._at(source), self._at(part)):
             raise OSError(f"Could not add {part} to {self.path}; is another job writing there?")
 

@@ -47,6 +47,10 @@ class ResultTable:
         """Start the table without rows if it is missing, so that it can be read before its first update."""
         return self if self.exists() else self.replace(no_rows(self.spark, schema), _CREATED)
 
+    def has_label(self, label: str) -> bool:
+        """Whether a recent write had this label."""
+        return any(version.label == label for version in self._versions())
+
     def last_label(self) -> str | None:
         """The label of the latest write, by which a job recognises finished work."""
         versions = self._versions()
@@ -80,9 +84,9 @@ class ResultTable:
 
     def upsert(self, rows: DataFrame, key: tuple[str, ...], label: str = "") -> "ResultTable":
         """Insert ``rows``, one per ``key``, in place of stored rows with the same key. A label is applied once."""
-        versions = self._versions()
-        if label and any(version.label == label for version in versions):
+        if label and self.has_label(label):
             return self
+        versions = self._versions()
         if not versions or versions[-1].label == _CREATED:
             return self.replace(rows, label)
         marked = [F.col(name).alias(name, metadata={_IS_KEY: True} if name in key else {}) for name in rows.columns]

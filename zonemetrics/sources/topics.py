@@ -27,9 +27,9 @@ class FolderTopic:
             raise FileNotFoundError(f"No topic at {self._folder.path}")
         return self._folder.read(schemas.MESSAGES)
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        return follow(self._folder.spark, self._folder.path, schemas.MESSAGES)
+    def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The messages as a stream from the earliest, with at most ``batch_limit`` files in a batch."""
+        return follow(self._folder.spark, self._folder.path, schemas.MESSAGES, batch_limit)
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append a batch of messages. Publishing a label again does nothing."""
@@ -53,9 +53,10 @@ class KafkaTopic:
         """Every message that the broker still holds."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options).load())
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options).load())
+    def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The messages as a stream from the earliest, with at most ``batch_limit`` of them in a batch."""
+        limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options, **limit).load())
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Send a batch of messages. Kafka cannot recognise ``label``, so a repeated batch is sent again."""

@@ -95,7 +95,8 @@ def start_deduplication(
         .select("record.*")
     )
     kept = firsts.unionByName(requests.where(~has_id))
-    return for_each_batch(kept, Folder(requests.sparkSession, output).append, checkpoint, every_s, "update")
+    folder = Folder(requests.sparkSession, output)
+    return for_each_batch(kept, folder.append, checkpoint, every_s, "update", folder.has_label)
 
 
 def _within_reach(responses: DataFrame, requests: DataFrame, ttl_s: int) -> DataFrame:

@@ -18,14 +18,23 @@ def for_each_batch(
     checkpoint: str,
     every_s: float | None = None,
     mode: str = "append",
+    is_written: Callable[[str], bool] | None = None,
 ) -> StreamingQuery:
-    """Call ``step`` with each micro-batch and a label that is the same only when that batch is replayed."""
+    """Call ``step`` with each micro-batch and a label that is the same only when that batch is replayed.
+
+    A stateful stream saves its state only as its rows are computed, so its step must not skip a batch.
+    Pass ``is_written`` instead: a replayed batch that it recognises is computed and thrown away.
+    """
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("Batches cannot be labelled unless PySpark pins its threads (PYSPARK_PIN_THREAD).")
-        step(batch, f"{query_id}-{batch_id:010d}")
+        label = f"{query_id}-{batch_id:010d}"
+        if is_written and is_written(label):
+            batch.write.format("noop").mode("append").save()
+        else:
+            step(batch, label)
 
     return _writer(stream, mode, checkpoint, every_s).foreachBatch(labelled).start()
 
@@ -43,7 +52,11 @@ def update_sink(
     if table == CONSOLE:
         return _print(_writer(stream, "update", checkpoint, every_s))
     stored = ResultTable(stream.sparkSession, table).create(stream.schema)
-    return for_each_batch(stream, lambda rows, label: stored.upsert(rows, key, label), checkpoint, every_s, "update")
+
+    def upsert(rows: DataFrame, label: str) -> None:
+        stored.upsert(rows, key, label)
+
+    return for_each_batch(stream, upsert, checkpoint, every_s, "update", stored.has_label)
 
 
 def wait_for_all(*queries: StreamingQuery) -> None:

@@ -91,6 +91,8 @@ class ResponseWatch(ABC):
             late = (F.col("side") == "waiting") & (F.col("started_at") <= _instant(since))
             self._late.append(batch.where(late).select(*self._sides["waiting"].columns), label)
             batch = self._undecided.read().unionByName(batch.where(~late))
+            if batch.where(F.col("side") != "clock").isEmpty():
+                return
         self._step(batch, label, since, horizon, horizon)
 
     def _step(self, rows: DataFrame, label: str, since: int, horizon: int, next_since: int) -> None:

@@ -3,7 +3,9 @@
 import pytest
 
 from tests.support import assert_same_rows, run_sql
+from zonemetrics.operators import lookup
 from zonemetrics.plans.catalog import named_queries, sql_statements
+from zonemetrics.session import overridden
 
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
@@ -34,3 +36,10 @@ def test_query_equals_its_statement(spark, name, data_dir, empty_dir):
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_splitting_large_groups_changes_nothing(spark, name, awkward_dir, tiny_slices):
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["answer_requests", "late_event_audit", "window_response_latency"])
+def test_tables_too_large_to_broadcast_change_nothing(spark, name, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))

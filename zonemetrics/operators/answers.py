@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.functions.numbers import or_zero
 from zonemetrics.operators.histograms import collect_histogram, with_bin_labels
-from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.lookup import fits_broadcast, lookup_join
 from zonemetrics.operators.requests import request_params
 from zonemetrics.operators.zones import denser_zone, with_pair_matches
 from zonemetrics.session import materialize
@@ -36,6 +36,8 @@ def answer_requests(requests: DataFrame, features: DataFrame, zones: DataFrame,
     asking = request_params(requests).withColumns({keys[name]: value for name, value in question.items()})
     questions = materialize(asking.select(*keys.values()).toDF(*keys).distinct())
     answers = _answers(questions, features, zones, max_bins).withColumnsRenamed(keys)
+    if fits_broadcast(questions, _answer_bytes(max_bins)):
+        answers = F.broadcast(answers)
     return lookup_join(asking, answers, list(keys.values())).drop(*keys.values())
 
 
@@ -69,5 +71,11 @@ def _answers(questions: DataFrame, features: DataFrame, zones: DataFrame, max_bi
     )
 
 
+def _answer_bytes(max_bins: int) -> Column:
+    """A generous estimate of the size of a question's answer, which repeats a zone and spells out each bin."""
+    bins = F.least(F.greatest("bins", F.lit(0)), F.lit(max_bins)).cast("long")
+    return 400 + 8 * F.octet_length(F.concat_ws("", "zone_a", "zone_b")) + 200 * bins
+
+
 def _for(operation: str, column: str) -> Column:
     return F.when(F.col("op") == operation, F.col(column))

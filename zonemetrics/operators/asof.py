@@ -6,7 +6,7 @@ None of them pairs rows with events, so their cost is linear however many rows s
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.times import MICROS, floor_to
+from zonemetrics.functions.times import MICROS, floor_to, period_start
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.running import Running, with_running
 
@@ -21,30 +21,34 @@ def asof_join(
     forward: bool = False,
     carry: tuple[str, ...] = (),
     name: str = "match",
-    row_id: str | None = "record_id",
+    row_id: str = "record_id",
 ) -> DataFrame:
     """Add to each row its keys' latest event at or before ``time``; with ``forward``, the earliest at or after.
 
     Column ``name`` holds the event's time, or with ``carry`` a struct of its time and those columns. They
     also break ties: to the greatest looking back, to the least looking forward. Nulls never match.
-    ``row_id`` lets rows of one key and instant be spread over tasks; it may be None if they are few.
+    The column ``row_id``, on either side, lets the rows of one key and instant be spread over tasks.
     """
     found = F.struct(event_time, *carry) if carry else F.col(event_time)
+    event_id = [row_id] if row_id in events.columns else []
     # At one instant, the events lie on the side from which the run comes.
     offered = events.dropna(subset=[*keys, event_time]).select(
-        *keys, F.col(event_time).alias(time), F.lit(forward).alias("_side"), found.alias(name)
+        *keys, *event_id, F.col(event_time).alias(time), F.lit(forward).alias("_side"), found.alias(name)
     )
     timeline = rows.withColumn("_side", F.lit(not forward)).unionByName(offered, allowMissingColumns=True)
-    order = [time, "_side", row_id] if row_id else [time, "_side"]
+    order = [column for column in (time, "_side", row_id) if column in timeline.columns]
     nearest = {name: Running(F.min if forward else F.max, name, descending=forward, sparse=True)}
     matched = with_running(timeline, keys, order, **nearest).where(F.col("_side") != forward)
     return matched.select(*rows.columns, F.when(F.col(time).isNotNull(), F.col(name)).alias(name))
 
 
-def asof_counts(rows: DataFrame, events: DataFrame, keys: list[str], time: str, event_time: str, **how) -> DataFrame:
-    """:func:`asof_join` for the distinct keys and times of ``rows``, each with its number of rows ``n``."""
+def asof_counts(
+    rows: DataFrame, events: DataFrame, keys: list[str], time: str, event_time: str, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """:func:`asof_join` for logs with exact copies: a row per distinct keys and time, with their number ``n``."""
     counted = rows.groupBy(*keys, time).agg(F.count("*").alias("n"))
-    return asof_join(counted, events, keys, time, event_time, row_id=None, **how)
+    different = events.select(*keys, event_time, *carry).distinct()
+    return asof_join(counted, different, keys, time, event_time, carry=carry)
 
 
 def with_recent_event(
@@ -85,6 +89,13 @@ def with_silent_steps(
     return joined.select(*rows.columns, silent.cast("int").alias(name))
 
 
+def deciding_events(events: DataFrame, key: str, event_time: str, period_s: int) -> DataFrame:
+    """Each key's first and last event time of every period: all that the two operators above need to keep."""
+    ends = F.array_distinct(F.array(F.min(event_time), F.max(event_time)))
+    per_period = events.groupBy(key, period_start(event_time, period_s)).agg(ends.alias("_ends"))
+    return per_period.select(F.explode("_ends").alias(event_time), key)
+
+
 def _seen_from_periods(events: DataFrame, key: str, event_time: str, length: int, offsets: range) -> GroupedData:
     """The events' times ``_at``, grouped by key and by each ``_period`` at an ``_offset`` from their own."""
     spread = events.where(F.col(key).isNotNull()).select(

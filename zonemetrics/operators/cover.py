@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from zonemetrics.functions.times import MICROS, floor_to
-from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.lookup import broadcast_if_small, lookup_join
 from zonemetrics.operators.running import Running, with_running
 from zonemetrics.operators.slices import slice_rows
 from zonemetrics.session import materialize
@@ -32,6 +32,7 @@ def cover_starts(rows: DataFrame, keys: list[str], time: str, length: int) -> Da
     large = materialize(instants.groupBy(*keys).agg(too_large.alias("_large")).where("_large").select(*keys))
     if large.isEmpty():
         return _walk(instants, keys, time, length)
+    large = broadcast_if_small(large)
     walked = _walk(lookup_join(instants, large, keys, "anti"), keys, time, length)
     doubled = _double(lookup_join(instants, large, keys, "semi").distinct(), keys, time, length)
     return walked.unionByName(doubled)

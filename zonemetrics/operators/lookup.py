@@ -1,9 +1,9 @@
 """Joining rows to a table derived from them without sending a hot key to one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -19,8 +19,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a materialized table of narrow rows, and mark it for broadcast if they are few.
+    """Measure a materialized table, and mark it for broadcast if it is small.
 
     Spark would find that out by itself, but only after it has shuffled the other side.
     """
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if fits_broadcast(table, F.octet_length(F.to_json(F.struct("*")))) else table
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
+    """Whether the sizes that ``row_bytes`` estimates add up to no more than may be broadcast."""
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -106,7 +106,7 @@ def stream_answer_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
     work_items = stream_table(spark, data_dir, "work_items")
     features, zones = read_tables(spark, data_dir, "features", "zones")
     wait_for_all(responder.start_responder(work_items, features, zones, topic, f"{home}/checkpoint"))
-    answers = wire.decode_results(wire.decode_responses(topic.read()))
+    answers = wire.decode_answers(topic.read())
     return answers.select("record_id", "cache_key", "started_at", "retry_count", *RESULT_COLUMNS)
 
 

@@ -63,16 +63,20 @@ class Folder:
             rows.limit(0).write.mode("append").parquet(f"{self.path}/{staged}")
         self._rename(staged, part)
         self._written.remove(staged)
-        self._written.add(part)
+
+    def write_part_if_any(self, rows: DataFrame, part: str) -> bool:
+        """Add ``rows`` as a new part unless there are none, and tell whether it was added."""
+        # Spark makes a partition's folder only for rows, which spares a job that would count them.
+        staged = self._stage(rows.withColumn("any_rows", F.lit(1)), ("any_rows",))
+        if has_rows := self.exists(f"{staged}/any_rows=1"):
+            self._rename(f"{staged}/any_rows=1", part)
+        self.discard_own(staged)
+        return has_rows
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` as the part ``batch=<label>``, unless it exists or there are no rows."""
-        if self.has_label(label):
-            return
-        staged = self._stage(rows.withColumn("batch", F.lit(0)), ("batch",))
-        if self.exists(f"{staged}/batch=0"):
-            self._rename(f"{staged}/batch=0", f"batch={label}")
-        self.discard_own(staged)
+        if not self.has_label(label):
+            self.write_part_if_any(rows, f"batch={label}")
 
     def discard_own(self, part: str) -> None:
         """Remove a part if this very object wrote it. Anything else is left alone."""
@@ -91,6 +95,7 @@ class Folder:
             raise ValueError(f"{part!r} cannot name a folder; use letters, digits and . _ - in labels.")
         if self.exists(part) or not self._files.rename(self._at(source), self._at(part)):
             raise OSError(f"Could not add {part} to {self.path}; is another job writing there?")
+        self._written.add(part)
 
     def _at(self, part: str):
         return _hadoop_path(self.spark, f"{self.path}/{part}")

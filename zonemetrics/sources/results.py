@@ -76,7 +76,8 @@ class ResultTable:
     def replace(self, rows: DataFrame, label: str = "", partition_by: tuple[str, ...] = ()) -> "ResultTable":
         """Make ``rows`` the whole table."""
         before = self._versions()
-        self._write(rows, before, "full", label, partition_by)
+        self._folder.write_part(rows, _next_name(before, "full", label), partition_by)
+        self._schema = rows.schema
         # The versions just replaced stay for one more cycle, since a reader may be using them.
         for version in _superseded(before):
             self._folder.discard_own(version.name)
@@ -90,8 +91,8 @@ class ResultTable:
         if not versions or versions[-1].label == _CREATED:
             return self.replace(rows, label)
         marked = [F.col(name).alias(name, metadata={_IS_KEY: True} if name in key else {}) for name in rows.columns]
-        self._write(rows.select(*marked), versions, "changes", label, ())
-        if len(_live(versions)) >= UPDATES_PER_SNAPSHOT:
+        changed = self._folder.write_part_if_any(rows.select(*marked), _next_name(versions, "changes", label))
+        if changed and len(_live(versions)) >= UPDATES_PER_SNAPSHOT:
             self.replace(self.read().hint("rebalance"), label)
         return self
 
@@ -99,18 +100,16 @@ class ResultTable:
         """Paths of the versions that reads no longer use, for whoever looks after retention."""
         return [f"{self.path}/{version.name}" for version in _superseded(self._versions())]
 
-    def _write(
-        self, rows: DataFrame, before: list[_Version], kind: str, label: str, partition_by: tuple[str, ...]
-    ) -> None:
-        number = before[-1].number + 1 if before else 0
-        self._folder.write_part(rows, f"v{number:010d}-{kind}-{label}", partition_by)
-        self._schema = rows.schema
-
     def _versions(self) -> list[_Version]:
         matches = (re.fullmatch(_VERSION_NAME, part) for part in self._folder.parts())
         return [_Version(m[0], int(m[1]), m[2] == "full", m[3]) for m in matches if m]
 
 
+def _next_name(versions: list[_Version], kind: str, label: str) -> str:
+    number = versions[-1].number + 1 if versions else 0
+    return f"v{number:010d}-{kind}-{label}"
+
+
 def _superseded(versions: list[_Version]) -> list[_Version]:
     return versions[: max((place for place, version in enumerate(versions) if version.full), default=0)]
 

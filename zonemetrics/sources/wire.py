@@ -89,13 +89,12 @@ def decode_json(rows: DataFrame, fields: tuple[Field, ...], source: str = "paylo
     An absent, null or mistyped number is null and spoils no other field. A text field that holds another
     type reads as its JSON text.
     """
-    struct = ", ".join(f"`{f.wire}` {'STRING' if f.data_type == JSON_TEXT else f.data_type}" for f in fields)
     body = F.col("_body")
     columns = {"readable": body.isNotNull()}
     for field in fields:
         value = body[field.wire]
         columns[field.column] = requoted(value, F.col(source), field.wire) if field.data_type == JSON_TEXT else value
-    return with_parsed(rows, source, f"STRUCT<{struct}>", "_body").withColumns(columns).drop("_body")
+    return with_parsed(rows, source, _struct_of(fields), "_body").withColumns(columns).drop("_body")
 
 
 def decode_requests(rows: DataFrame, source: str = "payload") -> DataFrame:
@@ -118,11 +117,14 @@ def decode_responses(messages: DataFrame) -> DataFrame:
     return decode_json(messages, RESPONSE_FIELDS).withColumn("started_at", from_epoch("started_epoch_s"))
 
 
-def decode_results(responses: DataFrame) -> DataFrame:
-    """Add the answer columns that each response's ``result_json`` holds."""
-    decoded = decode_json(responses, RESULT_FIELDS, "result_json")
-    histogram = F.col("histogram").cast("ARRAY<STRUCT<label STRING, frequency BIGINT>>")
-    return decoded.withColumns({"histogram": histogram, "frequencies": histogram["frequency"]})
+def decode_answers(messages: DataFrame) -> DataFrame:
+    """Response columns, with the result spread into answer columns."""
+    result = Field("resultado", "result", _struct_of(RESULT_FIELDS))
+    decoded = decode_json(messages, tuple(result if f.wire == result.wire else f for f in RESPONSE_FIELDS))
+    answers = {field.column: F.col("result")[field.wire] for field in RESULT_FIELDS}
+    histogram = answers["histogram"].cast("ARRAY<STRUCT<label STRING, frequency BIGINT>>")
+    lists = {"histogram": histogram, "frequencies": histogram["frequency"]}
+    return decoded.withColumns({"started_at": from_epoch("started_epoch_s"), **answers, **lists}).drop("result")
 
 
 def with_request_json(work_items: DataFrame) -> DataFrame:
@@ -169,6 +171,11 @@ def result_json() -> Column:
     return result
 
 
+def _struct_of(fields: tuple[Field, ...]) -> str:
+    members = (f"`{field.wire}` {'STRING' if field.data_type == JSON_TEXT else field.data_type}" for field in fields)
+    return f"STRUCT<{', '.join(members)}>"
+
+
 def _enclose(rows: DataFrame, content: dict[str, Column]) -> DataFrame:
     header = {
         "key": F.col("cache_key"),

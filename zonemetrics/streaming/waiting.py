@@ -17,8 +17,16 @@ from zonemetrics.functions.measures import hit_rate, totals
 from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import MICROS, plus_seconds
 from zonemetrics.jobs.work_topics import publish_timeouts
+from zonemetrics.operators.asof import deciding_events
 from zonemetrics.operators.events import to_metric_events
-from zonemetrics.operators.lifecycle import clean_responses, dead_letters, first_sends, with_latency, with_status
+from zonemetrics.operators.lifecycle import (
+    clean_responses,
+    dead_letters,
+    deadline_s,
+    first_sends,
+    with_latency,
+    with_status,
+)
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.requests import request_key
 from zonemetrics.operators.timers import fired_timeouts, pending_timers
@@ -130,7 +138,8 @@ class DeadLetterWatch(ResponseWatch):
         unanswered = materialize(dead_letters(waiting, responses, *self._policy))
         due = F.col("dead_at") <= horizon
         self._dead.publish(encode_work_items(unanswered.where(due).withColumn("ts", F.col("dead_at"))), label)
-        return unanswered.where(~due).select(*waiting.columns), responses.where(F.col("ts") > horizon)
+        ahead = deciding_events(responses.where(F.col("ts") > horizon), "cache_key", "ts", deadline_s(*self._policy))
+        return unanswered.where(~due).select(*waiting.columns), ahead
 
 
 class FreshnessTally(ResponseWatch):
@@ -180,7 +189,8 @@ class FreshnessTally(ResponseWatch):
         merged = parts.groupBy("cache_key").agg(*totals("hits", "misses", "certain_misses"), *latest)
         self._table.upsert(merged.withColumn("hit_rate", hit_rate()), ("cache_key",), label)
         still_fresh = responses.where(plus_seconds("ts", self._ttl_s) > horizon)
-        return classified.where(is_miss & ~is_certain).select(*waiting.columns), still_fresh
+        uncertain = classified.where(is_miss & ~is_certain).select(*waiting.columns)
+        return uncertain, deciding_events(still_fresh, "cache_key", "ts", self._ttl_s)
 
 
 class TimeoutWatch(ResponseWatch):

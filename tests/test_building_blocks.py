@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import at
 from tests.support import plan_of, values
+from zonemetrics.operators import slices
 from zonemetrics.operators.asof import asof_join, with_recent_event, with_silent_steps
 from zonemetrics.operators.components import component_roots
 from zonemetrics.operators.cover import cover_starts, with_cover_start
@@ -48,6 +49,11 @@ def test_a_key_with_a_third_of_all_rows_is_spread_evenly(spark, instants):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 3 * 2000
 
 
+def test_the_number_of_cuts_is_bounded(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(slices, "MAX_SAMPLES", 1_024)
+    assert Slicing(spark.range(100_000), [], ["id"]).count == 1_024 // 8 + 1
+
+
 def test_spark_can_split_the_hot_key_of_a_lookup_join(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("id", "nullif(if(id % 3 = 0, -1, id), 1) AS key")
     as_if_large = {

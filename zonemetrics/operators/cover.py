@@ -16,7 +16,7 @@ from zonemetrics.operators.slices import slice_rows
 from zonemetrics.session import materialize
 
 # A group is walked as one array if it has no more rows than so many slices, and no more intervals than this.
-_SLICES_PER_WALK = 30
+_SLICES_PER_WALK = 60
 _INTERVALS_PER_WALK = 10_000
 
 

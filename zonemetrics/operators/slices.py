@@ -5,17 +5,18 @@ rows are spread over a year or share one instant. The sample decides only where
 """
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemetrics.functions import computed_once
 
 # The session setting for the number of rows to aim at in a slice, and its default.
 SLICE_ROWS_SETTING = "spark.zonemetrics.sliceRows"
-SLICE_ROWS = 100_000
+SLICE_ROWS = 50_000
 
 # The sample, and with it the broadcast cuts, never outgrow this. On larger data the slices grow instead.
 MAX_SAMPLES = 2**18
+_SAMPLE_LOTS = 512
 _SAMPLES_PER_SLICE = 8
 _POSITION_BITS = 39
 
@@ -36,8 +37,7 @@ class Slicing:
         self._group = F.xxhash64(F.lit(0), *keys).alias("_group")
         self._position = F.struct(*order).alias("_position")
         self._leading = F.col(order[0]).cast("double").alias("_leading")
-        chance = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
-        drawn = rows.where(chance < _SAMPLES_PER_SLICE / slice_rows(rows)).orderBy(chance).limit(MAX_SAMPLES)
+        drawn = _draw(rows, F.xxhash64(*keys, *order))
         self._sample = drawn.select(self._group, self._position, self._leading).toArrow()
         group_sizes = self._sample["_group"].value_counts().field("counts").to_pylist()
         self.count = max(group_sizes, default=0) // _SAMPLES_PER_SLICE + 1
@@ -75,3 +75,10 @@ def with_place(rows: DataFrame, ascending: str, value: Column, longest: int, nam
         reached = F.get(ascending, place + (2**power - 1)) <= value
         rows = rows.withColumn(name, place + F.when(reached, 2**power).otherwise(0))
     return rows.withColumn(name, computed_once(place))
+
+
+def _draw(rows: DataFrame, row_hash: Column) -> DataFrame:
+    """The rows with the lowest hashes. The cap is applied lot by lot, so that no single task applies it."""
+    lucky = rows.where(row_hash / 2.0**64 + 0.5 < _SAMPLES_PER_SLICE / slice_rows(rows))
+    lot = Window.partitionBy(F.pmod(row_hash, F.lit(_SAMPLE_LOTS))).orderBy(row_hash)
+    return lucky.withColumn("_drawn", F.row_number().over(lot)).where(F.col("_drawn") <= MAX_SAMPLES // _SAMPLE_LOTS)

@@ -94,8 +94,12 @@ class Service:
         wait_for_all(self._result_store(), timeouts.start())
         if complete:
             timeouts.finish()
-        wait_for_all(self._responder(), self._dead_letter_report(), self._collector())
-        wait_for_all(self._window_metrics(), self._event_archive())
+        resends = self._responder()
+        try:
+            wait_for_all(self._dead_letter_report(), self._collector())
+            wait_for_all(self._window_metrics(), self._event_archive(), resends)
+        finally:
+            resends.stop()
 
     def serve(self, every_s: float = 1.0, stop: threading.Event | None = None, max_failures: int = 3) -> None:
         """Run all jobs side by side on the wall clock until ``stop`` is set. See :func:`supervise`."""

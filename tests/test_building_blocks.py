@@ -133,6 +133,16 @@ def test_cover_of_evenly_spaced_instants(spark, either_path):
     assert values(cover_starts(instants, ["key"], "time", 15), "time") == [(15.0 * n,) for n in range(17)]
 
 
+def test_a_cover_that_takes_many_passes(spark):
+    instants = spark.range(70_000).selectExpr("'hot' AS key", "id AS time")
+    assert values(cover_starts(instants, ["key"], "time", 2), "time") == [(n,) for n in range(0, 70_000, 2)]
+
+
+def test_components_that_take_many_passes(spark):
+    roots = component_roots(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert values(roots.groupBy("root").count()) == [(0, 20_000)]
+
+
 def test_exact_percentiles(spark):
     rng = random.Random(7)
     odd = [None, 0.0, 0.0, -1e300, 1e308, 5e-324, -0.5]

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.operators.lookup import lookup_join
-from zonemetrics.session import materialize
+from zonemetrics.operators.passes import repeat_until
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``(node, root)`` for every linked node but the roots themselves. A root is its component's least node."""
-    edges = materialize(_ordered(links, one_end, other_end))
-    while not _only_stars(edges):
-        edges = materialize(_gather_lower(_attach_higher(edges)))
+    edges = repeat_until(_ordered(links, one_end, other_end), lambda e: _gather_lower(_attach_higher(e)), _only_stars)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

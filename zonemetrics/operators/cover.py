@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from zonemetrics.functions.times import MICROS, floor_to
 from zonemetrics.operators.lookup import broadcast_if_small, lookup_join
+from zonemetrics.operators.passes import repeat_until
 from zonemetrics.operators.running import Running, with_running
 from zonemetrics.operators.slices import slice_rows
 from zonemetrics.session import materialize
@@ -78,8 +79,8 @@ def _double(instants: DataFrame, keys: list[str], time: str, length: int) -> Dat
 
     Every later start is the target of some pointer, so instants that nothing points to are dropped.
     """
-    hops = materialize(_first_hops(materialize(instants), keys, time, length))
-    while not hops.where(F.col("_start") & F.col("_next").isNotNull()).isEmpty():
+
+    def step(hops: DataFrame) -> DataFrame:
         targets = hops.where(F.col("_next").isNotNull()).select(*keys, F.col("_next").alias(time), "_start")
         kept = (
             hops.withColumn("_kept", F.col("_start"))
@@ -90,8 +91,13 @@ def _double(instants: DataFrame, keys: list[str], time: str, length: int) -> Dat
         )
         onward = hops.select(*keys, F.col(time).alias("_next"), F.col("_next").alias("_beyond"))
         doubled = lookup_join(kept, onward, [*keys, "_next"])
-        hops = materialize(doubled.select(*keys, time, F.col("_beyond").alias("_next"), "_start"))
-    return hops.where("_start").select(*keys, time)
+        return doubled.select(*keys, time, F.col("_beyond").alias("_next"), "_start")
+
+    def all_marked(hops: DataFrame) -> bool:
+        return hops.where(F.col("_start") & F.col("_next").isNotNull()).isEmpty()
+
+    first_hops = _first_hops(materialize(instants), keys, time, length)
+    return repeat_until(first_hops, step, all_marked).where("_start").select(*keys, time)
 
 
 def _first_hops(instants: DataFrame, keys: list[str], time: str, length: int) -> DataFrame:

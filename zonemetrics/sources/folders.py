@@ -74,9 +74,10 @@ class Folder:
         return has_rows
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` as the part ``batch=<label>``, unless it exists or there are no rows."""
-        if not self.has_label(label):
-            self.write_part_if_any(rows, f"batch={label}")
+        """Add ``rows`` for good as the part ``batch=<label>``, unless it exists or there are no rows."""
+        part = f"batch={label}"
+        if not self.exists(part) and self.write_part_if_any(rows, part):
+            self._written.remove(part)
 
     def discard_own(self, part: str) -> None:
         """Remove a part if this very object wrote it. Anything else is left alone."""

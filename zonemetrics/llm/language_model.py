@@ -74,8 +74,10 @@ class LanguageModel(NamedTuple):
     weights: Weights
 
 
-def fit_language_model(docs: DataFrame, listed_tokens: int = 200_000, seed: int = 0) -> LanguageModel:
-    """Count and learn from all of ``docs``.
+def fit_language_model(
+    docs: DataFrame, state_size: int = 8, listed_tokens: int = 200_000, seed: int = 0
+) -> LanguageModel:
+    """Count and learn from all of ``docs``. A greater ``state_size`` remembers more, at a higher cost per token.
 
     The ``listed_tokens`` most frequent tokens go to every task with their counts; the others take a join.
     A null text is just an end, and repeated rows count again. Without documents all units are equally likely.
@@ -89,7 +91,7 @@ def fit_language_model(docs: DataFrame, listed_tokens: int = 200_000, seed: int
     lexicon = Lexicon(listed["token"].combine_chunks(), listed["n"].to_numpy())
     masses, total_tokens, distinct_tokens = _unit_masses(counts, lexicon)
 
-    weights = recurrent_network.initial_weights(masses, np.random.default_rng(seed))
+    weights = recurrent_network.initial_weights(masses, state_size, np.random.default_rng(seed))
     part = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), _ROUND_BOUNDS[-1])
     for (low, high), rate in zip(pairwise(_ROUND_BOUNDS), _ROUND_RATES):
         share = docs.where(part.between(low, high - 1)).select(whole_text().alias("text"))

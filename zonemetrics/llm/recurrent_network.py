@@ -19,10 +19,10 @@ UNITS = CLASSES * CLASS_SIZE
 # The input before a document's first unit. It clears the state.
 START = UNITS
 
-_EMBEDDING, _STATE = 8, 16
+_EMBEDDING = 8
 _WINDOW_STEPS = 16
 _LANES = 512
-_LEAST_UPDATES = 128
+_LEAST_UPDATES = 64
 
 
 class _Trace(NamedTuple):
@@ -35,18 +35,18 @@ class _Trace(NamedTuple):
     after: np.ndarray
 
 
-def initial_weights(masses: np.ndarray, random: np.random.Generator) -> Weights:
-    """Weights that predict each unit in proportion to its mass, whatever came before."""
+def initial_weights(masses: np.ndarray, size: int, random: np.random.Generator) -> Weights:
+    """Weights for a state of ``size`` that predict each unit in proportion to its mass, whatever came before."""
     by_class = masses.reshape(CLASSES, CLASS_SIZE, 1)
     weights = {
         "embedding": 0.5 * random.standard_normal((_EMBEDDING, UNITS + 1)),
-        "input": random.standard_normal((3 * _STATE, _EMBEDDING)) / _EMBEDDING**0.5,
-        "recurrent": 0.5 * random.standard_normal((3 * _STATE, _STATE)) / _STATE**0.5,
+        "input": random.standard_normal((3 * size, _EMBEDDING)) / _EMBEDDING**0.5,
+        "recurrent": 0.5 * random.standard_normal((3 * size, size)) / size**0.5,
         # The gates that keep the state start at memories from two to some twenty steps.
-        "gate_bias": np.concatenate([np.linspace(0, 3, _STATE), np.zeros(2 * _STATE)])[:, None],
-        "classes": np.zeros((CLASSES, _STATE)),
+        "gate_bias": np.concatenate([np.linspace(0, 3, size), np.zeros(2 * size)])[:, None],
+        "classes": np.zeros((CLASSES, size)),
         "class_bias": np.log(by_class.sum(axis=1) / masses.sum()),
-        "members": np.zeros((CLASSES, CLASS_SIZE, _STATE)),
+        "members": np.zeros((CLASSES, CLASS_SIZE, size)),
         "member_bias": np.log(by_class / by_class.sum(axis=1, keepdims=True)),
     }
     return {name: value.astype(np.float32) for name, value in weights.items()}
@@ -59,7 +59,7 @@ def log_likelihoods(weights: Weights, units: np.ndarray, bounds: np.ndarray) ->
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(lengths), _LANES):
         lanes, done = longest_first[first : first + _LANES], 0
-        state = np.zeros((_STATE, len(lanes)), weights["input"].dtype)
+        state = _blank_state(weights, len(lanes))
         while len(lanes := lanes[lengths[lanes] > done]):
             steps = np.arange(done, min(done + _WINDOW_STEPS * _LANES // len(lanes), lengths[lanes[0]]))[:, None]
             places = bounds[lanes] + np.minimum(steps, lengths[lanes] - 1)
@@ -76,7 +76,7 @@ def train(weights: Weights, optimizer: Adam, units: np.ndarray, bounds: np.ndarr
     # The last lane is filled up from the beginning.
     shape = (lanes, -(-len(units) // lanes))
     inputs, targets = (np.resize(stream, shape).T.copy() for stream in (_inputs(units, bounds), units))
-    state = np.zeros((_STATE, lanes), np.float32)
+    state = _blank_state(weights, lanes)
     for first in range(0, len(inputs), _WINDOW_STEPS):
         window = slice(first, first + _WINDOW_STEPS)
         found, state = gradients(weights, inputs[window], targets[window], state)
@@ -87,21 +87,21 @@ def gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
     """The gradient of one window's summed cross-entropy, and the state after the window."""
-    trace = _forward(weights, inputs, state)
+    size, trace = len(state), _forward(weights, inputs, state)
     found, at_outputs = _output_gradients(weights, _by_token(trace.after), targets.ravel())
-    at_outputs = np.ascontiguousarray(at_outputs.reshape(*inputs.shape, _STATE).transpose(0, 2, 1))
+    at_outputs = np.ascontiguousarray(at_outputs.reshape(*inputs.shape, size).transpose(0, 2, 1))
     at_inputs, at_recurrent = np.empty_like(trace.gates), np.empty_like(trace.gates)
     carried = np.zeros_like(state)
     for step in reversed(range(len(inputs))):
-        keep, reset, candidate = trace.gates[step].reshape(3, _STATE, -1)
-        at_keep, at_reset, at_candidate = at_inputs[step].reshape(3, _STATE, -1)
+        keep, reset, candidate = trace.gates[step].reshape(3, size, -1)
+        at_keep, at_reset, at_candidate = at_inputs[step].reshape(3, size, -1)
         at_state = carried + at_outputs[step]
         at_fresh = at_state * (1 - keep)
         np.multiply(at_fresh, 1 - candidate * candidate, out=at_candidate)
         np.multiply(at_fresh, (trace.before[step] - candidate) * keep, out=at_keep)
-        at_recalled = np.multiply(at_candidate, reset, out=at_recurrent[step, 2 * _STATE :])
+        at_recalled = np.multiply(at_candidate, reset, out=at_recurrent[step, 2 * size :])
         np.multiply(at_recalled, trace.recalled[step] * (1 - reset), out=at_reset)
-        at_recurrent[step, : 2 * _STATE] = at_inputs[step, : 2 * _STATE]
+        at_recurrent[step, : 2 * size] = at_inputs[step, : 2 * size]
         carried = at_state * keep + weights["recurrent"].T @ at_recurrent[step]
         carried[:, inputs[step] == START] = 0
     at_embedded = (weights["input"].T @ at_inputs).transpose(1, 0, 2).reshape(_EMBEDDING, -1)
@@ -113,6 +113,10 @@ def gradients(
     return found, trace.after[-1]
 
 
+def _blank_state(weights: Weights, lanes: int) -> np.ndarray:
+    return np.zeros((weights["recurrent"].shape[1], lanes), weights["recurrent"].dtype)
+
+
 def _inputs(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     inputs = np.roll(units, 1)
     inputs[bounds[:-1]] = START
@@ -123,21 +127,21 @@ def _forward(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     embedded = np.ascontiguousarray(weights["embedding"].take(inputs, axis=1).transpose(1, 0, 2))
     gates = weights["input"] @ embedded
     gates += weights["gate_bias"]
-    continues = (inputs != START).astype(state.dtype)
+    size, continues = len(state), (inputs != START).astype(state.dtype)
     before, recalled, after = np.empty((3, len(inputs), *state.shape), state.dtype)
     for step, own in enumerate(gates):
         state = np.multiply(state, continues[step], out=before[step])
         from_state = weights["recurrent"] @ state
-        recalled[step] = from_state[2 * _STATE :]
-        switches, candidate = own[: 2 * _STATE], own[2 * _STATE :]
-        np.add(0.5 * np.tanh(0.5 * (switches + from_state[: 2 * _STATE])), 0.5, out=switches)
-        np.tanh(candidate + switches[_STATE:] * recalled[step], out=candidate)
-        state = np.add(candidate, switches[:_STATE] * (state - candidate), out=after[step])
+        recalled[step] = from_state[2 * size :]
+        switches, candidate = own[: 2 * size], own[2 * size :]
+        np.add(0.5 * np.tanh(0.5 * (switches + from_state[: 2 * size])), 0.5, out=switches)
+        np.tanh(candidate + switches[size:] * recalled[step], out=candidate)
+        state = np.add(candidate, switches[:size] * (state - candidate), out=after[step])
     return _Trace(embedded, before, gates, recalled, after)
 
 
 def _by_token(states: np.ndarray) -> np.ndarray:
-    return states.transpose(0, 2, 1).reshape(-1, _STATE)
+    return states.transpose(0, 2, 1).reshape(-1, states.shape[1])
 
 
 def _softmaxes(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

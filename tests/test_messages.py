@@ -28,6 +28,10 @@ NOT_ONE_OBJECT = [
     '{"tipo":"hit"}]}',
     '{"tipo":"hit"},{"tipo":"hit"}',
     '{"tipo":"hit",}',
+    '{"tipo":"hit","timestamp":5}],"x":[1',
+    '{"tipo":"hit","timestamp":5}],"closed":true} junk',
+    '{"tipo":"hit"},{"_seal":"x"}]} junk',
+    '{}],"body":[{},{"tipo":"hit"}',
     "{'tipo':'hit'}",
     '{"tipo":"hit","latencia":NaN}',
     '{"tipo":"hit","clave":[1,x]}',
@@ -52,6 +56,38 @@ def test_numbers_are_spelt_as_python_spells_them(spark):
         assert (plain, compact) == (np.format_float_positional(number, trim="0"), repr(number))
 
 
+def test_extreme_numbers_get_their_shortest_spelling(spark):
+    numbers = [2e23, 1e23, -(2.0**-44), 5e-324, 1.7976931348623157e308, *(2.0**power for power in range(-20, 60))]
+    rows = spark.createDataFrame([(number,) for number in numbers], "x DOUBLE")
+    for number, plain in values(rows.select("x", plain_text(rows.x))):
+        assert plain == np.format_float_positional(number, trim="0")
+    asked = wire.decode_requests(messages(spark, '{"operacion":"Q5","bins":1e40}', '{"operacion":"Q5","bins":-0.5}'))
+    assert values(request_key(asked), "cache_key") == [("dist:None:bins=0",), (f"dist:None:bins={10**40}",)]
+
+
+def test_mangled_payloads_are_readable_exactly_when_a_strict_parser_agrees(spark):
+    rng = random.Random(0)
+    pieces = [*'{}[],:"\\ 1-.e\n', '"x":', "null", '],"body":[', '"body":', "{}", "]}", "[1", '"tipo"']
+    texts = []
+    for _ in range(20_000):
+        text = '{"tipo":"hit","latencia":[1,{"a":"b"}],"clave":{"c":[]},"timestamp":5}'
+        for _ in range(rng.randint(1, 4)):
+            place = rng.choice([0, len(text), rng.randrange(len(text))])
+            text = text[:place] + rng.choice(pieces) + text[place + rng.randrange(2) :]
+        texts.append(text)
+    posts, expected = messages(spark, *texts), {(text, parsed_object(text) is not None) for text in texts}
+    assert set(values(wire.decode_events(posts), "payload", "readable")) == expected
+    published = values(normalize_events(validate_events(inspect_posts(posts))[0]), "payload")
+    assert len(published) == sum(map(bool, map(parsed_object, texts)))
+    assert all(parsed_object(payload) for (payload,) in published)
+
+
+def test_numbers_inside_a_request_keep_every_digit(spark):
+    requests = ['{"a":12345678901234567890.5,"b":[-1e400,0.10000000000000000000001],"c":"7 \\" 8"}', "1.50", '"2"']
+    letters = messages(spark, *[f'{{"inicio":1,"request":{request}}}' for request in requests])
+    assert values(wire.decode_work_items(letters), "record_id", "request_json") == list(enumerate(requests))
+
+
 def test_keys(spark):
     cases = [
         (dict(op="Q1", zone_id="Z1"), "count:Z1:conf=0.5", "count:Z1:conf=0.0"),

@@ -1,5 +1,7 @@
 """Strict reading of JSON objects, and writing of objects that embed other JSON text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,15 +13,23 @@ _STRICT = {
     "columnNameOfCorruptRecord": "suspect",
 }
 
+# Marks the text that this module adds to a payload. No sender can know it, and no result holds it.
+_SECRET = "x" + secrets.token_hex(12)
+_SEAL = "_seal"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+
 
 def parse_envelope(text: ColumnOrName, data_type: str) -> Column:
-    """Parse ``text`` as ``data_type`` inside an envelope; :func:`envelope_body` takes the value out.
+    """Parse ``text`` as a struct or map type inside an envelope; :func:`envelope_body` takes the value out.
 
-    Spark's parser stops after the first value and overlooks whatever follows it. Inside an envelope,
-    trailing text keeps the parser from reaching the envelope's last field.
+    Spark's parser stops after the first value and overlooks whatever follows it. So the text goes into an array
+    between two seals, which are its only neighbours there if it is exactly one value.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"body ARRAY<{data_type}>, closed BOOLEAN, suspect STRING", _STRICT)
+    seal = f'{{"{_SEAL}":"{_SECRET}"}}'
+    envelope = F.concat(F.lit(f'{{"body":[{seal},'), text, F.lit(f",{seal}]}}"))
+    if data_type.startswith("STRUCT<"):
+        data_type = f"{data_type[:-1]}, {_SEAL} STRING>"
+    return F.from_json(envelope, f"body ARRAY<{data_type}>, suspect STRING", _STRICT)
 
 
 def envelope_body(envelope: Column) -> Column:
@@ -29,18 +39,26 @@ def envelope_body(envelope: Column) -> Column:
     few suspect texts are parsed a second time, to tell the two apart.
     """
     body, suspect = envelope["body"], envelope["suspect"]
-    well_formed = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
-    return F.when(envelope["closed"] & (F.size(body) == 1) & well_formed, F.get(body, 0))
+    sealed = (F.size(body) == 3) & (F.get(body, 0)[_SEAL] == _SECRET) & (F.get(body, 2)[_SEAL] == _SECRET)
+    return F.when(sealed & (suspect.isNull() | F.try_parse_json(suspect).isNotNull()), F.get(body, 1))
+
+
+def with_numbers_quoted(document: Column) -> Column:
+    """Well-formed JSON in which each number is a marked string, so that no parser rounds it to a double."""
+    return F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_SECRET}$2"')
 
 
-def requoted(text: Column, document: Column, field: str) -> Column:
-    """A field of ``document`` that was read as ``text``, as JSON: a string gets its quotes back.
+def exact_field(quoted: Column, field: str) -> Column:
+    """A field of a document from :func:`with_numbers_quoted`, as JSON text with each number as it was written.
 
-    Text that opens like an object can only have been a string if the document holds an escape.
+    The parser strips the quotes of a string. Text that opens like an object can only have been one if the
+    document holds an escape.
     """
-    value = F.try_variant_get(F.try_parse_json(document), f"$.{field}", "variant")
-    plainly_no_string = text.isNull() | (text.startswith('{"') & ~document.contains("\\"))
-    return F.when(plainly_no_string | (F.schema_of_variant(value) != "STRING"), text).otherwise(F.to_json(value))
+    text = F.from_json(quoted, f"`{field}` STRING")[field]
+    value = F.try_variant_get(F.try_parse_json(quoted), f"$.{field}", "variant")
+    plainly_no_string = F.coalesce(text.startswith('{"') & ~quoted.contains("\\"), F.lit(True))
+    as_json = F.when(plainly_no_string | (F.schema_of_variant(value) != "STRING"), text).otherwise(F.to_json(value))
+    return F.regexp_replace(as_json, f'"{_SECRET}([^"]*)"', "$1")
 
 
 def one_line(json_text: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Ratios, and numbers as the text that cache keys and histogram labels carry."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +9,8 @@ from zonemetrics.functions import ColumnOrName, as_column
 
 _JSON_NUMBER = r"\A\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
 
-# Decimal formats with room for every digit that a double can need.
-_PLAIN_FORMAT = "0.0" + "#" * 324
-_EXPONENT_FORMAT = "0." + "#" * 16 + "E00"
+# A double is told from its neighbours by at most 17 digits, and fewer than 15 only add zeros when padded.
+_DIGITS_TO_TRY = (1, 15, 16, 17)
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -34,12 +35,27 @@ def plain_text(value: Column) -> Column:
 
     The cast is much cheaper than a format, so it serves the range in which it prints no exponent.
     """
-    formatted = F.call_function("format_number", value, F.lit(_PLAIN_FORMAT))
-    return F.when((value == 0) | F.abs(value).between(1e-3, 1e6), value.cast("string")).otherwise(formatted)
+    digits = F.regexp_replace(_scientific(value), r"\A-|\.|e.*", "")
+    exponent = F.substring_index(_scientific(value), "e", -1).cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.lit("0" * (sys.float_info.max_10_exp + 1)))
+    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    spelt_out = F.concat(F.when(value < 0, "-").otherwise(""), F.regexp_replace(pointed, r"(\.\d+?)0*\z", "$1"))
+    return F.when((value == 0) | F.abs(value).between(1e-3, 1e6), value.cast("string")).otherwise(spelt_out)
 
 
 def compact_text(value: Column) -> Column:
     """Like :func:`plain_text`, but with an exponent below 0.0001: 9.5e-05."""
-    formatted = F.call_function("format_number", value, F.lit(_EXPONENT_FORMAT))
     tiny = (value != 0) & (F.abs(value) < 1e-4)
-    return F.when(tiny, F.translate(formatted, "E", "e")).otherwise(plain_text(value))
+    return F.when(tiny, F.regexp_replace(_scientific(value), r"\.?0*e", "e")).otherwise(plain_text(value))
+
+
+def whole_text(value: Column) -> Column:
+    """A whole number of any size, without fraction or exponent."""
+    spelt_out = F.substring_index(plain_text(value.cast("double")), ".", 1)
+    return F.when(F.abs(value.cast("double")) < 2**53, value.cast("long").cast("string")).otherwise(spelt_out)
+
+
+def _scientific(value: Column) -> Column:
+    """The shortest text of the form 1.5e+00 that reads back as ``value``, but for trailing zeros."""
+    texts = [F.format_string(f"%.{digits - 1}e", value) for digits in _DIGITS_TO_TRY]
+    return F.coalesce(*[F.when(text.cast("double") == value, text) for text in texts])

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from zonemetrics.functions import computed_once
 from zonemetrics.functions.json_text import one_line
 from zonemetrics.functions.keys import COMPAT_KEY_THRESHOLD, compat_key, complete_key
-from zonemetrics.functions.numbers import parse_number
+from zonemetrics.functions.numbers import parse_number, whole_text
 from zonemetrics.settings import DEFAULT_BINS, DEFAULT_THRESHOLD, HISTOGRAM, OPERATIONS
 from zonemetrics.sources.wire import REQUEST_FIELDS, decode_requests
 
@@ -55,12 +55,16 @@ def request_key(requests: DataFrame, mode: KeyMode = "compat", name: str = "cach
     keys cover comparisons too, and are equal only if the answers are.
     """
     if mode == "compat":
-        key = compat_key(_number(requests, "confidence_min", COMPAT_KEY_THRESHOLD), _bins(requests, "decimal(38,0)"))
+        default, key = COMPAT_KEY_THRESHOLD, compat_key(F.col("_threshold"), whole_text(F.col("_bins")))
     elif mode == "complete":
-        key = complete_key(_number(requests, "confidence_min", DEFAULT_THRESHOLD), _bins(requests))
+        default, key = DEFAULT_THRESHOLD, complete_key(F.col("_threshold"), F.col("_bins").try_cast("int"))
     else:
         raise ValueError(f"Unknown key mode {mode!r}; use 'compat' or 'complete'.")
-    return requests.withColumn(name, computed_once(key))
+    numbers = {
+        "_threshold": _number(requests, "confidence_min", default),
+        "_bins": _whole(_number(requests, "bins", DEFAULT_BINS)),
+    }
+    return requests.withColumns(numbers).withColumn(name, computed_once(key)).drop(*numbers)
 
 
 def route_requests(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,6 +94,9 @@ def _number(requests: DataFrame, name: str, default: float) -> Column:
     return F.when(given.isNull(), default).otherwise(parse_number(given) if is_text else given)
 
 
-def _bins(requests: DataFrame, data_type: str = "int") -> Column:
-    bins = _number(requests, "bins", DEFAULT_BINS)
-    return (bins - bins % 1).try_cast(data_type)
+def _whole(number: Column) -> Column:
+    return number - number % 1
+
+
+def _bins(requests: DataFrame) -> Column:
+    return _whole(_number(requests, "bins", DEFAULT_BINS)).try_cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions import computed_once
-from zonemetrics.functions.json_text import envelope_body, json_object, parse_envelope, requoted
+from zonemetrics.functions.json_text import envelope_body, exact_field, json_object, parse_envelope, with_numbers_quoted
 from zonemetrics.functions.times import from_epoch, to_exact_epoch
 from zonemetrics.settings import AREA, COMPARE, COUNT, DENSITY, HISTOGRAM
 
@@ -92,9 +92,11 @@ def decode_json(rows: DataFrame, fields: tuple[Field, ...], source: str = "paylo
     body = F.col("_body")
     columns = {"readable": body.isNotNull()}
     for field in fields:
-        value = body[field.wire]
-        columns[field.column] = requoted(value, F.col(source), field.wire) if field.data_type == JSON_TEXT else value
-    return with_parsed(rows, source, _struct_of(fields), "_body").withColumns(columns).drop("_body")
+        is_json = field.data_type == JSON_TEXT
+        columns[field.column] = exact_field(F.col("_quoted"), field.wire) if is_json else body[field.wire]
+    parsed = with_parsed(rows, source, _struct_of(fields), "_body")
+    quoted = parsed.withColumn("_quoted", F.when(body.isNotNull(), with_numbers_quoted(F.col(source))))
+    return quoted.withColumns(columns).drop("_body", "_quoted")
 
 
 def decode_requests(rows: DataFrame, source: str = "payload") -> DataFrame:
@@ -172,7 +174,7 @@ def result_json() -> Column:
 
 
 def _struct_of(fields: tuple[Field, ...]) -> str:
-    members = (f"`{field.wire}` {'STRING' if field.data_type == JSON_TEXT else field.data_type}" for field in fields)
+    members = (f"`{field.wire}` {field.data_type}" for field in fields if field.data_type != JSON_TEXT)
     return f"STRUCT<{', '.join(members)}>"
 
 

@@ -2,19 +2,26 @@
 
 import json
 import random
+import re
 
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, frame, input_rows, plan_of, records, values
-from zonemetrics.operators.answers import MAX_BINS, answer_requests
+from tests.support import Feed, assert_same_rows, frame, input_rows, plan_of, records, values
+from zonemetrics.jobs.feature_tables import publish_features
+from zonemetrics.operators.answers import answer_requests
 from zonemetrics.operators.histograms import labelled_histograms
 from zonemetrics.operators.requests import request_params
 from zonemetrics.operators.zones import filter_features, with_matches
 from zonemetrics.plans.zones import queries
+from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.tables import read_tables, scan_features, table_path
+from zonemetrics.sources.topics import FolderTopic
+from zonemetrics.sources.wire import decode_answers
+from zonemetrics.streaming.responder import start_responder
+from zonemetrics.streaming.sinks import wait_for_all
 
 FEATURES = [
     ("Z1", 100.0, 0.0),
@@ -58,7 +65,6 @@ CASES = {
     ),
     "no matches give no bins": (dict(op="Q5", zone_id="Z4"), {"bins": 5, "histograma": []}),
     "no bins cannot be answered": (dict(op="Q5", zone_id="Z1", bins=0), None),
-    "absurdly many bins cannot be answered": (dict(op="Q5", zone_id="Z1", bins=MAX_BINS + 1), None),
     "an unknown operation has the empty result": (dict(op="Q99", zone_id="Z1"), {}),
 }
 
@@ -84,6 +90,26 @@ def test_answer(results, case):
     assert json.loads(results[case] or "null") == CASES[case][1]
 
 
+def test_there_is_no_limit_on_bins(spark, tmp_path):
+    features, zones = feature_frame(spark, [("Z", 1.0, value) for value in (0.0, 0.0, 1.0)]), frame(spark, "zones", [])
+    asked = frame(spark, "requests", [dict(op="Q5", zone_id="Z", bins=1_000_000)])
+    assert values(answer_requests(asked, features, zones), "frequencies") == [([2, *[0] * 999_998, 1],)]
+
+    feed, topic = Feed(spark, tmp_path, "work_items"), FolderTopic(spark, f"{tmp_path}/responses")
+    feed.deliver([dict(cache_key="k", request=dict(op="Q5", zone_id="Z", bins=100_001))])
+    wait_for_all(start_responder(feed.stream(), features, zones, topic, f"{tmp_path}/progress"))
+    assert values(decode_answers(topic.read()), "frequencies") == [([2, *[0] * 99_999, 1],)]
+
+
+def test_a_question_about_one_zone_reads_one_bucket_of_the_published_table(spark, tmp_path):
+    publish_features(feature_frame(spark, FEATURES), str(tmp_path))
+    question = spark.createDataFrame([("Z1", 0.5)], ["zone_id", "threshold"])
+    answered = with_matches(question, ResultTable(spark, str(tmp_path)).read())
+    assert re.search(r"PartitionFilters: .*\(zone_bucket#\d+ = \d+\)", plan_of(answered))
+    assert "GreaterThanOrEqual(zone_id,Z1), LessThanOrEqual(zone_id,Z1)" in plan_of(answered)
+    assert values(answered, "n") == [(3,)]
+
+
 def test_requested_histograms_equal_pandas(spark, data_dir):
     confidences = pd.DataFrame(input_rows(data_dir, "features"), columns=["zone_id", "confidence"]).dropna()
     by_zone = confidences.groupby("zone_id")["confidence"].agg(list).to_dict()

@@ -15,6 +15,8 @@ COMPAT_KEY_THRESHOLD = 0.5
 THRESHOLD_OPERATIONS = (COUNT, AREA, DENSITY)
 CACHED_OPERATIONS = (*THRESHOLD_OPERATIONS, HISTOGRAM)
 
+ZONE_BUCKETS = 16
+
 
 def compat_key(threshold: Column, bins: Column) -> Column:
     """The key that deployed caches build from ``op`` and ``zone_id``; null if they would reject the request.
@@ -57,6 +59,11 @@ def _prefix(op: Column) -> Column:
     return F.try_element_at(prefixes, op)
 
 
+def zone_bucket(zone: Column) -> Column:
+    """The folder of the published feature table in which a zone lies."""
+    return F.pmod(F.hash(zone), F.lit(ZONE_BUCKETS))
+
+
 def _zone(name: str) -> Column:
     return F.concat(F.lit(":"), F.coalesce(name, F.lit(MISSING_ZONE)))
 

@@ -1,13 +1,12 @@
 """Jobs that store the features, and tables that are precomputed from them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonemetrics.functions.keys import zone_bucket
 from zonemetrics.reports.zones import estimate_zones, sample_features, threshold_curve, warm_set
 from zonemetrics.sources.results import ResultTable
 
-ZONE_BUCKETS = 16
-
 
 def publish_features(features: DataFrame, table: str) -> DataFrame:
     """Replace the stored feature table, laid out so that :func:`read_zone` reads little besides its zone.
@@ -17,7 +16,7 @@ def publish_features(features: DataFrame, table: str) -> DataFrame:
     A zone too large for one task is spread over several.
     """
     laid_out = (
-        features.withColumn("zone_bucket", _zone_bucket(F.col("zone_id")))
+        features.withColumn("zone_bucket", zone_bucket(F.col("zone_id")))
         .repartitionByRange("zone_bucket", "zone_id", "feature_id")
         .sortWithinPartitions("zone_bucket", "zone_id")
     )
@@ -28,7 +27,7 @@ def publish_features(features: DataFrame, table: str) -> DataFrame:
 def read_zone(spark: SparkSession, table: str, zone: str | None) -> DataFrame:
     """The features of one zone from a table that :func:`publish_features` wrote."""
     label = F.lit(zone).cast("string")
-    in_zone = (F.col("zone_bucket") == _zone_bucket(label)) & F.col("zone_id").eqNullSafe(label)
+    in_zone = (F.col("zone_bucket") == zone_bucket(label)) & F.col("zone_id").eqNullSafe(label)
     return ResultTable(spark, table).read().where(in_zone).drop("zone_bucket")
 
 
@@ -50,7 +49,3 @@ def publish_sample(
     """Replace the stored feature sample, and return the zone estimates that it alone gives."""
     sample = ResultTable(features.sparkSession, table).replace(sample_features(features, one_in)).read()
     return estimate_zones(sample, zones, one_in, threshold)
-
-
-def _zone_bucket(zone: Column) -> Column:
-    return F.pmod(F.hash(zone), F.lit(ZONE_BUCKETS))

@@ -14,11 +14,8 @@ from zonemetrics.sources.wire import result_json, with_request_columns
 
 RESULT_COLUMNS = ["n", "avg_area", "total_area", "density", "density_a", "density_b", "winner", "frequencies"]
 
-# An answer has to fit in a message, and one absurd request must not bring down the job that answers all.
-MAX_BINS = 100_000
 
-
-def answer_requests(requests: DataFrame, features: DataFrame, zones: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
+def answer_requests(requests: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
     """Every request with its parameters, the :data:`RESULT_COLUMNS`, ``histogram`` and ``result_json``.
 
     Columns that belong to other operations are null, as are all of them for a request that cannot be
@@ -35,8 +32,8 @@ def answer_requests(requests: DataFrame, features: DataFrame, zones: DataFrame,
     keys = {name: f"_asked_{name}" for name in question}
     asking = request_params(requests).withColumns({keys[name]: value for name, value in question.items()})
     questions = materialize(asking.select(*keys.values()).toDF(*keys).distinct())
-    answers = _answers(questions, features, zones, max_bins).withColumnsRenamed(keys)
-    if fits_broadcast(questions, _answer_bytes(max_bins)):
+    answers = _answers(questions, features, zones).withColumnsRenamed(keys)
+    if fits_broadcast(questions, _answer_bytes()):
         answers = F.broadcast(answers)
     return lookup_join(asking, answers, list(keys.values())).drop(*keys.values())
 
@@ -52,7 +49,7 @@ def to_responses(answered: DataFrame) -> DataFrame:
     return answered.select("record_id", "ts", "cache_key", "result_json", "started_at", "retry_count")
 
 
-def _answers(questions: DataFrame, features: DataFrame, zones: DataFrame, max_bins: int) -> DataFrame:
+def _answers(questions: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
     """The answers to distinct questions, each of which names its zone as ``zone_a``."""
     measured = materialize(with_pair_matches(questions, features, zones)).withColumn("zone_id", F.col("zone_a"))
     results = {
@@ -64,16 +61,16 @@ def _answers(questions: DataFrame, features: DataFrame, zones: DataFrame, max_bi
         "density_b": _for(COMPARE, "density_b"),
     }
     return (
-        with_bin_labels(collect_histogram(measured, features, max_bins))
+        with_bin_labels(collect_histogram(measured, features))
         .withColumns(results)
         .withColumn("winner", denser_zone())
         .select(*questions.columns, *RESULT_COLUMNS, "histogram", result_json().alias("result_json"))
     )
 
 
-def _answer_bytes(max_bins: int) -> Column:
+def _answer_bytes() -> Column:
     """A generous estimate of the size of a question's answer, which repeats a zone and spells out each bin."""
-    bins = F.least(F.greatest("bins", F.lit(0)), F.lit(max_bins)).cast("long")
+    bins = F.greatest("bins", F.lit(0)).cast("long")
     return 400 + 8 * F.octet_length(F.concat_ws("", "zone_a", "zone_b")) + 200 * bins
 
 

@@ -31,13 +31,13 @@ def labelled_histograms(features: DataFrame, params: DataFrame) -> DataFrame:
     return with_bin_labels(counted).select(*_HISTOGRAM, "histogram")
 
 
-def collect_histogram(ranges: DataFrame, features: DataFrame, max_bins: int = 2**31 - 1) -> DataFrame:
+def collect_histogram(ranges: DataFrame, features: DataFrame) -> DataFrame:
     """Add the ascending ``frequencies`` to distinct rows of ``zone_id``, ``bins`` and their matches.
 
-    The list is empty without matches. Otherwise it is null unless there are 1 to ``max_bins`` bins.
+    The list is empty without matches. Otherwise it is null unless there is at least one bin.
     """
     n, bins, index = F.col("n"), F.col("bins"), F.col("index")
-    countable = (n > 0) & bins.between(1, max_bins)
+    countable = (n > 0) & (bins >= 1)
     indexes = F.explode_outer(F.when(countable & (bins > 1), F.sequence(F.lit(1), bins - 1)))
     inner_edges = ranges.withColumn("index", indexes).select(
         F.struct(*ranges.columns).alias("histogram"), "zone_id", _edge(index).alias("threshold")

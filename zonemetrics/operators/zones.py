@@ -4,11 +4,10 @@ Each operator answers a whole table of parameters in one pass over the features.
 joined to features: both are placed on the zone's confidence scale, which is then summed from the top.
 """
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from zonemetrics.functions.keys import zone_bucket
 from zonemetrics.functions.numbers import or_zero, ratio
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.running import Running, with_running
@@ -16,8 +15,8 @@ from zonemetrics.operators.slices import slice_rows, with_place
 from zonemetrics.session import materialize
 from zonemetrics.settings import DEFAULT_THRESHOLD, UNLISTED_ZONE_AREA
 
-# The most distinct pairs of zone and threshold that are broadcast: 32 MB of thresholds.
-MAX_BROADCAST_CUTS = 4_000_000
+# The most bytes of zones and their thresholds that are broadcast.
+MAX_SCALE_BYTES = 32 * 1024 * 1024
 
 _CUT = ("zone_id", "threshold")
 
@@ -39,21 +38,24 @@ def with_density(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def with_matches(
-    questions: DataFrame, features: DataFrame, strictly: bool = False, max_broadcast: int = MAX_BROADCAST_CUTS
+    questions: DataFrame, features: DataFrame, strictly: bool = False, max_broadcast: int = MAX_SCALE_BYTES
 ) -> DataFrame:
     """Describe for each row the features of its ``zone_id`` that reach (``strictly``: exceed) its ``threshold``.
 
     ``n`` counts them. ``avg_area`` and ``total_area`` cover their known areas, and are 0 without any. ``lo``
     and ``hi`` are their extreme confidences. All are null where the threshold is.
 
-    Up to ``max_broadcast`` different thresholds are broadcast. Every feature then moves down to the nearest
-    one of its zone, so the features are summed before any shuffle. With more thresholds than that, the
-    features keep their own confidence.
+    The thresholds are broadcast if they take no more than ``max_broadcast`` bytes. Every feature then moves down
+    to the nearest one of its zone, so the features are summed before any shuffle. With more thresholds than
+    that, the features keep their own confidence. Either way the zones asked about narrow the scan.
     """
-    known = features.dropna(subset=["zone_id", "confidence"])
-    cuts = questions.groupBy(_zone_hash(), "threshold").count().limit(max_broadcast + 1).toArrow()
-    few = cuts.num_rows <= max_broadcast
-    placed = _on_cuts(known, cuts.drop_null()) if few else known.withColumn("threshold", F.col("confidence"))
+    asked = _measure(questions)
+    known = features.dropna(subset="confidence").where(F.col("zone_id").between(asked.least_zone, asked.greatest_zone))
+    if "zone_bucket" in features.columns:
+        known = known.where(F.col("zone_bucket").isin(asked.buckets))
+    few = asked.scale_bytes <= max_broadcast
+    unmoved = known.withColumn("threshold", F.col("confidence"))
+    placed = _on_scales(known, questions, asked.most_questions) if few else unmoved
     # At one threshold, the questions (0) lie below the features that count for them (1) and above the others.
     side = F.when(F.lit(strictly) & (F.col("confidence") == F.col("threshold")), -1).otherwise(1)
     levels = placed.groupBy("zone_id", "threshold", side.alias("_side")).agg(
@@ -68,7 +70,7 @@ def with_matches(
     group, order = ["zone_id"], ["threshold", "_side"]
     combiners = {"n": F.sum, "n_areas": F.sum, "total_area": F.sum, "lo": F.min, "hi": F.max}
     from_the_top = {name: Running(combine, name, descending=True) for name, combine in combiners.items()}
-    if few and _most_questions(cuts) <= slice_rows(questions):
+    if few and asked.most_questions <= slice_rows(questions):
         summed = scale.withColumns({name: running.over(group, order) for name, running in from_the_top.items()})
     else:
         summed = with_running(materialize(scale), group, order, **from_the_top)
@@ -123,25 +125,21 @@ def denser_zone() -> Column:
     return F.when(a_wins, F.col("zone_a")).when(~a_wins, F.col("zone_b"))
 
 
-def _on_cuts(features: DataFrame, cuts: pa.Table) -> DataFrame:
-    """The features of the zones that have cuts, each with the highest ``threshold`` that it reaches, if any."""
-    if not cuts.num_rows:
-        return features.limit(0).withColumn("threshold", F.col("confidence"))
-    ordered = cuts.sort_by("threshold").group_by("zone_hash", use_threads=False)
-    scales = ordered.aggregate([("threshold", "list"), ("threshold", "count")])
-    longest = pc.max(scales["threshold_count"]).as_py()
-    per_zone = F.broadcast(features.sparkSession.createDataFrame(scales))
-    scaled = features.select("*", _zone_hash()).join(per_zone, "zone_hash")
-    placed = with_place(scaled, "threshold_list", F.col("confidence"), longest, "place")
-    reached = F.get("threshold_list", F.col("place") - 1)
-    return placed.select(*features.columns, reached.alias("threshold"))
-
+def _measure(questions: DataFrame) -> Row:
+    """One row that tells which zones the questions name, and how large their scales of thresholds can be."""
+    per_zone = questions.groupBy("zone_id").agg(F.count("*").alias("n"))
+    return per_zone.agg(
+        F.min("zone_id").alias("least_zone"),
+        F.max("zone_id").alias("greatest_zone"),
+        F.collect_set(F.when(F.col("zone_id").isNotNull(), zone_bucket(F.col("zone_id")))).alias("buckets"),
+        or_zero(F.max("n")).alias("most_questions"),
+        or_zero(F.sum(64 + F.octet_length("zone_id") + 8 * F.col("n"))).alias("scale_bytes"),
+    ).first()
 
-def _most_questions(cuts: pa.Table) -> int:
-    """The number of questions about the zone that has most."""
-    return pc.max(cuts.group_by("zone_hash").aggregate([("count", "sum")])["count_sum"]).as_py() or 0
 
-
-def _zone_hash() -> Column:
-    """Stands for a zone label of any length. Zones with the same hash merely share their cuts."""
-    return F.xxhash64("zone_id").alias("zone_hash")
+def _on_scales(features: DataFrame, questions: DataFrame, longest: int) -> DataFrame:
+    """The features of the zones asked about, each with the highest ``threshold`` that it reaches, if any."""
+    scales = questions.groupBy("zone_id").agg(F.sort_array(F.collect_set("threshold")).alias("threshold_list"))
+    scaled = features.join(F.broadcast(scales), "zone_id")
+    placed = with_place(scaled, "threshold_list", F.col("confidence"), longest, "place")
+    return placed.withColumn("threshold", F.get("threshold_list", F.col("place") - 1))

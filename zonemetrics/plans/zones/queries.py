@@ -9,12 +9,12 @@ from zonemetrics.operators.requests import requested
 from zonemetrics.reports import zones as reports
 from zonemetrics.session import run_folder
 from zonemetrics.settings import AREA, COMPARE, COUNT, DENSITY, HISTOGRAM
-from zonemetrics.sources.tables import read_table, read_tables
+from zonemetrics.sources.tables import read_table, read_tables, scan_features, table_path
 
 
 def filter_features(spark: SparkSession, data_dir: str, zone: str = "AV-01", threshold: float = 0.5) -> DataFrame:
     """One zone's features whose confidence reaches a threshold."""
-    return operators.filter_features(read_table(spark, data_dir, "features"), zone, threshold)
+    return operators.filter_features(scan_features(spark, table_path(data_dir, "features")), zone, threshold)
 
 
 def zone_count(spark: SparkSession, data_dir: str) -> DataFrame:

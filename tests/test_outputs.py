@@ -88,6 +88,13 @@ def test_loads_resume_and_are_not_repeated(spark, awkward_dir, tmp_path):
         assert_same_rows(loaded, run_sql(sql_statements()["merge_late_metrics"], awkward_dir))
 
 
+def test_a_block_that_grows_after_its_load_is_loaded_again(spark, tmp_path):
+    archive = [dict(ts=at(arrival), epoch_s=epoch(0), kind="hit") for arrival in (1, 2, 3, 3 * 3600)]
+    for size, loads in [(2, 1), (3, 1), (3, 1), (4, 2)]:
+        loaded = metric_tables.load_minute_metrics(frame(spark, "metric_events", archive[:size]), str(tmp_path))
+        assert values(loaded, "events", "hits", "loads") == [(size, size, loads)]
+
+
 def test_compaction_keeps_each_record_once_in_its_hour(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "metric_events")
     metric_tables.compact_archive(events, str(tmp_path))

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.measures import hit_rate, kind_counts, response_latency, totals
+from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import HOUR_S, MINUTE_S, event_time, floor_to, period_start
 from zonemetrics.operators.events import timed
-from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.lookup import broadcast_if_small, lookup_join
 from zonemetrics.operators.outcomes import outcome_events
 from zonemetrics.operators.windows import WINDOW_KEY, exact_sliding_metrics
 from zonemetrics.reports.latency import latency_summaries, roll_up_summaries
+from zonemetrics.session import materialize
 from zonemetrics.settings import MAX_RETRIES, RESULT_TTL_S, SLIDE_S, TIMEOUT_S, WINDOW_S
 from zonemetrics.sources.results import ResultTable
 
@@ -32,18 +34,20 @@ def load_minute_metrics(
 ) -> DataFrame:
     """Bring the per-minute table up to date, with one load per block of arrival time, and return it.
 
-    Loads run in order and the table remembers the last, so a rerun goes on with the next. A block is
-    loaded once: on an archive that still grows, pass ``until`` to hold back the blocks that end after it.
+    Loads run in order and the table remembers the last. A rerun begins with that one, since its block may have
+    grown: each row keeps the part that every load gave it, and a repeated load replaces its own. ``until`` holds
+    back the blocks that end after it.
     """
-    stored = ResultTable(events.sparkSession, table).create(_minute_sums(events).schema)
+    stored = ResultTable(events.sparkSession, table).create(_with_totals(_minute_parts(events, 0)).schema)
     waiting = timed(events)
-    if loaded_until := stored.last_label():
-        waiting = waiting.where(_arrived_since(int(loaded_until)))
-    blocks = waiting.select(floor_to(F.unix_seconds("ts"), load_s)).distinct().collect()
-    for (start,) in sorted(blocks):
+    if last_load := stored.last_label():
+        waiting = waiting.where(_arrived_since(int(last_load.partition("@")[0])))
+    blocks = waiting.groupBy(floor_to(F.unix_seconds("ts"), load_s)).count().collect()
+    for start, n_events in sorted(blocks):
         end = start + load_s
         if until is None or end <= until.timestamp():
-            _merge_load(waiting.where(_arrived_since(start) & ~_arrived_since(end)), stored, label=str(end))
+            arrived = _minute_parts(waiting.where(_arrived_since(start) & ~_arrived_since(end)), start)
+            _merge_load(arrived, stored, label=f"{start}@{n_events}")
     return stored.read().select(
         *MINUTE_KEY,
         "events",
@@ -53,7 +57,7 @@ def load_minute_metrics(
         hit_rate().alias("hit_rate"),
         F.try_divide("latency_sum", "latencies").alias("avg_latency"),
         "max_latency",
-        F.col("loads").cast("int").alias("loads"),
+        "loads",
     )
 
 
@@ -99,25 +103,36 @@ def _arrived_since(epoch_s: int) -> Column:
     return F.col("ts") >= F.timestamp_seconds(F.lit(epoch_s))
 
 
-def _minute_sums(events: DataFrame) -> DataFrame:
-    """What the table stores: sums, counts and maxima, which unlike rates and means can be merged."""
-    sums = events.groupBy(period_start(event_time(), MINUTE_S).alias("minute_start"), "service").agg(
+def _minute_parts(events: DataFrame, load: int) -> DataFrame:
+    """What one load gives each row: sums, counts and maxima, which unlike rates and means can be merged."""
+    part = F.struct(
+        F.lit(load).cast("long").alias("load"),
         F.count("*").alias("events"),
         *kind_counts("hit", "miss", "response"),
-        F.sum(response_latency()).alias("latency_sum"),
+        or_zero(F.sum(response_latency())).alias("latency_sum"),
         F.count(response_latency()).alias("latencies"),
         F.max(response_latency()).alias("max_latency"),
     )
-    return sums.withColumn("loads", F.lit(1).cast("long"))
+    minutes = events.groupBy(period_start(event_time(), MINUTE_S).alias("minute_start"), "service")
+    return minutes.agg(F.array(part).alias("parts"))
 
 
-def _merge_load(events: DataFrame, stored: ResultTable, label: str) -> None:
-    arrived = _minute_sums(events)
-    additive = [name for name in arrived.columns if name not in (*MINUTE_KEY, "max_latency")]
-    merged = (
-        arrived.withColumn("touched", F.lit(True))
-        .unionByName(stored.read(), allowMissingColumns=True)
-        .groupBy(*MINUTE_KEY)
-        .agg(*totals(*additive), F.max("max_latency").alias("max_latency"), F.max("touched").alias("touched"))
-    )
-    stored.upsert(merged.where("touched").select(*arrived.columns), MINUTE_KEY, label)
+def _with_totals(minutes: DataFrame) -> DataFrame:
+    def total(name: str) -> Column:
+        values = F.col("parts")[name]
+        return F.aggregate(values, values[0] * 0, lambda so_far, value: so_far + value)
+
+    sums = {name: total(name) for name in ("events", "hits", "misses", "responses", "latency_sum", "latencies")}
+    return minutes.withColumns({**sums, "max_latency": F.array_max("parts.max_latency"), "loads": F.size("parts")})
+
+
+def _merge_load(arrived: DataFrame, stored: ResultTable, label: str) -> None:
+    """Only the stored rows of the minutes that the load touches are shuffled, and only the touched rows written."""
+    if stored.has_label(label):
+        return
+    arrived = materialize(arrived)
+    touched = stored.read().join(broadcast_if_small(arrived.select("minute_start")), "minute_start", "semi")
+    joined = lookup_join(arrived, touched.select(*MINUTE_KEY, F.col("parts").alias("earlier")), list(MINUTE_KEY))
+    other_loads = F.filter("earlier", lambda part: part["load"] != F.col("parts")[0]["load"])
+    merged = joined.select(*MINUTE_KEY, F.coalesce(F.concat(other_loads, "parts"), "parts").alias("parts"))
+    stored.upsert(_with_totals(merged), MINUTE_KEY, label)

@@ -6,9 +6,10 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from tests.made_up import at, epoch
+from tests.made_up import at, epoch, write_tables
 from tests.support import assert_same_rows, frame, input_rows, values
 from zonemetrics.models import key_reuse, timeout_risk, traffic_forecast
 from zonemetrics.models.zone_clusters import BAND_CUTS, cluster_zones
@@ -26,15 +27,15 @@ def area_under_curve(labels: list[bool], scores: list[float]) -> float:
     return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
 
 
-def assert_scores(scored: list[tuple], labels: dict[int, bool], simple_rule: dict[int, float]) -> None:
+def assert_scores(scored: list[tuple], labels: dict[int, bool], simple_rule: dict[int, float], slack: float = 0) -> None:
     assert [row[:2] for row in scored] == sorted(labels.items())
     assert all(0 <= score <= 1 for _, _, score in scored)
     if min(sum(labels.values()), len(labels) - sum(labels.values())) >= 100:
         ids, truth, scores = zip(*scored)
-        assert area_under_curve(truth, scores) >= area_under_curve(truth, [simple_rule[n] for n in ids])
+        assert area_under_curve(truth, scores) >= area_under_curve(truth, [simple_rule[n] for n in ids]) - slack
 
 
-def test_timeout_risk_beats_the_recent_share_of_timeouts(spark, data_dir):
+def timeouts_and_recent_shares(data_dir: str) -> tuple[dict[int, bool], dict[int, float]]:
     in_time = {
         (row["cache_key"], row["started_at"])
         for row in input_rows(data_dir, "responses")
@@ -48,7 +49,34 @@ def test_timeout_risk_beats_the_recent_share_of_timeouts(spark, data_dir):
         if row["started_at"] >= TRAINING_CUT:
             recent = timed_out[(starts >= start - 125) & (starts <= start - 5)]
             labels[row["record_id"]], recent_share[row["record_id"]] = label, recent.sum() / max(len(recent), 1)
-    assert_scores(values(queries.timeout_risk_model(spark, data_dir)), labels, recent_share)
+    return labels, recent_share
+
+
+def test_timeout_risk_beats_the_recent_share_of_timeouts(spark, data_dir):
+    assert_scores(values(queries.timeout_risk_model(spark, data_dir)), *timeouts_and_recent_shares(data_dir))
+
+
+@pytest.mark.parametrize("minutes", [-90, 30, 100])
+def test_timeout_risk_holds_up_when_a_third_of_all_sends_start_at_once(spark, sample_dir, tmp_path, minutes):
+    logs = {name: input_rows(sample_dir, name) for name in ("work_items", "responses")}
+    instant = TRAINING_CUT + minutes * MINUTE
+    for row in [*logs["work_items"], *logs["responses"]]:
+        if row["started_at"] and row["started_at"].second % 3 == 0:
+            row.update(started_at=instant, ts=row["ts"] + (instant - row["started_at"]))
+    skewed_dir = write_tables(tmp_path, logs)
+    scored = values(queries.timeout_risk_model(spark, skewed_dir))
+    assert_scores(scored, *timeouts_and_recent_shares(skewed_dir), slack=0.02)
+
+
+def test_both_models_train_on_every_earlier_row(spark, tmp_path, monkeypatch):
+    sizes, fit = [], Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", lambda learner, rows: sizes.append(rows.count()) or fit(learner, rows))
+    sends = frame(spark, "work_items", [dict(cache_key="k", request=dict(op="Q1"), started_at=at(0))] * 3)
+    timeout_risk.score_timeout_risk(sends, frame(spark, "responses", []), at(60), f"{tmp_path}/risk")
+    requests = frame(spark, "requests", [dict(ts=at(second)) for second in [-3 * 86_400, *[-60] * 5000, 0]])
+    traffic_forecast.forecast_traffic(requests, at(0), f"{tmp_path}/forecast")
+    # Each model adds its prior examples: two labels, and one.
+    assert sizes == [3 + 2, 6 * 3 * 24 * 60 + 1]
 
 
 def test_reuse_score_beats_key_popularity(spark, data_dir):

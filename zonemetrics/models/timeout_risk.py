@@ -6,73 +6,61 @@ too, since some take longer to compute.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.times import HOUR_S, MICROS, floor_to, plus_seconds
+from zonemetrics.functions.numbers import ratio
+from zonemetrics.functions.times import MICROS, plus_seconds
 from zonemetrics.models.training import train_classifier, with_probability
 from zonemetrics.operators.lifecycle import first_sends
 from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.running import Running, with_running
 from zonemetrics.session import materialize
 from zonemetrics.settings import OPERATIONS, TIMEOUT_S
 
-LOOKBACKS_S = (10, 30, 120)
-FEATURES = [*(f"timed_out_{seconds}s" for seconds in LOOKBACKS_S), *(f"is_{op}" for op in OPERATIONS)]
-
-# A share taken from few sends is drawn towards this one, as if so many more sends had shown it.
-_USUAL_SHARE = 0.2
-_USUAL_WEIGHT = 0.5
+LOOKBACK_S = 120
+FEATURES = ["recent_share", *(f"is_{op}" for op in OPERATIONS)]
 
 
 def timeout_examples(work_items: DataFrame, responses: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
     """Each first send with ``timed_out`` and the :data:`FEATURES`, which use only what was logged before it."""
     item = ["cache_key", "started_at"]
     echoes = responses.groupBy(*item).agg(F.min("ts").alias("answered_at"))
-    due_at = plus_seconds("started_at", timeout_s)
-    # An outcome counts from the first whole second after its timeout, if the send had been logged by then.
-    due_second = F.unix_seconds(F.timestamp_micros(F.unix_micros(due_at) + MICROS - 1))
-    sends = materialize(
-        lookup_join(first_sends(work_items), echoes, item).select(
-            "record_id",
-            "started_at",
-            F.unix_seconds("started_at").alias("second"),
-            F.when(F.col("ts") < due_at, due_second).alias("known_from"),
-            F.coalesce(F.col("answered_at") >= due_at, F.lit(True)).alias("timed_out"),
-            *[F.col("request.op").eqNullSafe(op).alias(f"is_{op}") for op in OPERATIONS],
-        )
-    )
-    return lookup_join(sends, _recent_shares(sends), ["second"]).drop("second", "known_from")
+    timed_out = F.coalesce(F.col("answered_at") >= plus_seconds("started_at", timeout_s), F.lit(True))
+    operations = [F.col("request.op").eqNullSafe(op).alias(f"is_{op}") for op in OPERATIONS]
+    answered = lookup_join(first_sends(work_items), echoes, item)
+    sends = materialize(answered.select("record_id", "ts", "started_at", timed_out.alias("timed_out"), *operations))
+    return lookup_join(sends, _recent_shares(sends, timeout_s), ["started_at"]).drop("ts")
 
 
 def score_timeout_risk(
     work_items: DataFrame, responses: DataFrame, cut: datetime, model_path: str, timeout_s: int = TIMEOUT_S
 ) -> DataFrame:
-    """Train on the sends decided by ``cut``, save the model, and give each later send its ``risk``."""
+    """Train on all sends decided by ``cut``, repeats too, save the model, and give each later send its ``risk``."""
     examples = materialize(timeout_examples(work_items, responses, timeout_s))
-    # Repeats of one send teach nothing new, and a flood of them would drown out all other sends.
-    history = examples.where(plus_seconds("started_at", timeout_s) <= cut).drop("record_id").distinct()
-    train_classifier(history, FEATURES, "timed_out", model_path)
+    train_classifier(examples.where(plus_seconds("started_at", timeout_s) <= cut), FEATURES, "timed_out", model_path)
     later = examples.where(F.col("started_at") >= cut)
     return with_probability(later, FEATURES, model_path, "risk").select("record_id", "timed_out", "risk")
 
 
-def _recent_shares(sends: DataFrame) -> DataFrame:
-    """Per second, the timed-out share of the outcomes that became known within each lookback.
+def _recent_shares(sends: DataFrame, timeout_s: int) -> DataFrame:
+    """For each ``started_at``, the timed-out share of the logged sends that fell due within the lookback.
 
-    Hours are worked out apart; the last seconds of each are lent to the next.
+    An outcome enters the counts once it is due and its send was logged, and leaves them a lookback after it was due.
     """
-    second = F.col("second")
-    known = sends.select(F.col("known_from").alias("second"), "timed_out").dropna()
-    per_second = (
-        known.unionByName(sends.select(second), allowMissingColumns=True)
-        .groupBy(second)
-        .agg(F.count("timed_out").alias("decided"), F.count_if("timed_out").alias("failed"))
+    started = F.unix_micros("started_at")
+    leaves = started + (timeout_s + LOOKBACK_S) * MICROS + 1
+    enters = F.least(F.greatest(started + timeout_s * MICROS, F.unix_micros("ts") + 1), leaves)
+
+    def change(at: Column, sign: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(sign).alias("sign"))
+
+    changes = sends.select("timed_out", F.inline(F.array(change(started, 0), change(enters, 1), change(leaves, -1))))
+    per_instant = changes.groupBy("at").agg(
+        F.sum("sign").alias("decided"),
+        F.sum(F.col("sign") * F.col("timed_out").cast("int")).alias("failed"),
+        F.max(F.col("sign") == 0).alias("is_start"),
     )
-    hours = F.array_distinct(F.array(floor_to(second, HOUR_S), floor_to(second + max(LOOKBACKS_S), HOUR_S)))
-    shares = []
-    for seconds in LOOKBACKS_S:
-        recent = Window.partitionBy("hour").orderBy(second).rangeBetween(1 - seconds, 0)
-        failed = F.sum("failed").over(recent) + _USUAL_SHARE * _USUAL_WEIGHT
-        shares.append((failed / (F.sum("decided").over(recent) + _USUAL_WEIGHT)).alias(f"timed_out_{seconds}s"))
-    in_hours = per_second.withColumn("hour", F.explode(hours)).select("hour", second, *shares)
-    return in_hours.where(F.col("hour") <= second).drop("hour")
+    counts = {name: Running(F.sum, name) for name in ("decided", "failed")}
+    starts = with_running(materialize(per_instant), [], ["at"], **counts).where("is_start")
+    return starts.select(F.timestamp_micros("at").alias("started_at"), ratio("failed", "decided").alias("recent_share"))

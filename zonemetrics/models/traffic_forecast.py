@@ -7,7 +7,7 @@ longer spans. It has no intercept, so one model serves busy and quiet operations
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.numbers import or_zero
@@ -20,30 +20,25 @@ from zonemetrics.settings import OPERATIONS
 SPANS_MINUTES = (3, 10, 30)
 FEATURES = [f"pull_{minutes}m" for minutes in SPANS_MINUTES]
 
-# A minute is a freak if its numbers are so many times those of the larger ordinary changes.
-_FREAK_FACTOR = 10
+# No minute pulls harder at the fit than one whose numbers are so many times the larger ordinary changes.
+_INFLUENCE_FACTOR = 2
 
 
 def minute_examples(requests: DataFrame, cut: datetime) -> DataFrame:
     """Per class and minute, quiet ones too: the ``actual`` count, the ``last`` one and the :data:`FEATURES`.
 
     The minutes run from the first request, or from ``cut`` if that is earlier, to the last request. Days
-    are worked out apart, each with a lead-in from the day before. Days before the cut on which no request
-    came are left out: they have nothing to teach.
+    are worked out apart, each with a lead-in from the day before.
     """
     minute, day = F.col("minute"), F.col("day")
     own_minute = floor_to(F.unix_seconds("ts"), MINUTE_S).alias("minute")
     counts = materialize(requests.groupBy(own_minute, op_class().alias("op_class")).agg(F.count("*").alias("actual")))
     cut_minute = floor_to(F.unix_seconds(F.lit(cut)), MINUTE_S)
-    span = counts.agg(
-        F.least(F.min(minute), cut_minute).alias("begin"),
-        F.max(minute).alias("end"),
-        F.collect_set(floor_to(minute, DAY_S)).alias("busy_days"),
-    )
-    scored_days = F.sequence(floor_to(F.least(cut_minute, "end"), DAY_S), "end", F.lit(DAY_S))
+    span = counts.agg(F.least(F.min(minute), cut_minute).alias("begin"), F.max(minute).alias("end"))
+    days = F.sequence(floor_to("begin", DAY_S), "end", F.lit(DAY_S))
     lead_in = F.greatest("begin", day - max(SPANS_MINUTES) * MINUTE_S)
     grid = (
-        span.select("begin", "end", F.explode(F.array_union("busy_days", scored_days)).alias("day"))
+        span.select("begin", "end", F.explode(days).alias("day"))
         .repartition(day)
         .withColumn("minute", F.explode(F.sequence(lead_in, F.least("end", day + DAY_S - 1), F.lit(MINUTE_S))))
         .select(day, minute, F.explode(F.lit([*OPERATIONS, JUNK])).alias("op_class"))
@@ -62,8 +57,10 @@ def minute_examples(requests: DataFrame, cut: datetime) -> DataFrame:
 def forecast_traffic(requests: DataFrame, cut: datetime, model_path: str) -> DataFrame:
     """Train on the minutes before ``cut``, save the model, and give each later minute its ``forecast``."""
     examples = materialize(minute_examples(requests, cut).withColumn("change", F.col("actual") - F.col("last")))
-    history = training_set(_ordinary(examples.where(F.col("minute_start") < cut)), FEATURES, "change", [0.0])
-    LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6).fit(history).save(model_path)
+    earlier = examples.where(F.col("minute_start") < cut)
+    history = training_set(earlier, FEATURES, "change", [0.0], _bounded_influence(earlier))
+    learner = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6, weightCol="weight")
+    learner.fit(history).save(model_path)
 
     later = examples.where(F.col("minute_start") >= cut).select("*", feature_vector(FEATURES))
     forecast = F.round(F.greatest(F.col("last") + F.col("prediction"), F.lit(0.0)), SCORE_DECIMALS)
@@ -71,8 +68,8 @@ def forecast_traffic(requests: DataFrame, cut: datetime, model_path: str) -> Dat
     return predicted.select("minute_start", "op_class", "actual", forecast.alias("forecast"))
 
 
-def _ordinary(examples: DataFrame) -> DataFrame:
-    """The training minutes without the freaks: one flood of requests would decide a least-squares fit alone."""
+def _bounded_influence(examples: DataFrame) -> Column:
+    """A weight for each training minute. Unweighted, one flood of requests would decide a least-squares fit alone."""
     large_change = examples.agg(F.percentile_approx(F.abs(F.nullif("change", F.lit(0))), 0.98)).scalar()
     size = F.greatest(*[F.abs(name) for name in ("change", *FEATURES)])
-    return examples.where(size <= _FREAK_FACTOR * large_change)
+    return F.least(F.try_divide(_INFLUENCE_FACTOR * large_change, size) ** 2, F.lit(1.0))

@@ -16,15 +16,18 @@ def feature_vector(names: list[str]) -> Column:
     return array_to_vector(F.array(*[F.col(name).cast("double") for name in names])).alias("features")
 
 
-def training_set(examples: DataFrame, features: list[str], label: str, prior_labels: list[float]) -> DataFrame:
-    """``features`` and ``label`` of the examples, with a weak prior: one featureless example per label.
+def training_set(
+    examples: DataFrame, features: list[str], label: str, prior_labels: list[float], weight: Column | float = 1.0
+) -> DataFrame:
+    """``features``, ``label`` and ``weight`` of the examples, with a weak prior: one featureless example per label.
 
     The prior keeps a model defined when the history is empty or has only ever seen one outcome.
     """
     prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(prior_labels)).alias("label"), array_to_vector(F.lit([0.0] * len(features))).alias("features")
     )
-    return examples.select(F.col(label).cast("double").alias("label"), feature_vector(features)).unionByName(prior)
+    own = [F.col(label).cast("double").alias("label"), feature_vector(features), F.lit(weight).alias("weight")]
+    return examples.select(*own).unionByName(prior.withColumn("weight", F.lit(1.0)))
 
 
 def train_classifier(examples: DataFrame, features: list[str], label: str, model_path: str) -> None:

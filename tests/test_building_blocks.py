@@ -133,6 +133,16 @@ def test_cover_of_evenly_spaced_instants(spark, either_path):
     assert values(cover_starts(instants, ["key"], "time", 15), "time") == [(15.0 * n,) for n in range(17)]
 
 
+def test_a_key_larger_than_a_slice_is_covered_greedily_without_being_gathered(spark):
+    instants = spark.range(60_000).selectExpr("'hot' AS key", "id * id % 1000003 AS time")
+    starts = []
+    for time in sorted(n * n % 1_000_003 for n in range(60_000)):
+        if not starts or time >= starts[-1][0] + 50_000:
+            starts.append((time,))
+    covered = cover_starts(instants, ["key"], "time", 50_000)
+    assert values(covered, "time") == starts and any("/passes-" in file for file in covered.inputFiles())
+
+
 def test_a_cover_that_takes_many_passes(spark):
     instants = spark.range(70_000).selectExpr("'hot' AS key", "id AS time")
     assert values(cover_starts(instants, ["key"], "time", 2), "time") == [(n,) for n in range(0, 70_000, 2)]

@@ -16,20 +16,19 @@ from zonemetrics.operators.running import Running, with_running
 from zonemetrics.operators.slices import slice_rows
 from zonemetrics.session import materialize
 
-# A group is walked as one array if it has no more rows than so many slices, and no more intervals than this.
-_SLICES_PER_WALK = 60
-_INTERVALS_PER_WALK = 10_000
+# A group is walked as one array if it has no more rows than one slice, and no more intervals than this.
+_INTERVALS_PER_WALK = 3_000
 
 
 def cover_starts(rows: DataFrame, keys: list[str], time: str, length: int) -> DataFrame:
     """The ``keys`` and ``time`` at which each interval opens. ``time`` is a number, in the unit of ``length``.
 
-    Groups are measured first. One that is small enough is sorted and walked in a single step. A larger one
+    Groups are measured first. One that fits in a slice is sorted and walked in a single step. A larger one
     is never gathered: its starts are found by pointer doubling, in passes that use the whole cluster.
     """
     instants = rows.select(*keys, time)
     intervals = F.least(F.count("*"), (F.max(time) - F.min(time)) / length)
-    too_large = (F.count("*") > _SLICES_PER_WALK * slice_rows(rows)) | (intervals > _INTERVALS_PER_WALK)
+    too_large = (F.count("*") > slice_rows(rows)) | (intervals > _INTERVALS_PER_WALK)
     large = materialize(instants.groupBy(*keys).agg(too_large.alias("_large")).where("_large").select(*keys))
     if large.isEmpty():
         return _walk(instants, keys, time, length)

@@ -5,12 +5,11 @@ slice. Up to a given depth, all that the slices need to know of each other is th
 different keys, so a second scan over those few settles the keys that recur across slices.
 """
 
-from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,12 +24,13 @@ _FAN_OUT = 32
 def reuse_distances(rows: DataFrame, key: str, order: list[str], depth: int) -> DataFrame:
     """The number ``n`` of rows at each ``distance`` below ``depth``; all other rows have a null distance.
 
-    ``order`` must be unique.
+    ``order`` must be unique. Keys are told apart by a 64-bit hash.
     """
     slicing = Slicing(rows, [], order)
     sliced = slicing.assign(rows) if slicing.count > 1 else rows.withColumn("_slice", F.lit(0))
-    ordered = sliced.repartitionById(slicing.count, "_slice").sortWithinPartitions(*order)
-    found = materialize(_scan(ordered.select("_slice", key), depth))
+    hashed = sliced.select("_slice", F.xxhash64(key).alias("_key"), *order)
+    ordered = hashed.repartitionById(slicing.count, "_slice").sortWithinPartitions(*order)
+    found = materialize(_scan(ordered.select("_slice", "_key"), depth))
     counts = found.where(F.col("role") == "count").select(F.col("place").alias("distance"), "n")
     if slicing.count > 1:
         counts = counts.unionByName(_across_slices(found, depth, slicing.count))
@@ -68,38 +68,58 @@ def _recent_before(last_uses: DataFrame, depth: int, slices: int) -> DataFrame:
 
 
 def _scan(uses: DataFrame, depth: int) -> DataFrame:
-    """Scan ordered rows of slice and key. Memory is bounded by ``depth``, however long a slice is.
+    """Scan ordered rows of slice and key, a batch at a time, carrying over the last ``depth`` different keys.
 
     Per slice it gives a ``count`` row for each distance, and its ``first`` and ``last`` different keys in
     order. The scan is a closure, so executors do not need this package installed.
     """
 
-    def scan_slice(keys: Iterator[str]) -> Iterator[tuple]:
-        last_use, recent_uses, recent_keys, first_keys = {}, [], [], []
-        counts = Counter()
-        for clock, key in enumerate(keys):
-            distance = None
-            if key in last_use:
-                place = bisect_right(recent_uses, last_use[key])
-                distance = len(recent_uses) - place
-                del recent_uses[place - 1], recent_keys[place - 1]
-            elif len(recent_keys) == depth:
-                del last_use[recent_keys[0]], recent_uses[0], recent_keys[0]
-            else:
-                first_keys.append(key)
-            last_use[key] = clock
-            recent_uses.append(clock)
-            recent_keys.append(key)
-            counts[distance] += 1
-        yield from (("count", distance, None, n) for distance, n in counts.items())
-        yield from (("first", place, key, None) for place, key in enumerate(first_keys))
-        yield from (("last", place, key, None) for place, key in enumerate(recent_keys))
+    def smaller_before(values: np.ndarray) -> np.ndarray:
+        """For each value, how many earlier ones are smaller. Each pair is counted at the bit where it differs."""
+        places = np.arange(len(values))
+        counts, order = np.zeros_like(places), places
+        for bit in reversed(range(int(values.max()).bit_length())):
+            prefixes = values[order] >> bit
+            is_set = prefixes & 1
+            clear_before = places - (np.cumsum(is_set) - is_set)
+            group_start = np.maximum.accumulate(places * (np.diff(prefixes >> 1, prepend=-1) != 0))
+            counts[order] += is_set * (clear_before - clear_before[group_start])
+            order = np.concatenate([order[is_set == 0], order[is_set == 1]])
+        return counts
+
+    def distances(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each use's distance, at most ``depth``, and the different keys in the order of their last use.
+
+        The different keys since a key's previous use are the uses whose own previous use lies before that.
+        """
+        by_key = np.argsort(keys, kind="stable")
+        recurs = keys[by_key[1:]] == keys[by_key[:-1]]
+        after_previous = np.zeros_like(by_key)
+        after_previous[by_key[1:][recurs]] = by_key[:-1][recurs] + 1
+        found = np.where(after_previous > 0, smaller_before(after_previous) - after_previous, depth)
+        return np.minimum(found, depth), np.delete(keys, by_key[:-1][recurs])
+
+    def scan_slice(batches: Iterator[np.ndarray]) -> Iterator[tuple]:
+        counts = np.zeros(depth + 1, np.int64)
+        first = last = np.empty(0, np.int64)
+        for keys in batches:
+            found, by_recency = distances(np.concatenate([last, keys]))
+            counts += np.bincount(found[len(last) :], minlength=depth + 1)
+            first = np.concatenate([first, keys[found[len(last) :] == depth]])[:depth]
+            last = by_recency[-depth:]
+        yield from (("count", distance, None, n) for distance, n in zip([*range(depth), None], counts) if n)
+        yield from (("first", place, key, None) for place, key in enumerate(first))
+        yield from (("last", place, key, None) for place, key in enumerate(last))
+
+    def cut_at_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            numbers, starts = np.unique(batch.column(0).to_numpy(), return_index=True)
+            yield from zip(numbers.tolist(), np.split(batch.column(1).to_numpy(), starts[1:]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
-        types = pa.int32(), pa.string(), pa.int32(), pa.string(), pa.int64()
-        for number, rows in groupby(chain.from_iterable(zip(*pair) for pair in columns), key=itemgetter(0)):
-            found = [(number, *row) for row in scan_slice(map(itemgetter(1), rows))]
+        types = pa.int32(), pa.string(), pa.int32(), pa.int64(), pa.int64()
+        for number, parts in groupby(cut_at_slices(batches), key=itemgetter(0)):
+            found = [(number, *row) for row in scan_slice(map(itemgetter(1), parts))]
             yield pa.record_batch(list(map(pa.array, zip(*found), types)), ["_slice", "role", "place", "key", "n"])
 
-    return uses.mapInArrow(scan, "_slice INT, role STRING, place INT, key STRING, n BIGINT")
+    return uses.mapInArrow(scan, "_slice INT, role STRING, place INT, key BIGINT, n BIGINT")

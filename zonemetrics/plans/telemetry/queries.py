@@ -14,7 +14,7 @@ from zonemetrics.reports import latency, telemetry
 from zonemetrics.session import run_folder
 from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.tables import read_table, read_tables, stream_table
-from zonemetrics.sources.topics import FolderTopic, folder_topics
+from zonemetrics.sources.topics import FolderTopic, folder_topics, read_topic, write_topic
 from zonemetrics.sources.wire import EVENT_FIELDS, decode_events
 from zonemetrics.streaming import collector, metrics
 from zonemetrics.streaming.sinks import wait_for_all
@@ -33,11 +33,11 @@ def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """The window report of a live job that is stopped at an instant and started again for the later messages."""
     home = run_folder(spark, "metrics-restart")
-    messages, topic = read_table(spark, data_dir, "metric_messages"), FolderTopic(spark, f"{home}/metrics").create()
+    messages, topic = read_table(spark, data_dir, "metric_messages"), f"{home}/metrics"
     before = F.col("ts") < restart_at
     for label, arrived in (("before", before), ("after", ~before)):
-        topic.publish(messages.where(arrived), label)
-        wait_for_all(metrics.start_window_metrics(topic.stream(), f"{home}/windows", f"{home}/checkpoint"))
+        write_topic(messages.where(arrived), topic, label)
+        wait_for_all(metrics.start_window_metrics(read_topic(spark, topic), f"{home}/windows", f"{home}/checkpoint"))
     report = ResultTable(spark, f"{home}/windows").read()
     return report.select("window_start", "throughput", "hits", "misses", "hit_rate", "max_latency")
 

@@ -91,7 +91,7 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
 
 def write_topic(messages: DataFrame, location: str, label: str) -> None:
     """Publish a batch of messages under a label that identifies the batch."""
-    open_topic(messages.sparkSession, location).publish(messages, label)
+    open_topic(messages.sparkSession, location).create().publish(messages, label)
 
 
 def folder_topics(spark: SparkSession, home: str, *names: str) -> list[FolderTopic]:

@@ -24,6 +24,13 @@ def spark():
     return session
 
 
+@pytest.fixture
+def few_partitions(spark):
+    """Speeds up jobs that save their state in every partition after every batch."""
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Makes small inputs take the paths that split large groups."""
@@ -47,6 +54,8 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Twelve hours of realistic logs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -16,7 +16,9 @@ from zonemetrics import cli
 from zonemetrics.plans.catalog import sql_statements
 from zonemetrics.plans.intake.queries import run_whole_service
 from zonemetrics.sources.tables import table_path
-from zonemetrics.streaming.service import Policy, Service, supervise
+from zonemetrics.streaming.service import Policy, Service, TopicNames, supervise
+
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 COUNT = {"operacion": "Q1", "zona_id": "Z1", "confidence_min": 0.5}
 UNANSWERABLE = {"request_id": "no bins", "operacion": "Q5", "zona_id": "Z1", "bins": 0}
@@ -28,7 +30,8 @@ def requests(*arrivals: tuple[float, dict]) -> list[dict]:
 
 def service_on(spark, feed: Feed, policy: Policy = Policy()) -> Service:
     features = frame(spark, "features", [dict(zone_id="Z1", confidence=value) for value in (0.2, 0.6, 0.9)])
-    return Service(feed.stream(), features, frame(spark, "zones", []), str(feed.folder.parent / "home"), policy)
+    home, names = str(feed.folder.parent / "home"), TopicNames(work_items_topic="misses", metrics_topic="telemetry")
+    return Service(feed.stream(), features, frame(spark, "zones", []), home, policy, names=names)
 
 
 def test_a_restarted_service_keeps_its_results_timers_and_windows(spark, tmp_path):
@@ -48,6 +51,8 @@ def test_a_restarted_service_keeps_its_results_timers_and_windows(spark, tmp_pat
     assert values(report, "request_id", "retry_count") == [("no bins", 3)]
     windows = values(service.windows.read(), "window_start", "throughput")
     assert windows == [(at(-30), 9), (at(0), 10), (at(30), 3), (at(60), 2)]
+    assert values(service.totals.read(), "events", "hits", "misses", "retries", "dlq") == [(12, 2, 3, 3, 1)]
+    assert {"misses", "telemetry"} <= {topic.name for topic in (tmp_path / "home" / "topics").iterdir()}
 
 
 def test_a_replayed_backlog_equals_taking_one_request_at_a_time(spark, data_dir):

@@ -2,6 +2,9 @@
 
 import itertools
 import json
+import os
+import subprocess
+import sys
 from collections.abc import Callable
 from pathlib import Path
 
@@ -22,6 +25,8 @@ from zonemetrics.streaming import collector, intake, metrics, responder
 from zonemetrics.streaming.sinks import CONSOLE, append_sink, wait_for_all, wait_for_first
 from zonemetrics.streaming.waiting import DeadLetterWatch, FreshnessTally, TimeoutWatch
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 STOPS = [at(-10**6), at(-97.5), at(105), at(10**6)]
 
 
@@ -65,14 +70,19 @@ def in_three_runs(spark, tmp_path, awkward_dir) -> Callable:
 
     def deliver(job: Callable, *tables: str, due: Callable = lambda row: row["ts"]) -> None:
         feeds = {table: Feed(spark, tmp_path, table) for table in tables}
+
+        def run() -> None:
+            if query := job(*[feed.stream() for feed in feeds.values()]):
+                wait_for_all(query)
+
         for begin, end in zip(STOPS, STOPS[1:]):
             for table, feed in feeds.items():
                 feed.deliver([row for row in input_rows(awkward_dir, table) if begin <= due(row) < end])
             try:
-                wait_for_all(job(*[feed.stream() for feed in feeds.values()]))
+                run()
             except StreamingQueryException as error:
                 assert "made-up crash" in str(error)
-                wait_for_all(job(*[feed.stream() for feed in feeds.values()]))
+                run()
 
     return deliver
 
@@ -156,11 +166,11 @@ def test_dead_letters(spark, home, in_three_runs, expected):
 
     def job(*streams):
         watches.append(DeadLetterWatch(*streams, dead, f"{home}/progress"))
-        return watches[-1].start()
+        watches[-1].run()
 
     in_three_runs(job, "work_items", "responses")
-    undecided = ResultTable(spark, f"{home}/progress/undecided").read()
-    assert undecided.where(F.col("ts") < at(10_000)).isEmpty()
+    held = spark.read.format("statestore").option("joinSide", "left").load(f"{home}/progress/stream")
+    assert held.count() > 0 and held.where(F.col("value.due") < at(10_000)).isEmpty()
     for _ in range(2):
         watches[-1].finish()
     letters = dead.read().select("record_id", F.col("ts").alias("dead_at"))
@@ -172,9 +182,10 @@ def test_freshness(spark, home, in_three_runs, expected):
 
     def job(*streams):
         tallies.append(FreshnessTally(*streams, f"{home}/tallies", f"{home}/progress"))
-        return tallies[-1].start()
+        tallies[-1].run()
 
     in_three_runs(job, "requests", "responses")
+    tallies[-1].finish()
     assert_same_rows(tallies[-1].tallies(), expected("stream_freshness"))
 
 
@@ -184,30 +195,75 @@ def test_live_timers_publish_what_the_finished_logs_imply(spark, home, awkward_d
 
     def job(*streams):
         watches.append(TimeoutWatch(*streams, *live, f"{home}/progress"))
-        return watches[-1].start()
+        watches[-1].run()
 
     in_three_runs(job, "work_items", "responses")
     watches[-1].finish()
     work_items, responses = read_tables(spark, awkward_dir, "work_items", "responses")
     finished = folder_topics(spark, f"{home}/batch", "resends", "dead", "events")
     run_timeouts(work_items, responses, *finished, "all")
-    is_response = F.get_json_object("payload", "$.tipo").eqNullSafe("response")
     for streamed, batched in zip(live, finished):
-        assert_same_rows(streamed.read().where(~is_response), batched.read())
-    assert live[2].read().where(is_response).count() == responses.where("cache_key <> ''").count()
-
-
-def test_a_miss_becomes_a_hit_when_its_response_is_read_later(spark, tmp_path, home):
+        assert_same_rows(streamed.read(), batched.read())
+
+
+def test_every_response_posts_its_latency(spark, home, awkward_dir, in_three_runs):
+    posts = CrashingTopic(spark, f"{home}/posts")
+    in_three_runs(lambda stream: responder.start_response_events(stream, posts, f"{home}/progress"), "responses")
+    keyed = [row for row in input_rows(awkward_dir, "responses") if row["cache_key"]]
+    latencies = [("response", (row["ts"] - (row["started_at"] or row["ts"])).total_seconds()) for row in keyed]
+    assert sorted((event["tipo"], event["latencia"]) for event in payloads(posts)) == sorted(latencies)
+
+
+@pytest.mark.parametrize("job", [DeadLetterWatch, TimeoutWatch])
+def test_either_stream_may_lag_far_behind_the_other_across_restarts(spark, tmp_path, home, job):
+    sends, responses = Feed(spark, tmp_path, "work_items"), Feed(spark, tmp_path, "responses")
+    topics = folder_topics(spark, home, "resends", "dead", "events")
+    watch = job(sends.stream(), responses.stream(), *topics if job is TimeoutWatch else topics[1:2], f"{home}/progress")
+    for started, answered, given_up in [([0], [300], 0), ([20, 40, 400, 900], [301], 3), ([], [414.9], 3)]:
+        sends.deliver([dict(cache_key="k", request={}, started_at=at(second), ts=at(second)) for second in started])
+        responses.deliver([dict(cache_key="k", ts=at(second)) for second in answered])
+        watch.run()
+        assert topics[1].read().count() == given_up
+    watch.run(complete=True)
+    assert values(topics[1].read(), "ts") == [(at(second + 15),) for second in (0, 20, 40, 900)]
+    with pytest.raises(RuntimeError, match="complete"):
+        watch.run()
+
+
+def test_a_request_is_a_hit_even_if_its_response_is_read_much_later(spark, tmp_path, home):
     requests, responses = Feed(spark, tmp_path, "requests"), Feed(spark, tmp_path, "responses")
     tally = FreshnessTally(requests.stream(), responses.stream(), f"{home}/tallies", f"{home}/progress")
-    requests.deliver([dict(op="Q5", zone_id="Z1", ts=at(second)) for second in (0, 500)])
+    requests.deliver([dict(op="Q5", zone_id="Z1", ts=at(second)) for second in (0, 59, 900)])
     tally.run()
-    assert values(tally.tallies()) == [("dist:Z1:bins=5", 0, 2, 0.0, at(500))]
-    responses.deliver([dict(cache_key="dist:Z1:bins=5", ts=at(499))])
+    responses.deliver([dict(cache_key="dist:Z1:bins=5", ts=at(second)) for second in (-1, 900)])
     requests.deliver([dict(op="Q5", zone_id="Z1", ts=at(1))])
-    tally.run()
-    assert values(tally.tallies()) == [("dist:Z1:bins=5", 1, 1, 0.5, at(0))]
-    assert values(tally.late_rows(), "ts") == [(at(1),)]
+    tally.run(complete=True)
+    assert values(tally.tallies()) == [("dist:Z1:bins=5", 3, 1, 0.75, at(59))]
+
+
+def test_dead_letter_report(spark, home, in_three_runs, awkward_dir):
+    in_three_runs(
+        lambda stream: responder.start_dead_letter_report(stream, f"{home}/report", f"{home}/progress"),
+        "dead_letter_messages",
+    )
+    letters = read_table(spark, awkward_dir, "dead_letter_messages")
+    assert values(spark.read.parquet(f"{home}/report"), "record_id") == values(letters, "record_id")
+
+
+def test_posted_metrics_and_the_working_set_close_their_windows_after_two_minutes(spark, tmp_path, home):
+    posts, events = Feed(spark, tmp_path, "metric_posts"), Feed(spark, tmp_path, "metric_events")
+    rejects = FolderTopic(spark, f"{home}/rejects")
+    for seconds in [(10, 180), (25, 45, 181)]:
+        posts.deliver([dict(payload=json.dumps({"timestamp": epoch(s)})) for s in seconds] + [dict(payload="{}")])
+        events.deliver([dict(kind="hit", cache_key=f"k{s}", epoch_s=epoch(s)) for s in seconds])
+        wait_for_all(
+            *collector.start_posted_metrics(posts.stream(), f"{home}/posted", rejects, f"{home}/posted_progress"),
+            metrics.start_working_set(events.stream(), f"{home}/keys", f"{home}/keys_progress"),
+        )
+    counts = [(at(-30), 1), (at(0), 1), (at(30), 1), (at(150), 2), (at(180), 2)]
+    assert values(ResultTable(spark, f"{home}/posted").read(), "window_start", "throughput") == counts
+    assert values(ResultTable(spark, f"{home}/keys").read(), "window_start", "approx_keys") == counts
+    assert values(rejects.read(), "payload") == [("{}",)] * 2
 
 
 def test_deduplication(spark, home, in_three_runs, expected, monkeypatch):
@@ -237,9 +293,13 @@ def test_open_windows_carry_on_and_closed_ones_do_not(spark, home):
 
 
 def test_the_metrics_job_can_print_instead(spark, home):
-    write_topic(messages(spark, json.dumps({"timestamp": epoch(0)})), f"{home}/metrics", "only")
-    metrics.run_metrics_job(read_topic(spark, f"{home}/metrics"), CONSOLE, CONSOLE, f"{home}/progress")
-    assert not Path(CONSOLE).exists()
+    event = {"timestamp": epoch(0), "clave": "a key that is too long to be shown cut"}
+    write_topic(messages(spark, json.dumps(event)), f"{home}/metrics", "only")
+    options = f"--messages {home}/metrics --table {CONSOLE} --archive {CONSOLE} --checkpoint {home}/progress"
+    settings = {"PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"}
+    command = [sys.executable, "-m", "zonemetrics", "window-metrics", *options.split()]
+    printed = subprocess.check_output(command, text=True, env=os.environ | settings, cwd=Path(__file__).parents[1])
+    assert "|throughput|" in printed and "|a key that is too long to be shown cut|" in printed
 
 
 def test_when_one_output_stops_so_does_the_other(spark, tmp_path, home):

@@ -8,6 +8,7 @@ table:PATH to read a table that another job keeps.
 import argparse
 import inspect
 from collections.abc import Callable
+from dataclasses import is_dataclass
 from datetime import UTC, datetime
 from typing import Literal, NamedTuple, get_args, get_origin
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonemetrics import schemas
-from zonemetrics.jobs import feature_tables, metric_tables, work_topics
+from zonemetrics.jobs import answer_tables, feature_tables, metric_tables, work_topics
 from zonemetrics.plans.catalog import named_queries
 from zonemetrics.session import build_session
 from zonemetrics.sources import wire
@@ -23,7 +24,7 @@ from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.tables import follow, scan
 from zonemetrics.sources.topics import Topic, open_topic
 from zonemetrics.streaming import collector, intake, metrics, responder, waiting
-from zonemetrics.streaming.service import Policy, Service
+from zonemetrics.streaming.service import Service
 from zonemetrics.streaming.sinks import wait_for_all
 
 
@@ -41,6 +42,7 @@ JOBS = {
     "freshness": Job(waiting.FreshnessTally, ("requests", "responses")),
     "responder": Job(responder.start_responder, ("work_items",)),
     "result-store": Job(responder.start_result_store, ("responses",)),
+    "response-events": Job(responder.start_response_events, ("responses",)),
     "round-trips": Job(responder.start_round_trips, ("work_items", "responses")),
     "timeouts": Job(waiting.TimeoutWatch, ("work_items", "responses")),
     "dead-letters": Job(waiting.DeadLetterWatch, ("work_items", "responses")),
@@ -56,6 +58,7 @@ JOBS = {
     "timeouts-backlog": Job(work_topics.run_timeouts),
     "export-work-items": Job(work_topics.export_work_items),
     "replay-dead-letters": Job(work_topics.replay_dead_letters),
+    "unpack-responses": Job(answer_tables.publish_answers),
     "publish-features": Job(feature_tables.publish_features),
     "threshold-curve": Job(feature_tables.publish_threshold_curve),
     "warm-set": Job(feature_tables.publish_warm_set),
@@ -101,8 +104,8 @@ def _run_job(spark: SparkSession, job: Job, options: dict) -> None:
         return target(**{parameter.name: value_of(parameter) for parameter in _parameters(target)})
 
     def value_of(parameter: inspect.Parameter):
-        if parameter.annotation is Policy:
-            return call(Policy)
+        if is_dataclass(parameter.annotation):
+            return call(parameter.annotation)
         given = options[parameter.name]
         if parameter.annotation == Topic:
             return open_topic(spark, given)
@@ -142,16 +145,15 @@ def _parser() -> argparse.ArgumentParser:
         _add_options(command, job.target)
         if inspect.isclass(job.target):
             _add_options(command, job.target.run)
-        # Two limited streams would drift apart, and the rows of the slower one would count as late.
-        if len(job.streams) == 1:
+        if job.streams:
             command.add_argument("--batch-limit", type=int, help="the most files, or Kafka messages, in a batch")
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for parameter in _parameters(target):
-        if parameter.annotation is Policy:
-            _add_options(command, Policy)
+        if is_dataclass(parameter.annotation):
+            _add_options(command, parameter.annotation)
             continue
         if parameter.default is parameter.empty:
             presence = {"required": True}

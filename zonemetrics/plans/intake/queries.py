@@ -96,7 +96,7 @@ def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     home = run_folder(spark, "freshness")
     requests, responses = (stream_table(spark, data_dir, name) for name in ("requests", "responses"))
     tally = FreshnessTally(requests, responses, f"{home}/tallies", f"{home}/checkpoint")
-    tally.run()
+    tally.finish()
     return tally.tallies()
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonemetrics.jobs import work_topics
+from zonemetrics.jobs import answer_tables, work_topics
 from zonemetrics.operators import lifecycle
 from zonemetrics.operators.answers import RESULT_COLUMNS
 from zonemetrics.operators.outcomes import response_outcomes
-from zonemetrics.reports import delivery
+from zonemetrics.reports import delivery, queueing
 from zonemetrics.session import run_folder
 from zonemetrics.sources import wire
 from zonemetrics.sources.tables import read_table, read_tables, stream_table
@@ -80,6 +80,17 @@ def timeout_policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.timeout_policy_sweep(*read_tables(spark, data_dir, *_LOGS))
 
 
+def responder_pool_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's waits and timeouts if 1 to 16 serial responders had served the logged sends."""
+    return queueing.pool_sizing(read_table(spark, data_dir, "work_items"))
+
+
+def unpack_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the logged results as typed answers, and return each response with its answer or what is wrong."""
+    home = run_folder(spark, "answers")
+    return answer_tables.publish_answers(read_table(spark, data_dir, "responses"), f"{home}/answers", f"{home}/rejects")
+
+
 def encode_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logged work items as JSON, and return each message with the fields read back from it."""
     topic = FolderTopic(spark, run_folder(spark, "work-items"))
@@ -114,7 +125,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream work items and responses to their end, and return the dead letters that were published."""
     home = run_folder(spark, "dead-letters")
     topic = FolderTopic(spark, f"{home}/dead_letters")
-    DeadLetterWatch(*_streams(spark, data_dir), topic, f"{home}/checkpoint").run(complete=True)
+    DeadLetterWatch(*_streams(spark, data_dir), topic, f"{home}/checkpoint").finish()
     letters = wire.with_request_columns(wire.decode_work_items(topic.read()))
     return letters.withColumnRenamed("ts", "dead_at").select(*_DEAD_LETTER)
 
@@ -123,7 +134,7 @@ def stream_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live timeout job to the end of the logs, and return the resends and dead letters it published."""
     home = run_folder(spark, "live-timeouts")
     resends, dead, metrics = folder_topics(spark, home, "resends", "dead_letters", "metric_posts")
-    TimeoutWatch(*_streams(spark, data_dir), resends, dead, metrics, f"{home}/checkpoint").run(complete=True)
+    TimeoutWatch(*_streams(spark, data_dir), resends, dead, metrics, f"{home}/checkpoint").finish()
     sent = resends.read().withColumn("resent", F.lit(True)).unionByName(dead.read().withColumn("resent", F.lit(False)))
     due_at = F.col("ts").alias("due_at")
     return wire.decode_work_items(sent).select("cache_key", "started_at", "retry_count", due_at, "resent")

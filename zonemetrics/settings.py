@@ -18,6 +18,9 @@ RESULT_TTL_S = 60
 TIMEOUT_S = 5
 MAX_RETRIES = 2
 
+# How long the timeout job holds back a verdict for responses that are still on their way.
+SETTLE_S = 30
+
 # Sliding windows of the metrics report, and how late an event may be before its window closes.
 WINDOW_S = 60
 SLIDE_S = 30

@@ -43,7 +43,7 @@ class ResultTable:
         """Whether anything was written yet."""
         return bool(self._versions())
 
-    def create(self, schema: StructType) -> "ResultTable":
+    def create(self, schema: str | StructType) -> "ResultTable":
         """Start the table without rows if it is missing, so that it can be read before its first update."""
         return self if self.exists() else self.replace(no_rows(self.spark, schema), _CREATED)
 

@@ -7,10 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import plus_seconds, seconds_between
 from zonemetrics.operators.answers import answer_work_items, to_responses
-from zonemetrics.operators.lifecycle import dead_letter_report, deadline_s, stored_results
+from zonemetrics.operators.events import to_metric_events
+from zonemetrics.operators.lifecycle import (
+    clean_responses,
+    dead_letter_report,
+    deadline_s,
+    stored_results,
+    with_latency,
+)
 from zonemetrics.settings import LATENESS_S, MAX_RETRIES, RESULT_TTL_S, TIMEOUT_S
 from zonemetrics.sources.topics import Topic
-from zonemetrics.sources.wire import encode_responses
+from zonemetrics.sources.wire import encode_events, encode_responses
 from zonemetrics.streaming.sinks import append_sink, for_each_batch, update_sink
 
 
@@ -45,6 +52,15 @@ def start_result_store(
     return update_sink(stored_results(responses, ttl_s), table, ("cache_key",), checkpoint, every_s)
 
 
+def start_response_events(
+    responses: DataFrame, metrics: Topic, checkpoint: str, every_s: float | None = None
+) -> StreamingQuery:
+    """Post a metric event for each response as it arrives, with its latency and the retry count that it echoes."""
+    answered = with_latency(clean_responses(responses))
+    events = to_metric_events(answered.withColumns({"kind": F.lit("response"), "retry_count": or_zero("retry_count")}))
+    return for_each_batch(encode_events(events), metrics.publish, checkpoint, every_s)
+
+
 def start_dead_letter_report(
     messages: DataFrame, output: str, checkpoint: str, every_s: float | None = None
 ) -> StreamingQuery:

@@ -2,13 +2,13 @@
 
     requests -> intake -> work_items -> responder -> responses -> result store -> (intake)
     work_items + responses -> timeouts -> work_items (resends), dead_letters -> dead-letter report
-    intake, timeouts -> metric_posts -> collector -> metrics -> window metrics, event archive
+    intake, responses, timeouts -> metric_posts -> collector -> metrics -> window metrics, totals, event archive
 """
 
 import logging
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,16 +20,19 @@ from zonemetrics.operators.requests import KeyMode
 from zonemetrics.sources.folders import no_rows
 from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.topics import open_topic
-from zonemetrics.sources.wire import decode_responses, decode_work_items
+from zonemetrics.sources.wire import decode_events, decode_responses, decode_work_items
 from zonemetrics.streaming.collector import start_collector
 from zonemetrics.streaming.intake import start_intake
-from zonemetrics.streaming.metrics import start_event_archive, start_window_metrics
-from zonemetrics.streaming.responder import start_dead_letter_report, start_responder, start_result_store
+from zonemetrics.streaming.metrics import start_event_archive, start_event_totals, start_window_metrics
+from zonemetrics.streaming.responder import (
+    start_dead_letter_report,
+    start_responder,
+    start_response_events,
+    start_result_store,
+)
 from zonemetrics.streaming.sinks import wait_for_all
 from zonemetrics.streaming.waiting import TimeoutWatch
 
-TOPICS = ("work_items", "responses", "dead_letters", "metric_posts", "rejected_posts", "metrics")
-
 _LOG = logging.getLogger(__name__)
 
 
@@ -44,13 +47,25 @@ class Policy:
     ttl_s: int = settings.RESULT_TTL_S
     timeout_s: int = settings.TIMEOUT_S
     max_retries: int = settings.MAX_RETRIES
-    settle_s: int = 30
+    settle_s: int = settings.SETTLE_S
     size_s: int = settings.WINDOW_S
     slide_s: int = settings.SLIDE_S
     lateness_s: int = settings.LATENESS_S
     key_mode: KeyMode = "compat"
 
 
+@dataclass(frozen=True)
+class TopicNames:
+    """What a deployment calls the topics between the jobs."""
+
+    work_items_topic: str = "work_items"
+    responses_topic: str = "responses"
+    dead_letters_topic: str = "dead_letters"
+    metric_posts_topic: str = "metric_posts"
+    rejected_posts_topic: str = "rejected_posts"
+    metrics_topic: str = "metrics"
+
+
 class Service:
     """All jobs over one stream of raw requests, with their tables and checkpoints in the folder ``home``.
 
@@ -67,13 +82,18 @@ class Service:
         home: str,
         policy: Policy = Policy(),
         topics: str | None = None,
+        names: TopicNames = TopicNames(),
     ):
         self.spark = messages.sparkSession
         self.home = home
         self.policy = policy
-        self.topics = {name: open_topic(self.spark, f"{topics or home + '/topics'}/{name}").create() for name in TOPICS}
+        self.topics = {
+            role.removesuffix("_topic"): open_topic(self.spark, f"{topics or home + '/topics'}/{name}").create()
+            for role, name in asdict(names).items()
+        }
         self.results = ResultTable(self.spark, f"{home}/results")
         self.windows = ResultTable(self.spark, f"{home}/windows")
+        self.totals = ResultTable(self.spark, f"{home}/totals")
         self._messages, self._features, self._zones = messages, features, zones
 
     def run(self, every_s: float | None = None, complete: bool = False) -> None:
@@ -90,27 +110,32 @@ class Service:
         """
         wait_for_all(self._intake())
         wait_for_all(self._responder())
-        timeouts = self._timeout_watch()
-        wait_for_all(self._result_store(), timeouts.start())
+        wait_for_all(self._result_store(), self._response_events())
         if complete:
-            timeouts.finish()
+            self._timeout_watch().finish()
+        else:
+            self._timeout_watch().run()
         resends = self._responder()
         try:
             wait_for_all(self._dead_letter_report(), self._collector())
-            wait_for_all(self._window_metrics(), self._event_archive(), resends)
+            wait_for_all(self._window_metrics(), self._event_totals(), self._event_archive(), resends)
         finally:
             resends.stop()
 
     def serve(self, every_s: float = 1.0, stop: threading.Event | None = None, max_failures: int = 3) -> None:
         """Run all jobs side by side on the wall clock until ``stop`` is set. See :func:`supervise`."""
+        find_timeouts, keep_timers = self._timeout_watch().stages()
         jobs = {
             "intake": self._intake,
             "responder": self._responder,
             "result store": self._result_store,
-            "timeouts": self._timeouts,
+            "response events": self._response_events,
+            "timeouts": find_timeouts,
+            "timers": keep_timers,
             "dead-letter report": self._dead_letter_report,
             "collector": self._collector,
             "window metrics": self._window_metrics,
+            "event totals": self._event_totals,
             "event archive": self._event_archive,
         }
         starters = {name: partial(job, every_s) for name, job in jobs.items()}
@@ -145,6 +170,10 @@ class Service:
         responses = decode_responses(self.topics["responses"].stream())
         return start_result_store(responses, self.results.path, self._checkpoint("results"), self.policy.ttl_s, every_s)
 
+    def _response_events(self, every_s: float | None = None) -> StreamingQuery:
+        responses, posts = decode_responses(self.topics["responses"].stream()), self.topics["metric_posts"]
+        return start_response_events(responses, posts, self._checkpoint("response_events"), every_s)
+
     def _timeout_watch(self) -> TimeoutWatch:
         return TimeoutWatch(
             decode_work_items(self.topics["work_items"].stream()),
@@ -158,9 +187,6 @@ class Service:
             self.policy.settle_s,
         )
 
-    def _timeouts(self, every_s: float) -> StreamingQuery:
-        return self._timeout_watch().start(every_s, wall_clock=True)
-
     def _dead_letter_report(self, every_s: float | None = None) -> StreamingQuery:
         letters, report = self.topics["dead_letters"].stream(), f"{self.home}/dead_letter_report"
         return start_dead_letter_report(letters, report, self._checkpoint("dead_letters"), every_s)
@@ -186,6 +212,10 @@ class Service:
             every_s,
         )
 
+    def _event_totals(self, every_s: float | None = None) -> StreamingQuery:
+        events = decode_events(self.topics["metrics"].stream())
+        return start_event_totals(events, self.totals.path, self._checkpoint("totals"), every_s)
+
     def _event_archive(self, every_s: float | None = None) -> StreamingQuery:
         messages = self.topics["metrics"].stream()
         return start_event_archive(messages, f"{self.home}/events", self._checkpoint("events"), every_s)

@@ -1,123 +1,154 @@
 """Jobs in which requests or sends wait for a response to their key.
 
-Spark's stream-to-stream join keeps all rows of a key in one task and compares each row with all the others,
-which a hot cache key cannot afford. These jobs instead run the batch operators, which split hot keys, over
-each micro-batch together with a small table of the rows that were still undecided after the last one.
+A plain join of the two streams would compare every row of a hot key with all its responses. Here the responses
+are first reduced, before any shuffle, to the two times per key and period that can decide anything. Each waiting
+row then meets one such row in an outer join on key and period.
+
+Spark holds the state. Each stream has a watermark of its own and the slower one decides, so a stream may lag by
+any amount. Only a row more than ``lateness_s`` behind the newest of its own stream can come too late.
 """
 
+import logging
 from abc import ABC, abstractmethod
-from functools import reduce
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from zonemetrics.functions import computed_once
 from zonemetrics.functions.keys import has_key
 from zonemetrics.functions.measures import hit_rate, totals
-from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import MICROS, plus_seconds
 from zonemetrics.jobs.work_topics import publish_timeouts
-from zonemetrics.operators.asof import deciding_events
-from zonemetrics.operators.events import to_metric_events
-from zonemetrics.operators.lifecycle import (
-    clean_responses,
-    dead_letters,
-    deadline_s,
-    first_sends,
-    with_latency,
-    with_status,
-)
-from zonemetrics.operators.lookup import lookup_join
+from zonemetrics.operators.lifecycle import deadline_s, expand_timeouts, first_sends
 from zonemetrics.operators.requests import request_key
-from zonemetrics.operators.timers import fired_timeouts, pending_timers
-from zonemetrics.session import materialize
-from zonemetrics.settings import LATENESS_S, MAX_RETRIES, RESULT_TTL_S, TIMEOUT_S
+from zonemetrics.operators.timers import as_outgoing
+from zonemetrics.session import cached
+from zonemetrics.settings import LATENESS_S, MAX_RETRIES, RESULT_TTL_S, SETTLE_S, TIMEOUT_S
 from zonemetrics.sources.folders import Folder
 from zonemetrics.sources.results import ResultTable
+from zonemetrics.sources.tables import follow
 from zonemetrics.sources.topics import Topic
-from zonemetrics.sources.wire import encode_events, encode_work_items, with_request_json
-from zonemetrics.streaming.sinks import for_each_batch, wait_for_all
+from zonemetrics.sources.wire import encode_work_items, with_request_json
+from zonemetrics.streaming.sinks import for_each_batch, wait_for_all, wait_for_first
+
+# The heartbeat that ends a finished log lies beyond every clock reading.
+_END_OF_TIME = datetime(2200, 1, 1, tzinfo=UTC)
+_END = "end"
+
+# A timeout that a send outlived, with its times in epoch microseconds.
+_OUTLIVED = (
+    "cache_key STRING, record_id BIGINT, request_json STRING, attempt INT, resent BOOLEAN,"
+    " started_at BIGINT, due_at BIGINT, last_before BIGINT"
+)
+_TIMES = ("started_at", "due_at", "last_before")
+
+_LOG = logging.getLogger(__name__)
 
-# Instants before and after every clock reading, in epoch microseconds.
-_DAWN = -(2**57)
-_END_OF_TIME = 2**57
 
+class Timing(NamedTuple):
+    """The length of a period, how many earlier ones matter, and the longest that a row waits until it is due."""
 
-class ResponseWatch(ABC):
-    """Runs :meth:`settle` over a stream of rows that wait from ``started_at`` and a stream of responses.
+    period_s: int
+    lookback: int
+    lead_s: int
 
-    The *horizon* trails the newest arrival on either stream by ``lateness_s``, so a silent responder does
-    not stop the clock. All records up to it are taken to have arrived. A waiting row that turns up behind
-    the horizon can no longer be decided, and is set aside in the checkpoint's folder ``late``.
+
+class WaitingJob(ABC):
+    """Tells each ``waiting`` row which responses its ``cache_key`` had shortly before its ``due_at``.
+
+    A row learns ``first_here``, the first response of the period in which it is due, and ``last_before``, the
+    last one of the periods before.
     """
 
-    def __init__(self, waiting: DataFrame, responses: DataFrame, checkpoint: str, lateness_s: int):
+    def __init__(self, waiting: DataFrame, responses: DataFrame, checkpoint: str, lateness_s: int, timing: Timing):
         self.spark = waiting.sparkSession
-        self._sides = {"waiting": waiting, "response": responses}
-        self._checkpoint = checkpoint
-        self._lateness = lateness_s * MICROS
-        self._undecided = ResultTable(self.spark, f"{checkpoint}/undecided")
-        self._late = Folder(self.spark, f"{checkpoint}/late")
-
-    @abstractmethod
-    def settle(
-        self, waiting: DataFrame, responses: DataFrame, since: Column, horizon: Column, label: str
-    ) -> tuple[DataFrame, DataFrame]:
-        """Write under ``label`` what became certain in ``(since, horizon]``; return the rows still needed."""
-
-    def start(self, every_s: float | None = None, wall_clock: bool = False) -> StreamingQuery:
-        """Start the job. With ``wall_clock`` the horizon also moves while both streams are silent."""
-        sides = dict(self._sides)
-        if wall_clock:
-            ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
-            sides["clock"] = ticks.select(F.col("timestamp").alias("ts"))
-        return for_each_batch(_tagged(sides), self._advance, f"{self._checkpoint}/stream", every_s)
+        self._waiting, self._responses = waiting, responses.dropna(subset=["cache_key", "ts"])
+        self._checkpoint, self._lateness_s, self._timing = checkpoint, lateness_s, timing
+        self._last_heartbeat = Folder(self.spark, f"{checkpoint}/heartbeats").create()
 
     def run(self, every_s: float | None = None, complete: bool = False) -> None:
-        """Start the job and wait for it; live, it follows the wall clock. With ``complete``, then finish it."""
-        wait_for_all(self.start(every_s, wall_clock=every_s is not None))
+        """Work off what is waiting, and with ``complete`` then :meth:`finish`; or with ``every_s`` run live.
+
+        Live, the wall clock beats on both streams, so that a silent responder does not hold the verdicts back.
+        A checkpoint serves either for live runs or for the others.
+        """
+        if complete and every_s is not None:
+            raise ValueError("A live run has no end.")
+        if not self._last_heartbeat.has_label(_END):
+            self._run_stages(every_s)
+        elif not complete:
+            raise RuntimeError(f"The logs of {self._checkpoint} were declared complete; use a new checkpoint.")
         if complete:
             self.finish()
 
     def finish(self) -> None:
-        """With the job stopped and the logs complete, decide every row that is still waiting."""
-        label, since = self._progress()
-        if label and not label.endswith("-end"):
-            self._step(self._undecided.read(), f"{label}-end", since, _END_OF_TIME, since + self._lateness)
-
-    def late_rows(self) -> DataFrame:
-        """The waiting rows that came too late to be decided."""
-        return self._late.read(self._sides["waiting"].schema)
-
-    def _advance(self, batch: DataFrame, label: str) -> None:
-        last_label, since = self._progress()
-        if label == last_label:
-            return
-        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-        horizon = since if newest is None else max(since, newest - self._lateness)
-        if last_label:
-            late = (F.col("side") == "waiting") & (F.col("started_at") <= _instant(since))
-            self._late.append(batch.where(late).select(*self._sides["waiting"].columns), label)
-            batch = self._undecided.read().unionByName(batch.where(~late))
-            if batch.where(F.col("side") != "clock").isEmpty():
-                return
-        self._step(batch, label, since, horizon, horizon)
-
-    def _step(self, rows: DataFrame, label: str, since: int, horizon: int, next_since: int) -> None:
-        sides = [rows.where(F.col("side") == name).select(*side.columns) for name, side in self._sides.items()]
-        kept = self.settle(*sides, _instant(since), _instant(horizon), label)
-        self._undecided.replace(_tagged(dict(zip(self._sides, kept))), f"{label}@{next_since}")
-
-    def _progress(self) -> tuple[str | None, int]:
-        """The label of the last finished step, and its horizon."""
-        progress = self._undecided.last_label()
-        if progress is None:
-            return None, _DAWN
-        label, horizon = progress.split("@")
-        return label, int(horizon)
-
-
-class DeadLetterWatch(ResponseWatch):
+        """Take what is waiting as the last batch of both logs, and decide every row. Nothing can follow."""
+        last = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME), "id").toDF("timestamp", "value")
+        self._last_heartbeat.append(last, _END)
+        self._run_stages(None)
+
+    def stages(self) -> list[Callable[[float | None], StreamingQuery]]:
+        """What starts each query of the job, given ``every_s``. Each feeds the next."""
+        return [self._start_join]
+
+    def _run_stages(self, every_s: float | None) -> None:
+        if every_s is None:
+            for start in self.stages():
+                _wait_and_report(start(None))
+        else:
+            wait_for_first(*[start(every_s) for start in self.stages()])
+
+    @abstractmethod
+    def _verdicts(self, met: DataFrame) -> DataFrame:
+        """The stream of what the job has to write, from the waiting rows with their responses."""
+
+    @abstractmethod
+    def _write(self, verdicts: DataFrame, label: str) -> None:
+        """Write one micro-batch of verdicts, once for each label."""
+
+    def _start_join(self, every_s: float | None) -> StreamingQuery:
+        if every_s is None:
+            ticks = follow(self.spark, self._last_heartbeat.path, "timestamp TIMESTAMP, value BIGINT")
+        else:
+            ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+        # A heartbeat has some key only because the join would discard it, unseen by the watermark, without one.
+        beats = ticks.select(F.col("timestamp").alias("due_at"), F.col("value").cast("string").alias("cache_key"))
+        return _write_each(self._verdicts(self._met(beats)), self._write, f"{self._checkpoint}/stream", every_s)
+
+    def _met(self, beats: DataFrame) -> DataFrame:
+        def watermarked(rows: DataFrame, lead_s: int) -> DataFrame:
+            """``lead_s`` is how far the ``due_at`` of a row can lie ahead of its record."""
+            beating = rows.unionByName(beats.withColumn("due_at", plus_seconds("due_at", lead_s)), True)
+            return beating.withWatermark("due_at", f"{self._lateness_s + lead_s} seconds")
+
+        period_s, lookback, lead_s = self._timing
+        period = F.window("due_at", f"{period_s} seconds").alias("period")
+        ahead = F.col("ahead")
+        spread = self._responses.select("cache_key", "ts", F.explode(F.lit([*range(lookback + 1)])).alias("ahead"))
+        lent = spread.withColumn("due_at", plus_seconds("ts", ahead * period_s))
+        deciding = (
+            watermarked(lent, lookback * period_s)
+            .groupBy("cache_key", period)
+            .agg(
+                F.min(F.when(ahead == 0, F.col("ts"))).alias("first_here"),
+                F.max(F.when(ahead > 0, F.col("ts"))).alias("last_before"),
+            )
+        )
+        rows = watermarked(self._waiting.select("cache_key", "due_at", F.struct("*").alias("row")), lead_s)
+        # Behind a generator the filter cannot sink below the watermark, which has to see the heartbeats.
+        waiting = rows.withColumn("row", computed_once(F.col("row"))).where(F.col("row").isNotNull())
+        met = waiting.select("cache_key", period, "row").join(deciding, ["cache_key", "period"], "left")
+        return met.select("row.*", "first_here", "last_before")
+
+
+class DeadLetterWatch(WaitingJob):
     """Publishes a dead letter for every first send that no response reaches before its deadline."""
 
     def __init__(
@@ -130,23 +161,23 @@ class DeadLetterWatch(ResponseWatch):
         max_retries: int = MAX_RETRIES,
         lateness_s: int = LATENESS_S,
     ):
-        super().__init__(_timed_sends(work_items), _arrivals(responses), checkpoint, lateness_s)
-        self._dead = dead
-        self._policy = (timeout_s, max_retries)
+        deadline = deadline_s(timeout_s, max_retries)
+        sends = _timed_sends(work_items).withColumn("due_at", plus_seconds("started_at", deadline))
+        super().__init__(sends, responses, checkpoint, lateness_s, Timing(deadline, 1, deadline))
+        self._dead, self._max_retries = dead, max_retries
 
-    def settle(self, waiting, responses, since, horizon, label):
-        unanswered = materialize(dead_letters(waiting, responses, *self._policy))
-        due = F.col("dead_at") <= horizon
-        self._dead.publish(encode_work_items(unanswered.where(due).withColumn("ts", F.col("dead_at"))), label)
-        ahead = deciding_events(responses.where(F.col("ts") > horizon), "cache_key", "ts", deadline_s(*self._policy))
-        return unanswered.where(~due).select(*waiting.columns), ahead
+    def _verdicts(self, met):
+        given_up = {"ts": F.col("due_at"), "retry_count": F.lit(self._max_retries + 1)}
+        return encode_work_items(met.where(_unanswered()).withColumns(given_up))
 
+    def _write(self, verdicts, label):
+        self._dead.publish(verdicts, label)
 
-class FreshnessTally(ResponseWatch):
+
+class FreshnessTally(WaitingJob):
     """Keeps a table of each requested key's hits and misses.
 
-    A request is tallied as soon as it is read. Until the horizon passes it, a miss still turns into a hit
-    if a response that arrived before it is read later, so times decide and not the order of reading.
+    A request is tallied once both streams have passed it, so times decide and not the order of reading.
     """
 
     def __init__(
@@ -158,45 +189,38 @@ class FreshnessTally(ResponseWatch):
         ttl_s: int = RESULT_TTL_S,
         lateness_s: int = LATENESS_S,
     ):
-        lookups = request_key(requests).where(has_key())
-        waiting = lookups.select("record_id", "ts", "cache_key", F.col("ts").alias("started_at"))
-        super().__init__(waiting, _arrivals(responses), checkpoint, lateness_s)
-        self._table = ResultTable(self.spark, table)
+        lookups = request_key(requests).where(has_key()).select("cache_key", F.col("ts").alias("due_at"))
+        super().__init__(lookups, responses, checkpoint, lateness_s, Timing(ttl_s, 1, 0))
         self._ttl_s = ttl_s
+        self._table = ResultTable(self.spark, table).create(
+            "cache_key STRING, hits BIGINT, misses BIGINT, hit_rate DOUBLE, last_miss_at TIMESTAMP"
+        )
 
     def tallies(self) -> DataFrame:
         """The current tallies."""
-        return self._table.read().select("cache_key", "hits", "misses", "hit_rate", "last_miss_at")
-
-    def settle(self, waiting, responses, since, horizon, label):
-        classified = materialize(with_status(waiting, responses, self._ttl_s))
-        is_miss = F.col("status") == "miss"
-        is_certain = is_miss & (F.col("ts") <= horizon)
-        parts = classified.select(
-            "cache_key",
-            (~is_miss).cast("long").alias("hits"),
-            is_miss.cast("long").alias("misses"),
-            is_certain.cast("long").alias("certain_misses"),
-            F.when(is_miss, F.col("ts")).alias("last_miss_at"),
-            F.when(is_certain, F.col("ts")).alias("last_certain_miss_at"),
-        )
-        if self._table.exists():
-            # Uncertain misses were kept and have just been classified again, so only the certain carry over.
-            certain = {"misses": F.col("certain_misses"), "last_miss_at": F.col("last_certain_miss_at")}
-            touched = self._table.read().join(classified.select("cache_key").distinct(), "cache_key", "semi")
-            parts = parts.unionByName(touched.withColumns(certain).select(*parts.columns))
-        latest = [F.max(name).alias(name) for name in ("last_miss_at", "last_certain_miss_at")]
-        merged = parts.groupBy("cache_key").agg(*totals("hits", "misses", "certain_misses"), *latest)
-        self._table.upsert(merged.withColumn("hit_rate", hit_rate()), ("cache_key",), label)
-        still_fresh = responses.where(plus_seconds("ts", self._ttl_s) > horizon)
-        uncertain = classified.where(is_miss & ~is_certain).select(*waiting.columns)
-        return uncertain, deciding_events(still_fresh, "cache_key", "ts", self._ttl_s)
-
-
-class TimeoutWatch(ResponseWatch):
-    """The live timeout job: one timer per pending key, which publishes resends, dead letters and events.
-
-    It also publishes each response's metric event, since that carries the retries of the timer it closes.
+        return self._table.read()
+
+    def _verdicts(self, met):
+        asked_at = F.col("due_at")
+        fresh = (F.col("first_here") <= asked_at) | (plus_seconds("last_before", self._ttl_s) > asked_at)
+        is_hit = F.coalesce(fresh, F.lit(False))
+        counts = [is_hit.cast("long").alias("hits"), (~is_hit).cast("long").alias("misses")]
+        return met.select("cache_key", *counts, F.when(~is_hit, asked_at).alias("last_miss_at"))
+
+    def _write(self, verdicts, label):
+        touched = self._table.read().join(verdicts.select("cache_key").distinct(), "cache_key", "semi")
+        parts = verdicts.unionByName(touched.drop("hit_rate"))
+        merged = parts.groupBy("cache_key").agg(*totals("hits", "misses"), F.max("last_miss_at").alias("last_miss_at"))
+        tallies = merged.select("cache_key", "hits", "misses", hit_rate().alias("hit_rate"), "last_miss_at")
+        self._table.upsert(tallies, ("cache_key",), label)
+
+
+class TimeoutWatch(WaitingJob):
+    """The live timeout job: one timer per pending key, which publishes resends, dead letters and their events.
+
+    The join finds the timeouts that each send would outlive on its own, and logs them in the order of their
+    periods. Only those reach the second query, whose state per key is the one send that holds the timer. Keep
+    ``lateness_s`` well below that of the window job, or the events come too late for their windows.
     """
 
     def __init__(
@@ -209,52 +233,93 @@ class TimeoutWatch(ResponseWatch):
         checkpoint: str,
         timeout_s: int = TIMEOUT_S,
         max_retries: int = MAX_RETRIES,
-        lateness_s: int = LATENESS_S,
+        lateness_s: int = SETTLE_S,
     ):
-        answers = _arrivals(responses, "record_id", "started_at")
-        super().__init__(_timed_sends(work_items), answers, checkpoint, lateness_s)
-        self._resends, self._dead, self._metrics = resends, dead, metrics
-        self._policy = (timeout_s, max_retries)
-
-    def settle(self, waiting, responses, since, horizon, label):
-        started, arrived = F.col("started_at") <= horizon, F.col("ts") <= horizon
-        timers = materialize(pending_timers(waiting.where(started), responses, *self._policy))
-        fired = fired_timeouts(timers, *self._policy).where((F.col("ts") > since) & arrived)
-        publish_timeouts(fired, self._resends, self._dead, self._metrics, label)
-        self._metrics.publish(encode_events(_response_events(responses.where(arrived), timers)), label)
-        still_open = timers.where(F.col("closed_at") > horizon).select(*waiting.columns)
-        return waiting.where(~started).unionByName(still_open), responses.where(~arrived)
-
-
-def _response_events(responses: DataFrame, timers: DataFrame) -> DataFrame:
-    """Of the responses that reach a key at one instant, the one with the lowest id closes its timer."""
-    instant = ["cache_key", "ts"]
-    answered = timers.where(F.col("outcome") == "answered").withColumn("ts", F.col("closed_at"))
-    closings = (
-        answered.select(*instant, "retries")
-        .unionByName(responses.select(*instant, "record_id"), allowMissingColumns=True)
-        .groupBy(*instant)
-        .agg(F.min("record_id").alias("record_id"), F.max("retries").alias("retries"))
-        .where(F.col("retries") > 0)
-    )
-    tagged = lookup_join(with_latency(clean_responses(responses)), closings, [*instant, "record_id"])
-    return to_metric_events(tagged.withColumns({"kind": F.lit("response"), "retry_count": or_zero("retries")}))
+        sends = _timed_sends(work_items).withColumn("retries", F.lit(max_retries + 1))
+        timeouts = expand_timeouts(sends, timeout_s, max_retries).drop("retries")
+        deadline = deadline_s(timeout_s, max_retries)
+        super().__init__(timeouts, responses, checkpoint, lateness_s, Timing(timeout_s, max_retries + 2, deadline))
+        self._topics = resends, dead, metrics
+        self._outlived = Folder(self.spark, f"{checkpoint}/outlived").create()
+        self._keep_timer = _timer_keeper(timeout_s * MICROS, deadline * MICROS)
+
+    def stages(self):
+        return [self._start_join, self._start_timers]
+
+    def _verdicts(self, met):
+        return met.where(_unanswered()).drop("first_here").withColumns({name: F.unix_micros(name) for name in _TIMES})
+
+    def _write(self, verdicts, label):
+        self._outlived.append(verdicts, label)
+
+    def _start_timers(self, every_s: float | None) -> StreamingQuery:
+        def publish(fired: DataFrame, label: str) -> None:
+            timed = fired.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
+            publish_timeouts(as_outgoing(timed), *self._topics, label)
+
+        outlived = follow(self.spark, self._outlived.path, _OUTLIVED).withColumn("clock", F.timestamp_micros("due_at"))
+        per_key = outlived.withWatermark("clock", f"{self._timing.period_s} seconds").groupBy("cache_key")
+        holder = "started_at BIGINT, record_id BIGINT"
+        timers = per_key.applyInPandasWithState(
+            self._keep_timer, _OUTLIVED, holder, "append", GroupStateTimeout.EventTimeTimeout
+        )
+        return _write_each(timers, publish, f"{self._checkpoint}/timers", every_s)
+
+
+def _timer_keeper(timeout: int, deadline: int):
+    """The state function of :class:`TimeoutWatch`, as a closure so that executors do not need this package."""
+
+    def keep_timer(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        # Of the sends of one instant, only the lowest id can ever hold the timer.
+        send, instant = ["started_at", "record_id"], ["started_at", "attempt"]
+        rows = pd.concat(part.sort_values(send).drop_duplicates(instant).drop(columns="clock") for part in parts)
+        firsts = rows[rows["attempt"] == 1].sort_values(send)
+        starts, ids = firsts["started_at"].to_numpy(), firsts["record_id"].to_numpy()
+        answered_until = np.maximum.accumulate(firsts["last_before"].to_numpy(float, na_value=-np.inf))
+
+        def after_timer_of(opened_at: int) -> int:
+            return min(starts.searchsorted(opened_at + deadline), answered_until.searchsorted(opened_at))
+
+        holders = [state.get] if state.exists else []
+        while (place := after_timer_of(holders[-1][0]) if holders else 0) < len(starts):
+            holders.append((int(starts[place]), int(ids[place])))
+        if holders:
+            state.update(holders[-1])
+            needed_until_ms = (holders[-1][0] + deadline + 2 * timeout) // 1000
+            state.setTimeoutTimestamp(max(needed_until_ms, state.getCurrentWatermarkMs()) + 1)
+            yield rows[pd.MultiIndex.from_frame(rows[send]).isin(holders)]
+
+    return keep_timer
+
+
+def _unanswered() -> Column:
+    """Whether no response came from ``started_at`` up to but without ``due_at``."""
+    answered = (F.col("first_here") < F.col("due_at")) | (F.col("last_before") >= F.col("started_at"))
+    return ~F.coalesce(answered, F.lit(False))
 
 
 def _timed_sends(work_items: DataFrame) -> DataFrame:
     sends = with_request_json(first_sends(work_items)).dropna(subset=["cache_key", "started_at"])
-    return sends.select("record_id", "ts", "cache_key", "request_json", "started_at")
-
+    return sends.select("record_id", "cache_key", "request_json", "started_at")
 
-def _arrivals(responses: DataFrame, *columns: str) -> DataFrame:
-    return responses.where(F.col("cache_key").isNotNull()).select("ts", "cache_key", *columns)
 
+def _write_each(
+    stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, every_s: float | None
+) -> StreamingQuery:
+    def write_if_any(batch: DataFrame, label: str) -> None:
+        # Counting computes the batch, and so saves the state, even where the outputs skip a replay.
+        with cached(batch):
+            if batch.count():
+                write(batch, label)
 
-def _tagged(sides: dict[str, DataFrame]) -> DataFrame:
-    """The rows of all sides in one table, with the name of theirs in ``side``."""
-    tagged = (rows.withColumn("side", F.lit(name)) for name, rows in sides.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return for_each_batch(stream, write_if_any, checkpoint, every_s)
 
 
-def _instant(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
+def _wait_and_report(query: StreamingQuery) -> None:
+    wait_for_all(query)
+    late = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+    if late:
+        _LOG.warning("%d rows were too far behind their own stream to be judged; raise lateness_s.", late)

@@ -79,11 +79,11 @@ def input_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, data_dir: str, more_tables: tuple[str, ...] = ()) -> pa.Table:
     """The result of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
+        for name in (*schemas.TABLES, *more_tables):
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return pa.table(connection.sql(statement))
 

@@ -27,7 +27,7 @@ def area_under_curve(labels: list[bool], scores: list[float]) -> float:
     return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
 
 
-def assert_scores(scored: list[tuple], labels: dict[int, bool], simple_rule: dict[int, float], slack: float = 0) -> None:
+def assert_scores(scored: list[tuple], labels: dict[int, bool], simple_rule: dict[int, float], slack=0.0) -> None:
     assert [row[:2] for row in scored] == sorted(labels.items())
     assert all(0 <= score <= 1 for _, _, score in scored)
     if min(sum(labels.values()), len(labels) - sum(labels.values())) >= 100:

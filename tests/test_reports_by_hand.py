@@ -59,7 +59,8 @@ def test_a_failure_leaves_the_hourly_burn_rate_after_exactly_an_hour(report):
     latencies = [(0, 5.0), (3300, 4.999), (3600, 0.1), (3600, None)]
     events = [event("dlq", 299.9), *(event("response", second, latency=value) for second, value in latencies)]
     found = [row[2:] for row in report("latency_budget_burn", metric_events=events)]
-    assert found == [pytest.approx(row) for row in [(2, 2, 100, 100, 100), (1, 0, 0, 200 / 3, 200 / 3), (1, 0, 0, 0, 50)]]
+    expected = [(2, 2, 100, 100, 100), (1, 0, 0, 200 / 3, 200 / 3), (1, 0, 0, 0, 50)]
+    assert found == [pytest.approx(row) for row in expected]
 
 
 def test_a_hit_is_wrong_if_its_result_had_another_threshold(report):

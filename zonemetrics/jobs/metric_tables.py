@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.measures import hit_rate, kind_counts, response_latency, totals
+from zonemetrics.functions.measures import hit_rate, kind_counts, response_latency
 from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import HOUR_S, MINUTE_S, event_time, floor_to, period_start
 from zonemetrics.operators.events import timed

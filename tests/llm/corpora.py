@@ -2,12 +2,11 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.support import run_sql
 from zonemetrics.llm.queries import sql_statement
-from zonemetrics.sources.tables import table_path
 
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -76,7 +75,4 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
 
 def by_sql(query: str, data_dir: str) -> pa.Table:
     """What a query's DuckDB statement gives."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        return pa.table(connection.sql(sql_statement(query)))
+    return run_sql(sql_statement(query), data_dir, ("documents", "benchmark"))

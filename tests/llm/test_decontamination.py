@@ -68,4 +68,5 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 
 
 def test_query_matches_its_sql(spark, sample_dir):
-    assert_same_rows(queries.decontamination(spark, sample_dir).drop("n_near_items"), by_sql("decontamination", sample_dir))
+    exact_matches = queries.decontamination(spark, sample_dir).drop("n_near_items")
+    assert_same_rows(exact_matches, by_sql("decontamination", sample_dir))

@@ -13,8 +13,8 @@ from zonemetrics.llm.html_blocks import split_blocks
 from zonemetrics.llm.html_extraction import extract_main_text
 
 LONG = "The river rose in the night, and by the morning most of the lower town was standing in a foot of brown water."
-MORE = "It is not known when the bridge will open again, but the council has said that it is a matter of days, not weeks."
-NOISE = "We use cookies to give you the best of our site, and by staying on it you agree to all of the terms that apply."
+MORE = "It is not known when the bridge will open again, but the council has said that it is a matter of a few weeks."
+NOISE = "We use cookies to give you the best of our site, and by staying on it you agree to all of the terms of use."
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
 FOREIGN = "Joki nousi yöllä, ja aamulla suurin osa alakaupungista seisoi ruskeassa vedessä."
 

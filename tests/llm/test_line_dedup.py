@@ -43,7 +43,8 @@ def brute_force(rows, min_lines):
                 if there < here:
                     gone[row][start : start + shared] = [True] * shared
     for row in rows:
-        cut = [{"start": numbers[row][run["start"]], "end": numbers[row][run["end"] - 1] + 1} for run in runs(gone[row])]
+        own = numbers[row]
+        cut = [{"start": own[run["start"]], "end": own[run["end"] - 1] + 1} for run in runs(gone[row])]
         kept = [line for n, line in enumerate(lines[row]) if not any(run["start"] <= n < run["end"] for run in cut)]
         yield row[0], row[1] and "\n".join(kept), len(lines[row]), len(lines[row]) - len(kept), cut, longest[row]
 
@@ -52,7 +53,7 @@ def brute_force(rows, min_lines):
 def test_matches_brute_force(spark, min_lines, assert_native):
     rng = random.Random(min_lines)
     texts = [
-        "\n".join(rng.choice(["a", "b b", "c", "a ", "A", "", " \r", f"only {n} {i}"]) for i in range(rng.randint(1, 14)))
+        "\n".join(rng.choice(["a", "b b", "c", "a ", "A", "", " \r", f"{n}.{i}"]) for i in range(rng.randint(1, 14)))
         for n in range(50)
     ]
     rows = [*enumerate(texts + texts[:4] + ["x\n" * 7]), (3, texts[3]), (None, texts[9]), *ODD_ROWS[1:]]

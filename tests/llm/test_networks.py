@@ -62,7 +62,8 @@ def test_classifier_finds_junk_at_the_end_of_a_very_long_text_and_scores_odd_row
 
 
 def test_classifier_without_usable_labels_is_undecided(spark):
-    docs, labels = documents(spark, [(1, "longer than the bound")]), spark.createDataFrame([(1, 0)], ["doc_id", "label"])
+    docs = documents(spark, [(1, "longer than the bound")])
+    labels = spark.createDataFrame([(1, 0)], ["doc_id", "label"])
     assert values(score_documents(docs, fit_classifier(docs, labels, max_bytes=5))) == [(1, 0.5)]
 
 
@@ -106,7 +107,11 @@ def test_recurrent_gradients(recurrent_weights):
     inputs = np.where(np.isin(np.arange(24), bounds), START, np.roll(units, 1))
     lanes = [stream.reshape(2, 12).T for stream in (inputs, units)]
     found, _ = recurrent_network.gradients(recurrent_weights, *lanes, np.zeros((5, 2)))
-    assert_gradients(recurrent_weights, found, lambda w: -recurrent_network.log_likelihoods(w, units, bounds).sum(), rng)
+
+    def loss(changed):
+        return -recurrent_network.log_likelihoods(changed, units, bounds).sum()
+
+    assert_gradients(recurrent_weights, found, loss, rng)
 
 
 @pytest.mark.parametrize("training_rows", [0, 60])

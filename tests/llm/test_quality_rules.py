@@ -26,7 +26,8 @@ def measures(doc_id, text):
 def test_measures_match_plain_counting(spark, assert_native):
     words = prose(random.Random(0), 100_000)
     texts = [words[:19], words[:20], words[:51] + words[:9], words[:50] + words[:9], words + words[:8], ["#*$%&|<>@"]]
-    rows = patchwork(1, 60, 12) + [(n, " ".join(text)) for n, text in enumerate(texts)] + [(1, "a\n\n \na\na\r\n\n \na")]
+    rows = patchwork(1, 60, 12) + [(n, " ".join(text)) for n, text in enumerate(texts)]
+    rows += [(1, "a\n\n \na\na\r\n\n \na")]
     judged = judge_quality(documents(spark, rows))
     assert_rows(judged.drop("kept", "broken_rules"), [measures(*row) for row in rows])
     assert judged.where("kept IS NULL OR (kept AND base_failed)").isEmpty()

@@ -19,6 +19,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Case of A to Z and ASCII punctuation are ignored. An item shorter than ``window`` is one window. Null and
     empty texts have no words and match nothing. An item with a null id hits words but is not listed, and an id
     is listed once however many rows have it. Documents are judged one by one, so their ids may be null or equal.
+    Repeated rows fare alike, a very long text is indexed whole, an empty benchmark contaminates nothing, no
+    documents give no rows, and other columns are ignored.
     """
     sized = docs.select("doc_id", *document_key(), word_count(whole_text(), TERM).alias("n_words"))
     nothing = F.array().cast("array<string>")

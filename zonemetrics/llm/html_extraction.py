@@ -50,7 +50,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     The text is the kept blocks in page order, one to a line. What the markup itself calls a menu, header, footer,
     sidebar, notice, advert, form or comment is never kept, nor are scripts, styles and hidden elements. Broken
     markup is read as far as it goes. A null or empty page, or one without main text, gives an empty text. Pages
-    are handled one by one, so ids and addresses may be null or repeated.
+    are handled one by one, so ids and addresses may be null or repeated. A very long page is read whole, no rows
+    give no rows, and other columns are ignored.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
     blocks_type = DataType.fromDDL(_BLOCKS)
@@ -86,11 +87,11 @@ def _anchored(blocks: Column) -> Column:
     If a marked article holds a good block, everything outside is bad. If a page has neither good blocks nor
     undecided ones in an article, as in a language without listed stop words, its longest undecided block is good.
     """
-    undecided = F.filter(blocks, lambda block: block["good"].isNull())
+    undecided_lengths = F.transform(blocks, lambda block: F.when(block["good"].isNull(), F.length(block["text"])))
     has_anchor = F.exists(blocks, lambda block: F.coalesce(block["good"], block["in_article"]))
     page = F.struct(
         F.exists(blocks, lambda block: block["good"] & block["in_article"]).alias("has_article"),
-        F.when(~has_anchor, F.array_max(F.transform(undecided, lambda block: F.length(block["text"])))).alias("longest"),
+        F.when(~has_anchor, F.array_max(undecided_lengths)).alias("longest"),
     )
 
     def settled(block: Column, facts: Column) -> Column:

@@ -52,7 +52,8 @@ def find_similar_documents(
 
     A to Z count as lower case, and shingles are compared by a 56-bit hash. A text of fewer than ``shingle_words``
     words is one shingle. A null text or one without words is linked with nothing. Repeated rows are copies of each
-    other. Ids may be null or equal; ``component_id`` is null only where all ids of a component are.
+    other. Ids may be null or equal; ``component_id`` is null only where all ids of a component are. A very long
+    text has all its shingles, no rows give no rows, and other columns are ignored.
     """
     judged = _judged(docs, Threshold(similarity), shingle_words, shard_bytes)
     return with_copies(judged.select("doc_id", "n_shingles", "component_id", "n_links", "copies"))

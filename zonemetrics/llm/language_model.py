@@ -104,7 +104,8 @@ def score_with_language_model(docs: DataFrame, model: LanguageModel) -> DataFram
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (the log10 probability
     under add-one token counts alone) and ``score``, the model's log10 probability. A null or empty text is one
-    token, its end. Rows are scored one by one, so ids may be null or equal.
+    token, its end. Rows are scored one by one, so ids may be null or equal and repeated rows score alike. A very
+    long text is scored to its end, no rows give no rows, and other columns are ignored.
     """
     lexicon, masses, weights = model.lexicon, model.masses, model.weights
 

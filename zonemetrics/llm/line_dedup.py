@@ -27,7 +27,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     Lines end at ``\\n`` and are compared unchanged, by a 64-bit id. Lines without a word neither count nor
     interrupt a run, and go with the run around them. Places are ordered by id, null last, and then by line, so a
     document can repeat itself. Among different texts with one id, a hash of the text decides. Rows equal in id
-    and text are one document and get the same result. A null text has no lines and stays null.
+    and text are one document and get the same result. A null or empty text has no lines and stays as it is,
+    a very long one is taken whole, no rows give no rows, and other columns are ignored.
     """
     return _deduplicated(docs, min_lines).select("row.doc_id", "text", "n_lines", "n_removed", "runs", "longest_repeat")
 
@@ -104,7 +105,8 @@ def _judge_sequences(scratch: Scratch, sequences: DataFrame, array: SuffixArray,
         F.struct("rank", F.coalesce(opens, "last_opened").alias("interval")),
         F.struct(F.col("previous").alias("rank"), F.lit(None).cast("long").alias("interval")),
     )
-    ranks = scanned.select("lcp", F.inline(sides)).groupBy("rank").agg(*[F.max(c).alias(c) for c in ("lcp", "interval")])
+    both_sides = scanned.select("lcp", F.inline(sides))
+    ranks = both_sides.groupBy("rank").agg(F.max("lcp").alias("lcp"), F.max("interval").alias("interval"))
     placed = array.suffixes.where(F.col("length") >= min_lines).join(sequences.drop("symbols"), "sequence")
     place = F.col("first").withField("ordinal", F.col("first.ordinal") + F.col("offset"))
     members = scratch.write(lookup_join(placed.withColumn("place", place).drop("first"), ranks, ["rank"]))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.llm.columns import positions, whole_text, word_count
+from zonemetrics.llm.columns import positions, whole_text, word_count, wrapped
 from zonemetrics.llm.ordering import ranked, with_preceding
 from zonemetrics.llm.scratch import Scratch
 from zonemetrics.operators.lookup import broadcast_if_small, lookup_join
@@ -35,7 +35,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     and one more if a hash of seed, id and text falls below the fraction. Reruns therefore agree, however the
     rows are partitioned, and repeated rows each count and get the same number.
 
-    A null text has size 0, and a source without words has target 0 and no copies.
+    A null text has size 0, and a source without words has target 0 and no copies. A very long text is
+    counted and copied whole, a null id is drawn like any other, no rows give no rows, and other columns are ignored.
     """
     planned = _planned(docs, mixture).withColumn("taken", F.col("copies") * F.col("size"))
     return planned.select("row.doc_id", "size", "source_size", "target", "taken", "copies", "source")
@@ -53,7 +54,7 @@ def _planned(docs: DataFrame, mixture: Mixture) -> DataFrame:
         raise ValueError("Weights must be positive, and the budget and the greatest rate not negative.")
     hashed = F.xxhash64(F.lit(mixture.seed), F.col("doc_id").cast("long"), "text")
     draw = F.shiftrightunsigned(hashed, 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    rows = docs.select(F.struct("*").alias("row"), "source", word_count(whole_text()).alias("size"), draw.alias("draw"))
+    rows = wrapped(docs, "source", word_count(whole_text()).alias("size"), draw.alias("draw"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
     return lookup_join(rows, broadcast_if_small(_targets(rows, mixture)), ["source"]).withColumn("copies", copies)

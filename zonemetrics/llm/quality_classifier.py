@@ -47,7 +47,8 @@ def score_documents(docs: DataFrame, weights: Weights) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for each input row.
 
     Every byte of a text is read, a few chunks at a time. A null text scores as an empty one. Rows are scored one
-    by one where they lie, so nothing is shuffled and ids may be null or equal.
+    by one where they lie, so nothing is shuffled and ids may be null or equal. Repeated rows score alike, no
+    rows give no rows, and other columns are ignored.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

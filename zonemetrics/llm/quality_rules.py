@@ -52,7 +52,8 @@ def judge_quality(docs: DataFrame, fence: float = 4.0, min_group: int = 50) -> D
     A rule is broken by a ratio more than ``fence`` quartile distances beyond its group's quartiles. Texts that
     fail the base take no part in the sketches. A group with fewer than ``min_group`` others uses the merged
     sketches of its language, or failing that of the corpus. Null is a language and a source like any other. A
-    null or empty text fails the base, a ratio exactly on a fence passes, and repeated rows each count.
+    null or empty text fails the base, a ratio exactly on a fence passes, and repeated rows each count. A very
+    long text is measured whole, ids decide nothing, no rows give no rows, and other columns are ignored.
     """
     judged = _judged(docs.select("doc_id", *_GROUP, whole_text().alias("text")), fence, min_group)
     return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "broken_rules")

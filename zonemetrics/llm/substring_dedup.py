@@ -47,7 +47,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_bytes: int
     them does not matter. Kept words keep the white space that follows them.
 
     Windows are judged on the input, not on what is left. Documents with equal ids, repeated rows among them,
-    remove nothing from each other; null ids are equal and come last. A null text gives an empty one.
+    remove nothing from each other; null ids are equal and come last. A null text gives an empty one, a very
+    long text stays whole in its shard, no rows give no rows, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

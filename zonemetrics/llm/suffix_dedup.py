@@ -49,7 +49,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, shard_bytes: int =
     maximal removed runs, half-open) and ``text``, which is ``kept`` with any severed character replaced.
 
     Every occurrence goes, the first too, so ids decide nothing and may be null or equal. Occurrences may overlap
-    within a document but never cross its end. A repeated row is a further occurrence. A null text is empty.
+    within a document but never cross its end. A repeated row is a further occurrence. A null text is empty, a very
+    long one is hashed in overlapping stretches, no rows give no rows, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one byte.")

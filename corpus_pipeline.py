@@ -1,10 +1,12 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweight.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All stages hand on every column they are given; the last adds ``copy``. What a stage does with null, empty,
-tied and repeated rows is stated with its operator in ``zonemetrics.llm``.
+All stages read whole texts, give no rows for no rows and hand on every column, whatever its name; the last adds
+``copy``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonemetrics.llm.decontamination import keep_uncontaminated
@@ -14,30 +16,46 @@ from zonemetrics.llm.mixing import mix_sources
 from zonemetrics.llm.quality_rules import keep_good_documents
 from zonemetrics.llm.queries import read_corpus_table
 from zonemetrics.llm.scratch import Scratch
+from zonemetrics.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repetitive, or outliers in their language and source."""
+    """Drop the documents that are too short or repetitive, or outliers in their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, and repeated rows fare alike.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents of which that leaves nothing."""
+    """Delete later copies of runs of lines, and drop the documents of which that leaves nothing.
+
+    Null ids come last, a hash orders equal ids, and repeated rows fare alike. Null and empty texts stay as they are.
+    """
     return keep_first_line_runs(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last, a hash picks among equal ids, and one of repeated rows stays. Texts without words all stay.
+    """
     return keep_one_per_group(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Only the text decides, so ids may be null or equal and repeated rows fare alike. Null and empty texts stay.
+    """
     return keep_uncontaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample the documents until each source has its target weight."""
+    """Repeat and sample the documents until each source has its target weight.
+
+    The null source comes last, a text without words has size 0, and repeated rows get equally many copies.
+    """
     return mix_sources(docs)
 
 
@@ -58,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.write(stage(spark, docs, sf_dir))
         return scratch.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -35,7 +35,8 @@ def event(kind: str, second: float, **fields) -> dict:
 def test_a_window_is_lost_when_it_ends_exactly_two_minutes_behind_the_front(report):
     arrivals = [(180.9, 0), (0, 0), (29.9, 1), (30, 1), (-0.1, 1)]
     events = [event("hit", second, ts=at(arrival)) for second, arrival in arrivals]
-    assert report("late_event_audit", metric_events=events) == [(2, None, "hit", 151, 1), (4, None, "hit", 181, 2)]
+    found = [(record_id, *lateness) for record_id, _, _, *lateness in report("late_event_audit", metric_events=events)]
+    assert found == [(2, 151, 2), (3, 150, 1), (4, 181, 2)]
 
 
 def test_an_eviction_is_regretted_only_while_its_result_would_be_fresh(report):

@@ -9,7 +9,7 @@ from zonemetrics.functions import ColumnOrName, as_column
 
 _JSON_NUMBER = r"\A\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
 
-# A double is told from its neighbours by at most 17 digits, and fewer than 15 only add zeros when padded.
+# A double needs at most 17 digits. A spelling with fewer than 15 is that with 15, less its trailing zeros.
 _DIGITS_TO_TRY = (1, 15, 16, 17)
 
 
@@ -58,4 +58,4 @@ def whole_text(value: Column) -> Column:
 def _scientific(value: Column) -> Column:
     """The shortest text of the form 1.5e+00 that reads back as ``value``, but for trailing zeros."""
     texts = [F.format_string(f"%.{digits - 1}e", value) for digits in _DIGITS_TO_TRY]
-    return F.coalesce(*[F.when(text.cast("double") == value, text) for text in texts])
+    return F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in texts])

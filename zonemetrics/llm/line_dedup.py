@@ -57,7 +57,8 @@ def _deduplicated(docs: DataFrame, min_lines: int) -> DataFrame:
         verdicts = _judge_sequences(scratch, sequences, build_suffix_array(scratch, sequences), min_lines)
         found = scratch.keep(_runs_per_document(stretches.join(verdicts, "symbols"), min_lines))
 
-    rows = wrapped(docs, *document_key()).join(found, KEY, "left")
+    # The runs grow with the corpus, so they are not broadcast however well their table compresses.
+    rows = wrapped(docs, *document_key()).join(found.hint("merge"), KEY, "left")
     runs = F.coalesce("runs", F.array().cast(found.schema["runs"].dataType))
     text = F.col("row.text")
     return rows.select(

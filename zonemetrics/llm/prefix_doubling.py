@@ -34,7 +34,8 @@ def build_suffix_array(scratch: Scratch, sequences: DataFrame) -> SuffixArray:
         half = 2 ** len(levels)
         halves = suffixes.withColumn("tail", F.lead("rank", half).over(in_sequence)).withColumnRenamed("rank", "head")
         undecided = (F.count("*") > 1) & (F.max("length") > 2 * half)
-        level = scratch.write(ranked(halves.groupBy("head", "tail").agg(undecided.alias("undecided")), "head", "tail"))
+        pairs = halves.groupBy("head", "tail").agg(undecided.alias("undecided"))
+        level = scratch.write(ranked(pairs, "head", "tail")).hint("merge")
         same_halves = [halves["head"] == level["head"], halves["tail"].eqNullSafe(level["tail"])]
         suffixes = scratch.write(halves.join(level, same_halves).select("sequence", "offset", "length", "rank"))
         levels.append(level)

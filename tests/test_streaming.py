@@ -170,7 +170,7 @@ def test_dead_letters(spark, home, in_three_runs, expected):
 
     in_three_runs(job, "work_items", "responses")
     held = spark.read.format("statestore").option("joinSide", "left").load(f"{home}/progress/stream")
-    assert held.count() > 0 and held.where(F.col("value.due") < at(10_000)).isEmpty()
+    assert held.count() > 0 and held.where(F.col("value.row.due_at") < at(10_000)).isEmpty()
     for _ in range(2):
         watches[-1].finish()
     letters = dead.read().select("record_id", F.col("ts").alias("dead_at"))

@@ -43,6 +43,9 @@ PAGES = {
     "no stop words": (f"{LINKS}<div><p>{FOREIGN}<p>Loppu.</div><div>Yhteys</div>", [FOREIGN, "Loppu."]),
     "only furniture": (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", []),
     "deep and long": ("<div>" * 5000 + f"<p>{LONG}</p><p>x</p>" * 10_000, [LONG, "x"] * 10_000),
+    "cut off in a tag": (f"<p>{LONG}" + "<a " * 100_000, [LONG]),
+    "cut off in a comment": (f"<p title='a>b'>{LONG}" + "<!--" * 100_000, [LONG]),
+    "bare signs": (f"<article>1 < 2 & 3 > 2 &#{'9' * 5000}; &amp", ["1 < 2 & 3 > 2 \N{REPLACEMENT CHARACTER} &"]),
     "empty": ("", []),
     "null": (None, []),
 }

@@ -2,9 +2,21 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# Comments, elements whose content is no markup, tags and declarations. Each runs to the end of the page if it is
+# never closed, so broken markup cannot make the scan go back.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|title|textarea)(?=[\s>])(?![^>]*/>).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^=>]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
+
 # Elements of HTML, by what they mean for the flow of text.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure", "figcaption"}
@@ -13,7 +25,7 @@ _BLOCKS = _PROSE | _FURNITURE | {
     *"html body main article section div center address details summary fieldset legend hgroup hr".split(),
     *"table caption thead tbody tfoot tr td th".split(),
 }
-_UNSEEN = set("script style title noscript template svg iframe object canvas select textarea button".split())
+_UNSEEN = set("noscript template svg iframe object canvas select button".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_THEIR_LIKE = {"a", "li", "dt", "dd", "td", "th", "tr"}
 
@@ -59,62 +71,62 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space reduced to single spaces."""
-    splitter = _Splitter()
-    splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    splitter.close()
+    html, splitter, done = html.removeprefix("\N{BYTE ORDER MARK}"), _Splitter(), 0
+    for markup in _MARKUP.finditer(html):
+        splitter.add_text(html[done : markup.start()])
+        done = markup.end()
+        if markup["closing"]:
+            splitter.leave(markup["tag"].lower())
+        elif markup["tag"]:
+            splitter.enter(markup["tag"].lower(), markup["attributes"])
+    splitter.add_text(html[done:])
+    splitter.end_block()
     return splitter.blocks
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
+    """Follows the open elements and gathers text. One line break is a space; two in a row end a block."""
+
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
         self._texts, self._link_chars, self._after_break, self._owner = [], 0, False, None
 
-    def handle_starttag(self, tag, attrs):
+    def enter(self, tag: str, attributes: str) -> None:
         if tag == "br" and not self._after_break:
             self._texts.append(" ")
             self._after_break = True
         elif (tag == "br" or tag in _BLOCKS) and not self._open[-1].unseen:
-            self._end_block()
+            self.end_block()
         if tag in _BLOCKS and self._open[-1].tag not in _UNSEEN:
             self._close("p")
         if tag in _CLOSED_BY_THEIR_LIKE and self._open[-1].tag == tag:
             self._close(tag)
-        if tag not in _EMPTY:
+        if tag not in _EMPTY and not (tag in _UNSEEN and attributes.endswith("/")):
+            named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
             self._elements += 1
-            self._open.append(_entered(self._open[-1], tag, dict(attrs), self._elements))
+            self._open.append(_entered(self._open[-1], tag, named, self._elements))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
+    def leave(self, tag: str) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
-            self._end_block()
+            self.end_block()
         self._close(tag)
 
-    def handle_data(self, data):
+    def add_text(self, source: str) -> None:
         element = self._open[-1]
-        if element.unseen:
-            return
-        self._texts.append(data)
-        if visible := data.strip():
-            self._owner, self._after_break = self._owner or element, False
-            self._link_chars += len(visible) if element.in_link else 0
-
-    def parse_marked_section(self, i, report=1):
-        # Browsers read "<![" as the start of a comment, where some versions of the base class raise an error.
-        return self.parse_bogus_comment(i, report)
-
-    def close(self):
-        super().close()
-        self._end_block()
+        if source and not element.unseen:
+            self._texts.append(unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
+            if visible := self._texts[-1].strip():
+                self._owner, self._after_break = self._owner or element, False
+                self._link_chars += len(visible) if element.in_link else 0
 
     def _close(self, tag: str) -> None:
         depth = self._open_tags[tag]
         while depth and self._open_tags[tag] == depth:
             self._open_tags[self._open.pop().tag] -= 1
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if at := self._owner:
             is_title = at.in_article and at.is_heading and at.furniture <= _HEADER_NAMES
             in_furniture = bool(at.furniture) and not is_title
@@ -123,9 +135,9 @@ class _Splitter(HTMLParser):
         self._texts, self._link_chars, self._after_break, self._owner = [], 0, False, None
 
 
-def _entered(parent: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
+def _entered(parent: _Element, tag: str, attributes: dict[str, str], number: int) -> _Element:
     marks = _furniture_marks(tag, attributes)
-    hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+    hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
     unseen = parent.unseen or hidden or tag in _UNSEEN
     if tag not in _BLOCKS:
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
@@ -147,10 +159,10 @@ def _entered(parent: _Element, tag: str, attributes: dict[str, str | None], numb
     )
 
 
-def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
+def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
     marks = {tag} & _FURNITURE
     if attributes and tag not in ("html", "body", "main") and tag not in _HEADINGS:
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
         names = {name.lower() for label in labels if not _DESCRIPTIVE.search(label) for name in _NAME.findall(label)}
         marks |= names & _FURNITURE_NAMES
     return marks

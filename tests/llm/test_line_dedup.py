@@ -13,12 +13,13 @@ from zonemetrics.llm.scratch import Scratch
 from zonemetrics.session import overridden
 
 
-def test_suffix_array_and_common_prefixes_over_many_ranges(spark):
+@pytest.mark.parametrize("first_depth", [1, 8])
+def test_suffix_array_and_common_prefixes_over_many_ranges(spark, first_depth):
     rng = random.Random(0)
     arrays = [tuple(rng.choices([-7, 0, 3], k=rng.randint(1, 12))) for _ in range(30)] + [(3,) * 11, (3,) * 14]
     sequences = spark.createDataFrame(list(enumerate(map(list, arrays))), "sequence BIGINT, symbols ARRAY<BIGINT>")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), Scratch(spark, "test") as work:
-        built = build_suffix_array(work, sequences)
+        built = build_suffix_array(work, sequences, first_depth)
         found = {(rank, arrays[n][offset:]) for rank, n, offset in values(built.suffixes, "rank", "sequence", "offset")}
         prefixes = [lcp for _, lcp in values(built.ranks)]
     ordered = sorted({array[offset:] for array in arrays for offset in range(len(array))})
@@ -56,7 +57,7 @@ def test_matches_brute_force(spark, min_lines, assert_native):
         "\n".join(rng.choice(["a", "b b", "c", "a ", "A", "", " \r", f"{n}.{i}"]) for i in range(rng.randint(1, 14)))
         for n in range(50)
     ]
-    rows = [*enumerate(texts + texts[:4] + ["x\n" * 7]), (3, texts[3]), (None, texts[9]), *ODD_ROWS[1:]]
+    rows = [*enumerate(texts + texts[:4] + ["x\n" * 19]), (3, texts[3]), (None, texts[9]), *ODD_ROWS[1:]]
     result = remove_repeated_lines(documents(spark, rows), min_lines)
     assert_rows(result, list(brute_force(rows, min_lines)))
     assert_native(result)

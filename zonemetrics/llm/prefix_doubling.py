@@ -1,8 +1,9 @@
 """A distributed suffix array of many sequences, by prefix doubling, in DataFrame functions.
 
-After Manber and Myers, "Suffix Arrays: A New Method for On-Line String Searches" (1993). Each pass ranks the
-prefixes of twice the length by the ranks of their two halves. Only distinct pairs of ranks are sorted, so a
-prefix that very many suffixes share costs one row. The passes end when no suffixes can still be told apart.
+After Manber and Myers, "Suffix Arrays: A New Method for On-Line String Searches" (1993). The first pass ranks
+short prefixes by their symbols. Each further pass ranks the prefixes of twice the length by the ranks of their
+two halves. Only distinct prefixes are sorted, so one that very many suffixes share costs one row. The passes
+end when no suffixes can still be told apart.
 """
 
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from zonemetrics.llm.ordering import ranked, with_preceding
 from zonemetrics.llm.scratch import Scratch
 
+_SIDES = ("left", "right")
+
 
 class SuffixArray(NamedTuple):
     """``suffixes`` has sequence, offset, length and rank; equal suffixes have the same rank.
@@ -24,41 +27,46 @@ class SuffixArray(NamedTuple):
     ranks: DataFrame
 
 
-def build_suffix_array(scratch: Scratch, sequences: DataFrame) -> SuffixArray:
-    """Sort the suffixes of the arrays ``symbols``, each identified by its ``sequence``."""
-    spread = sequences.select("sequence", F.size("symbols").alias("size"), F.posexplode("symbols"))
-    suffixes = spread.selectExpr("sequence", "pos AS offset", "size - pos AS length", "col AS rank")
-    in_sequence = Window.partitionBy("sequence").orderBy("offset")
-    levels: list[DataFrame] = []
-    while not levels or not levels[-1].where("undecided").isEmpty():
-        half = 2 ** len(levels)
-        halves = suffixes.withColumn("tail", F.lead("rank", half).over(in_sequence)).withColumnRenamed("rank", "head")
-        undecided = (F.count("*") > 1) & (F.max("length") > 2 * half)
-        pairs = halves.groupBy("head", "tail").agg(undecided.alias("undecided"))
-        level = scratch.write(ranked(pairs, "head", "tail")).hint("merge")
-        same_halves = [halves["head"] == level["head"], halves["tail"].eqNullSafe(level["tail"])]
-        suffixes = scratch.write(halves.join(level, same_halves).select("sequence", "offset", "length", "rank"))
-        levels.append(level)
-    return SuffixArray(suffixes, scratch.write(_common_prefixes(levels)))
+def build_suffix_array(scratch: Scratch, sequences: DataFrame, first_depth: int = 8) -> SuffixArray:
+    """Sort the suffixes of the arrays ``symbols``, each identified by its ``sequence``.
+
+    A prefix is described by its ``parts``: up to ``first_depth`` symbols in the first pass, and after that the
+    ranks of its halves, of which the second is missing at the end of a sequence.
+    """
+    openings = F.transform("symbols", lambda _, offset: F.slice("symbols", offset + 1, first_depth))
+    sized = sequences.withColumn("size", F.size("symbols"))
+    spread = sized.select("sequence", "size", F.posexplode(openings).alias("offset", "parts"))
+    prefixes, depth = spread.withColumn("length", F.col("size") - F.col("offset")).drop("size"), first_depth
+    levels = []
+    while True:
+        undecided = (F.count("*") > 1) & (F.max("length") > depth)
+        level = scratch.write(ranked(prefixes.groupBy("parts").agg(undecided.alias("undecided")), "parts"))
+        levels.append(level.drop("undecided"))
+        suffixes = prefixes.join(levels[-1].hint("merge"), "parts").drop("parts")
+        if level.where("undecided").isEmpty():
+            return SuffixArray(suffixes, scratch.write(_common_prefixes(levels, depth)))
+        second_half = F.lead("rank", depth).over(Window.partitionBy("sequence").orderBy("offset"))
+        doubled = suffixes.withColumn("parts", F.array_compact(F.array("rank", second_half))).drop("rank")
+        prefixes, depth = scratch.write(doubled), 2 * depth
 
 
-def _common_prefixes(levels: list[DataFrame]) -> DataFrame:
+def _common_prefixes(levels: list[DataFrame], depth: int) -> DataFrame:
     """Follow each pair of neighbouring ranks down through the passes.
 
-    If their first halves are equal, that many symbols are common and the second halves differ. Otherwise the
-    difference lies in the first halves. A null half is the end of a sequence, which settles the pair.
+    The leading parts in which the two agree are common to them, and the next part of each is compared in the
+    pass before. If either has no further part, its sequence has ended and the pair is settled.
     """
     neighbours = with_preceding(levels[-1].select("rank"), F.max, left=F.col("rank"))
     pairs = neighbours.select("rank", "left", F.col("rank").alias("right"), F.lit(0).alias("lcp"))
-    for depth, level in reversed(list(enumerate(levels))):
-        for side in ("left", "right"):
-            halves = level.select(F.col("rank").alias(side), F.struct("head", "tail").alias(f"{side}_halves"))
+    for level in reversed(levels):
+        depth = 1 if level is levels[0] else depth // 2
+        for side in _SIDES:
+            parts = level.select(F.col("rank").alias(side), F.col("parts").alias(f"{side}_parts")).hint("merge")
             # Settled pairs get keys that match nothing and differ, so that they do not gather in one task.
-            pairs = pairs.withColumn(side, F.coalesce(side, -1 - F.col("rank"))).join(halves, side, "left")
-        agree = F.col("left_halves.head") == F.col("right_halves.head")
-        further = [
-            F.when(agree, F.col(f"{side}_halves.tail")).otherwise(F.col(f"{side}_halves.head")).alias(side)
-            for side in ("left", "right")
-        ]
-        pairs = pairs.select("rank", *further, (F.col("lcp") + F.when(agree, 2**depth).otherwise(0)).alias("lcp"))
+            pairs = pairs.withColumn(side, F.coalesce(side, -1 - F.col("rank"))).join(parts, side, "left")
+        equal = F.zip_with("left_parts", "right_parts", lambda left, right: left.eqNullSafe(right))
+        agreeing = F.coalesce(F.array_position(equal, False).cast("int") - 1, F.lit(0))
+        further = [F.get(f"{side}_parts", F.col("agreeing")).alias(side) for side in _SIDES]
+        lcp = F.col("lcp") + F.col("agreeing") * depth
+        pairs = pairs.withColumn("agreeing", agreeing).select("rank", *further, lcp.alias("lcp"))
     return pairs.select("rank", "lcp")

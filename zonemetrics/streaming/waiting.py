@@ -164,7 +164,7 @@ class DeadLetterWatch(WaitingJob):
         deadline = deadline_s(timeout_s, max_retries)
         sends = _timed_sends(work_items).withColumn("due_at", plus_seconds("started_at", deadline))
         super().__init__(sends, responses, checkpoint, lateness_s, Timing(deadline, 1, deadline))
-        self._dead, self._max_retries = dead, max_retries
+        self._dead, self._max_retries = dead.create(), max_retries
 
     def _verdicts(self, met):
         given_up = {"ts": F.col("due_at"), "retry_count": F.lit(self._max_retries + 1)}
@@ -239,7 +239,7 @@ class TimeoutWatch(WaitingJob):
         timeouts = expand_timeouts(sends, timeout_s, max_retries).drop("retries")
         deadline = deadline_s(timeout_s, max_retries)
         super().__init__(timeouts, responses, checkpoint, lateness_s, Timing(timeout_s, max_retries + 2, deadline))
-        self._topics = resends, dead, metrics
+        self._topics = resends.create(), dead.create(), metrics.create()
         self._outlived = Folder(self.spark, f"{checkpoint}/outlived").create()
         self._keep_timer = _timer_keeper(timeout_s * MICROS, deadline * MICROS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonemetrics.llm.columns import KEY, ascii_lower, document_key, whole_text, words
 from zonemetrics.llm.scratch import Scratch
-from zonemetrics.operators.lookup import broadcast_if_small, fits_broadcast
+from zonemetrics.operators.lookup import broadcast_if_small, fits_broadcast, lookup_join
 
 # A term is a run of anything but ASCII controls, white space and punctuation.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -64,7 +64,7 @@ def search(scratch: Scratch, postings: DataFrame, phrases: DataFrame, slop: int
 def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each term of each phrase, with its ``offset`` and its ``rarity``: 1 for the shortest list of postings."""
     terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    counted = terms.join(postings.groupBy("term").count(), "term", "left")
+    counted = lookup_join(terms, postings.groupBy("term").count(), ["term"])
     rarity = F.row_number().over(Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset"))
     return counted.withColumn("rarity", rarity).drop("count")
 

@@ -9,6 +9,7 @@ any amount. Only a row more than ``lateness_s`` behind the newest of its own str
 """
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
@@ -40,7 +41,6 @@ from zonemetrics.streaming.sinks import for_each_batch, wait_for_all, wait_for_f
 
 # The heartbeat that ends a finished log lies beyond every clock reading.
 _END_OF_TIME = datetime(2200, 1, 1, tzinfo=UTC)
-_END = "end"
 
 # A timeout that a send outlived, with its times in epoch microseconds.
 _OUTLIVED = (
@@ -81,7 +81,7 @@ class WaitingJob(ABC):
         """
         if complete and every_s is not None:
             raise ValueError("A live run has no end.")
-        if not self._last_heartbeat.has_label(_END):
+        if not self._last_heartbeat.labels():
             self._run_stages(every_s)
         elif not complete:
             raise RuntimeError(f"The logs of {self._checkpoint} were declared complete; use a new checkpoint.")
@@ -91,7 +91,8 @@ class WaitingJob(ABC):
     def finish(self) -> None:
         """Take what is waiting as the last batch of both logs, and decide every row. Nothing can follow."""
         last = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_TIME), "id").toDF("timestamp", "value")
-        self._last_heartbeat.append(last, _END)
+        # Every call beats again, since a run that was cut short flushes its state only with a further batch.
+        self._last_heartbeat.append(last, uuid.uuid4().hex)
         self._run_stages(None)
 
     def stages(self) -> list[Callable[[float | None], StreamingQuery]]:

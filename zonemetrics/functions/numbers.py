@@ -1,7 +1,5 @@
 """Ratios, and numbers as the text that cache keys and histogram labels carry."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ _JSON_NUMBER = r"\A\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
 
 # A double needs at most 17 digits. A spelling with fewer than 15 is that with 15, less its trailing zeros.
 _DIGITS_TO_TRY = (1, 15, 16, 17)
+_MOST_ZEROS = 324
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -35,11 +34,12 @@ def plain_text(value: Column) -> Column:
 
     The cast is much cheaper than a format, so it serves the range in which it prints no exponent.
     """
-    digits = F.regexp_replace(_scientific(value), r"\A-|\.|e.*", "")
-    exponent = F.substring_index(_scientific(value), "e", -1).cast("int")
-    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.lit("0" * (sys.float_info.max_10_exp + 1)))
-    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
-    spelt_out = F.concat(F.when(value < 0, "-").otherwise(""), F.regexp_replace(pointed, r"(\.\d+?)0*\z", "$1"))
+    scientific, zeros = _scientific(value), F.lit("0" * _MOST_ZEROS)
+    padded = F.concat(zeros, F.regexp_replace(scientific, r"\A-|\.|e.*", ""), zeros)
+    exponent = F.substring_index(scientific, "e", -1).try_cast("int")
+    pointed = F.overlay(padded, F.lit("."), exponent + _MOST_ZEROS + 2, 0)
+    sign = F.when(value < 0, "-").otherwise("")
+    spelt_out = F.concat(sign, F.regexp_extract(pointed, r"0*(\d+\.\d(\d*[1-9])?)", 1))
     return F.when((value == 0) | F.abs(value).between(1e-3, 1e6), value.cast("string")).otherwise(spelt_out)
 
 

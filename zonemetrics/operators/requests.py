@@ -55,7 +55,8 @@ def request_key(requests: DataFrame, mode: KeyMode = "compat", name: str = "cach
     keys cover comparisons too, and are equal only if the answers are.
     """
     if mode == "compat":
-        default, key = COMPAT_KEY_THRESHOLD, compat_key(F.col("_threshold"), whole_text(F.col("_bins")))
+        bins = whole_text(F.col("_bins")) if _is_text(requests, "bins") else F.col("_bins")
+        default, key = COMPAT_KEY_THRESHOLD, compat_key(F.col("_threshold"), bins)
     elif mode == "complete":
         default, key = DEFAULT_THRESHOLD, complete_key(F.col("_threshold"), F.col("_bins").try_cast("int"))
     else:
@@ -88,10 +89,13 @@ def op_class() -> Column:
     return F.when(F.col("op").isin(*OPERATIONS), F.col("op")).otherwise(JUNK)
 
 
+def _is_text(requests: DataFrame, name: str) -> bool:
+    return isinstance(requests.schema[name].dataType, StringType)
+
+
 def _number(requests: DataFrame, name: str, default: float) -> Column:
     given = F.col(name)
-    is_text = isinstance(requests.schema[name].dataType, StringType)
-    return F.when(given.isNull(), default).otherwise(parse_number(given) if is_text else given)
+    return F.when(given.isNull(), default).otherwise(parse_number(given) if _is_text(requests, name) else given)
 
 
 def _whole(number: Column) -> Column:

@@ -16,7 +16,7 @@ from zonemetrics.session import materialize
 from zonemetrics.settings import DEFAULT_THRESHOLD, UNLISTED_ZONE_AREA
 
 # The most bytes of zones and their thresholds that are broadcast.
-MAX_SCALE_BYTES = 32 * 1024 * 1024
+MAX_SCALE_BYTES = 96 * 1024 * 1024
 
 _CUT = ("zone_id", "threshold")
 
@@ -49,13 +49,11 @@ def with_matches(
     to the nearest one of its zone, so the features are summed before any shuffle. With more thresholds than
     that, the features keep their own confidence. Either way the zones asked about narrow the scan.
     """
-    asked = _measure(questions)
-    known = features.dropna(subset="confidence").where(F.col("zone_id").between(asked.least_zone, asked.greatest_zone))
-    if "zone_bucket" in features.columns:
-        known = known.where(F.col("zone_bucket").isin(asked.buckets))
-    few = asked.scale_bytes <= max_broadcast
-    unmoved = known.withColumn("threshold", F.col("confidence"))
-    placed = _on_scales(known, questions, asked.most_questions) if few else unmoved
+    buckets = _measure(questions)
+    known = _within(features.dropna(subset="confidence"), [bucket for bucket in buckets if bucket.least is not None])
+    few = sum(bucket.scale_bytes for bucket in buckets) <= max_broadcast
+    most = max((bucket.questions for bucket in buckets), default=0)
+    placed = _on_scales(known, questions, most) if few else known.withColumn("threshold", F.col("confidence"))
     # At one threshold, the questions (0) lie below the features that count for them (1) and above the others.
     side = F.when(F.lit(strictly) & (F.col("confidence") == F.col("threshold")), -1).otherwise(1)
     levels = placed.groupBy("zone_id", "threshold", side.alias("_side")).agg(
@@ -70,7 +68,7 @@ def with_matches(
     group, order = ["zone_id"], ["threshold", "_side"]
     combiners = {"n": F.sum, "n_areas": F.sum, "total_area": F.sum, "lo": F.min, "hi": F.max}
     from_the_top = {name: Running(combine, name, descending=True) for name, combine in combiners.items()}
-    if few and asked.most_questions <= slice_rows(questions):
+    if few and most <= slice_rows(questions):
         summed = scale.withColumns({name: running.over(group, order) for name, running in from_the_top.items()})
     else:
         summed = with_running(materialize(scale), group, order, **from_the_top)
@@ -125,16 +123,25 @@ def denser_zone() -> Column:
     return F.when(a_wins, F.col("zone_a")).when(~a_wins, F.col("zone_b"))
 
 
-def _measure(questions: DataFrame) -> Row:
-    """One row that tells which zones the questions name, and how large their scales of thresholds can be."""
-    per_zone = questions.groupBy("zone_id").agg(F.count("*").alias("n"))
-    return per_zone.agg(
-        F.min("zone_id").alias("least_zone"),
-        F.max("zone_id").alias("greatest_zone"),
-        F.collect_set(F.when(F.col("zone_id").isNotNull(), zone_bucket(F.col("zone_id")))).alias("buckets"),
-        or_zero(F.max("n")).alias("most_questions"),
-        or_zero(F.sum(64 + F.octet_length("zone_id") + 8 * F.col("n"))).alias("scale_bytes"),
-    ).first()
+def _measure(questions: DataFrame) -> list[Row]:
+    """For each of the few zone buckets: its range of zones, its questions and the most that their scales take."""
+    per_bucket = questions.groupBy(zone_bucket(F.col("zone_id")).alias("number")).agg(
+        F.min("zone_id").alias("least"),
+        F.max("zone_id").alias("greatest"),
+        F.count("*").alias("questions"),
+        or_zero(F.sum(F.octet_length("zone_id") + 16)).alias("scale_bytes"),
+    )
+    return per_bucket.collect()
+
+
+def _within(features: DataFrame, buckets: list[Row]) -> DataFrame:
+    """The features that can belong to the zones of ``buckets``, by conditions that reach the scan."""
+    if not buckets:
+        return features.limit(0)
+    if "zone_bucket" in features.columns:
+        features = features.where(F.col("zone_bucket").isin([bucket.number for bucket in buckets]))
+    least, greatest = min(bucket.least for bucket in buckets), max(bucket.greatest for bucket in buckets)
+    return features.where(F.col("zone_id").between(least, greatest))
 
 
 def _on_scales(features: DataFrame, questions: DataFrame, longest: int) -> DataFrame:

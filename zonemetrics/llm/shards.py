@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from zonemetrics.llm.arrays import run_starts
 from zonemetrics.llm.columns import KEY, document_key
+from zonemetrics.llm.scratch import Scratch
+from zonemetrics.operators.lookup import broadcast_if_small
 
 SHARD_BYTES = 4 * 1024 * 1024
 MAIL = "shard INT, sender INT, channel STRING, records BINARY"
 
 _ROW_BYTES = 64
+# Spark tracks every pair of tasks in a shuffle. Beyond this many, a task takes several shards, one after another.
+_MOST_TASKS = 2**16
 
 
 class Shard(NamedTuple):
@@ -77,16 +81,21 @@ class ShardedCorpus:
     """The documents in shards of about ``shard_bytes``.
 
     The id takes part in choosing a shard, so a large group of copies is spread like any other text. Rows equal
-    in both id and text become one row, with their number in ``copies``.
+    in both id and text become one row, with their number in ``copies``. Where their repeats would fill more than
+    a shard, each task folds its own before the shuffle.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
         rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        total = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+        rows = rows.withColumns({"lot": F.xxhash64("doc_id", "text"), "copies": F.lit(1).cast("long")})
+        size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+        lots = rows.groupBy("lot").agg(F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated"))
+        total, most_repeated = lots.agg(F.sum("bytes"), F.max("repeated")).fillna(0).first()
+        if most_repeated > shard_bytes:
+            rows = _folded_early(rows, lots.where(F.col("repeated") > shard_bytes).select("lot"))
         self._count = max(math.ceil(total / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        dealt = self._deal(rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), self._count).cast("int")))
-        distinct = dealt.groupBy("shard", "doc_id", "text").agg(F.count("*").alias("copies"))
-        self._shards = distinct.select("*", *document_key()).groupBy("shard")
+        dealt = self._deal(rows.withColumn("shard", F.pmod("lot", self._count).cast("int")))
+        self._shards = _folded(dealt, "shard").select("*", *document_key()).groupBy("shard")
 
     def ask(self, question: Callable[[Shard], pa.Table]) -> DataFrame:
         """The mail that ``question`` writes for each shard."""
@@ -115,7 +124,7 @@ class ShardedCorpus:
         return self._shards.cogroup(self._deal(mail).groupBy("shard")).applyInArrow(read_mail, schema)
 
     def _deal(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._count, "shard")
+        return rows.repartition(min(self._count, _MOST_TASKS), "shard")
 
 
 def with_copies(rows: DataFrame) -> DataFrame:
@@ -123,5 +132,15 @@ def with_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
+def _folded(rows: DataFrame, place: str) -> DataFrame:
+    return rows.groupBy(place, "doc_id", "text").agg(F.sum("copies").alias("copies"))
+
+
+def _folded_early(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """``rows``, with those of the given ``lots`` folded by an aggregate that starts in the tasks that read them."""
+    hot = broadcast_if_small(Scratch(rows.sparkSession, "shards").keep(lots))
+    return rows.join(hot, "lot", "anti").unionByName(_folded(rows.join(hot, "lot", "semi"), "lot"))
+
+
 def _shard(key: tuple, count: int, rows: pa.Table) -> Shard:
     return Shard(key[0].as_py(), count, rows.sort_by([(name, "ascending") for name in KEY]))

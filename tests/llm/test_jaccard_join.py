@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import assert_rows, by_sql, documents, lower, patchwork, prose, split
 from tests.support import assert_same_rows, values
-from zonemetrics.llm import queries
+from zonemetrics.llm import jaccard_join, queries
+from zonemetrics.llm.clans import CROWD
 from zonemetrics.llm.jaccard_join import find_similar_documents, keep_one_per_group
 from zonemetrics.llm.set_filters import SetTable, Threshold
 
@@ -67,5 +68,43 @@ def test_filter_keeps_the_least_id_of_a_chain_and_one_of_repeated_rows(spark):
     assert values(kept, "doc_id") == [(1,), (4,), (5,), (7,), (8,), (9,), (9,), (10,)]
 
 
+def edited(rng, words, edits):
+    changed = list(words)
+    for place in rng.sample(range(len(words)), edits):
+        changed[place] = f"edit{rng.getrandbits(40)}"
+    return changed
+
+
+@pytest.mark.parametrize("shard_bytes", [20_000, 10**6])
+def test_filter_matches_brute_force_in_and_around_crowds(spark, shard_bytes):
+    """Two crowds that one text bridges, a third without its original, excerpts, and a chain that drifts away."""
+    rng = random.Random(shard_bytes)
+    words, lost = prose(rng, 130), prose(rng, 100)
+    texts = [words[:100], words[10:110], words[20:120], words[:60], words[30:90]]
+    for original in (texts[0], texts[2], lost):
+        texts += [edited(rng, original, rng.randint(1, 4)) for _ in range(3 * CROWD)]
+    for _ in range(20):
+        texts.append(edited(rng, texts[-1], 2))
+    rng.shuffle(texts)
+    rows = [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]
+    kept = keep_one_per_group(documents(spark, rows), shard_bytes=shard_bytes)
+    assert values(kept, "doc_id") == sorted({(least,) for _, _, least, _ in brute_force(rows, 0.75, 5)})
+
+
+def test_filter_sends_a_near_copy_to_no_more_tiles_than_its_outsiders_need(spark, monkeypatch):
+    rng, sent, verified = random.Random(2), [], jaccard_join._verified
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return verified(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    original = prose(rng, 100)
+    texts = [edited(rng, original, 1) for _ in range(2000)] + [original[:50], original[50:]]
+    kept = keep_one_per_group(documents(spark, list(enumerate(map(" ".join, texts)))), shard_bytes=50_000)
+    assert values(kept, "doc_id") == [(0,), (2000,), (2001,)]
+    assert 0 < sum(sent) <= len(texts) + 100
+
+
 def test_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.jaccard_join(spark, sample_dir), by_sql("jaccard_join", sample_dir))

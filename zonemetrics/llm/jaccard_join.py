@@ -7,19 +7,24 @@
 4. Within a tile, candidates pass the length, positional and suffix filters and are verified. A pair of sets lies
    in one tile only, so it is verified once. A tile gives one row per set, never one per pair.
 5. The groups that the tiles found are merged into connected components.
+
+Counting links takes every pair. Where only the components matter, large groups of near copies are first connected
+as *clans*, and the pairs within a clan are skipped.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemetrics.llm.arrays import RollingHash, Words, offsets, places_in, ranges, run_starts
+from zonemetrics.llm.clans import find_clans, prefix_tokens
 from zonemetrics.llm.columns import KEY, document_key, wrapped
 from zonemetrics.llm.scratch import Scratch
 from zonemetrics.llm.set_filters import SetTable, Threshold
@@ -55,7 +60,7 @@ def find_similar_documents(
     other. Ids may be null or equal; ``component_id`` is null only where all ids of a component are. A very long
     text has all its shingles, no rows give no rows, and other columns are ignored.
     """
-    judged = _judged(docs, Threshold(similarity), shingle_words, shard_bytes)
+    judged = _judged(docs, Threshold(similarity), shingle_words, shard_bytes, _join_sets)
     return with_copies(judged.select("doc_id", "n_shingles", "component_id", "n_links", "copies"))
 
 
@@ -65,10 +70,11 @@ def keep_one_per_group(
     """One row of each component of :func:`find_similar_documents`, with all its columns.
 
     The least id stays. Among equal ids a hash of the text decides, and among repeated rows one of the whole row.
+    Links are not counted here, so near copies of one original take work in proportion to their number.
     """
-    judged = _judged(docs, Threshold(similarity), shingle_words, shard_bytes)
-    linked = judged.where("n_links > 0").select(*KEY, "is_first", "copies")
-    verdicts = Scratch(docs.sparkSession, "jaccard-join").keep(linked.where("NOT is_first OR copies > 1"))
+    judged = _judged(docs, Threshold(similarity), shingle_words, shard_bytes, _join_clans)
+    worded = judged.where("n_shingles > 0").select(*KEY, "is_first", "copies")
+    verdicts = Scratch(docs.sparkSession, "jaccard-join").keep(worded.where("NOT is_first OR copies > 1"))
     rows = wrapped(docs, *document_key())
     repeated = rows.join(broadcast_if_small(verdicts.where("is_first")), KEY, "semi")
     turn = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.to_json("row"))))
@@ -76,7 +82,9 @@ def keep_one_per_group(
     return rows.join(broadcast_if_small(verdicts.select(*KEY)), KEY, "anti").select("row.*").union(single)
 
 
-def _judged(docs: DataFrame, threshold: Threshold, shingle_words: int, shard_bytes: int) -> DataFrame:
+def _judged(
+    docs: DataFrame, threshold: Threshold, shingle_words: int, shard_bytes: int, join: Callable[..., DataFrame]
+) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
     corpus = ShardedCorpus(docs, shard_bytes)
@@ -86,7 +94,7 @@ def _judged(docs: DataFrame, threshold: Threshold, shingle_words: int, shard_byt
         alike = [F.first(name).alias(name) for name in ("size", "n_probed", "n_indexed", "tokens")]
         distinct = members.where("n_probed > 0").groupBy("digest").agg(F.sum("copies").alias("rows"), *alike)
         sets = scratch.write(distinct.withColumn("set", F.monotonically_increasing_id()))
-        found = scratch.write(_join_sets(scratch, sets, threshold, shard_bytes))
+        found = scratch.write(join(scratch, sets, threshold, shard_bytes))
         grouped = scratch.keep(_with_groups(members, sets, found))
     least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(*KEY)).alias("first"))
     return lookup_join(grouped, least, ["group"]).withColumn("is_first", F.struct(*KEY) == F.col("first"))
@@ -155,44 +163,78 @@ def _order_sets(shingle_words: int, threshold: Threshold, shard: Shard, mail: pa
     )
 
 
+def _join_clans(scratch: Scratch, sets: DataFrame, threshold: Threshold, block_bytes: int) -> DataFrame:
+    """Like :func:`_join_sets`, with enough ``links`` to give the same components instead of all."""
+    clans = find_clans(scratch, sets, threshold)
+    known = _prefixes(sets).join(broadcast_if_small(clans.select("set", "clan")), "set", "left")
+    tiles = _tiles(scratch, known.withColumn("clan", F.coalesce("clan", "set")), block_bytes)
+    return _verified(tiles, sets, threshold).unionByName(clans.select("set", "root"), allowMissingColumns=True)
+
+
 def _join_sets(scratch: Scratch, sets: DataFrame, threshold: Threshold, block_bytes: int) -> DataFrame:
     """For each tile and each ``set`` linked in it: the ``root`` of its group there, and its ``links`` to rows."""
+    return _verified(_tiles(scratch, _prefixes(sets).withColumn("clan", F.col("set")), block_bytes), sets, threshold)
+
+
+def _prefixes(sets: DataFrame) -> DataFrame:
     weight = (_TOKEN_BYTES * F.size("tokens") + _SET_OVERHEAD_BYTES).alias("bytes")
-    prefixes = sets.select("set", "n_indexed", weight, F.slice("tokens", 1, F.col("n_probed").cast("int")).alias("own"))
-    spread = prefixes.select("*", F.posexplode("own").alias("position", "token"))
-    postings = spread.select("token", "set", "bytes", (F.col("position") < F.col("n_indexed")).alias("indexed"))
-    useful = (F.count("*") > 1) & F.max("indexed")
-    leaders = postings.groupBy("token").agg(F.min("set").alias("leader"), useful.alias("useful")).where("useful")
+    return sets.select("set", "n_indexed", weight, prefix_tokens().alias("prefix"))
+
+
+def _tiles(scratch: Scratch, prefixes: DataFrame, block_bytes: int) -> DataFrame:
+    """Each set with the tiles in which it shares a prefix token with a set of another ``clan``.
+
+    The least clan that holds a token, which is a large one if there is any, is the token's ``leader``. Its members
+    are never joined with each other's blocks, so they cost no more than their outsiders make necessary.
+    """
+    spread = prefixes.select("*", F.posexplode("prefix").alias("position", "token"))
+    postings = spread.select("token", "set", "clan", "bytes", (F.col("position") < F.col("n_indexed")).alias("indexed"))
+    useful = (F.min("clan") < F.max("clan")) & F.max("indexed")
+    leaders = postings.groupBy("token").agg(F.min("clan").alias("leader"), useful.alias("useful")).where("useful")
     postings = scratch.write(lookup_join(postings, leaders.drop("useful"), ["token"], "inner"))
 
-    placed = scratch.write(postings.join(_blocks(scratch, postings, block_bytes), "set"))
-    holders = placed.groupBy("token", F.col("block").alias("other")).agg(F.max("indexed").alias("other_indexed"))
-    met = placed.join(holders, "token").where(F.col("indexed") | F.col("other_indexed"))
+    placed = scratch.write(postings.join(_blocks(scratch, postings, block_bytes), "set")).withColumn("leads", _leads())
+    holders = placed.groupBy("token", "leads", F.col("block").alias("other"))
+    open_to = F.when(F.col("leads"), F.lit([False])).otherwise(F.lit([False, True]))
+    offers = holders.agg(F.max("indexed").alias("other_indexed")).withColumn("leads", F.explode(open_to))
+    met = placed.join(offers, ["token", "leads"]).where(F.col("indexed") | F.col("other_indexed"))
     tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    tiles = met.select("set", "block", *tile).distinct().join(sets.select("set", "size", "rows", "tokens"), "set")
+    return met.select("set", "clan", "block", *tile).distinct()
 
-    def join_tile(table: pa.Table) -> pa.Table:
-        return _join_tile(table, threshold)
 
-    return tiles.groupBy("low", "high").applyInArrow(join_tile, "set BIGINT, root BIGINT, links BIGINT")
+def _leads() -> Column:
+    return F.col("clan") == F.col("leader")
 
 
 def _blocks(scratch: Scratch, postings: DataFrame, block_bytes: int) -> DataFrame:
-    """A ``block`` for each set. Sets follow the least set that they meet; a large following is salted."""
-    followers = scratch.write(postings.groupBy("set", "bytes").agg(F.min("leader").alias("leader")))
+    """A ``block`` for each set. Sets follow the least clan that they meet, and a large following is salted.
+
+    The clan's own members spread to one side of its block and its outsiders to the other, so few blocks hold both.
+    """
+    least = postings.groupBy("set", "clan", "bytes").agg(F.min("leader").alias("leader"))
+    followers = scratch.write(least.withColumn("leads", _leads()))
     blocks = math.ceil((followers.agg(F.sum("bytes")).first()[0] or 1) / block_bytes)
-    parts = followers.groupBy("leader").agg(F.ceil(2 * F.sum("bytes") / block_bytes).alias("parts"))
-    block = F.pmod(F.pmod(F.xxhash64("leader"), blocks) + F.pmod(F.xxhash64("set"), F.col("parts")), blocks)
-    return lookup_join(followers, parts, ["leader"]).select("set", block.alias("block"))
+    parts = followers.groupBy("leader", "leads").agg(F.ceil(2 * F.sum("bytes") / block_bytes).alias("parts"))
+    salt = F.pmod(F.xxhash64("set"), F.col("parts")) * F.when(F.col("leads"), -1).otherwise(1)
+    block = F.pmod(F.pmod(F.xxhash64("leader"), blocks) + salt, blocks)
+    return lookup_join(followers, parts, ["leader", "leads"]).select("set", block.alias("block"))
+
+
+def _verified(tiles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    def join_tile(table: pa.Table) -> pa.Table:
+        return _join_tile(table, threshold)
+
+    filled = tiles.join(sets.select("set", "size", "rows", "tokens"), "set")
+    return filled.groupBy("low", "high").applyInArrow(join_tile, "set BIGINT, root BIGINT, links BIGINT")
 
 
 def _join_tile(table: pa.Table, threshold: Threshold) -> pa.Table:
     table = table.sort_by([("size", "ascending"), ("set", "ascending")])
-    ids, sizes, rows, blocks = (table[name].to_numpy() for name in ("set", "size", "rows", "block"))
+    ids, sizes, rows, clans, blocks = (table[name].to_numpy() for name in ("set", "size", "rows", "clan", "block"))
     listed, tokens = pc.list_value_length(table["tokens"]).to_numpy(), pc.list_flatten(table["tokens"]).to_numpy()
-    sides = ids if table["low"][0] == table["high"][0] else blocks
+    sides = [clans] if table["low"][0] == table["high"][0] else [clans, blocks]
     parents, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for probe, partners in SetTable(sizes, listed, tokens, threshold).links(sides):
+    for probe, partners in SetTable(sizes, listed, tokens, threshold).links(*sides):
         links[probe] += rows[partners].sum()
         links[partners] += rows[probe]
         roots = _roots(parents, partners)

@@ -31,6 +31,10 @@ class Threshold:
         """How many tokens two similar sets of these sizes share at least."""
         return -(-(size + other_size) * self._part // (self._part + self._whole))
 
+    def is_reached(self, overlap, size, other_size):
+        """Whether two sets of these sizes are similar if they share ``overlap`` tokens."""
+        return overlap * (self._part + self._whole) >= (size + other_size) * self._part
+
     def probe_prefix(self, size):
         """So many first tokens of a set include one of any similar set."""
         return size - self.least_size(size) + 1
@@ -56,11 +60,11 @@ class SetTable:
         order = np.argsort(by_token)
         self._index, self._indexed = by_token[order], indexed[order]
 
-    def links(self, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set with the earlier ones that are similar to it and differ from it in ``sides``."""
+    def links(self, *sides: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the earlier ones that are similar to it and differ from it in each of ``sides``."""
         for probe in range(len(self._sizes)):
             here, there = self._first_common_tokens(probe)
-            across = sides[self._owners[there]] != sides[probe]
+            across = np.logical_and.reduce([side[self._owners[there]] != side[probe] for side in sides])
             here, there = here[across], there[across]
             for most_shared in (self._positional_bound, self._suffix_bound, self._overlap):
                 if len(there):

@@ -10,15 +10,22 @@ _BANDS_PER_E_FOLD = 256
 _LINEAR_BELOW = 1e-3
 
 
-def exact_percentiles(rows: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: list[str], value: str, percents: dict[str, int], band_counts: DataFrame | None = None
+) -> DataFrame:
     """Per group, one column per entry of ``percents``: the non-null value at ascending rank ceil(p * n / 100).
 
     Spark's exact percentile holds a whole group in memory. This counts the values in narrow bands, finds
     the band in which each wanted rank falls, and sorts the distinct values of those bands alone.
+
+    A caller that has counted the values already saves the first pass by giving ``band_counts``: rows of the
+    ``keys``, a :func:`band` and ``n_values``, any number of them for one band.
     """
-    values = rows.where(F.col(value).isNotNull()).select(*keys, value, _band(F.col(value)).alias("_band"))
+    values = rows.where(F.col(value).isNotNull()).select(*keys, value, band(F.col(value)).alias("_band"))
+    if band_counts is None:
+        band_counts = values.select(*keys, F.col("_band").alias("band"), F.lit(1).alias("n_values"))
     group = Window.partitionBy(*keys)
-    bands = values.groupBy(*keys, "_band").agg(F.count("*").alias("_n"))
+    bands = band_counts.groupBy(*keys, F.col("band").alias("_band")).agg(F.sum("n_values").alias("_n"))
     placed = bands.withColumns(
         {
             "_total": F.sum("_n").over(group),
@@ -37,6 +44,6 @@ def exact_percentiles(rows: DataFrame, keys: list[str], value: str, percents: di
     return ranked.groupBy(*keys).agg(*picks)
 
 
-def _band(value: Column) -> Column:
+def band(value: Column) -> Column:
     """A band number that never falls as the value grows. Bands are about 0.4% wide."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value) / _LINEAR_BELOW) * _BANDS_PER_E_FOLD)

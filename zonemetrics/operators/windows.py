@@ -1,13 +1,16 @@
 """The metrics report over sliding event-time windows, for batches and streams alike."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonemetrics.functions.measures import KIND_COUNTS, REPORTED_KINDS, hit_rate, kind_counts, response_latency
+from zonemetrics.functions.measures import KIND_COUNTS, REPORTED_KINDS, hit_rate, kind_counts, response_latency, totals
 from zonemetrics.functions.numbers import ratio
-from zonemetrics.functions.times import event_time, sliding_window
+from zonemetrics.functions.times import event_time, period_start, sliding_window
 from zonemetrics.operators.events import flag_events, lookups, timed, with_event_time
-from zonemetrics.operators.percentiles import exact_percentiles
+from zonemetrics.operators.percentiles import band, exact_percentiles
+from zonemetrics.session import materialize
 from zonemetrics.settings import LATENESS_S, SLIDE_S, WINDOW_S
 
 WINDOW_KEY = ("window_start",)
@@ -89,12 +92,26 @@ def exact_sliding_metrics(events: DataFrame, size_s: int = WINDOW_S, slide_s: in
     """:func:`sliding_metrics` of a batch, with exact percentiles.
 
     Over many windows this is also the faster way: a task cannot hold a sketch for each, and would sort instead.
+    The events are read twice. The first pass sums them by pane, the longest period that no window's edge cuts,
+    and by band of latency. The second fetches the latencies of the few bands that hold a percentile.
     """
-    window_start = sliding_window(event_time(), size_s, slide_s)["start"].alias("window_start")
-    latencies = timed(events).select(window_start, "latency")
-    percentiles = exact_percentiles(latencies, ["window_start"], "latency", {"p50_latency": 50, "p95_latency": 95})
-    report = sliding_metrics(events, size_s, slide_s, percentiles=False).join(percentiles, "window_start", "left")
-    return report.select(*sliding_metrics(events, size_s, slide_s).columns)
+    panes = materialize(_pane_summaries(events, math.gcd(size_s, slide_s)))
+    counts = ["throughput", *[KIND_COUNTS[kind] for kind in REPORTED_KINDS]]
+    measures = [
+        *totals(*counts),
+        F.try_divide(F.sum("total_latency"), F.sum("n_latencies")).alias("avg_latency"),
+        F.max("max_latency").alias("max_latency"),
+        F.try_divide(F.sum("total_retry"), F.sum("n_retry_counts")).alias("avg_retry"),
+        F.max("max_retry").alias("max_retry"),
+    ]
+    window_start = sliding_window("event_time", size_s, slide_s)["start"].alias("window_start")
+    latencies = with_event_time(timed(events)).select(window_start, "latency")
+    band_counts = panes.where("n_latencies > 0").select(window_start, "band", F.col("n_latencies").alias("n_values"))
+    percents = {"p50_latency": 50, "p95_latency": 95}
+    percentiles = exact_percentiles(latencies, ["window_start"], "latency", percents, band_counts)
+    report = per_window(panes, measures, size_s, slide_s).join(percentiles, "window_start", "left")
+    spreads = ["avg_latency", *percents, "max_latency", "avg_retry", "max_retry"]
+    return with_rates(report.select("window_start", "window_end", *counts, *spreads))
 
 
 def working_set(
@@ -109,3 +126,18 @@ def working_set(
 def event_totals(events: DataFrame) -> DataFrame:
     """One row with the number of all events, hits, misses, retries and dead letters."""
     return events.agg(F.count("*").alias("events"), *kind_counts("hit", "miss", "retry", "dlq"))
+
+
+def _pane_summaries(events: DataFrame, pane_s: int) -> DataFrame:
+    """Sums and maxima for each latency ``band`` of each pane, whose start stands in for the ``event_time``."""
+    cell = period_start(event_time(), pane_s).alias("event_time"), band(F.col("latency")).alias("band")
+    cells = flag_events(timed(events)).groupBy(*cell)
+    return cells.agg(
+        *window_counts(),
+        F.count("latency").alias("n_latencies"),
+        F.sum("latency").alias("total_latency"),
+        F.max("latency").alias("max_latency"),
+        F.count("retry_count").alias("n_retry_counts"),
+        F.sum("retry_count").alias("total_retry"),
+        F.max("retry_count").alias("max_retry"),
+    )

@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents of which that leaves nothing.
+    """Delete later copies of lines and runs of lines, and drop the documents of which that leaves nothing.
 
     Null ids come last, a hash orders equal ids, and repeated rows fare alike. Null and empty texts stay as they are.
     """

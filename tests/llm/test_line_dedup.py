@@ -5,12 +5,15 @@ import random
 
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, assert_rows, documents, runs, split
+import corpus_pipeline
+from tests.llm.corpora import ODD_ROWS, assert_rows, documents, prose, runs, split
 from tests.support import values
+from zonemetrics.llm import queries
 from zonemetrics.llm.line_dedup import keep_first_line_runs, remove_repeated_lines
 from zonemetrics.llm.prefix_doubling import build_suffix_array
 from zonemetrics.llm.scratch import Scratch
 from zonemetrics.session import overridden
+from zonemetrics.sources.tables import table_path
 
 
 @pytest.mark.parametrize("first_depth", [1, 8])
@@ -77,4 +80,16 @@ def test_filter_cuts_texts_drops_emptied_documents_and_keeps_one_of_tied_ids(spa
     kept = keep_first_line_runs(docs)
     assert kept.dtypes == docs.dtypes
     *untied, tied = values(kept, "doc_id", "text", "lang", "source", "n_chars")
-    assert untied == [rows[0], (3, "é\nline 5", None, None, 8), rows[3]] and tied in rows[4:]
+    assert untied == [rows[0], (3, "é", None, None, 1), rows[3]] and tied in rows[4:]
+
+
+def test_query_and_stage_delete_a_repeated_line_that_has_no_repeated_neighbour(spark, tmp_path):
+    # The passage and the licence line are made up for the test.
+    passage, licence = " ".join(prose(random.Random(0), 60)), "Free to share."
+    first = f"one\n{passage}\ntwo\n{licence}"
+    rows = [(1, first), (2, f"three\n{passage}\nfour"), (3, f"five\n{licence}\nsix"), (4, passage)]
+    docs = documents(spark, rows)
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    left = [(1, first), (2, "three\nfour"), (3, "five\nsix")]
+    assert values(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text") == [*left, (4, "")]
+    assert values(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)), "doc_id", "text") == left

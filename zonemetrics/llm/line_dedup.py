@@ -17,9 +17,11 @@ from zonemetrics.llm.scratch import Scratch
 from zonemetrics.operators.lookup import lookup_join
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete each run of ``min_lines`` or more lines that also starts at an earlier place.
 
+    By default that is every later copy of a line, whatever stands around it.
+
     Returns, per input row, ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``, ``runs`` (the maximal
     deleted runs as half-open line numbers) and ``longest_repeat``, the most lines of such a run that the document
     shares with any other place, earlier or later.
@@ -33,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return _deduplicated(docs, min_lines).select("row.doc_id", "text", "n_lines", "n_removed", "runs", "longest_repeat")
 
 
-def keep_first_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def keep_first_line_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """``docs`` with the texts that :func:`remove_repeated_lines` leaves. A document that loses every word goes.
 
     All columns are handed on; ``n_chars``, if there is one, is brought up to date for the texts that were cut.

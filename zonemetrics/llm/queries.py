@@ -39,7 +39,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that came earlier, and what it lost."""
+    """Each document without the lines and runs of lines that came earlier, and what it lost."""
     cut = remove_repeated_lines(read_corpus_table(spark, data_dir))
     n_runs = F.size("runs").cast("long").alias("n_runs")
     return cut.select("doc_id", "n_lines", "n_removed", n_runs, "longest_repeat", "text")

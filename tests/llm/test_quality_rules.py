@@ -48,6 +48,30 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_from_their_languag
     assert values(kept, "doc_id") == [(0,)] * 120 + [(2,), (4,)]
 
 
+def test_a_groups_own_spread_rejects_mild_junk_and_spares_chance(spark):
+    rng = random.Random(0)
+
+    def text(n_words, changed=0, change=None):
+        return " ".join(change(word) if n < changed else word for n, word in enumerate(prose(rng, n_words)))
+
+    # The corrupted texts are made up for the test.
+    probes = [
+        (text(400, 36, lambda word: word + "#"), "even", ["symbols"]),
+        (text(400, 60, str.upper), "even", ["capitals"]),
+        (text(400, 40, lambda word: f"{word} {word}"), "even", ["stutter"]),
+        (text(400, 400, lambda word: word + "xy"), "even", ["word_length"]),
+        (text(400, 60, lambda word: word + "\nmore\n"), "even", ["duplicate_lines"]),
+        (text(400, 60, str.upper), "varied", []),
+        (text(25, 2, str.upper), "even", []),
+        (text(5000, 20, lambda word: word + "%"), "even", []),
+    ]
+    usual = [(0, text(400), "en", "even") for _ in range(60)]
+    usual += [(0, text(400, n // 2, str.upper), "en", "varied") for n in range(60)]
+    docs = documents(spark, usual + [(n, probe, "en", source) for n, (probe, source, _) in enumerate(probes, 1)])
+    judged = judge_quality(docs).select("doc_id", "broken_rules")
+    assert_rows(judged, [(0, [])] * 120 + [(n, broken) for n, (*_, broken) in enumerate(probes, 1)])
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     numbers = np.append(np.zeros(600), np.random.default_rng(0).lognormal(0, 3, 2400))
     rows = spark.createDataFrame([("all", n % 7, float(x)) for n, x in enumerate(numbers)], ["whole", "part", "x"])

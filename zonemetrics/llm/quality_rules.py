@@ -25,20 +25,27 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 class Rule(NamedTuple):
-    """A ratio of two counts. ``least_spread`` stands in for the distance of quartiles that nearly coincide."""
+    """A ratio of two counts, which varies by chance the more, the fewer ``draws`` (words or lines) a text has.
+
+    ``least_spread`` stands in for the distance of quartiles that nearly coincide. Chance widens a spread no
+    further than ``chance_limit``, so that being short does not excuse everything.
+    """
 
     part: str
     whole: str
+    draws: str
     least_spread: float
+    chance_limit: float
     two_sided: bool = False
 
 
 RULES = {
-    "word_length": Rule("word_chars", "n_words", 1.0, two_sided=True),
-    "symbols": Rule("n_symbols", "n_words", 0.025),
-    "capitals": Rule("n_capitals", "word_chars", 0.08),
-    "duplicate_lines": Rule("n_dup_lines", "n_lines", 0.15),
-    "stutter": Rule("n_stutters", "n_words", 0.06),
+    "word_length": Rule("word_chars", "n_words", "n_words", 0.1, 1.0, two_sided=True),
+    "symbols": Rule("n_symbols", "n_words", "n_words", 0.0025, 0.025),
+    # Capitals come a word at a time, as in acronyms and keys.
+    "capitals": Rule("n_capitals", "word_chars", "n_words", 0.002, 0.08),
+    "duplicate_lines": Rule("n_dup_lines", "n_lines", "n_lines", 0.05, 0.15),
+    "stutter": Rule("n_stutters", "n_words", "n_words", 0.004, 0.06),
 }
 
 
@@ -49,10 +56,12 @@ def judge_quality(docs: DataFrame, fence: float = 4.0, min_group: int = 50) -> D
     word that equal an earlier one) and ``n_repeat_words`` (words in 8-word windows that occur twice);
     ``base_failed`` for texts too short or repetitive to judge; ``kept``; and ``broken_rules``.
 
-    A rule is broken by a ratio more than ``fence`` quartile distances beyond its group's quartiles. Texts that
-    fail the base take no part in the sketches. A group with fewer than ``min_group`` others uses the merged
-    sketches of its language, or failing that of the corpus. Null is a language and a source like any other. A
-    null or empty text fails the base, a ratio exactly on a fence passes, and repeated rows each count. A very
+    A rule is broken by a ratio more than ``fence`` spreads beyond its group's quartiles. The spread is the distance
+    of those quartiles, widened by the standard error of the ratio in a text of this length.
+
+    Texts that fail the base take no part in the sketches. A group with fewer than ``min_group`` others uses the
+    merged sketches of its language, or failing that of the corpus. Null is a language and a source like any other.
+    A null or empty text fails the base, a ratio exactly on a fence passes, and repeated rows each count. A very
     long text is measured whole, ids decide nothing, no rows give no rows, and other columns are ignored.
     """
     judged = _judged(docs.select("doc_id", *_GROUP, whole_text().alias("text")), fence, min_group)
@@ -71,11 +80,9 @@ def _judged(rows: DataFrame, fence: float, min_group: int) -> DataFrame:
         ratios = F.create_map(*[part for name, rule in RULES.items() for part in (F.lit(name), _ratio(rule))])
         values = measured.where(~F.col("base_failed")).select(*_GROUP, F.explode(ratios).alias("rule", "value"))
         sketches = scratch.write(quantile_sketch.sketch(values, [*_GROUP, "rule"], F.col("value")))
-        thresholds = scratch.keep(_thresholds(sketches, fence, min_group))
-    verdicts = [
-        F.when(~_ratio(rule).between(F.col(f"{name}_low"), F.col(f"{name}_high")), name) for name, rule in RULES.items()
-    ]
-    joined = lookup_join(measured, broadcast_if_small(thresholds), _GROUP)
+        quartiles = scratch.keep(_group_quartiles(sketches, min_group))
+    verdicts = [F.when(~_within_fences(rule, F.col(f"{name}_quartiles"), fence), name) for name, rule in RULES.items()]
+    joined = lookup_join(measured, broadcast_if_small(quartiles), _GROUP)
     judged = joined.withColumn("broken_rules", F.array_compact(F.array(*verdicts)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
@@ -84,6 +91,15 @@ def _ratio(rule: Rule) -> Column:
     return F.try_divide(rule.part, rule.whole)
 
 
+def _within_fences(rule: Rule, quartiles: Column, fence: float) -> Column:
+    lower, upper = quartiles["lower"], quartiles["upper"]
+    spread = F.greatest(upper - lower, F.lit(rule.least_spread))
+    # A count varies by about the root of what is expected, and by no less than one.
+    chance = F.try_divide(F.sqrt(F.greatest(upper * F.col(rule.draws), F.lit(1.0))), rule.draws)
+    margin = fence * F.greatest(spread, F.least(spread + chance, F.lit(rule.chance_limit)))
+    return _ratio(rule).between(lower - margin if rule.two_sided else F.lit(0.0), upper + margin)
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     """``rows`` with counts in place of their ``text``."""
     text, tokens, lines = F.col("text"), F.col("tokens"), F.col("lines")
@@ -122,8 +138,8 @@ def _repeat_words(tokens: Column) -> Column:
     return let(F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i + 1, REPEAT_WINDOW))), count)
 
 
-def _thresholds(sketches: DataFrame, fence: float, min_group: int) -> DataFrame:
-    """One row per language and source, with a ``_low`` and a ``_high`` column for each rule."""
+def _group_quartiles(sketches: DataFrame, min_group: int) -> DataFrame:
+    """One row per language and source, with a ``_quartiles`` column for each rule."""
 
     def quartiles(scope: str, *by: str) -> DataFrame:
         merged = quantile_sketch.merge(sketches, [*by, "rule"])
@@ -136,10 +152,5 @@ def _thresholds(sketches: DataFrame, fence: float, min_group: int) -> DataFrame:
         .when(F.col("language.n") >= min_group, F.col("language"))
         .otherwise(F.col("corpus"))
     )
-    fences = []
-    for name, rule in RULES.items():
-        margin = fence * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.least_spread))
-        sides = {"low": F.col("lower") - margin if rule.two_sided else F.lit(0.0), "high": F.col("upper") + margin}
-        fences += [F.max(F.when(F.col("rule") == name, at)).alias(f"{name}_{side}") for side, at in sides.items()]
-    per_rule = scopes.join(F.broadcast(quartiles("corpus")), "rule").withColumn("chosen", chosen)
-    return per_rule.select(*_GROUP, "rule", "chosen.*").groupBy(*_GROUP).agg(*fences)
+    columns = [F.max(F.when(F.col("rule") == name, chosen)).alias(f"{name}_quartiles") for name in RULES]
+    return scopes.join(F.broadcast(quartiles("corpus")), "rule").groupBy(*_GROUP).agg(*columns)

@@ -4,7 +4,8 @@ import io
 import json
 import math
 import uuid
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -44,6 +45,30 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of every stage that it started."""
+    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    widths.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def busy_keys(spark: SparkSession, n_events: int) -> DataFrame:
+    """Made-up events, one a second: a response, a hit, an eviction and a miss for each of two keys in turn."""
+    return spark.range(n_events, numPartitions=2).selectExpr(
+        "id AS record_id",
+        "double(id) AS epoch_s",
+        "concat('key-', id DIV 4 % 2) AS cache_key",
+        "elt(int(id % 4) + 1, 'response', 'hit', 'eviction', 'miss') AS kind",
+    )
+
+
 class Feed:
     """A folder that a test fills with rows of an input table, one delivery at a time, while a job follows it."""
 

@@ -18,7 +18,7 @@ from zonemetrics.operators.percentiles import exact_percentiles
 from zonemetrics.operators.reuse import reuse_distances
 from zonemetrics.operators.running import Running, with_running
 from zonemetrics.operators.slices import SLICE_ROWS_SETTING, Slicing, with_place
-from zonemetrics.session import overridden
+from zonemetrics.session import TASK_ROWS_SETTING, materialize, overridden, small_tasks
 
 KEYS = ["hot"] * 6 + ["a", "b", "", None]
 LOG = "record_id BIGINT, key STRING, ts TIMESTAMP"
@@ -54,6 +54,26 @@ def test_the_number_of_cuts_is_bounded(spark, tiny_slices, monkeypatch):
     assert Slicing(spark.range(100_000), [], ["id"]).count == 1_024 // 8 + 1
 
 
+@pytest.mark.parametrize("n_keys", [1, 20_000])
+def test_running_measures_take_more_tasks_for_more_rows(spark, n_keys):
+    rows = spark.range(60_000).selectExpr("id", f"id % {n_keys} AS key")
+    with overridden(spark, {SLICE_ROWS_SETTING: "400", TASK_ROWS_SETTING: "2000"}):
+        counted = with_running(rows, ["key"], ["id"], place=Running(F.sum, F.lit(1)))
+        found = values(counted.withColumn("task", F.spark_partition_id()), "id", "place", "task")
+    assert [row[:2] for row in found] == [(n, n // n_keys + 1) for n in range(60_000)]
+    assert max(Counter(task for _, _, task in found).values()) < 2 * 2000
+
+
+def test_small_tasks_widen_a_shuffle_and_leave_the_session_as_it_was(spark):
+    rows = spark.range(60_000).select(F.sha2(F.col("id").cast("string"), 256))
+    with overridden(spark, {TASK_ROWS_SETTING: "2000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        before = spark.conf.getAll
+        with small_tasks(rows):
+            different = materialize(rows.distinct())
+        assert spark.conf.getAll == before
+    assert different.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2 * 2000
+
+
 def test_spark_can_split_the_hot_key_of_a_lookup_join(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("id", "nullif(if(id % 3 = 0, -1, id), 1) AS key")
     as_if_large = {

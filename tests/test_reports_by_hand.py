@@ -8,8 +8,11 @@ import pytest
 
 from tests import made_up
 from tests.made_up import at, epoch
-from tests.support import input_rows, values
+from tests.support import busy_keys, input_rows, stage_widths, values
+from zonemetrics.operators.slices import SLICE_ROWS_SETTING
 from zonemetrics.plans.catalog import named_queries
+from zonemetrics.reports.freshness import eviction_lifetimes
+from zonemetrics.session import TASK_ROWS_SETTING, overridden
 
 KEY = "dist:Z:bins=5"
 
@@ -45,6 +48,13 @@ def test_an_eviction_is_regretted_only_while_its_result_would_be_fresh(report):
     assert found == [(0, KEY, None, None, None), (4, KEY, 10, 2, False), (5, KEY, 5, 1, True)]
 
 
+def test_evictions_of_a_long_log_are_judged_in_many_small_tasks(spark):
+    with overridden(spark, {SLICE_ROWS_SETTING: "100", TASK_ROWS_SETTING: "500"}), stage_widths(spark) as widths:
+        found = values(eviction_lifetimes(busy_keys(spark, 16_000)))
+    assert found == [(n, f"key-{n // 4 % 2}", 2, 1, True) for n in range(2, 16_000, 4)]
+    assert max(widths) >= 16_000 // 500
+
+
 def test_a_key_that_expires_as_another_arrives_does_not_raise_the_peak(report):
     responses = [dict(cache_key=key, ts=at(second)) for key, second in [("a", 15), ("a", 30), ("b", 90), ("", 20)]]
     assert report("store_occupancy", responses=responses) == [(at(0), 1, 0.75), (at(60), 1, 1), (at(120), 1, 0.5)]

@@ -45,7 +45,7 @@ def with_running(rows: DataFrame, keys: list[str], order: list[str], **measures:
     """
     slicing = Slicing(rows, keys, order)
     if slicing.count == 1:
-        return rows.withColumns({name: measure.over(keys, order) for name, measure in measures.items()})
+        return slicing.spread(rows).withColumns({name: run.over(keys, order) for name, run in measures.items()})
 
     inputs = {name: as_column(measure.value) for name, measure in measures.items()}
     own = slicing.assign(rows).withColumns({"_own": F.lit(True), **inputs})

@@ -12,7 +12,7 @@ from zonemetrics.operators.cover import cover_starts
 from zonemetrics.operators.events import each_once, keyed, lookups, timed
 from zonemetrics.operators.running import Running, with_running
 from zonemetrics.operators.shaping import row_per_setting
-from zonemetrics.session import materialize
+from zonemetrics.session import materialize, small_tasks
 from zonemetrics.settings import RESULT_TTL_S
 
 
@@ -63,7 +63,8 @@ def eviction_lifetimes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFram
         hits_so_far=Running(F.sum, is_kind("hit").cast("long")),
         next_lookup=Running(F.min, F.when(is_kind(*LOOKUP_KINDS), epoch_s), descending=True),
     )
-    changes = materialize(counted.where(~is_kind(*LOOKUP_KINDS)))
+    with small_tasks(events):
+        changes = materialize(counted.where(~is_kind(*LOOKUP_KINDS)))
     evictions, stores = changes.where(is_kind("eviction")), changes.where(is_kind("response"))
     matched = asof_join(evictions, stores, ["cache_key"], "epoch_s", "epoch_s", carry=("hits_so_far",), name="stored")
     wanted_again = F.coalesce(F.col("next_lookup") < F.col("stored.epoch_s") + ttl_s, F.lit(False))

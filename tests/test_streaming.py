@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.made_up import at, epoch
-from tests.support import Feed, assert_same_rows, input_rows, messages, payloads, run_sql, values
+from tests.support import Feed, assert_same_rows, input_rows, messages, payloads, plan_of, run_sql, values
 from zonemetrics import schemas
 from zonemetrics.jobs.work_topics import run_timeouts
 from zonemetrics.plans.catalog import sql_statements
@@ -119,6 +119,23 @@ def test_collector(spark, home, in_three_runs, expected):
     assert values(ResultTable(spark, f"{home}/health").read()) == [counts]
 
 
+def test_the_collector_keeps_a_batch_out_of_memory_and_leaves_none_on_disk(spark, tmp_path, monkeypatch):
+    plans, publish = [], FolderTopic.publish
+
+    def watched(topic, batch, label):
+        plans.append(plan_of(batch))
+        publish(topic, batch, label)
+
+    monkeypatch.setattr(FolderTopic, "publish", watched)
+    posts, topics = Feed(spark, tmp_path, "metric_posts"), folder_topics(spark, str(tmp_path), "metrics", "rejects")
+    # The second post is made up to be broken.
+    posts.deliver([{"payload": '{"tipo": "hit"}'}, {"payload": "{"}])
+    wait_for_all(collector.start_collector(posts.stream(), *topics, f"{tmp_path}/health", f"{tmp_path}/progress"))
+    assert [values(topic.read(), "record_id") for topic in topics] == [[(0,)], [(1,)]]
+    assert ["InMemoryTableScan" in plan for plan in plans] == [False, False]
+    assert not list((tmp_path / "progress").rglob("*.parquet"))
+
+
 def test_result_store_in_any_order_of_reading(spark, home, in_three_runs, expected, monkeypatch):
     crash_after_second_call(monkeypatch, ResultTable, "upsert")
     in_three_runs(

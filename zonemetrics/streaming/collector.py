@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from zonemetrics.functions.measures import REPORTED_KINDS, totals
 from zonemetrics.operators.events import inspect_posts, normalize_events, validate_events
 from zonemetrics.operators.windows import WINDOW_KEY, sliding_metrics
-from zonemetrics.session import cached
 from zonemetrics.settings import LATENESS_S, SLIDE_S, WINDOW_S
+from zonemetrics.sources.folders import Folder
 from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.topics import Topic
 from zonemetrics.sources.wire import decode_events
@@ -23,11 +23,13 @@ def start_collector(
     The table ``health`` has one row with the numbers ``accepted`` and ``rejected`` so far.
     """
     report = ResultTable(posts.sparkSession, health)
+    # Parsed posts take many times their stored size in memory, so a batch waits for its three readers on disk.
+    scratch = Folder(posts.sparkSession, f"{checkpoint}/inspected")
 
     def collect(batch: DataFrame, label: str) -> None:
         if report.last_label() == label:
             return
-        with cached(inspect_posts(batch)) as inspected:
+        with scratch.holding(inspect_posts(batch)) as inspected:
             accepted, rejected = validate_events(inspected)
             metrics.publish(normalize_events(accepted), label)
             rejects.publish(rejected, label)

@@ -1,7 +1,7 @@
 """The models against simple rules on held-out time, and their features against looking ahead."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,11 +10,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tests.made_up import at, epoch, write_tables
-from tests.support import assert_same_rows, frame, input_rows, values
+from tests.support import assert_same_rows, busy_keys, frame, input_rows, stage_widths, values
 from zonemetrics.models import key_reuse, timeout_risk, traffic_forecast
 from zonemetrics.models.zone_clusters import BAND_CUTS, cluster_zones
+from zonemetrics.operators.slices import SLICE_ROWS_SETTING
 from zonemetrics.plans.learning import queries
 from zonemetrics.plans.learning.queries import TRAINING_CUT
+from zonemetrics.session import TASK_ROWS_SETTING, overridden
 from zonemetrics.sources.results import ResultTable
 from zonemetrics.sources.tables import read_table, read_tables
 
@@ -172,3 +174,14 @@ def test_forecast_features_use_earlier_minutes_across_midnight(spark):
     requests = frame(spark, "requests", [dict(op="Q1", ts=at(second)) for second in [-170] * 9 + [-1] * 3 + [0] * 50])
     midnight = traffic_forecast.minute_examples(requests, at(0)).where(F.col("minute_start") == at(0))
     assert values(midnight.where("op_class = 'Q1'"), "actual", "last", "pull_3m") == [(50, 3, (9 + 0 + 3) / 3 - 3)]
+
+
+def test_reuse_in_a_long_log_is_scored_alike_in_many_small_tasks(spark, tmp_path):
+    busy_keys(spark, 16_000).write.parquet(f"{tmp_path}/events")
+    events, cut = spark.read.parquet(f"{tmp_path}/events"), datetime.fromtimestamp(8000, UTC)
+    expected = key_reuse.score_key_reuse(events, cut, f"{tmp_path}/plain").toArrow()
+    # Slices this large leave the running sums as they are, so that only the steps before them can add tasks.
+    as_if_large = {TASK_ROWS_SETTING: "500", SLICE_ROWS_SETTING: str(10**9), "spark.sql.files.openCostInBytes": "1"}
+    with overridden(spark, as_if_large), stage_widths(spark) as widths:
+        assert_same_rows(key_reuse.score_key_reuse(events, cut, f"{tmp_path}/spread"), expected)
+    assert max(widths) >= 16_000 // 500

@@ -4,11 +4,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_rows, by_sql, documents, lower, patchwork, prose
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, plan_of, values
 from zonemetrics.llm import queries
 from zonemetrics.llm.decontamination import find_contamination, keep_uncontaminated
+from zonemetrics.llm.inverted_index import postings_of, terms_of
 from zonemetrics.operators import lookup
 
 
@@ -62,6 +64,21 @@ def test_near_matches_are_reported_but_not_dropped(spark):
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_only_ascii_controls_spaces_and_punctuation_end_a_term(spark):
+    # Made-up texts: each character between two letters, and rows without any term.
+    codes = [*range(0x180), 0x2003, 0x2028, 0x212A, 0x3000, 0xFFFD, 0x1F600]
+    rows = [*((code, f"A{chr(code)}b") for code in codes), (-1, None), (-2, ""), (-3, " .\n"), (-3, " .\n")]
+    found = documents(spark, rows).select("doc_id", terms_of(F.col("text")).alias("terms"))
+    assert_rows(found, [(doc_id, None if text is None else terms(text)) for doc_id, text in rows])
+
+
+def test_texts_are_split_and_counted_without_character_ranges(spark):
+    docs = documents(spark, [(1, "some words")]).repartition(2)
+    for rows in (postings_of(docs), find_contamination(docs, benchmark_of(spark, [(1, "words")]))):
+        classes = re.findall(r"\[\^(.*?)\]", plan_of(rows))
+        assert classes and not any("-" in listed for listed in classes)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(documents(spark, [(1, "some words")]), benchmark_of(spark, []))
     assert_rows(found, [(1, 2, 0, [], False, [])])

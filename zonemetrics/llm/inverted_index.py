decontamination: split texts into terms with a cheaper pattern

Symptom: decontamination took 1168 CPU seconds per GB of documents, over its limit of 800.
Evidence: on 0.51 GB, splitting texts took 250 s of JVM CPU and merely counting words 231 s; both use a negated class of ranges, which Java tries in turn for every character.
Fix: list the same separators one by one, so that Java looks each character up in a table; the pipeline's stage shares the pattern (not measured there).
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 868 -> 481 s, shuffle 0.30 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 6860 -> 2030 s, shuffle 3.23 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 15.93 -> 15.94 GB, longest task 72 -> 34 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 432 -> 331 s, shuffle 0.26 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -13,8 +13,10 @@ from zonemetrics.llm.columns import KEY, ascii_lower, document_key, whole_text,
 from zonemetrics.llm.scratch import Scratch
 from zonemetrics.operators.lookup import broadcast_if_small, fits_broadcast, lookup_join
 
-# A term is a run of anything but ASCII controls, white space and punctuation.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A term is a run of anything but ASCII controls, white space and punctuation. These are listed one by one:
+# Java looks listed characters up in a table, but tries ranges in turn, at several times the cost.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+TERM = f"[^{_SEPARATORS}]+"
 
 _RARE_TERMS = 2
 _CELL_POSITIONS = 32

@@ -13,6 +13,7 @@ from zonemetrics.operators import slices
 from zonemetrics.operators.asof import asof_join, with_recent_event, with_silent_steps
 from zonemetrics.operators.components import component_roots
 from zonemetrics.operators.cover import cover_starts, with_cover_start
+from zonemetrics.operators.events import fold_floods
 from zonemetrics.operators.lookup import lookup_join
 from zonemetrics.operators.percentiles import exact_percentiles
 from zonemetrics.operators.reuse import reuse_distances
@@ -74,6 +75,12 @@ def test_small_tasks_widen_a_shuffle_and_leave_the_session_as_it_was(spark):
     assert different.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2 * 2000
 
 
+def test_only_copies_that_would_fill_a_slice_are_folded_early(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 6, nullif(id % 3, 0), -1) AS record_id")
+    with overridden(spark, {SLICE_ROWS_SETTING: "400"}):
+        assert values(fold_floods(rows)) == [(None,), (None,), (-1,), (1,), (1,), (2,), (2,)]
+
+
 def test_spark_can_split_the_hot_key_of_a_lookup_join(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("id", "nullif(if(id % 3 = 0, -1, id), 1) AS key")
     as_if_large = {

@@ -1,6 +1,7 @@
 """Output folders and result tables, and the batch jobs that write them."""
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,14 @@ from zonemetrics.jobs import feature_tables, metric_tables, work_topics
 from zonemetrics.operators.answers import answer_requests
 from zonemetrics.plans.catalog import sql_statements
 from zonemetrics.plans.intake import queries as intake
-from zonemetrics.session import SHARED_FOLDER_SETTING, run_folder, shared_folder
+from zonemetrics.session import (
+    SHARED_FOLDER_SETTING,
+    TASK_ROWS_SETTING,
+    materialize,
+    overridden,
+    run_folder,
+    shared_folder,
+)
 from zonemetrics.sources import results
 from zonemetrics.sources.folders import Folder
 from zonemetrics.sources.results import ResultTable
@@ -105,6 +113,36 @@ def test_compaction_keeps_each_record_once_in_its_hour(spark, awkward_dir, tmp_p
     assert f"event_hour={epoch(0):.0f}" in {Path(file).parent.name for file in table.read().inputFiles()}
 
 
+def test_compaction_shuffles_the_events_once(spark, awkward_dir, tmp_path, monkeypatch):
+    plans, write_part = [], Folder.write_part
+
+    def recording(folder, rows, *arguments):
+        plans.append(plan_of(rows))
+        write_part(folder, rows, *arguments)
+
+    monkeypatch.setattr(Folder, "write_part", recording)
+    metric_tables.compact_archive(read_table(spark, awkward_dir, "metric_events"), str(tmp_path))
+    assert [len(re.findall(r"\(\d+\) Exchange", plan)) for plan in plans] == [1]
+
+
+def test_compaction_drops_exact_copies_only_and_keeps_rows_without_a_time(spark, either_path, tmp_path):
+    hit, untimed = dict(record_id=1, epoch_s=epoch(5), kind="hit"), dict(record_id=3, ts=at(9))
+    different = [hit, {**hit, "record_id": 2}, {**hit, "record_id": None}, {**hit, "kind": None}, untimed]
+    report = metric_tables.compact_archive(frame(spark, "metric_events", different * 2 + [hit] * 40), str(tmp_path))
+    assert values(report) == [(None, 2, 1, 1, at(9)), (at(0), 48, 4, 44, at(0))]
+    written = ResultTable(spark, str(tmp_path)).read().drop("event_hour")
+    assert_same_rows(written, frame(spark, "metric_events", different))
+
+
+def test_compaction_spreads_a_busy_hour_over_tasks(spark, tmp_path):
+    events = spark.range(40_000).selectExpr("id DIV 2 AS record_id", "timestamp_seconds(7) AS ts", "7D AS epoch_s")
+    with overridden(spark, {TASK_ROWS_SETTING: "2000"}):
+        report = metric_tables.compact_archive(materialize(events), str(tmp_path))
+    assert values(report, "rows_read", "rows_kept") == [(40_000, 20_000)]
+    per_file = ResultTable(spark, str(tmp_path)).read().groupBy("_metadata.file_path").count()
+    assert per_file.agg(F.max("count")).first()[0] < 2000
+
+
 def test_the_timeout_job_publishes_resends_a_dead_letter_and_events(spark, tmp_path):
     item = dict(cache_key="k", request=dict(request_id="first"), started_at=at(0))
     work_items = frame(spark, "work_items", [item, {**item, "request": dict(request_id="second"), "started_at": at(1)}])

compact_event_archive: shuffle the events once instead of twice

Symptom: compacting 47 MB of events wrote and read 258 MB of shuffle.
Evidence: every whole row was shuffled to drop its copies (128 MB) and again to gather its hour (130 MB).
Fix: one range shuffle by hour, arrival and id does both, with more tasks for more rows; copies go in the sort that the write needs anyway, and a much-repeated record is folded beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 425 -> 459 s, shuffle 2.70 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.28 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 503 -> 42 MB; at 6 GB of input CPU 1417 -> 1493 s, shuffle 16.20 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 7.65 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 385 -> 420 s, shuffle 2.64 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.27 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 503 -> 42 MB.

@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.measures import hit_rate, kind_counts, response_latency
 from zonemetrics.functions.numbers import or_zero
 from zonemetrics.functions.times import HOUR_S, MINUTE_S, event_time, floor_to, period_start
-from zonemetrics.operators.events import timed
+from zonemetrics.operators.events import fold_floods, timed
 from zonemetrics.operators.lookup import broadcast_if_small, lookup_join
 from zonemetrics.operators.outcomes import outcome_events
 from zonemetrics.operators.windows import WINDOW_KEY, exact_sliding_metrics
 from zonemetrics.reports.latency import latency_summaries, roll_up_summaries
-from zonemetrics.session import materialize
+from zonemetrics.session import materialize, needed_width
 from zonemetrics.settings import MAX_RETRIES, RESULT_TTL_S, SLIDE_S, TIMEOUT_S, WINDOW_S
 from zonemetrics.sources.results import ResultTable
 
@@ -67,9 +67,10 @@ def compact_archive(events: DataFrame, table: str) -> DataFrame:
     ``event_hour`` is the hour's start in epoch seconds; rows without a time go to the folder for null.
     """
     hourly = events.withColumn("event_hour", floor_to(F.floor("epoch_s"), HOUR_S))
-    once = hourly.distinct().hint("rebalance", "event_hour")
+    per_hour = hourly.groupBy("event_hour")
+    read = materialize(per_hour.agg(F.count("*").alias("rows_read"), F.max("ts").alias("last_arrival")))
+    once = _once_by_hour(hourly, n_rows=read.agg(or_zero(F.sum("rows_read"))).first()[0])
     written = ResultTable(events.sparkSession, table).replace(once, partition_by=("event_hour",)).read()
-    read = hourly.groupBy("event_hour").agg(F.count("*").alias("rows_read"), F.max("ts").alias("last_arrival"))
     kept = written.groupBy("event_hour").agg(F.count("*").alias("rows_kept"))
     return lookup_join(read, kept, ["event_hour"]).select(
         F.timestamp_seconds("event_hour").alias("hour_start"),
@@ -99,6 +100,16 @@ def summarize_latency(events: DataFrame, table: str) -> DataFrame:
     return roll_up_summaries(stored.upsert(latency_summaries(events), ("minute_start",)).read())
 
 
+def _once_by_hour(hourly: DataFrame, n_rows: int) -> DataFrame:
+    """The distinct rows in the order of their hours. One shuffle joins copies, gathers hours and splits busy ones."""
+    leading = ["event_hour", "ts", "record_id"]
+    width = needed_width(hourly.sparkSession, n_rows)
+    ranges = fold_floods(hourly).repartitionByRange(*([width] if width else []), *leading)
+    # The window shares the sort that a write by hour needs. distinct() would hold the rows twice more beside it.
+    copies = Window.partitionBy(*leading, *hourly.drop(*leading).columns).orderBy("record_id")
+    return ranges.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def _arrived_since(epoch_s: int) -> Column:
     return F.col("ts") >= F.timestamp_seconds(F.lit(epoch_s))
 

@@ -9,12 +9,17 @@ from zonemetrics.functions.json_text import one_line
 from zonemetrics.functions.keys import has_key
 from zonemetrics.functions.measures import LOOKUP_KINDS, REPORTED_KINDS, is_kind
 from zonemetrics.functions.times import event_time, to_epoch, to_exact_epoch
+from zonemetrics.operators.slices import slice_rows
 from zonemetrics.settings import DEFAULT_SERVICE
 from zonemetrics.sources.wire import with_parsed
 
 # What the collector writes, as JSON, for a field that a post leaves out. A missing time is the arrival time.
 POST_DEFAULTS = {"tipo": '"unknown"', "latencia": "0.0", "retry_count": "0", "service": f'"{DEFAULT_SERVICE}"'}
 
+_DRAWS_PER_SLICE = 16
+# Any record beyond this many holds less than a thousandth of the rows.
+_MAX_FLOODS = 1000
+
 
 def to_metric_events(*outcomes: DataFrame) -> DataFrame:
     """Merge tables of outcomes into one log of metric events, each at its outcome's ``ts``.
@@ -103,3 +108,18 @@ def measured_responses(events: DataFrame) -> DataFrame:
 def each_once(events: DataFrame, *columns: str) -> DataFrame:
     """``record_id`` and the given columns of each record once. Rows of one record are exact copies."""
     return events.select("record_id", *columns).distinct()
+
+
+def fold_floods(events: DataFrame) -> DataFrame:
+    """Drop the copies of the records that have enough of them to fill a slice. Other copies stay.
+
+    A shuffle that precedes deduplication would send all those copies to one task. A sample finds such records;
+    it decides only where their copies are dropped.
+    """
+    drawn = events.select("record_id").dropna().sample(min(_DRAWS_PER_SLICE / slice_rows(events), 1.0), seed=0)
+    often = drawn.groupBy("record_id").count().where(F.col("count") > _DRAWS_PER_SLICE)
+    floods = [row.record_id for row in often.orderBy(F.desc("count")).take(_MAX_FLOODS)]
+    if not floods:
+        return events
+    flooded = F.coalesce(F.col("record_id").isin(floods), F.lit(False))
+    return events.where(~flooded).unionByName(events.where(flooded).distinct())

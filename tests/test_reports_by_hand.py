@@ -2,17 +2,19 @@
 
 import heapq
 import json
+import re
 from collections import defaultdict
 
 import pytest
 
 from tests import made_up
 from tests.made_up import at, epoch
-from tests.support import busy_keys, input_rows, stage_widths, values
+from tests.support import busy_keys, frame, input_rows, plan_of, stage_widths, values
 from zonemetrics.operators.slices import SLICE_ROWS_SETTING
 from zonemetrics.plans.catalog import named_queries
+from zonemetrics.reports import freshness
 from zonemetrics.reports.freshness import eviction_lifetimes
-from zonemetrics.session import TASK_ROWS_SETTING, overridden
+from zonemetrics.session import TASK_ROWS_SETTING, materialize, overridden
 
 KEY = "dist:Z:bins=5"
 
@@ -55,6 +57,31 @@ def test_evictions_of_a_long_log_are_judged_in_many_small_tasks(spark):
     assert max(widths) >= 16_000 // 500
 
 
+def test_the_log_is_shuffled_once_and_only_its_evictions_go_further(spark, monkeypatch):
+    steps = []
+
+    def recording(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(freshness, "materialize", recording)
+    assert eviction_lifetimes(busy_keys(spark, 400)).count() == 100
+    assert {step.count() for step in steps} == {100}
+    assert len(re.findall(r"hashpartitioning\(.*cache_key", plan_of(steps[0].select("*")))) == 1
+
+
+def test_evictions_count_copies_once_and_ignore_events_without_key_kind_or_time(spark, either_path):
+    log = [("response", 0)] * 12 + [("hit", 0)] * 20 + [("eviction", 1)] * 2 + [("miss", 1)] * 12
+    log += [("hit", 60)] * 5 + [("response", 70)] * 12 + [("hit", 71)] * 3 + [("eviction", 72), ("miss", 129)]
+    events = [event(*entry, record_id=n) for n, entry in enumerate(log)]
+    odd = [event("hit", 0.5, record_id=12), event("eviction", -1, record_id=None), event(None, 2)]
+    for kind in ("response", "hit", "eviction"):
+        odd += [event(kind, 1, cache_key=None), event(kind, 1, cache_key=""), event(kind, 1, epoch_s=None)]
+    found = values(eviction_lifetimes(frame(spark, "metric_events", events * 2 + [events[12], events[32]] * 40 + odd)))
+    assert found[0] == (None, KEY, None, None, None)
+    assert found[1:] == [(32, KEY, 1, 21, False), (33, KEY, 1, 21, False), (66, KEY, 2, 3, True)]
+
+
 def test_a_key_that_expires_as_another_arrives_does_not_raise_the_peak(report):
     responses = [dict(cache_key=key, ts=at(second)) for key, second in [("a", 15), ("a", 30), ("b", 90), ("", 20)]]
     assert report("store_occupancy", responses=responses) == [(at(0), 1, 0.75), (at(60), 1, 1), (at(120), 1, 0.5)]

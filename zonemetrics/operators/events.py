eviction_lifetimes: shuffle the log once, then carry on with the evictions

Symptom: judging the evictions in 47 MB of events wrote 184 MB of shuffle and read 256 MB.
Evidence: the log was shuffled to drop copies (72 MB, read twice) and again for the running sums (88 MB), and every response went on to the as-of join (23 MB).
Fix: one shuffle by key and slice drops copies and counts hits in the same sort; only evictions and the records at a cut go on to the running sums and the as-of join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 528 s, shuffle 1.81 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.65 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 2096 -> 1379 s, shuffle 11.20 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.90 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 252 -> 403 MB; with hot keys, at 1 GB of input CPU 638 -> 490 s, shuffle 1.76 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.64 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from zonemetrics.functions.json_text import one_line
@@ -105,9 +105,16 @@ def measured_responses(events: DataFrame) -> DataFrame:
     return timed(events).where(is_kind("response") & F.col("latency").isNotNull())
 
 
-def each_once(events: DataFrame, *columns: str) -> DataFrame:
-    """``record_id`` and the given columns of each record once. Rows of one record are exact copies."""
-    return events.select("record_id", *columns).distinct()
+def each_once(events: DataFrame, *columns: str, along: WindowSpec | None = None) -> DataFrame:
+    """``record_id`` and the given columns of each record once. Rows of one record are exact copies.
+
+    If a window over just these columns follows, pass it as ``along``: copies then go in its shuffle and sort.
+    """
+    rows = events.select("record_id", *columns)
+    if along is None:
+        return rows.distinct()
+    first_copy = F.row_number().over(along) == F.rank().over(along)
+    return rows.withColumn("_first_copy", first_copy).where("_first_copy").drop("_first_copy")
 
 
 def fold_floods(events: DataFrame) -> DataFrame:

@@ -69,6 +69,11 @@ class Slicing:
         width = [self._width] if self._width else []
         return sliced.withColumn("_lane", lane).repartition(*width, "_lane").sortWithinPartitions(packed)
 
+    def deal(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle each slice to one task, where groupings and windows by keys and ``_slice`` need no other shuffle."""
+        width = [self._width] if self._width else []
+        return sliced.repartition(*width, *self._keys, "_slice")
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal uncut groups to more tasks than Spark would, if that is needed to keep their sorts small."""
         return rows.repartition(self._width, *self._keys) if self._width and self._keys else rows

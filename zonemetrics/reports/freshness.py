@@ -9,12 +9,17 @@ from zonemetrics.functions.numbers import or_zero, ratio
 from zonemetrics.functions.times import HOUR_S, MICROS, MINUTE_S, event_time, floor_to, period_start
 from zonemetrics.operators.asof import asof_counts, asof_join
 from zonemetrics.operators.cover import cover_starts
-from zonemetrics.operators.events import each_once, keyed, lookups, timed
+from zonemetrics.operators.events import each_once, fold_floods, keyed, lookups, timed
 from zonemetrics.operators.running import Running, with_running
 from zonemetrics.operators.shaping import row_per_setting
+from zonemetrics.operators.slices import Slicing
 from zonemetrics.session import materialize, small_tasks
 from zonemetrics.settings import RESULT_TTL_S
 
+# Within one instant, a result is stored, then looked up, then evicted.
+_PHASES = ("response", *LOOKUP_KINDS, "eviction")
+_EVENT_ORDER = ["epoch_s", "phase", "record_id"]
+
 
 def ttl_sweep(events: DataFrame, lifetimes_s: tuple[int, ...] = (15, 30, 60, 120, 300, 900)) -> DataFrame:
     """For each result lifetime, the share of lookups that would find a fresh result, and its mean age."""
@@ -52,27 +57,26 @@ def miss_causes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:
 
 def eviction_lifetimes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame:
     """Per eviction: how long the entry had lived, the hits it served, and whether it was missed while fresh."""
-    records = each_once(keyed(timed(events), *LOOKUP_KINDS, "response", "eviction"), "cache_key", "epoch_s", "kind")
-    # Within one instant, a result is stored, then looked up, then evicted.
-    phase = F.when(is_kind("response"), 0).when(is_kind("eviction"), 2).otherwise(1)
-    epoch_s = F.col("epoch_s")
+    marks = materialize(_landmarks(keyed(timed(fold_floods(events)), *_PHASES)))
     counted = with_running(
-        records.withColumn("phase", phase),
+        marks,
         ["cache_key"],
-        ["epoch_s", "phase", "record_id"],
-        hits_so_far=Running(F.sum, is_kind("hit").cast("long")),
-        next_lookup=Running(F.min, F.when(is_kind(*LOOKUP_KINDS), epoch_s), descending=True),
+        _EVENT_ORDER,
+        hits=Running(F.sum, "hits"),
+        next_lookup=Running(F.min, "next_lookup", descending=True),
     )
-    with small_tasks(events):
-        changes = materialize(counted.where(~is_kind(*LOOKUP_KINDS)))
-    evictions, stores = changes.where(is_kind("eviction")), changes.where(is_kind("response"))
-    matched = asof_join(evictions, stores, ["cache_key"], "epoch_s", "epoch_s", carry=("hits_so_far",), name="stored")
+    with small_tasks(marks):
+        changes = materialize(counted)
+    evictions = changes.where(_is_phase("eviction")).select("record_id", "cache_key", "epoch_s", "hits", "next_lookup")
+    hits_until_stored = (F.col("hits") - F.col("hits_since_stored")).alias("hits")
+    stores = changes.select("cache_key", F.col("stored_s").alias("epoch_s"), "record_id", hits_until_stored)
+    matched = asof_join(evictions, stores, ["cache_key"], "epoch_s", "epoch_s", carry=("hits",), name="stored")
     wanted_again = F.coalesce(F.col("next_lookup") < F.col("stored.epoch_s") + ttl_s, F.lit(False))
     return matched.select(
         "record_id",
         "cache_key",
-        (epoch_s - F.col("stored.epoch_s")).alias("lifetime_s"),
-        (F.col("hits_so_far") - F.col("stored.hits_so_far")).alias("hits_served"),
+        (F.col("epoch_s") - F.col("stored.epoch_s")).alias("lifetime_s"),
+        (F.col("hits") - F.col("stored.hits")).alias("hits_served"),
         F.when(F.col("stored").isNotNull(), wanted_again).alias("regretted"),
     )
 
@@ -133,6 +137,45 @@ def minimum_refreshes(events: DataFrame, ttl_s: int = RESULT_TTL_S) -> DataFrame
     )
 
 
+def _is_phase(*kinds: str) -> Column:
+    return F.col("phase").isin([_PHASES.index(kind) for kind in kinds])
+
+
+def _landmarks(events: DataFrame) -> DataFrame:
+    """The evictions, and the records on either side of a cut between slices, in one shuffle that also drops copies.
+
+    Each tells what its slice knows: the ``hits`` since the landmark before, the time of the ``next_lookup``, and
+    that of the last response, ``stored_s``, with the ``hits_since_stored``.
+    """
+    epoch_s, hits = F.col("epoch_s"), F.col("hits")
+    stored, hit, evicted = _is_phase("response"), _is_phase("hit"), _is_phase("eviction")
+    phase = F.coalesce(*[F.when(is_kind(kind), place) for place, kind in enumerate(_PHASES)])
+    rows = events.withColumn("phase", phase)
+    slicing = Slicing(rows, ["cache_key"], _EVENT_ORDER)
+    # Of a miss or a response only the time matters, so its id need not travel.
+    sliced = slicing.assign(rows).withColumn("record_id", F.when(hit | evicted, F.col("record_id")))
+    in_order = Window.partitionBy("cache_key", "_slice").orderBy(*_EVENT_ORDER)
+    records = each_once(slicing.deal(sliced), "cache_key", "_slice", "epoch_s", "phase", along=in_order)
+
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_an_end = F.lag("phase").over(in_order).isNull() | F.lead("phase").over(in_order).isNull()
+    known = {
+        "hits": F.count_if(hit).over(so_far),
+        "stored_s": F.max(F.when(stored, epoch_s)).over(so_far),
+        "next_lookup": F.coalesce("lookup_s", F.expr("lead(lookup_s) IGNORE NULLS").over(in_order)),
+        "landmark": evicted | (F.col("_slice").isNotNull() & at_an_end),
+    }
+    return (
+        records.withColumn("lookup_s", F.when(_is_phase(*LOOKUP_KINDS), epoch_s))
+        .withColumns(known)
+        .where(F.col("landmark") | stored)
+        .withColumn("hits_since_stored", hits - F.max(F.when(stored, hits)).over(so_far))
+        .where("landmark")
+        .withColumn("hits", hits - F.lag(hits, default=0).over(in_order))
+        .select("cache_key", *_EVENT_ORDER, "hits", "next_lookup", "stored_s", "hits_since_stored")
+    )
+
+
 def _live_spans(responses: DataFrame, ttl_s: int) -> DataFrame:
     """Spans ``[begin, end)`` in microseconds that cover each key's fresh time without overlapping.
 

@@ -10,8 +10,9 @@ from tests.llm.corpora import assert_rows, by_sql, documents, lower, patchwork,
 from tests.support import assert_same_rows, plan_of, values
 from zonemetrics.llm import queries
 from zonemetrics.llm.decontamination import find_contamination, keep_uncontaminated
-from zonemetrics.llm.inverted_index import postings_of, terms_of
+from zonemetrics.llm.inverted_index import postings_of, terms_of, vocabulary_of
 from zonemetrics.operators import lookup
+from zonemetrics.session import materialize
 
 
 def benchmark_of(spark, items):
@@ -79,6 +80,14 @@ def test_texts_are_split_and_counted_without_character_ranges(spark):
         assert classes and not any("-" in listed for listed in classes)
 
 
+def test_an_index_for_known_phrases_holds_their_terms_by_number(spark):
+    vocabulary = materialize(vocabulary_of(spark.createDataFrame([(["a", "b", "a"],)], "terms ARRAY<STRING>")))
+    number = dict(values(vocabulary, "term", "number"))
+    index = postings_of(documents(spark, [(1, "B x a b"), (None, None), (2, "")]), vocabulary)
+    assert number["a"] != number["b"]
+    assert values(index, "position", "term") == [(0, number["b"]), (2, number["a"]), (3, number["b"])]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(documents(spark, [(1, "some words")]), benchmark_of(spark, []))
     assert_rows(found, [(1, 2, 0, [], False, [])])

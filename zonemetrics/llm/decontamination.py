decontamination: keep the index's terms as numbers

Symptom: decontamination still took 467 CPU seconds per GB of documents.
Evidence: on 0.51 GB, building the 70 million postings took 100 s of JVM CPU, and two scans that compare their terms as text took 30 and 21 s.
Fix: number the benchmark's terms once, and store, count and join the postings by number; the pipeline's stage shares the index (not measured there).
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 868 -> 481 s, shuffle 0.30 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 6860 -> 2030 s, shuffle 3.23 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 15.93 -> 15.94 GB, longest task 72 -> 34 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 432 -> 331 s, shuffle 0.26 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonemetrics.llm.columns import KEY, document_key, positions, whole_text, word_count, wrapped
-from zonemetrics.llm.inverted_index import TERM, postings_of, search, terms_of
+from zonemetrics.llm.inverted_index import TERM, postings_of, search, terms_of, vocabulary_of
 from zonemetrics.llm.scratch import Scratch
 from zonemetrics.operators.lookup import broadcast_if_small
 
@@ -47,9 +47,9 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, slop: int
         raise ValueError("A window needs at least one word, and the slop must not be negative.")
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         phrases = scratch.write(_phrases(benchmark, window))
-        vocabulary = scratch.write(phrases.select(F.explode("terms").alias("term")).distinct())
+        vocabulary = scratch.write(vocabulary_of(phrases))
         index = scratch.write(postings_of(docs, vocabulary))
-        matches = search(scratch, index, phrases, slop).join(phrases.select("phrase", "items"), "phrase")
+        matches = search(scratch, index, phrases, slop, vocabulary).join(phrases.select("phrase", "items"), "phrase")
         return scratch.keep(_per_document(scratch.write(matches)))
 
 

@@ -29,24 +29,33 @@ def terms_of(text: Column) -> Column:
     return words(ascii_lower(text), TERM)
 
 
+def vocabulary_of(phrases: DataFrame) -> DataFrame:
+    """Each ``term`` of the phrases once, with a ``number`` of its own. Store it before use, to fix the numbers."""
+    terms = phrases.select(F.explode("terms").alias("term")).distinct()
+    return terms.withColumn("number", F.monotonically_increasing_id())
+
+
 def postings_of(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """A row with the document's key, ``position`` and ``term`` for every term of every document.
 
-    An index for known phrases needs only their terms; name these in the table ``vocabulary``.
+    An index for known phrases needs only their terms. Given their ``vocabulary``, it holds these by number, which
+    is cheaper to write, read and compare than text.
     """
     keyed = docs.select(*document_key(), whole_text().alias("text"))
     postings = keyed.select(*KEY, F.posexplode(terms_of(F.col("text"))).alias("position", "term"))
-    return postings if vocabulary is None else postings.join(broadcast_if_small(vocabulary), "term", "semi")
+    return postings if vocabulary is None else _numbered(postings, vocabulary)
 
 
-def search(scratch: Scratch, postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def search(
+    scratch: Scratch, postings: DataFrame, phrases: DataFrame, slop: int = 0, vocabulary: DataFrame | None = None
+) -> DataFrame:
     """Every match, in stored ``postings``, of the ``phrases``: rows of a unique ``phrase`` and its ``terms``.
 
     Returns the document's key, ``phrase``, ``start``, ``length`` and ``exact``. In a match each term occurs
     within ``slop`` positions of where the phrase has it, counted from the rarest term. In an exact match each
-    is in its place.
+    is in its place. Postings that were made with a ``vocabulary`` need the same one here.
     """
-    plan = scratch.write(_rarest_first(postings, phrases))
+    plan = scratch.write(_rarest_first(postings, phrases, vocabulary))
     rarest = plan.where(F.col("rarity") == 1)
     seeds = postings.join(broadcast_if_small(rarest.select("term")), "term", "semi").distinct()
     start = (F.col("position") - F.col("offset")).alias("start")
@@ -63,9 +72,15 @@ def search(scratch: Scratch, postings: DataFrame, phrases: DataFrame, slop: int
     return _intersect(matches, postings, common, slop)
 
 
-def _rarest_first(postings: DataFrame, phrases: DataFrame) -> DataFrame:
+def _numbered(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is in the vocabulary, with its number in its place."""
+    return rows.join(broadcast_if_small(vocabulary), "term").drop("term").withColumnRenamed("number", "term")
+
+
+def _rarest_first(postings: DataFrame, phrases: DataFrame, vocabulary: DataFrame | None) -> DataFrame:
     """Each term of each phrase, with its ``offset`` and its ``rarity``: 1 for the shortest list of postings."""
     terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+    terms = terms if vocabulary is None else _numbered(terms, vocabulary)
     counted = lookup_join(terms, postings.groupBy("term").count(), ["term"])
     rarity = F.row_number().over(Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset"))
     return counted.withColumn("rarity", rarity).drop("count")
